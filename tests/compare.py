@@ -11,11 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wordcast.sources.tables import SCHEMAS
+from wordcast.sql import statement
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """Open an in-process database with a view for each input table."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 1})
     for name in SCHEMAS:
         connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
     return connection
@@ -37,12 +38,16 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
-    """Compare column names, types and rows, and return the number of rows."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+    """Compare column names, types and rows."""
     actual, expected = result.toArrow(), duckdb_over(data_dir).sql(sql).to_arrow_table()
     assert _columns(actual) == _columns(expected), (_columns(actual), _columns(expected))
     assert_same_rows(rows_of(actual), rows_of(expected))
-    return len(actual)
+
+
+def ask(data_dir: str, query: str) -> list[tuple]:
+    """Run a query that may use the shared relations."""
+    return rows_of(duckdb_over(data_dir).sql(statement(query)).to_arrow_table())
 
 
 def _columns(table: pa.Table) -> list[tuple[str, int]]:

@@ -9,6 +9,7 @@ import logging
 from collections.abc import Sequence
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
@@ -35,7 +36,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logger.setLevel(logging.INFO)
     try:
         args.run(get_session(f"wordcast {args.command}"), args)
-    except (OSError, ValueError, PySparkException) as error:
+    except (OSError, ValueError, PySparkException, Py4JJavaError) as error:
         logger.error("%s failed: %s", args.command, error)
         return 1
     return 0

@@ -10,20 +10,25 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 from pathlib import Path
+from types import ModuleType
 
 _SHARED = Path(__file__).parent / "operators" / "sql"
 
 
-def statement(path: Path) -> str:
-    """Return a `.sql` file as a complete statement."""
-    shared, scored, query = (
-        file.read_text(encoding="utf-8")
-        for file in (_SHARED / "shared_relations.sql", _SHARED / "scored_counts.sql", path)
-    )
+def statement(query: str) -> str:
+    """Complete a query with the definitions of the shared relations."""
+    shared = (_SHARED / "shared_relations.sql").read_text(encoding="utf-8")
+    scored = (_SHARED / "scored_counts.sql").read_text(encoding="utf-8")
     return f"{shared}SELECT * FROM (\n{query})".replace("$scored", f"(\n{scored})")
 
 
+def query_text(module: ModuleType, name: str) -> str | None:
+    """Return the content of `sql/<name>.sql` beside a module, if there is such a file."""
+    path = Path(inspect.getfile(module)).parent / "sql" / f"{name}.sql"
+    return path.read_text(encoding="utf-8") if path.exists() else None
+
+
 def definition(job: Callable[..., object]) -> str | None:
     """Return a job's statement, or None if SQL cannot say what the job returns."""
-    path = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
-    return statement(path) if path.exists() else None
+    query = query_text(inspect.getmodule(job), job.__name__)
+    return statement(query) if query else None

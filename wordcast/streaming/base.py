@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from wordcast.runtime.files import child
 from wordcast.runtime.scratch import scratch_path, scratch_scope
 
+# A table that a stream needs from the corpus, made only if the stream has not stored it yet.
+Build = Callable[[], DataFrame]
+
 
 class StoredStream(ABC):
     """A streaming query whose batches update a result under `folder`."""

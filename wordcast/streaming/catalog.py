@@ -27,7 +27,9 @@ STREAMS = {
     ),
     "model_refresh": StreamSetup(
         "corpus_additions",
-        lambda data, folder: ModelRefreshStream(data.spark, folder, data.stop_words, data.records),
+        lambda data, folder: ModelRefreshStream(
+            data.spark, folder, data.stop_words, lambda: trigram_counts(data.records)
+        ),
     ),
     "suggestions": StreamSetup(
         "typing_log",

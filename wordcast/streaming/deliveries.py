@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordcast.operators.counts import trigram_counts
 from wordcast.operators.keys import TRIGRAM
 from wordcast.operators.model import score_trigrams
 from wordcast.operators.records import kept_lines
@@ -13,7 +12,7 @@ from wordcast.operators.wordlist import WordList
 from wordcast.runtime.files import child
 from wordcast.runtime.scratch import materialize
 from wordcast.runtime.versions import RunningTotals, VersionedFolder
-from wordcast.streaming.base import StoredStream
+from wordcast.streaming.base import Build, StoredStream
 
 
 def _new_records(additions: DataFrame, stop_words: WordList) -> DataFrame:
@@ -53,19 +52,19 @@ class TrigramCountStream(StoredStream):
 class ModelRefreshStream(StoredStream):
     """Publishes a complete model version under `model` after every batch of deliveries.
 
-    `base_records` are counted on the first start only. Each version scores all trigrams anew,
+    `base_trigrams` is called on the first start only. Each version scores all trigrams anew,
     because a delivery changes the word and total counts behind every probability.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, stop_words: WordList, base_records: DataFrame
+        self, spark: SparkSession, folder: str, stop_words: WordList, base_trigrams: Build
     ) -> None:
         super().__init__(spark, folder)
         self._stop_words = stop_words
         self._models = VersionedFolder(spark, child(folder, "model"))
         self._counts = RunningTotals(spark, child(folder, "counts"), self._fold)
         if not self._counts.exists():
-            self._counts.create(trigram_counts(base_records))
+            self._counts.create(base_trigrams())
 
     @staticmethod
     def _fold(rows: DataFrame) -> DataFrame:

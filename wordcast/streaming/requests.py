@@ -6,8 +6,6 @@ on the first start only; the table is then stored, so that a restart answers fro
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +21,7 @@ from wordcast.operators.wordlist import WordList
 from wordcast.prediction.completion import complete_from_model
 from wordcast.runtime.files import child
 from wordcast.runtime.versions import RunningTotals, VersionedFolder
-from wordcast.streaming.base import StoredStream
-
-Build = Callable[[], DataFrame]
+from wordcast.streaming.base import Build, StoredStream
 
 
 def _stored_once(spark: SparkSession, path: str, build: Build) -> DataFrame:
