@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordcast.operators.counts import bigram_counts
-from wordcast.operators.joins import lookup
+from wordcast.operators.joins import lookup, repeated_lookup
 from wordcast.operators.keys import CONTEXT, PAIR
 from wordcast.operators.model import best_words, suggestible
-from wordcast.runtime.scratch import materialize
+from wordcast.runtime.scratch import materialize, materialize_with_totals
 
 
 def context_profiles(model: DataFrame) -> DataFrame:
@@ -37,20 +37,26 @@ def visit_shares(trigrams: DataFrame, damping: float = 0.85, iterations: int = 2
     pairs = materialize(bigram_counts(trigrams))
     outgoing = pairs.groupBy("left_word").agg(F.sum("bigram_count").alias("outgoing"))
     weight = damping * F.col("bigram_count") / F.col("outgoing")
-    links = materialize(lookup(pairs, outgoing, ["left_word"]).select(*PAIR, weight.alias("weight")))
-    words = pairs.select(F.explode(F.array(*PAIR)).alias("word")).distinct()
-    nothing = materialize(words.withColumn("received", F.lit(0.0)))
-
-    def shares(flows: DataFrame) -> DataFrame:
-        spread = flows.agg(F.try_divide(1 - F.sum("received"), F.count("*"))).scalar()
-        return flows.select("word", (F.col("received") + spread).alias("share"))
-
-    received = nothing
-    for _ in range(iterations):
-        passed = lookup(links, shares(received), {"left_word": "word"})
-        flows = nothing.union(passed.select("right_word", F.col("share") * F.col("weight")))
-        received = materialize(flows.groupBy("word").agg(F.sum("received").alias("received")))
-    return shares(received)
+    words = materialize(pairs.select(F.explode(F.array(*PAIR)).alias("word")).distinct())
+    # A weightless link to itself keeps a word in the table even if nothing leads to it.
+    links = materialize(
+        lookup(pairs, outgoing, ["left_word"])
+        .select(*PAIR, weight)
+        .union(words.select("word", "word", F.lit(0.0)))
+        .toDF("word", "target", "weight")
+    )
+    n_words = max(words.count(), 1)
+    shares = words.withColumn("share", F.lit(1 / n_words))
+    with repeated_lookup(links, "word") as join_links:
+        for _ in range(iterations):
+            received, (travelled,) = materialize_with_totals(
+                join_links(shares)
+                .groupBy(F.col("target").alias("word"))
+                .agg(F.sum(F.col("share") * F.col("weight")).alias("share")),
+                F.sum("share"),
+            )
+            shares = received.withColumn("share", F.col("share") + (1 - travelled) / n_words)
+    return shares
 
 
 def greedy_fates(model: DataFrame) -> DataFrame:
@@ -91,15 +97,15 @@ def _loops(steps: DataFrame) -> DataFrame:
     n_walks = walks.count()
     while True:
         reached = walks.join(walks.select(F.col("end").alias("start")).distinct(), "start", "semi")
-        walks = materialize(
-            _continued(reached, walks, "inner").select(
-                "start",
-                "next.end",
-                F.least("lowest", "next.lowest").alias("lowest"),
-                (F.col("next.lowest") < F.col("lowest")).alias("renamed"),
-            )
+        doubled = _continued(reached, walks, "inner").select(
+            "start",
+            "next.end",
+            F.least("lowest", "next.lowest").alias("lowest"),
+            (F.col("next.lowest") < F.col("lowest")).alias("renamed"),
+        )
+        walks, (n_left, n_renamed) = materialize_with_totals(
+            doubled, F.count("*"), F.count_if("renamed")
         )
-        n_left, n_renamed = walks.agg(F.count("*"), F.count_if("renamed")).first()
         if n_left == n_walks and not n_renamed:
             break
         n_walks = n_left

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SPACE_AND_CONTROLS = "".join(map(chr, range(0x21)))
+_OTHER_WHITE_SPACE = "\t\n\v\f\r"
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _YEAR = r"\A[0-9]{4}\z"
 _DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -25,9 +26,18 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
 
 
-def trimmed(text: Column | str) -> Column:
-    """Strip all characters up to U+0020 from both ends."""
-    return F.btrim(text, F.lit(_SPACE_AND_CONTROLS))
+def single_spaced(text: Column) -> Column:
+    """Join the words of a text by single spaces. Text that is already so skips the regex."""
+    irregular = text.startswith(" ") | text.endswith(" ")
+    for gap in ("  ", *_OTHER_WHITE_SPACE):
+        irregular |= text.contains(gap)
+    return F.when(irregular, F.array_join(words(text), " ")).otherwise(text)
+
+
+def trimmed(text: Column) -> Column:
+    """Strip all characters up to U+0020 from both ends. Text without any is not copied."""
+    padded = (text < "!") | (F.substring(text.cast("binary"), -1, 1) < F.lit(b"!"))
+    return F.when(padded, F.btrim(text, F.lit(_SPACE_AND_CONTROLS))).otherwise(text)
 
 
 def strict_integer(text: Column, width: str) -> Column:

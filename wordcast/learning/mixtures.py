@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wordcast.evaluation.held_out import tally, with_corpus_counts
 from wordcast.functions.smoothing import divide_or_zero
-from wordcast.operators.joins import lookup
+from wordcast.operators.joins import held_in_place, lookup
 from wordcast.operators.keys import TRIGRAM
 from wordcast.operators.model import suggestible
 from wordcast.runtime.scratch import materialize
@@ -69,11 +69,12 @@ def model_mixture(
     )
     claim = F.col("weight") * F.col("probability")
     share = F.col("times") * claim / F.sum(claim).over(Window.partitionBy(*TRIGRAM))
-    for _ in range(iterations):
-        weights = materialize(
-            lookup(likelihoods, weights, [component])
-            .withColumn("share", share)
-            .groupBy(component)
-            .agg(F.sum("times").alias("n_covered"), F.sum("share").alias("weight"))
-        )
+    with held_in_place(likelihoods, TRIGRAM) as by_trigram:
+        for _ in range(iterations):
+            weights = materialize(
+                lookup(by_trigram, weights, [component], "left")
+                .withColumn("share", share)
+                .groupBy(component)
+                .agg(F.sum("times").alias("n_covered"), F.sum("share").alias("weight"))
+            )
     return weights.withColumn("weight", F.col("weight") / weights.agg(F.sum("weight")).scalar())

@@ -6,13 +6,15 @@ The words and their classes stay in tables; only the matrix of class pairs leave
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordcast.operators.counts import unigram_counts
-from wordcast.operators.joins import lookup
+from wordcast.operators.joins import repeated_lookup
 from wordcast.operators.neighbours import neighbour_counts
 from wordcast.operators.ranking import with_position
 from wordcast.runtime.scratch import materialize
@@ -33,16 +35,17 @@ def word_classes(
     classes = materialize(
         words.select("word", (F.col("pos") % n_classes).cast("int").alias("class_id"))
     )
-    profiles, joint = _class_statistics(neighbours, classes, n_classes)
-    for _ in range(max_iterations if joint.any() else 0):
-        before = mutual_information(joint)
-        moved = materialize(_best_classes(profiles, joint))
-        profiles, joint = _class_statistics(neighbours, moved, n_classes)
-        gain = mutual_information(joint) - before
-        if gain > 0:
-            classes = moved
-        if gain <= min_gain * before:
-            break
+    with repeated_lookup(neighbours, "neighbour") as join_neighbours:
+        profiles, joint = _class_statistics(join_neighbours, classes, n_classes)
+        for _ in range(max_iterations if joint.any() else 0):
+            before = mutual_information(joint)
+            moved = materialize(_best_classes(profiles, joint))
+            profiles, joint = _class_statistics(join_neighbours, moved, n_classes)
+            gain = mutual_information(joint) - before
+            if gain > 0:
+                classes = moved
+            if gain <= min_gain * before:
+                break
     return words.drop("pos").join(classes, "word")
 
 
@@ -55,11 +58,11 @@ def mutual_information(joint: np.ndarray) -> float:
 
 
 def _class_statistics(
-    neighbours: DataFrame, classes: DataFrame, n_classes: int
+    join_neighbours: Callable[[DataFrame], DataFrame], classes: DataFrame, n_classes: int
 ) -> tuple[DataFrame, np.ndarray]:
     """Count each word's neighbours by class, and all pairs by left and right class."""
     profiles = materialize(
-        lookup(neighbours, classes.toDF("neighbour", "neighbour_class"), ["neighbour"])
+        join_neighbours(classes.toDF("neighbour", "neighbour_class"))
         .groupBy("word", "on_left", "neighbour_class")
         .agg(F.sum("n").alias("n"))
     )

@@ -41,7 +41,7 @@ def merge_count_deliveries(
     data = Dataset(spark, data_dir)
     table = CountTable(spark, output or scratch_path(spark, "counts"))
     if not table.exists():
-        table.create(trigram_counts(data.records))
+        table.create(data.count_trigrams())
     additions = data.table("corpus_additions")
     if through is not None:
         additions = additions.where(F.col("delivery_no") <= through)

@@ -13,11 +13,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordcast.functions.text import single_spaced
 from wordcast.operators.keys import CONTEXT, LAST_PAIR, PAIR, TRIGRAM
+from wordcast.operators.records import drop_malformed, parse_records, split_trigrams
+from wordcast.operators.wordlist import WordList
+
+
+def count_corpus(lines: DataFrame, stop_words: WordList) -> DataFrame:
+    """Go from raw lines to the same result as `trigram_counts(kept_lines(...))`, only faster.
+
+    A corpus has a line for every year in which an n-gram was printed. Summing those first means
+    that words are split off and checked against the stop list once per n-gram, not per line.
+    """
+    sums = (
+        drop_malformed(parse_records(lines))
+        .groupBy(single_spaced(F.col("ngram")).alias("ngram"))
+        .agg(F.sum("match_count").alias("n3"))
+    )
+    return stop_words.exclude(split_trigrams(sums), TRIGRAM).select(*TRIGRAM, "n3")
 
 
 def trigram_counts(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Sum `match_count` per trigram into `n3`."""
+    """Sum the `match_count` of parsed records per trigram into `n3`."""
     return records.groupBy(*by, *TRIGRAM).agg(F.sum("match_count").alias("n3"))
 
 
@@ -52,7 +69,7 @@ def unigram_counts(trigrams: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return credits.groupBy(*by, "word").agg(F.sum("n3").alias("unigram_count"))
 
 
-def total_count(trigrams: DataFrame, by: Sequence[str] = (), count: str = "n3") -> DataFrame:
+def total_count(trigrams: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Return `c0`, the number of words in all trigrams. An empty corpus has no row."""
-    totals = trigrams.groupBy(*by).agg((len(TRIGRAM) * F.sum(count)).alias("c0"))
+    totals = trigrams.groupBy(*by).agg((len(TRIGRAM) * F.sum("n3")).alias("c0"))
     return totals.where(F.col("c0").isNotNull())

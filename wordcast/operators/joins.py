@@ -1,12 +1,18 @@
-"""The many-to-one join that all jobs use where one key may hold much of a table."""
+"""Many-to-one joins for tables in which one key may hold much of the data."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordcast.runtime.scratch import materialize
+
+ROWS_PER_SALT = 200_000
+
 
 def lookup(
     rows: DataFrame,
@@ -22,22 +28,64 @@ def lookup(
 
     Adaptive execution broadcasts `table` if it proves small, and otherwise splits oversized
     partitions of `rows`. But it declines to split when the join shares its partitioning with
-    an aggregation before or after it, as in "count by word, then join by word". Joining on the
-    key's hash as well gives the join a partitioning of its own, so the split always applies.
-    The hash also spares the merge sort most of its string comparisons.
+    the step before or after it, as in "count by word, then join by word". So the join is also
+    on a hash of the key and of the names of the columns that it adds. That is a partitioning
+    of its own, and it spares the merge sort most of its string comparisons too.
     """
-    pairs = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
-    for ours, theirs in pairs.items():
+    keys = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
+    for ours, theirs in keys.items():
         if rows.schema[ours].dataType != table.schema[theirs].dataType:
             raise TypeError(f"join keys {ours} and {theirs} must have one type to hash alike")
-    aliases = {theirs: f"_key_{theirs}" for theirs in pairs.values()}
-    our_keys = [f"`{name}`" for name in pairs]
-    their_keys = [f"`{name}`" for name in aliases.values()]
+    aliases = {theirs: f"_key_{theirs}" for theirs in keys.values()}
+    seed = crc32(" ".join(name for name in table.columns if name not in aliases).encode())
+    our_keys, their_keys = ([f"`{name}`" for name in side] for side in (keys, aliases.values()))
     equalities = [
-        f"xxhash64({', '.join(our_keys)}) = xxhash64({', '.join(their_keys)})",
+        f"xxhash64({seed}, {', '.join(our_keys)}) = xxhash64({seed}, {', '.join(their_keys)})",
         *(f"{ours} <=> {theirs}" for ours, theirs in zip(our_keys, their_keys, strict=True)),
     ]
     match = F.expr(" AND ".join(equalities))
     if condition is not None:
         match &= condition
     return rows.join(table.withColumnsRenamed(aliases), match, how).drop(*aliases.values())
+
+
+@contextmanager
+def held_in_place(rows: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
+    """Cache a stored table partitioned and sorted by `keys`, for a loop that needs it that way.
+
+    Partitions that are lost with an executor are rebuilt from the stored table.
+    """
+    held = rows.repartition(*keys).sortWithinPartitions(*keys).persist()
+    try:
+        yield held
+    finally:
+        held.unpersist()
+
+
+@contextmanager
+def repeated_lookup(
+    rows: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Shuffle a stored table once, and provide a function that joins it to others on `key`.
+
+    The rows stay where they are, so hot keys are salted in advance: a key is cut into pieces
+    of `rows_per_salt`, and its row in the other table is copied to each piece.
+    """
+    n_salts = F.coalesce("_salts", F.lit(1))
+    hot_keys = materialize(
+        rows.groupBy(key)
+        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+        .where(F.col("_salts") > 1)
+    )
+    any_hot = not hot_keys.isEmpty()
+
+    def salted(table: DataFrame, salt: Column) -> DataFrame:
+        if not any_hot:
+            return table
+        return lookup(table, hot_keys, [key], "left").withColumn("_salt", salt).drop("_salts")
+
+    keys = [key, "_salt"] if any_hot else [key]
+    one_salt = F.pmod(F.xxhash64(*rows.columns), n_salts)
+    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
+    with held_in_place(salted(rows, one_salt), keys) as held:
+        yield lambda table: held.join(salted(table, every_salt), keys).drop("_salt")

@@ -22,7 +22,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
     No row is dropped: a field that is missing or badly written is null.
     """
     return (
-        lines.withColumn("_fields", once(F.split(trimmed("line"), "\t")))
+        lines.withColumn("_fields", once(F.split(trimmed(F.col("line")), "\t")))
         .withColumn("match_count", once(strict_integer(F.get("_fields", 2), "int")))
         .withColumns(
             {

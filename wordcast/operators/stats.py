@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from wordcast.operators.counts import bigram_counts, total_count, unigram_counts
 from wordcast.operators.joins import lookup
-from wordcast.operators.keys import PAIR, TRIGRAM
+from wordcast.operators.keys import CONTEXT, LAST_PAIR, PAIR, TRIGRAM
 
 CONTEXT_COUNTS = ("c1", "c2", "n3")
 TARGET_COUNTS = ("c0", "n1", "n2", "n3")
@@ -50,14 +50,16 @@ def trigram_stats(trigrams: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def _pair_table(trigrams: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Return each pair's count with that of its second word."""
     on = {**{name: name for name in by}, "right_word": "word"}
-    pairs = lookup(bigram_counts(trigrams, by), unigram_counts(trigrams, by), on)
-    return pairs.select(*by, *PAIR, "bigram_count", "unigram_count")
+    return lookup(bigram_counts(trigrams, by), unigram_counts(trigrams, by), on)
 
 
 def _with_context(rows: DataFrame, pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    return lookup(rows, pairs.toDF(*by, "w1", "w2", "c2", "c1"), [*by, "w1", "w2"])
+    on = dict(zip([*by, *CONTEXT], [*by, *PAIR], strict=True))
+    return lookup(rows, pairs, on).withColumnsRenamed({"bigram_count": "c2", "unigram_count": "c1"})
 
 
 def _with_target(rows: DataFrame, pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    return lookup(rows, pairs.toDF(*by, "w2", "w3", "n2", "n1"), [*by, "w2", "w3"])
+    on = dict(zip([*by, *LAST_PAIR], [*by, *PAIR], strict=True))
+    return lookup(rows, pairs, on).withColumnsRenamed({"bigram_count": "n2", "unigram_count": "n1"})

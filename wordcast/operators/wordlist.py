@@ -25,15 +25,18 @@ class WordList:
         self._max_inline = max_inline
 
     @cached_property
-    def _inline(self) -> list[str] | None:
+    def _inline(self) -> str | None:
+        """The words as SQL literals, in hexadecimal so that no character needs escaping."""
         head = self.words.take(self._max_inline + 1)
-        return [row.word for row in head] if len(head) <= self._max_inline else None
+        if len(head) > self._max_inline:
+            return None
+        return ", ".join(f"CAST(X'{row.word.encode().hex()}' AS STRING)" for row in head)
 
     def mark(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add a never-null boolean `<column>_listed` for each of `columns`."""
-        if self._inline is not None:
+        if self._inline:
             listed = {
-                f"{name}_listed": F.col(name).isNotNull() & F.col(name).isin(self._inline)
+                f"{name}_listed": F.expr(f"`{name}` IS NOT NULL AND `{name}` IN ({self._inline})")
                 for name in columns
             }
             return rows.withColumns(listed)

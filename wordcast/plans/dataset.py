@@ -44,10 +44,14 @@ class Dataset:
         """The corpus lines that count, parsed."""
         return kept_lines(self.table("corpus_lines"), self.stop_words)
 
+    def count_trigrams(self) -> DataFrame:
+        """Return the trigram counts as a plan, for a job that reads them once."""
+        return counts.count_corpus(self.table("corpus_lines"), self.stop_words)
+
     @cached_property
     def trigrams(self) -> DataFrame:
         """The trigram counts, stored so that the corpus is scanned only once."""
-        return materialize(counts.trigram_counts(self.records))
+        return materialize(self.count_trigrams())
 
     @cached_property
     def attested_trigrams(self) -> DataFrame:

@@ -44,17 +44,17 @@ def filter_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum each trigram's counts over years, collections and repeated lines."""
-    return counts.trigram_counts(Dataset(spark, data_dir).records)
+    return Dataset(spark, data_dir).count_trigrams()
 
 
 def bigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pool the counts of word pairs over both pair positions of the trigrams."""
-    return counts.bigram_counts(_line_counts(spark, data_dir))
+    return counts.bigram_counts(trigram_counts(spark, data_dir))
 
 
 def unigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pool the counts of words over all three positions of the trigrams."""
-    return counts.unigram_counts(_line_counts(spark, data_dir))
+    return counts.unigram_counts(trigram_counts(spark, data_dir))
 
 
 def attach_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,11 +107,6 @@ def write_model_text(
     return model_files.read_model(spark, output)
 
 
-def _line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Treat each line as a trigram count: a single roll-up needs no sum per trigram first."""
-    return Dataset(spark, data_dir).records.withColumnRenamed("match_count", "n3")
-
-
 def _target_side(trigrams: DataFrame) -> DataFrame:
     target = stats.attach_total(stats.target_stats(trigrams), counts.total_count(trigrams))
     return target.select(*TRIGRAM, *stats.TARGET_COUNTS)

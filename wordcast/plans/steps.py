@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordcast.operators import counts, stats
 from wordcast.operators.model import score_trigrams, with_probability
-from wordcast.operators.records import kept_lines
 from wordcast.operators.wordlist import WordList
 from wordcast.runtime.files import require_new
 from wordcast.runtime.scratch import materialize
@@ -35,16 +34,11 @@ class CorpusFiles:
     stop_words: DataFrame
     corpus_format: str = "text"
 
-    @cached_property
-    def records(self) -> DataFrame:
-        """The lines that count: well-formed trigrams without a stop word."""
-        lines = read_corpus(self.spark, self.paths, self.corpus_format)
-        return kept_lines(lines, WordList(self.stop_words))
-
     @cached_property
     def trigrams(self) -> DataFrame:
         """The trigram counts, stored so that all steps of one run share one scan."""
-        return materialize(counts.trigram_counts(self.records))
+        lines = read_corpus(self.spark, self.paths, self.corpus_format)
+        return materialize(counts.count_corpus(lines, WordList(self.stop_words)))
 
 
 def build_model(corpus: CorpusFiles, output: str, single_file: bool = False) -> None:
@@ -56,7 +50,7 @@ def build_model(corpus: CorpusFiles, output: str, single_file: bool = False) ->
 def save_total(corpus: CorpusFiles, output: str) -> None:
     """Step 1: count all words of the corpus."""
     require_new(corpus.spark, output)
-    stage_files.write_total(counts.total_count(corpus.records, count="match_count"), output)
+    stage_files.write_total(counts.total_count(corpus.trigrams), output)
 
 
 def save_context_stats(corpus: CorpusFiles, output: str) -> None:
@@ -69,7 +63,7 @@ def save_target_stats(corpus: CorpusFiles, total_path: str, output: str) -> None
     """Step 3: give each trigram the saved total and the counts of its last word and pair."""
     require_new(corpus.spark, output)
     total = stage_files.read_total(corpus.spark, total_path)
-    if total.isEmpty() and not corpus.records.isEmpty():
+    if total.isEmpty() and not corpus.trigrams.isEmpty():
         raise ValueError(f"{total_path} holds no total, but the corpus is not empty")
     target = stats.attach_total(stats.target_stats(corpus.trigrams), total)
     stage_files.write_stats(target, "target", output)

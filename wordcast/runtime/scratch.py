@@ -13,7 +13,8 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from wordcast.runtime import files
 
@@ -58,6 +59,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return files.write_table(rows, scratch_path(rows.sparkSession, "table"))
 
 
+def materialize_with_totals(rows: DataFrame, *totals: Column) -> tuple[DataFrame, Row]:
+    """Store `rows`, and return the table with some aggregates of it, which are 0 if it is empty."""
+    table = materialize(rows)
+    return table, table.agg(*(F.coalesce(total, F.lit(0)) for total in totals)).first()
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables made inside the block at its end; for jobs that never stop."""

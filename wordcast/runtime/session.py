@@ -6,10 +6,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Applied only where neither the cluster nor the caller has chosen a value.
+# These can be set only while the session starts.
+STARTUP_SETTINGS = {
+    # Beyond 2,000 shuffle partitions Spark reports average block sizes, which hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Recording the Python call site of every column slows down the building of long plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply only where neither the cluster nor the caller has chosen a value.
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Join by hash table instead of by sorting, where every partition is measured to fit.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
     # The streams remember every id they have seen, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -22,8 +32,9 @@ DEFAULT_SETTINGS = {
 def get_session(
     app_name: str = "wordcast", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return the session, started with `settings` and completed by `DEFAULT_SETTINGS`."""
-    spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
+    """Return the session. The caller's `settings` take precedence over the library's."""
+    startup = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=startup).getOrCreate()
     for key, value in DEFAULT_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import NamedTuple
 
-from wordcast.operators.counts import trigram_counts
 from wordcast.plans.dataset import Dataset
 from wordcast.sources.tables import read_table_stream
 from wordcast.streaming.base import StoredStream
@@ -28,7 +27,7 @@ STREAMS = {
     "model_refresh": StreamSetup(
         "corpus_additions",
         lambda data, folder: ModelRefreshStream(
-            data.spark, folder, data.stop_words, lambda: trigram_counts(data.records)
+            data.spark, folder, data.stop_words, data.count_trigrams
         ),
     ),
     "suggestions": StreamSetup(
@@ -42,7 +41,7 @@ STREAMS = {
     "counts_from_typing": StreamSetup(
         "typing_log",
         lambda data, folder: NewTrigramStream(
-            data.spark, folder, data.stop_words, lambda: trigram_counts(data.records)
+            data.spark, folder, data.stop_words, data.count_trigrams
         ),
     ),
 }
