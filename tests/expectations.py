@@ -179,8 +179,10 @@ def approx_ngram_cardinality(rows: Rows, ask: Ask) -> None:
 
 
 def approx_frequent_trigrams(rows: Rows, ask: Ask) -> None:
-    sums = "SELECT w1, w2, w3, sum(match_count)::BIGINT FROM kept WHERE match_count > 0 GROUP BY ALL"
-    true = {row[:3]: row[3] for row in ask(sums)}
+    sums = ask(
+        "SELECT w1, w2, w3, sum(match_count)::BIGINT FROM kept WHERE match_count > 0 GROUP BY ALL"
+    )
+    true = {row[:3]: row[3] for row in sums}
     total, reported = sum(true.values()), {row[:3] for row in rows}
     assert len(reported) == len(rows)
     assert reported >= {trigram for trigram, n in true.items() if n >= total / 5000}

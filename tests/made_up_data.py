@@ -21,31 +21,42 @@ WORDS = [
     *("יֶלֶד", "ילד\u200f", "\u200f", "שֶׁל", "the", "\u00e9", "e\u0301", "\u00c9"),
     *("\uff5e", "\U0001f600", "\U0001f600b", "\x01ctl", "<unk>", "NaN", "null", "*", "z" * 300),
 ]
-UNKNOWN_WORDS = ["ac", "abcd", "ca", "cut", "\U0001f601", "z" * 299, "z" * 150 + "y" + "z" * 149, "qqqq"]
+UNKNOWN_WORDS = [
+    *("ac", "abcd", "ca", "cut", "\U0001f601"),
+    *("z" * 299, "z" * 150 + "y" + "z" * 149, "qqqq"),
+]
 ODD_LINES = [
+    # Missing, surplus and padded fields.
     *(None, "", " \t ", "ngram\tyear\tmatch_count\tvolume_count"),
     *("a b c\t2000\t5", "a b c\t2000\t5\t", "a b c\t2000\t5\t4\t3", "\t a b c\t2000\t5\t1 \x1a"),
-    *("a  b \x0b c \t2000\t5\t1", "a b\t2000\t5\t1", "a b c d\t2000\t5\t1", "a\u00a0b c\t2000\t5\t1"),
+    # Odd spacing, and too few or too many words.
+    *("a  b \x0b c \t2000\t5\t1", "a b\t2000\t5\t1"),
+    *("a b c d\t2000\t5\t1", "a\u00a0b c\t2000\t5\t1"),
+    # Odd years and volume counts.
     *("a b c\t\t5\tx", "a b c\t199\t1\t1", "a b c\t0007\t1\t1", "a b c\t9999\t1\t99999999999"),
-    *("a b c\t2000\tfive\t1", "a b c\t2000\t 5\t1", "a b c\t2000\t5.0\t1", "a b c\t2000\t\u0665\t1"),
-    *("a b c\t2000\t+5\t1", "a b c\t2000\t0000000000007\t1", "a b c\t2000\t2147483648\t1"),
-    *("a b c\t2000\t5\u2028\t1", "a a a\t1999\t200\t1", "nil nil nil\t2000\t0\t1"),
-    *("minus a b\t2000\t-9\t1", "a b minus\t2001\t-1\t1", "a b zero\t2001\t0\t1", "zero a b\t2001\t1\t1"),
+    # Oddly written counts.
+    *(f"a b c\t2000\t{count}\t1" for count in ("five", " 5", "5.0", "\u0665", "+5")),
+    *(f"a b c\t2000\t{count}\t1" for count in ("0000000000007", "2147483648", "5\u2028")),
+    # Repeated words, and counts that are zero, negative or huge.
+    *("a a a\t1999\t200\t1", "nil nil nil\t2000\t0\t1", "minus a b\t2000\t-9\t1"),
+    *("a b minus\t2001\t-1\t1", "a b zero\t2001\t0\t1", "zero a b\t2001\t1\t1"),
     *(". . .\t2000\t2147483647\t1", ". של a\t2000\t2147483647\t1", "rare1 rare2 <unk>\t1990\t1\t1"),
-    *("p q r\t1990\t9\t1", "q r s\t1990\t9\t1", "r s t\t1990\t9\t1", "s t r\t1990\t9\t1"),
-    "t r s\t1990\t9\t1",
+    # A path that runs into a loop.
+    *(f"{words}\t1990\t9\t1" for words in ("p q r", "q r s", "r s t", "s t r", "t r s")),
 ]
 ODD_STAGE_LINES = [
     *(None, "", "no tab here", "total words:\t42", "a b\t1, 2, 3", "a b c d\t1, 2, 3"),
-    *("x y z\t1, 2", "x y z\t1, 2, 3, 4, 5", "x y z\tnull, 1, 2, 3", "x y z\t1, 2, 3\t", "x y z\t1,,3"),
-    *("x y z\t1, 2, 3,", "x y z\t1.0, 2, 3", "x y z\t9223372036854775808, 2, 3"),
+    *("x y z\t1, 2", "x y z\t1, 2, 3, 4, 5", "x y z\tnull, 1, 2, 3", "x y z\t1, 2, 3\t"),
+    *("x y z\t1,,3", "x y z\t1, 2, 3,", "x y z\t1.0, 2, 3", "x y z\t9223372036854775808, 2, 3"),
     *(" x  y z \t +14 ,010,5 ", "x y z\t9, 99, 99", "x y z\t42, 11, 9, 999"),
     *("big big big\t" + ", ".join(["9223372036854775807"] * n) for n in (3, 4)),
 ]
 ODD_MODEL_LINES = [
     *(None, "", "a b c", "a b c\t0.25\t", "a b c 0.25", "a b c extra\t0.5", "a b q\t1.0E-5"),
     *("a b r\tNaN", "a b s\tInfinity", "a b t\tnull", "a b u\t1e999", "a b v\t0x1p3", "a b w\t1d"),
-    *("a b x\t-0.0", "a b m\t0.0", "a b y\t-0.5", "B a x\t+.5", "\uff5e a b\t1", "\U0001f600 a b\t1"),
+    *("a b x\t-0.0", "a b m\t0.0", "a b y\t-0.5", "B a x\t+.5"),
+    # These two order one way by code point and the other way in UTF-16.
+    *("\uff5e a b\t1", "\U0001f600 a b\t1"),
 ]
 START = datetime(2024, 3, 11, 22, tzinfo=UTC)
 
@@ -84,7 +95,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     def stage_line() -> tuple[str, str]:
         numbers = rng.choices([-1, 0, 1, 2, 5, 5, 9, 2**33], k=rng.choice([3, 4]))
         numbers = ", ".join(map(str, sorted(numbers, reverse=True)))
-        return rng.choice(["context", "target"]), f"{' '.join(rng.choices(WORDS[:4], k=3))}\t{numbers}"
+        folder = rng.choice(["context", "target"])
+        return folder, f"{' '.join(rng.choices(WORDS[:4], k=3))}\t{numbers}"
 
     def request(request_id: int) -> tuple:
         typed_at = START + timedelta(minutes=30 * rng.randrange(100))
@@ -106,7 +118,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         for i, line in enumerate(added)
     ]
     bodies = [text(rng.randrange(3, 40), 0.1) for _ in range(25)]
-    bodies += [bodies[0], None, "", " \n", "ac", "a cut", "a\nb\tc\r\nab", "\x01ctl a b", "qqqq " * 4]
+    bodies += [bodies[0], None, "", " \n", "ac", "a cut"]
+    bodies += ["a\nb\tc\r\nab", "\x01ctl a b", "qqqq " * 4]
     requests = [request(request_id) for request_id in range(400)]
     saved = [f"{text(3)}\t{rng.choice([0.5, 0.25, 1e-7])}" for _ in range(150)]
     languages = ["en", "EN", "he", "", None, "x/y"]
@@ -114,7 +127,10 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "corpus_lines": [(i, collection(), line) for i, line in enumerate(corpus)],
         "corpus_additions": additions + additions[::7],
         "stop_words": [(word,) for word in STOP_WORDS],
-        "stage_lines": [stage_line() for _ in range(150)] + [("target", x) for x in ODD_STAGE_LINES],
+        "stage_lines": [
+            *(stage_line() for _ in range(150)),
+            *(("target", line) for line in ODD_STAGE_LINES),
+        ],
         "model_lines": [(line,) for line in saved + ODD_MODEL_LINES * 2],
         "passages": [
             (i, rng.choice([1, 2, None]), rng.choice([1990, 2001, 987, None]), collection(), body)

@@ -51,8 +51,9 @@ def test_the_likeliest_phrase_beats_the_greedy_one(table):
 
 def test_draws_follow_the_model_and_depend_only_on_the_seed(table, as_on_a_cluster):
     chances = {"a": 0.3, "b": 0.15, "c": 0.04, "d": 0.01}
-    rows = [(*context, word, p) for context in product("abcd", "abcd") for word, p in chances.items()]
-    requests = table("request_id bigint, w1 string, w2 string", [(i, "a", "a") for i in range(8000)])
+    rows = [(*trigram, chances[trigram[-1]]) for trigram in product(chances, repeat=3)]
+    prompts = [(request_id, "a", "a") for request_id in range(8000)]
+    requests = table("request_id bigint, w1 string, w2 string", prompts)
 
     def draw(model_rows, asking, seed):
         phrases = sampled_phrases(asking, table(MODEL, model_rows), max_words=2, seed=seed)
@@ -91,6 +92,10 @@ def test_similar_pairs_are_all_found_when_neighbours_are_salted(table, threshold
         for i in range(n_words)
         for _ in range(rng.randrange(reach // 3, 2 * reach))
     }
+    # Large sets that overlap by just about enough, and only in their commonest members.
+    for i in range(12):
+        members = pool[: 40 + 3 * i] + [f"own{i}_{j}" for j in range(60 - 3 * i)]
+        trigrams |= {(member, f"edge{i}", ",") for member in members}
     sets = defaultdict(set)
     for a, b in {pair for a, b, c in trigrams for pair in ((a, b), (b, c))}:
         sets[a].add(("right", b))
@@ -108,7 +113,9 @@ def test_similar_pairs_are_all_found_when_neighbours_are_salted(table, threshold
 def test_heavy_hitters_survive_many_shrinks_of_the_summaries(table, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "500"})
     rng = random.Random(8)
-    lines = [("a", "b", str(int(rng.paretovariate(0.15))), rng.randint(1, 9)) for _ in range(30_000)]
+    lines = [
+        ("a", "b", str(int(rng.paretovariate(0.15))), rng.randint(1, 9)) for _ in range(30_000)
+    ]
     true = Counter()
     for *trigram, n in lines:
         true[tuple(trigram)] += n

@@ -86,7 +86,7 @@ def test_undefined_probabilities_read_nan_and_come_last(spark, corpus_of, out):
 
 @pytest.mark.parametrize("data", ["odd", "small"])
 def test_written_order_matches_sql(spark, table, data_dirs, data, tmp_path, out, as_on_a_cluster):
-    lines = [line for (line,) in ask(data_dirs[data], "SELECT coalesce(line, '') FROM corpus_lines")]
+    lines = [line or "" for (line,) in ask(data_dirs[data], "SELECT line FROM corpus_lines")]
     paths = [write_text(tmp_path / f"corpus{i}.txt", lines[i::3]) for i in range(3)]
     stop_words = table("word string", ask(data_dirs[data], "FROM stop_words"))
     steps.build_model(steps.CorpusFiles(spark, paths, stop_words), out)
@@ -180,14 +180,15 @@ def test_step_three_uses_the_saved_total(corpus_of, tmp_path, out):
 @pytest.mark.parametrize("failing", ["total", "target", "unsorted", "sorted"])
 def test_restart_redoes_only_unfinished_stages(corpus_of, out, failing):
     first = StagedBuild(corpus_of(CORPUS), out)
-    write = getattr(first, f"write_{failing}")
+    write = first.write_stage
 
-    def write_garbage_and_die(path):
-        write(path)
-        write_text(part_files(path)[0].with_name("part-99999"), ["a b c\t99, 99, 99, 99"])
-        raise OSError("made-up failure")
+    def write_garbage_and_die(stage, path, **options):
+        write(stage, path, **options)
+        if stage == failing:
+            write_text(part_files(path)[0].with_name("part-99999"), ["a b c\t99, 99, 99, 99"])
+            raise OSError("made-up failure")
 
-    setattr(first, f"write_{failing}", write_garbage_and_die)
+    first.write_stage = write_garbage_and_die
     with pytest.raises(OSError, match="made-up"):
         first.run()
     after_failure = snapshot(out)

@@ -6,20 +6,22 @@ import shutil
 
 import pytest
 
-from tests.compare import ask
+from tests.compare import ask, assert_same_rows, rows_of
 from tests.folders import lines_in, part_files, write_text
 from wordcast.cli import main
 from wordcast.runtime.versions import VersionedFolder
+from wordcast.sources.model_files import read_model
 
 
 @pytest.fixture
 def wordcast(spark, tmp_path):
     """Run a command whose `@name` arguments are paths in the test's folder."""
-    write_text(tmp_path / "corpus", ["a b c\t1990\t3\t2", "a b d\t1990\t4\t1", "a של c\t1990\t9\t9"])
+    corpus = ["a b c\t1990\t3\t2", "a b d\t1990\t4\t1", "a של c\t1990\t9\t9"]
+    write_text(tmp_path / "corpus", corpus)
     write_text(tmp_path / "stop", [". של", "", "!"])
 
     def run(command: str) -> int:
-        return main([str(tmp_path / word[1:]) if word[0] == "@" else word for word in command.split()])
+        return main([word.replace("@", f"{tmp_path}/") for word in command.split()])
 
     return run
 
@@ -59,7 +61,8 @@ def test_a_failure_ends_with_status_one(wordcast, command):
 def test_table_jobs_write_their_rows(spark, wordcast, data_dirs, tmp_path):
     data = f"--data {data_dirs['odd']}"
     assert wordcast(f"run trigram_counts {data} --output @counts") == 0
-    assert wordcast(f"run write_model_text {data} --set single_file=true --output @a --result @b") == 0
+    options = "--set single_file=true --output @a --result @b"
+    assert wordcast(f"run write_model_text {data} {options}") == 0
     assert len(part_files(tmp_path / "a")) == 1
     sizes = {spark.read.parquet(str(tmp_path / name)).count() for name in ("counts", "b")}
     assert sizes == {len(ask(data_dirs["odd"], "FROM trigrams"))}
@@ -68,10 +71,31 @@ def test_table_jobs_write_their_rows(spark, wordcast, data_dirs, tmp_path):
 def test_a_stream_catches_up_and_stops(spark, wordcast, data_dirs, tmp_path):
     (tmp_path / "inbox").mkdir()
     shutil.copy(f"{data_dirs['odd']}/corpus_additions.parquet", tmp_path / "inbox")
-    assert wordcast(f"stream trigram_counts --data {data_dirs['odd']} --inbox @inbox --output @s") == 0
+    folders = f"--data {data_dirs['odd']} --inbox @inbox --output @s"
+    assert wordcast(f"stream trigram_counts {folders}") == 0
     assert not VersionedFolder(spark, str(tmp_path / "s/counts")).read_table().isEmpty()
 
 
 def test_jobs_are_listed_with_their_purpose(capsys):
     assert main(["jobs"]) == 0
     assert "top_next_words" in capsys.readouterr().out
+
+
+def test_a_period_is_built_from_the_corpus_table(spark, wordcast, data_dirs, tmp_path):
+    assert wordcast(f"run load_corpus_table --data {data_dirs['odd']} --output @table") == 0
+    assert wordcast("build-from-table --table @table --decades 1980 1990 --output @model") == 0
+    expected = ask(
+        data_dirs["odd"],
+        "WITH counts AS (SELECT 0 AS grp, w1, w2, w3, sum(match_count)::BIGINT AS n3 FROM kept"
+        " WHERE pub_year BETWEEN 1980 AND 1999 GROUP BY ALL)"
+        " SELECT w1, w2, w3, probability FROM $scored",
+    )
+    assert_same_rows(rows_of(read_model(spark, str(tmp_path / "model"))), expected)
+
+
+def test_jobs_start_from_saved_counts(spark, wordcast, data_dirs, tmp_path):
+    counts = "@data/trigram_counts.parquet"
+    assert wordcast(f"run trigram_counts --data {data_dirs['odd']} --output {counts}") == 0
+    assert wordcast("run trigram_probability --data @data --output @model") == 0
+    expected = ask(data_dirs["odd"], "SELECT w1, w2, w3, probability FROM model")
+    assert_same_rows(rows_of(spark.read.parquet(str(tmp_path / "model"))), expected)

@@ -37,7 +37,8 @@ def outcomes(request, spark, data_dirs):
     ]
     pool = ThreadPoolExecutor(max_workers=5)
     yield {
-        (name, data): pool.submit(check_job, spark, name, data_dirs[data]) for name, data in selected
+        (name, data): pool.submit(check_job, spark, name, data_dirs[data])
+        for name, data in selected
     }
     pool.shutdown(cancel_futures=True)
 

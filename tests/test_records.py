@@ -9,6 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from tests.compare import assert_same_rows, rows_of
+from wordcast.operators.counts import count_corpus, trigram_counts
 from wordcast.operators.records import kept_lines, rejected_lines
 from wordcast.operators.wordlist import WordList
 
@@ -95,3 +96,5 @@ def test_damaged_lines_are_read_as_by_hand(table, lines):
     kept = kept_lines(table("line string", zip(lines)), stop_words)
     actual = rows_of(kept.select("w1", "w2", "w3", "pub_year", "match_count"))
     assert_same_rows(actual, filter(None, map(parse_by_hand, lines)))
+    summed_first = count_corpus(table("line string", zip(lines)), stop_words)
+    assert_same_rows(rows_of(summed_first), rows_of(trigram_counts(kept)))

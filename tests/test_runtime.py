@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tests.folders import snapshot, write_text
+from wordcast.runtime.files import list_names
 from wordcast.runtime.scratch import materialize, output_path, scratch_scope, shared_root
 from wordcast.runtime.versions import RunningTotals, VersionedFolder
 
@@ -43,6 +44,14 @@ def test_a_taken_output_path_is_refused(spark, tmp_path):
         output_path(spark, str(tmp_path))
 
 
+def test_folders_with_awkward_names_are_listed(spark, tmp_path):
+    folder = tmp_path / "a, {b} 100%"
+    assert list_names(spark, str(folder)) == list_names(spark, str(tmp_path)) == []
+    for name in ("z}", "x,y"):
+        write_text(folder / name, [])
+    assert list_names(spark, f"{folder}/") == ["x,y", "z}"]
+
+
 def test_readers_never_see_an_unfinished_version(spark, tmp_path):
     folder = VersionedFolder(spark, str(tmp_path / "table"))
     with pytest.raises(FileNotFoundError):

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
-from wordcast.operators.joins import lookup
+from wordcast.operators.joins import lookup, repeated_lookup
 from wordcast.operators.model import score_trigrams, top_words
 from wordcast.operators.ranking import minima_before, sums_before, with_position
 from wordcast.plans.jobs import trigram_counts, trigram_probability
@@ -39,8 +39,8 @@ def tiny_partitions(configure, as_on_a_cluster):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, tiny_partitions, capsys, how):
-    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    rows = spark.range(30_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("x"))
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
+    rows = spark.range(30_000, numPartitions=8).select(key, F.xxhash64("id").alias("x"))
     sizes = rows.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     plain = rows.join(sizes, "key", how).groupBy("key").max()
     split = lookup(rows, sizes, ["key"], how).groupBy("key").max()
@@ -108,5 +108,18 @@ def test_counting_reads_one_column_and_shuffles_once(spark, data_dirs, as_on_a_c
 
 def test_scoring_shares_one_pair_table(spark, data_dirs, as_on_a_cluster, capsys):
     plan = final_plan(trigram_probability(spark, data_dirs["small"]), capsys)
-    assert plan.count("SortMergeJoin") == 3 and "ReusedExchange" in plan
+    assert len(re.findall(r"\w+Join ", plan)) == 3 and "ReusedExchange" in plan
     assert not re.search("Cartesian|NestedLoop|Window|Python|corpus_lines", plan)
+
+
+@pytest.mark.parametrize("rows_per_salt", [100, 10_000], ids=["salted", "no hot key"])
+def test_repeated_lookup_leaves_its_rows_in_place(spark, as_on_a_cluster, capsys, rows_per_salt):
+    rows = materialize(spark.range(6000).selectExpr("if(id % 3 = 0, 0, id % 500) AS key", "id"))
+    names = spark.range(400).selectExpr("id AS key", "string(id) AS name")
+    with repeated_lookup(rows, "key", rows_per_salt) as join:
+        joined = join(names).withColumn("task", F.spark_partition_id())
+        assert "Exchange" not in final_plan(joined, capsys).split("InMemoryTableScan")[0]
+        result = rows_of(joined)
+    assert_same_rows([row[:3] for row in result], rows_of(rows.join(names, "key")))
+    tasks_of_hot_key = {task for key, _, _, task in result if key == 0}
+    assert (len(tasks_of_hot_key) > 4) == (rows_per_salt == 100)

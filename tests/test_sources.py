@@ -40,8 +40,8 @@ def test_statistics_survive_being_saved(spark, table, tmp_path):
 
 def test_scoring_pairs_sides_whatever_their_folder(spark, tmp_path):
     folders = [
-        write_text(tmp_path / "one", ["a b c\t42, 11, 9, 999", "a b d\t14, 10, 1", "no tab here"]),
-        write_text(tmp_path / "two", ["a b c\t14, 10, 5", "a b c\t9, 99, 99", "b c d\t42, 5, 4, 4"]),
+        write_text(tmp_path / "x", ["a b c\t42, 11, 9, 999", "a b d\t14, 10, 1", "no tab here"]),
+        write_text(tmp_path / "y", ["a b c\t14, 10, 5", "a b c\t9, 99, 99", "b c d\t42, 5, 4, 4"]),
     ]
     steps.score_saved_stats(spark, folders, str(tmp_path / "out"))
     model = rows_of(model_files.read_model(spark, str(tmp_path / "out")))

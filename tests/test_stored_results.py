@@ -47,7 +47,8 @@ def test_deliveries_continue_in_a_new_run_without_the_corpus(spark, data_dirs, t
     halfway = maintenance.merge_count_deliveries(spark, data_dirs["odd"], out, through=2)
     assert {n for (n,) in rows_of(halfway.select("last_delivery"))} == {None, 1, 2}
 
-    no_corpus = made_up_data.write_tables(tmp_path, {**made_up_data.odd_tables(), "corpus_lines": []})
+    tables = {**made_up_data.odd_tables(), "corpus_lines": []}
+    no_corpus = made_up_data.write_tables(tmp_path, tables)
     merged = maintenance.merge_count_deliveries(spark, no_corpus, out)
     assert_matches_sql(merged, definition(maintenance.merge_count_deliveries), data_dirs["odd"])
     before = snapshot(out)

@@ -52,6 +52,11 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     steps.build_model(_corpus(spark, args), args.output, args.single_file)
 
 
+def _build_from_table(spark: SparkSession, args: argparse.Namespace) -> None:
+    """build from the table that the job load_corpus_table wrote"""
+    steps.build_model_from_table(spark, args.table, args.output, args.decades, args.single_file)
+
+
 def _total(spark: SparkSession, args: argparse.Namespace) -> None:
     """step 1: count all words"""
     steps.save_total(_corpus(spark, args), args.output)
@@ -121,6 +126,8 @@ def _parser() -> argparse.ArgumentParser:
         "--corpus": {**paths, "help": "corpus files, folders or glob patterns"},
         "--format": {"choices": list(CORPUS_FORMATS), "default": "text", "help": "of the corpus"},
         "--stop-words": {**path, "help": "text file of words separated by white space"},
+        "--table": {**path, "help": "the corpus table"},
+        "--decades": {"type": int, "nargs": 2, "metavar": ("FIRST", "LAST")},
         "--total": {**path, "help": "the output of step 1"},
         "--stats": {**paths, "help": "the outputs of steps 2 and 3"},
         "--model": {**paths, "help": "model files"},
@@ -140,6 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     corpus = ["--corpus", "--format", "--stop-words"]
     commands = {
         "build": (_build, [*corpus, "--single-file"]),
+        "build-from-table": (_build_from_table, ["--table", "--decades", "--single-file"]),
         "total": (_total, corpus),
         "context": (_context, corpus),
         "target": (_target, [*corpus, "--total"]),

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordcast.corpus import counting, frequencies, stop_list, timeline
-from wordcast.functions.periods import decade_of
-from wordcast.operators.keys import TRIGRAM
-from wordcast.operators.records import dated_lines, rejected_lines, trigram_lines
+from wordcast.operators.records import (
+    dated_lines,
+    rejected_lines,
+    trigram_lines,
+    with_rejection_reason,
+)
 from wordcast.plans.dataset import Dataset
 from wordcast.runtime.files import write_table
 from wordcast.runtime.scratch import output_path, scratch_path
-from wordcast.runtime.versions import VersionedFolder
 from wordcast.sources.corpus import read_written_corpus, write_corpus
+from wordcast.sources.corpus_table import publish_corpus_table, read_corpus_table
 from wordcast.sources.tables import read_table
 
 
@@ -27,18 +30,24 @@ def quarantine_corpus_lines(
     return write_table(rejected.hint("rebalance", "reason"), output, ["reason"])
 
 
+def corpus_line_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per collection how many lines are kept or break each rule, to spot a bad source."""
+    data = Dataset(spark, data_dir)
+    judged = with_rejection_reason(data.table("corpus_lines"), data.stop_words)
+    outcome = F.coalesce("reason", F.lit("kept")).alias("outcome")
+    tallies = judged.groupBy("subcorpus", outcome).agg(F.count("*").alias("n_lines"))
+    in_collection = F.sum("n_lines").over(Window.partitionBy("subcorpus"))  # six rows at most
+    return tallies.withColumn("share", F.col("n_lines") / in_collection)
+
+
 def load_corpus_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Parse and filter the corpus once into a typed table that is divided by decade.
+    """Parse and filter the corpus once into a typed table that later builds read by decade.
 
-    Lines without a year go to `decade=unknown`. A rerun publishes a new version of the table.
-    Rebalancing gives files of even size however unevenly the decades are filled.
+    A rerun publishes a new version of the table, so no row is ever there twice.
     """
-    columns = ["line_id", "subcorpus", *TRIGRAM, "pub_year", "match_count", "volume_count"]
-    decade = F.coalesce(decade_of("pub_year").cast("string"), F.lit("unknown"))
-    records = Dataset(spark, data_dir).records.select(*columns, decade.alias("decade"))
-    table = VersionedFolder(spark, output or scratch_path(spark, "corpus"))
-    table.publish_table(records.hint("rebalance", "decade"), partition_by=["decade"])
-    return table.read_table().select(*columns)
+    output = output or scratch_path(spark, "corpus")
+    publish_corpus_table(Dataset(spark, data_dir).records, output)
+    return read_corpus_table(spark, output)
 
 
 def count_corpus_from_passages(

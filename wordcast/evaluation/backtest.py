@@ -1,9 +1,9 @@
 """Predict each decade of a corpus from a model of all earlier decades.
 
 Building those models one by one would count and join the early decades again for every later
-one. Instead each trigram, pair and word carries its counts by decade, a list of at most 1,000
-entries because years have four digits. The lists are joined once, and a model's counts are
-read off them only for the decades in which a context is tested.
+one. Instead each trigram, pair and word carries a timeline: its count before each decade. The
+timelines are joined once, and a model's counts are read off them only for the decades in which
+a context is tested. Years have four digits, so there are at most 1,000 decades.
 """
 
 from __future__ import annotations
@@ -14,20 +14,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordcast.functions.periods import decade_of
-from wordcast.operators import counts
+from wordcast.operators.counts import each_pair, each_word, trigram_counts
 from wordcast.operators.joins import lookup
-from wordcast.operators.keys import CONTEXT, LAST_PAIR, PAIR, TRIGRAM
+from wordcast.operators.keys import CONTEXT, PAIR, TRIGRAM
 from wordcast.operators.model import best_words, with_probability
-from wordcast.operators.stats import ALL_COUNTS
+from wordcast.operators.stats import ALL_COUNTS, attach_counts
 from wordcast.runtime.scratch import materialize
 
 
 def decade_backtest(dated: DataFrame) -> DataFrame:
     """Sum each decade's counts: all, those with a known context, and those predicted."""
     by = ["decade"]
-    trigrams = materialize(
-        counts.trigram_counts(dated.withColumn("decade", decade_of("pub_year")), by)
-    )
+    trigrams = materialize(trigram_counts(dated.withColumn("decade", decade_of("pub_year")), by))
     predictions = best_words(with_probability(_earlier_counts(trigrams)), by)
 
     def matches(condition: Column) -> Column:
@@ -46,30 +44,22 @@ def decade_backtest(dated: DataFrame) -> DataFrame:
 
 def _earlier_counts(trigrams: DataFrame) -> DataFrame:
     """Return, for each decade and context tested in it, the earlier trigrams and their counts."""
-    by = ["decade"]
-    words = _timelines(counts.unigram_counts(trigrams, by), ["word"], "unigram_count")
-    pairs = _timelines(counts.bigram_counts(trigrams, by), PAIR, "bigram_count")
-    pairs = lookup(pairs, words, {"right_word": "word"})
-    tested = trigrams.groupBy(*CONTEXT).agg(F.collect_set("decade").alias("tested"))
+    decades = trigrams.agg(F.sort_array(F.collect_set("decade"))).first()[0] or [0]
+    timeline = F.array(*(F.expr(f"sum(if(decade < {decade}, n3, 0))") for decade in decades))
+
+    def timelines(credits: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+        return credits.groupBy(*keys).agg(timeline.alias(name))
 
-    rows = _timelines(trigrams, TRIGRAM, "n3")
-    rows = lookup(rows, pairs.toDF(*LAST_PAIR, "n2", "n1"), LAST_PAIR)
-    rows = lookup(rows, pairs.toDF(*CONTEXT, "c2", "c1").join(tested, list(CONTEXT)), CONTEXT)
+    stats = attach_counts(
+        timelines(trigrams, TRIGRAM, "n3"),
+        timelines(trigrams.select(each_pair(), "decade", "n3"), PAIR, "bigram_count"),
+        timelines(trigrams.select(each_word(), "decade", "n3"), ["word"], "unigram_count"),
+        timelines(trigrams.withColumn("n3", len(TRIGRAM) * F.col("n3")), [], "c0"),
+    )
+    tested = trigrams.select(*CONTEXT, "decade").distinct()
+    place = F.array_position(F.lit(decades), F.col("decade")).cast("int") - 1
     return (
-        rows.withColumn("decade", F.explode("tested"))
-        .where(F.array_min("n3.decade") < F.col("decade"))
-        .withColumn("c0", _timelines(counts.total_count(trigrams, by), [], "c0").scalar())
-        .select("decade", *TRIGRAM, F.inline(F.array(F.struct(*map(_sum_earlier, ALL_COUNTS)))))
+        lookup(stats, tested.withColumn("place", place), CONTEXT)
+        .withColumns({name: F.get(name, "place") for name in ALL_COUNTS})
+        .where(F.col("n3") > 0)
     )
-
-
-def _timelines(table: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
-    entry = F.struct("decade", F.col(count).alias("n"))
-    return table.groupBy(*keys).agg(F.collect_list(entry).alias(count))
-
-
-def _sum_earlier(timeline: str) -> Column:
-    def add(total: Column, entry: Column) -> Column:
-        return F.when(entry["decade"] < F.col("decade"), total + entry["n"]).otherwise(total)
-
-    return F.aggregate(timeline, F.lit(0).cast("bigint"), add).alias(timeline)

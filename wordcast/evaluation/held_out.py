@@ -37,7 +37,7 @@ def with_corpus_counts(rows: DataFrame, trigrams: DataFrame) -> DataFrame:
         (words, ["w2"], "c1"),
     ]
     for table, key, count in sources:
-        rows = lookup(rows, table.toDF(*key, "found"), key, "left").withColumnRenamed("found", count)
+        rows = lookup(rows, table.toDF(*key, "n"), key, "left").withColumnRenamed("n", count)
     return attach_total(rows, total_count(trigrams)).fillna(0, list(ALL_COUNTS))
 
 

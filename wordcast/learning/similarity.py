@@ -40,7 +40,7 @@ def similar_pairs(
     return (
         in_both.groupBy(*candidates.columns)
         .agg(F.count("*").alias("n_shared"))
-        .where(_suffices(n_shared, F.col("both_sizes"), threshold))
+        .where(n_shared >= _overlap_needed(F.col("both_sizes"), threshold))
         .select(
             F.least("small_word", "large_word").alias("word_a"),
             F.greatest("small_word", "large_word").alias("word_b"),
@@ -50,9 +50,20 @@ def similar_pairs(
     )
 
 
-def _suffices(overlap: Column, both_sizes: Column, threshold: Fraction) -> Column:
-    """Test overlap / union >= threshold in whole numbers."""
-    return overlap * threshold.denominator >= (both_sizes - overlap) * threshold.numerator
+def _overlap_needed(both_sizes: Column, threshold: Fraction) -> Column:
+    """Return the least overlap with which two sets reach the threshold."""
+    share = threshold / (1 + threshold)
+    return F.ceil(both_sizes * share.numerator / share.denominator)
+
+
+def _matches_needed(overlap: Column) -> Column:
+    """Ask more of larger sets, which share a rare member or two by chance (Wang et al., 2012)."""
+    return 1 + F.floor(overlap / 8)
+
+
+def _in_prefix(remain: Column, overlap: Column) -> Column:
+    """Tell whether a member is early enough to be among the first matches of such an overlap."""
+    return remain > overlap - _matches_needed(overlap)
 
 
 def _ordered_members(neighbours: DataFrame, min_size: int) -> DataFrame:
@@ -76,12 +87,12 @@ def _ordered_members(neighbours: DataFrame, min_size: int) -> DataFrame:
 def _candidates(
     members: DataFrame, threshold: Fraction, min_size: int, words_per_salt: int
 ) -> DataFrame:
-    """Return the distinct pairs whose first shared member leaves room for enough overlap."""
+    """Return the pairs that share enough of their rarest members to be worth counting out."""
 
     def prefixes(role: str, least_partner_size: Column) -> DataFrame:
-        usable = _suffices(F.col("remain"), F.col("size") + least_partner_size, threshold)
+        needed = _overlap_needed(F.col("size") + least_partner_size, threshold)
         names = {name: f"{role}_{name}" for name in ("word", "size", "bitmap", "remain")}
-        return members.where(usable).withColumnsRenamed(names)
+        return members.where(_in_prefix(F.col("remain"), needed)).withColumnsRenamed(names)
 
     small, large = prefixes("small", F.col("size")), prefixes("large", F.lit(min_size))
 
@@ -100,9 +111,16 @@ def _candidates(
         F.bit_count(F.get("small_bitmap", i).bitwiseXOR(F.get("large_bitmap", i)))
         for i in range(_BITMAP_LANES)
     )
-    most_shared = F.least("small_remain", "large_remain", F.shiftright(both_sizes - n_unshared, 1))
-    promising = _suffices(most_shared, both_sizes, threshold) & (
-        F.struct("small_size", "small_word") < F.struct("large_size", "large_word")
+    needed = _overlap_needed(both_sizes, threshold)
+    promising = (
+        _in_prefix(F.least("small_remain", "large_remain"), needed)
+        & (both_sizes - n_unshared >= 2 * needed)
+        & (F.struct("small_size", "small_word") < F.struct("large_size", "large_word"))
+    )
+    return (
+        lookup(large, small, [*NEIGHBOUR, "salt"], condition=promising)
+        .groupBy("small_word", "large_word", both_sizes.alias("both_sizes"))
+        .count()
+        .where(F.col("count") >= _matches_needed(_overlap_needed(F.col("both_sizes"), threshold)))
+        .drop("count")
     )
-    pairs = lookup(large, small, [*NEIGHBOUR, "salt"], condition=promising)
-    return pairs.select("small_word", "large_word", both_sizes.alias("both_sizes")).distinct()

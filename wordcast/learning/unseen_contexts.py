@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wordcast.operators.counts import total_count, unigram_counts
 from wordcast.operators.joins import lookup
 from wordcast.operators.keys import CONTEXT
-from wordcast.operators.ranking import ranked_list, top_k
+from wordcast.operators.ranking import top_lists
 from wordcast.runtime.scratch import materialize
 
 _CUE = ("distance", "cue")
@@ -49,8 +49,7 @@ def train_predictor(trigrams: DataFrame, k: int = 3) -> DataFrame:
         .groupBy(*_CUE, "word")
         .agg(F.max("score").alias("score"))
     )
-    leaders = top_k(scored, _CUE, [F.desc("score"), "word"], k)
-    return leaders.groupBy(*_CUE).agg(ranked_list("word").alias("suggestions"))
+    return top_lists(scored, _CUE, [F.desc("score"), "word"], k, {"suggestions": "word"})
 
 
 def predict(contexts: DataFrame, predictor: DataFrame) -> DataFrame:

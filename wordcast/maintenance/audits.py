@@ -1,7 +1,9 @@
-"""Checks on the statistics files that an earlier build left behind."""
+"""Checks on the statistics and model files that an earlier build left behind."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +23,29 @@ def stats_faults(sides: DataFrame) -> DataFrame:
         "n3_differs": n3 != F.col("target_n3"),
         "impossible_counts": has_context & has_target & ~plausible,
     }
+    return _one_row_per_fault(sides, faults).select(*TRIGRAM, "fault")
+
+
+def model_faults(saved_rows: DataFrame) -> DataFrame:
+    """List each trigram of saved model files that a keyboard could not use as it stands."""
+    trigrams = saved_rows.groupBy(*TRIGRAM).agg(
+        F.count("*").alias("n_lines"),
+        F.count("probability").alias("n_numbers"),
+        F.min("probability").alias("lowest"),
+        F.max("probability").alias("highest"),
+    )
+    faults = {
+        "undefined": F.col("n_numbers") < F.col("n_lines"),
+        "out_of_range": (F.col("lowest") <= 0) | (F.col("highest") > 1),
+        "repeated": F.col("n_lines") > 1,
+        "conflicting": F.col("lowest") != F.col("highest"),
+    }
+    return _one_row_per_fault(trigrams, faults).select(*TRIGRAM, "fault", "n_lines")
+
+
+def _one_row_per_fault(rows: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
     found = F.array(*(F.when(applies, name) for name, applies in faults.items()))
-    return sides.select(*TRIGRAM, F.explode(found).alias("fault")).dropna(subset="fault")
+    return rows.withColumn("fault", F.explode(found)).dropna(subset="fault")
 
 
 def disputed_counts(saved_stats: DataFrame) -> DataFrame:

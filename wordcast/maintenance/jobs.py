@@ -15,7 +15,7 @@ from wordcast.plans.dataset import Dataset
 from wordcast.runtime.files import child, write_table
 from wordcast.runtime.scratch import materialize, output_path, scratch_path
 from wordcast.runtime.versions import VersionedFolder
-from wordcast.sources.model_files import write_sorted_model
+from wordcast.sources.model_files import parse_model_lines, write_sorted_model
 from wordcast.sources.stage_files import load_both_sides, load_stats
 from wordcast.sources.tables import read_table
 
@@ -30,6 +30,11 @@ def find_stale_saved_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.disputed_counts(load_stats(read_table(spark, data_dir, "stage_lines")))
 
 
+def audit_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the saved model's trigrams that are repeated or lack one sound probability."""
+    return audits.model_faults(parse_model_lines(read_table(spark, data_dir, "model_lines")))
+
+
 def merge_count_deliveries(
     spark: SparkSession, data_dir: str, output: str | None = None, through: int | None = None
 ) -> DataFrame:

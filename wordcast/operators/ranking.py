@@ -28,9 +28,18 @@ def top_one(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     return top_k(rows, keys, order, 1).drop("rank_no")
 
 
-def ranked_list(value: str) -> Column:
-    """Aggregate a column of `top_k`'s output into a list in rank order."""
-    return F.sort_array(F.collect_list(F.struct("rank_no", value)))[value]
+def top_lists(
+    rows: DataFrame, keys: Sequence[str], order: Order, k: int, lists: Mapping[str, str]
+) -> DataFrame:
+    """Return one row per group, with the named `lists` of columns from its first `k` rows."""
+    leaders = (
+        Window.partitionBy(*keys)
+        .orderBy(*order)
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    listed = {name: F.collect_list(column).over(leaders) for name, column in lists.items()}
+    ranked = top_k(rows, keys, order, k).withColumns(listed)
+    return ranked.where(F.col("rank_no") == 1).select(*keys, *lists)
 
 
 def with_position(rows: DataFrame, order: Order, name: str = "pos") -> DataFrame:

@@ -62,7 +62,12 @@ def dated_lines(kept: DataFrame) -> DataFrame:
 
 
 def rejected_lines(lines: DataFrame, stop_words: WordList) -> DataFrame:
-    """Return the rows that `kept_lines` drops, with the first rule they break as `reason`."""
+    """Return the rows that `kept_lines` drops, with their `reason`."""
+    return with_rejection_reason(lines, stop_words).dropna(subset="reason")
+
+
+def with_rejection_reason(lines: DataFrame, stop_words: WordList) -> DataFrame:
+    """Add the first rule that a line breaks as `reason`, which is null for a kept line."""
     reason = (
         F.when(F.col("line").isNull(), "null_line")
         .when(F.col("n_fields") < MIN_FIELDS, "few_fields")
@@ -70,8 +75,8 @@ def rejected_lines(lines: DataFrame, stop_words: WordList) -> DataFrame:
         .when(F.col("n_words") != len(TRIGRAM), "not_trigram")
         .when(F.col("w1_listed") | F.col("w2_listed") | F.col("w3_listed"), "stop_word")
     )
-    judged = stop_words.mark(_with_words(parse_records(lines)), TRIGRAM)
-    return judged.select(*lines.columns, reason.alias("reason")).dropna(subset="reason")
+    marked = stop_words.mark(_with_words(parse_records(lines)), TRIGRAM)
+    return marked.select(*lines.columns, reason.alias("reason"))
 
 
 def _with_words(records: DataFrame) -> DataFrame:

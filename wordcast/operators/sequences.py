@@ -24,24 +24,23 @@ def word_windows(
     if padded:
         tokens = F.concat(F.array_repeat(F.lit(None).cast("string"), lead), tokens)
     n_windows = F.array_size("_words") - lead
-    start = F.col("_start")
+    shifted = (F.slice("_words", 1 + i, n_windows).alias(name) for i, name in enumerate(names))
+    others = [name for name in rows.columns if name != text]
     return (
         _spread(rows)
         .withColumn("_words", once(tokens))
         .where(n_windows > 0)
-        .withColumn("_start", F.explode(F.sequence(F.lit(0), n_windows - 1)))
-        .select(
-            *(name for name in rows.columns if name != text),
-            (start if padded else start + lead).alias("word_no"),
-            *(F.get("_words", start + offset).alias(name) for offset, name in enumerate(names)),
-        )
+        .select(*others, F.posexplode(F.arrays_zip(*shifted)).alias("_start", "_window"))
+        .select(*others, (F.col("_start") + (0 if padded else lead)).alias("word_no"), "_window.*")
     )
 
 
 def _spread(texts: DataFrame) -> DataFrame:
-    """Deal texts that come from very few files to all cores before they fan out into words."""
+    """Deal texts from a few small files to all cores before they fan out into words."""
     cores = texts.sparkSession.sparkContext.defaultParallelism
-    return texts.repartition(cores) if texts.rdd.getNumPartitions() < cores else texts
+    if 0 < len(texts.inputFiles()) < cores and texts.rdd.getNumPartitions() < 2 * cores:
+        return texts.repartition(cores)
+    return texts
 
 
 def with_context(requests: DataFrame) -> DataFrame:

@@ -20,12 +20,14 @@ ALL_COUNTS = ("n1", "n2", "n3", "c0", "c1", "c2")
 
 def context_stats(trigrams: DataFrame) -> DataFrame:
     """Attach `c1`, the count of the middle word, and `c2`, that of the first pair."""
-    return _with_context(trigrams, _pair_table(trigrams)).select(*TRIGRAM, *CONTEXT_COUNTS)
+    pairs = _pair_table(bigram_counts(trigrams), unigram_counts(trigrams))
+    return _with_context(trigrams, pairs).select(*TRIGRAM, *CONTEXT_COUNTS)
 
 
 def target_stats(trigrams: DataFrame) -> DataFrame:
     """Attach `n1`, the count of the last word, and `n2`, that of the last pair."""
-    return _with_target(trigrams, _pair_table(trigrams)).select(*TRIGRAM, "n1", "n2", "n3")
+    pairs = _pair_table(bigram_counts(trigrams), unigram_counts(trigrams))
+    return _with_target(trigrams, pairs).select(*TRIGRAM, "n1", "n2", "n3")
 
 
 def attach_total(rows: DataFrame, total: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -39,20 +41,29 @@ def join_stats(context: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def trigram_stats(trigrams: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Attach all counts at once, keeping the other columns of `trigrams`.
+    """Attach all counts at once, keeping the other columns of `trigrams`."""
+    bigrams, unigrams = bigram_counts(trigrams, by), unigram_counts(trigrams, by)
+    return attach_counts(trigrams, bigrams, unigrams, total_count(trigrams, by), by)
+
+
+def attach_counts(
+    trigrams: DataFrame,
+    bigrams: DataFrame,
+    unigrams: DataFrame,
+    total: DataFrame,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Attach given pair, word and total counts.
 
     Both sides need a pair's count and the count of its second word, so one table serves both
     and the trigrams are shuffled twice instead of five times.
     """
-    pairs = _pair_table(trigrams, by)
-    with_counts = _with_context(_with_target(trigrams, pairs, by), pairs, by)
-    return attach_total(with_counts, total_count(trigrams, by), by)
+    pairs = _pair_table(bigrams, unigrams, by)
+    return attach_total(_with_context(_with_target(trigrams, pairs, by), pairs, by), total, by)
 
 
-def _pair_table(trigrams: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Return each pair's count with that of its second word."""
-    on = {**{name: name for name in by}, "right_word": "word"}
-    return lookup(bigram_counts(trigrams, by), unigram_counts(trigrams, by), on)
+def _pair_table(bigrams: DataFrame, unigrams: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return lookup(bigrams, unigrams.withColumnRenamed("word", "right_word"), [*by, "right_word"])
 
 
 def _with_context(rows: DataFrame, pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:

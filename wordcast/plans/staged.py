@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from wordcast.plans import steps
 from wordcast.runtime.files import child
@@ -38,35 +39,32 @@ class StagedBuild:
         if any(done and done.notes["corpus"] != corpus_paths for done in finished.values()):
             raise ValueError(f"{self.run_folder} holds stages built from another corpus")
         pending = [stage for stage in STAGES if stage in stages and not finished[stage]]
+        share_scan = "context" in pending or "target" in pending
         for stage in pending:
             logger.info("running stage %s in %s", stage, self.run_folder)
-            self._folder(stage).publish(getattr(self, f"write_{stage}"), corpus=corpus_paths)
+            write = partial(self.write_stage, stage, share_scan=share_scan)
+            self._folder(stage).publish(write, corpus=corpus_paths)
         return pending
 
     def output(self, stage: str) -> str:
         """Return the folder with a stage's files, or raise if the stage is not finished."""
         return self._folder(stage).current().path
 
-    def write_total(self, path: str) -> None:
-        """Step 1."""
-        steps.save_total(self.corpus, path)
-
-    def write_context(self, path: str) -> None:
-        """Step 2."""
-        steps.save_context_stats(self.corpus, path)
-
-    def write_target(self, path: str) -> None:
-        """Step 3, from the saved total."""
-        steps.save_target_stats(self.corpus, self.output("total"), path)
-
-    def write_unsorted(self, path: str) -> None:
-        """Step 4, from the saved statistics."""
-        saved = [self.output("context"), self.output("target")]
-        steps.score_saved_stats(self.corpus.spark, saved, path)
-
-    def write_sorted(self, path: str) -> None:
-        """Step 5, from the saved unsorted model."""
-        steps.sort_saved_model(self.corpus.spark, self.output("unsorted"), path, self.single_file)
+    def write_stage(self, stage: str, path: str, share_scan: bool = False) -> None:
+        """Run one step into `path`, reading what the earlier steps have saved."""
+        corpus, spark = self.corpus, self.corpus.spark
+        match stage:
+            case "total":
+                steps.save_total(corpus, path, share_scan)
+            case "context":
+                steps.save_context_stats(corpus, path)
+            case "target":
+                steps.save_target_stats(corpus, self.output("total"), path)
+            case "unsorted":
+                saved = [self.output("context"), self.output("target")]
+                steps.score_saved_stats(spark, saved, path)
+            case "sorted":
+                steps.sort_saved_model(spark, self.output("unsorted"), path, self.single_file)
 
     def _folder(self, stage: str) -> VersionedFolder:
         return VersionedFolder(self.corpus.spark, child(self.run_folder, stage))

@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordcast.operators import counts, stats
 from wordcast.operators.model import score_trigrams, with_probability
+from wordcast.operators.records import kept_lines
 from wordcast.operators.wordlist import WordList
 from wordcast.runtime.files import require_new
 from wordcast.runtime.scratch import materialize
 from wordcast.sources import model_files, stage_files
 from wordcast.sources.corpus import read_corpus
+from wordcast.sources.corpus_table import read_corpus_table
 from wordcast.sources.lines import Paths, read_lines
 
 
@@ -34,11 +36,17 @@ class CorpusFiles:
     stop_words: DataFrame
     corpus_format: str = "text"
 
+    def _lines(self) -> DataFrame:
+        return read_corpus(self.spark, self.paths, self.corpus_format)
+
+    def records(self) -> DataFrame:
+        """Return the lines that count: well-formed trigrams without a stop word."""
+        return kept_lines(self._lines(), WordList(self.stop_words))
+
     @cached_property
     def trigrams(self) -> DataFrame:
         """The trigram counts, stored so that all steps of one run share one scan."""
-        lines = read_corpus(self.spark, self.paths, self.corpus_format)
-        return materialize(counts.count_corpus(lines, WordList(self.stop_words)))
+        return materialize(counts.count_corpus(self._lines(), WordList(self.stop_words)))
 
 
 def build_model(corpus: CorpusFiles, output: str, single_file: bool = False) -> None:
@@ -47,10 +55,28 @@ def build_model(corpus: CorpusFiles, output: str, single_file: bool = False) ->
     model_files.write_sorted_model(score_trigrams(corpus.trigrams), output, single_file)
 
 
-def save_total(corpus: CorpusFiles, output: str) -> None:
-    """Step 1: count all words of the corpus."""
+def build_model_from_table(
+    spark: SparkSession,
+    table: str,
+    output: str,
+    decades: tuple[int, int] | None = None,
+    single_file: bool = False,
+) -> None:
+    """Build from a corpus table that is already parsed and filtered, or from some `decades`."""
+    require_new(spark, output)
+    trigrams = materialize(counts.trigram_counts(read_corpus_table(spark, table, decades)))
+    model_files.write_sorted_model(score_trigrams(trigrams), output, single_file)
+
+
+def save_total(corpus: CorpusFiles, output: str, share_scan: bool = False) -> None:
+    """Step 1: count all words of the corpus.
+
+    On its own this needs no shuffle. If step 2 or 3 is to follow, `share_scan` takes the total
+    from the trigram counts that they need anyway.
+    """
     require_new(corpus.spark, output)
-    stage_files.write_total(counts.total_count(corpus.trigrams), output)
+    rows = corpus.trigrams if share_scan else corpus.records().selectExpr("match_count AS n3")
+    stage_files.write_total(counts.total_count(rows), output)
 
 
 def save_context_stats(corpus: CorpusFiles, output: str) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wordcast.operators.counts import bigram_counts, unigram_counts
 from wordcast.operators.joins import lookup
 from wordcast.operators.model import suggestible
-from wordcast.operators.ranking import ranked_list, top_k
+from wordcast.operators.ranking import top_k, top_lists
 from wordcast.runtime.scratch import materialize
 
 NGRAM_ORDERS = (3, 2, 1)
@@ -60,11 +60,8 @@ def _best_lists(candidates: DataFrame, questions: DataFrame, k: int) -> DataFram
         .where(F.col("length") <= F.length("word"))
         .select("history", F.left("word", "length").alias("prefix"), "word", "score")
     )
-    return (
-        top_k(by_prefix, ["history", "prefix"], [F.desc("score"), "word"], k)
-        .groupBy("history", "prefix")
-        .agg(ranked_list("word").alias("words"), ranked_list("score").alias("scores"))
-    )
+    lists = {"words": "word", "scores": "score"}
+    return top_lists(by_prefix, ["history", "prefix"], [F.desc("score"), "word"], k, lists)
 
 
 def _with_prefix(requests: DataFrame) -> DataFrame:

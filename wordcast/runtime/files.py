@@ -37,7 +37,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, hadoop_path = _locate(spark, folder)
     if not file_system.exists(hadoop_path):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
+    # The listing is fetched as one string, "{path,path}", to spare a JVM call for every entry.
+    apache = spark._jvm.org.apache
+    paths = apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(hadoop_path))
+    if len(paths) == 0:
+        return []
+    listing = apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+    separator = "," + child(paths[0].getParent().toString(), "")
+    return sorted(f",{listing}".split(separator)[1:])
 
 
 def read_note(spark: SparkSession, path: str) -> str:

@@ -45,7 +45,8 @@ def _summarise(weighted: DataFrame, n_counters: int) -> DataFrame:
     keys, weight = list(TRIGRAM), "match_count"
 
     def shrink(parts: list[pa.Table]) -> pa.Table:
-        sums = pa.concat_tables(parts).group_by(keys, use_threads=False).aggregate([(weight, "sum")])
+        rows = pa.concat_tables(parts)
+        sums = rows.group_by(keys, use_threads=False).aggregate([(weight, "sum")])
         counts = sums[f"{weight}_sum"]
         if len(sums) > n_counters:
             counts = pc.subtract(counts, counts.sort("descending")[n_counters])

@@ -14,8 +14,8 @@ from wordcast.functions.text import words
 from wordcast.operators.counts import attested
 from wordcast.operators.joins import lookup
 from wordcast.operators.keys import CONTEXT, TRIGRAM
-from wordcast.operators.model import suggestible, top_words
-from wordcast.operators.ranking import ranked_list
+from wordcast.operators.model import likeliest_first, suggestible
+from wordcast.operators.ranking import top_lists
 from wordcast.operators.sequences import with_context
 from wordcast.operators.wordlist import WordList
 from wordcast.prediction.completion import complete_from_model
@@ -69,7 +69,7 @@ class HitRateStream(StoredStream):
         self._shown = _stored_once(
             spark,
             child(folder, "top_words"),
-            lambda: top_words(model(), 5).groupBy(*CONTEXT).agg(ranked_list("w3").alias("shown")),
+            lambda: top_lists(suggestible(model()), CONTEXT, likeliest_first(), 5, {"shown": "w3"}),
         )
         self._hours = RunningTotals(spark, child(folder, "hours"), self._fold)
 
