@@ -112,14 +112,14 @@ def test_scoring_shares_one_pair_table(spark, data_dirs, as_on_a_cluster, capsys
     assert not re.search("Cartesian|NestedLoop|Window|Python|corpus_lines", plan)
 
 
-@pytest.mark.parametrize("rows_per_salt", [100, 10_000], ids=["salted", "no hot key"])
+@pytest.mark.parametrize("rows_per_salt", [2000, 200_000], ids=["salted", "no hot key"])
 def test_repeated_lookup_leaves_its_rows_in_place(spark, as_on_a_cluster, capsys, rows_per_salt):
-    rows = materialize(spark.range(6000).selectExpr("if(id % 3 = 0, 0, id % 500) AS key", "id"))
+    rows = materialize(spark.range(180_000).selectExpr("if(id % 3 = 0, 0, id % 500) AS key", "id"))
     names = spark.range(400).selectExpr("id AS key", "string(id) AS name")
     with repeated_lookup(rows, "key", rows_per_salt) as join:
         joined = join(names).withColumn("task", F.spark_partition_id())
         assert "Exchange" not in final_plan(joined, capsys).split("InMemoryTableScan")[0]
         result = rows_of(joined)
-    assert_same_rows([row[:3] for row in result], rows_of(rows.join(names, "key")))
+    assert sorted(row[:3] for row in result) == sorted(rows_of(rows.join(names, "key")))
     tasks_of_hot_key = {task for key, _, _, task in result if key == 0}
-    assert (len(tasks_of_hot_key) > 4) == (rows_per_salt == 100)
+    assert (len(tasks_of_hot_key) > 4) == (rows_per_salt == 2000)

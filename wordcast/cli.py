@@ -108,7 +108,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """start or resume a stream"""
     data = Dataset(spark, args.data)
-    run_stream(args.name, data, args.inbox, args.output, args.files_per_batch, args.interval)
+    pacing = (args.files_per_batch, args.interval, args.state_partitions)
+    run_stream(args.name, data, args.inbox, args.output, *pacing)
 
 
 def _setting(text: str) -> tuple[str, Any]:
@@ -141,10 +142,12 @@ def _parser() -> argparse.ArgumentParser:
         "name": {"choices": list(STREAMS)},
         "--inbox": {**path, "help": "folder in which Parquet files arrive"},
         "--files-per-batch": {"type": int, "metavar": "N"},
+        "--state-partitions": {"type": int, "metavar": "N", "help": "fixed by the first start"},
         "--interval": {"help": "such as '1 minute'; without it, catch up and stop"},
         "--output": {**path, "help": "folder to write to"},
     }
     corpus = ["--corpus", "--format", "--stop-words"]
+    pacing = ["--files-per-batch", "--interval", "--state-partitions"]
     commands = {
         "build": (_build, [*corpus, "--single-file"]),
         "build-from-table": (_build_from_table, ["--table", "--decades", "--single-file"]),
@@ -155,7 +158,7 @@ def _parser() -> argparse.ArgumentParser:
         "sort": (_sort, ["--model", "--single-file", "--collation"]),
         "staged": (_staged, [*corpus, "--single-file", "--stage"]),
         "run": (_run, ["job", "--data", "--result", "--set"]),
-        "stream": (_stream, ["name", "--data", "--inbox", "--files-per-batch", "--interval"]),
+        "stream": (_stream, ["name", "--data", "--inbox", *pacing]),
     }
     parser = argparse.ArgumentParser(prog="wordcast", description=__doc__)
     subparsers = parser.add_subparsers(dest="command", required=True)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wordcast.runtime.scratch import materialize
 
 ROWS_PER_SALT = 200_000
+_LEAST_ROWS_PER_PARTITION = 25_000
 
 
 def lookup(
@@ -53,9 +54,12 @@ def lookup(
 def held_in_place(rows: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
     """Cache a stored table partitioned and sorted by `keys`, for a loop that needs it that way.
 
-    Partitions that are lost with an executor are rebuilt from the stored table.
+    Partitions that are lost with an executor are rebuilt from the stored table. Adaptive
+    execution does not merge cached partitions, so a small table is given few to begin with.
     """
-    held = rows.repartition(*keys).sortWithinPartitions(*keys).persist()
+    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = min(most, rows.count() // _LEAST_ROWS_PER_PARTITION + 1)
+    held = rows.repartition(n_partitions, *keys).sortWithinPartitions(*keys).persist()
     try:
         yield held
     finally:

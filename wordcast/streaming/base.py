@@ -14,6 +14,8 @@ from wordcast.runtime.scratch import scratch_path, scratch_scope
 # A table that a stream needs from the corpus, made only if the stream has not stored it yet.
 Build = Callable[[], DataFrame]
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class StoredStream(ABC):
     """A streaming query whose batches update a result under `folder`."""
@@ -34,16 +36,27 @@ class StoredStream(ABC):
     def result(self) -> DataFrame:
         """Return the stored result as of the last finished batch."""
 
-    def start(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Follow `source` at an `interval` such as "1 minute", or catch up with it and stop."""
+    def start(
+        self, source: DataFrame, interval: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Follow `source` at an `interval` such as "1 minute", or catch up with it and stop.
+
+        Every batch saves each of the `state_partitions`, whose number the first start fixes for
+        good. It defaults to the session's shuffle partitions, which may be sized for a build.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.events(source)
             .writeStream.foreachBatch(self._handle)
             .option("checkpointLocation", child(self.folder, "progress"))
             .trigger(**trigger)
-            .start()
         )
+        for_tables = self.spark.conf.get(_PARTITIONS)
+        self.spark.conf.set(_PARTITIONS, state_partitions or for_tables)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(_PARTITIONS, for_tables)
 
     def _handle(self, batch: DataFrame, batch_no: int) -> None:
         """Write the batch out and hand it over as a table of the caller's session.

@@ -54,10 +54,11 @@ def run_stream(
     folder: str,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StoredStream:
     """Run a stream over the Parquet files in `inbox`: for ever, or until it has caught up."""
     setup = STREAMS[name]
     stream = setup.open(data, folder)
     source = read_table_stream(data.spark, inbox, setup.table, files_per_batch)
-    stream.start(source, interval).awaitTermination()
+    stream.start(source, interval, state_partitions).awaitTermination()
     return stream
