@@ -1,15 +1,12 @@
-"""Count n-grams in running text."""
+"""Make a corpus of yearly counts from running text."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordcast.operators.keys import TRIGRAM
 from wordcast.operators.sequences import word_windows
-from wordcast.operators.wordlist import WordList
 
 
 def yearly_trigram_counts(passages: DataFrame) -> DataFrame:
@@ -18,11 +15,3 @@ def yearly_trigram_counts(passages: DataFrame) -> DataFrame:
     return occurrences.groupBy(*TRIGRAM, "pub_year").agg(
         F.count("*").alias("match_count"), F.count_distinct("volume_id").alias("volume_count")
     )
-
-
-def text_trigram_counts(
-    texts: DataFrame, text: str, stop_words: WordList, by: Sequence[str] = ()
-) -> DataFrame:
-    """Count the trigrams without a stop word into `n3`, ready to be scored."""
-    occurrences = stop_words.exclude(word_windows(texts.select(*by, text), text, TRIGRAM), TRIGRAM)
-    return occurrences.groupBy(*by, *TRIGRAM).agg(F.count("*").alias("n3"))

@@ -38,11 +38,19 @@ def word_shares_by_year(dated: DataFrame, radius: int = 3) -> DataFrame:
 
 def growth_by_year(dated: DataFrame) -> DataFrame:
     """Count the words and trigrams that each year brings, and their running totals."""
-    sightings = materialize(dated.select(*TRIGRAM, "pub_year").distinct())
-    first_year = F.min("pub_year").alias("pub_year")
-    trigrams = sightings.groupBy(*TRIGRAM).agg(first_year)
-    words = sightings.select(each_word(), "pub_year").groupBy("word").agg(first_year)
-    years = sightings.select("pub_year").distinct()
+    # One scan finds each trigram's first year and, in rows without words, all years that occur.
+    firsts = materialize(
+        dated.withColumn("year", F.col("pub_year"))
+        .groupingSets([TRIGRAM, ["year"]], *TRIGRAM, "year")
+        .agg(F.min("pub_year").alias("pub_year"))
+    )
+    years = firsts.where(F.col("w1").isNull()).select("pub_year")
+    trigrams = firsts.where(F.col("w1").isNotNull())
+    words = (
+        trigrams.select(each_word(), "pub_year")
+        .groupBy("word")
+        .agg(F.min("pub_year").alias("pub_year"))
+    )
     for name, debuts in (("new_words", words), ("new_trigrams", trigrams)):
         per_year = debuts.groupBy("pub_year").agg(F.count("*").alias(name))
         years = years.join(per_year, "pub_year", "left")

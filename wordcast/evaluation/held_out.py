@@ -1,7 +1,7 @@
 """How well a model predicts text that it was not built from.
 
-`tests` holds one row per occurrence of a trigram in that text. Equal tests are counted before
-any join, so a phrase that fills the text is looked up once.
+`tests` holds each trigram of that text, per group, with the number of `times` it occurs. So a
+phrase that fills the text is looked up once.
 """
 
 from __future__ import annotations
@@ -18,12 +18,6 @@ from wordcast.operators.keys import CONTEXT, LAST_PAIR, TRIGRAM
 from wordcast.operators.model import best_words, likeliest_first, suggestible
 from wordcast.operators.ranking import sums_before
 from wordcast.operators.stats import ALL_COUNTS, attach_total
-from wordcast.runtime.scratch import materialize
-
-
-def tally(tests: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Return each distinct trigram of a group with the number of `times` it occurs."""
-    return tests.groupBy(*by, *TRIGRAM).agg(F.count("*").alias("times"))
 
 
 def with_corpus_counts(rows: DataFrame, trigrams: DataFrame) -> DataFrame:
@@ -47,15 +41,14 @@ def _times(condition: Column) -> Column:
 
 def perplexity(tests: DataFrame, trigrams: DataFrame, by: Sequence[str]) -> DataFrame:
     """Return each group's perplexity. Tests that end in an unknown word are only counted."""
-    tallied = materialize(tally(tests, by))
     score = F.when(F.col("n1") > 0, smoothing.probability(smoothing.divide_or_zero))
-    scores = with_corpus_counts(tallied.select(*TRIGRAM).distinct(), trigrams).select(
+    scores = with_corpus_counts(tests.select(*TRIGRAM).distinct(), trigrams).select(
         *TRIGRAM, F.log(score).alias("log_score")
     )
     scored = F.col("log_score").isNotNull()
     mean_log_score = F.try_divide(F.sum(F.col("times") * F.col("log_score")), _times(scored))
     return (
-        lookup(tallied, scores, TRIGRAM)
+        lookup(tests, scores, TRIGRAM)
         .groupBy(*by)
         .agg(
             _times(scored).alias("n_scored"),
@@ -67,7 +60,7 @@ def perplexity(tests: DataFrame, trigrams: DataFrame, by: Sequence[str]) -> Data
 
 def coverage(tests: DataFrame, trigrams: DataFrame, by: Sequence[str]) -> DataFrame:
     """Count each group's tests by the longest ending of theirs that the corpus has."""
-    found = lookup(tally(tests, by), trigrams, TRIGRAM, "left")
+    found = lookup(tests, trigrams, TRIGRAM, "left")
     found = lookup(found, bigram_counts(trigrams).toDF(*LAST_PAIR, "n2"), LAST_PAIR, "left")
     found = lookup(found, unigram_counts(trigrams).toDF("w3", "n1"), ["w3"], "left")
     level = F.coalesce(*(F.when(F.col(f"n{n}") > 0, n) for n in (3, 2, 1)), F.lit(0))
@@ -80,12 +73,10 @@ def coverage(tests: DataFrame, trigrams: DataFrame, by: Sequence[str]) -> DataFr
 
 def accuracy(tests: DataFrame, model: DataFrame, by: Sequence[str]) -> DataFrame:
     """Return each group's top-1 and top-5 hits and its mean reciprocal rank, at any depth."""
-    tallied = materialize(tally(tests, by))
-    asked = lookup(suggestible(model), tallied.select(*CONTEXT).distinct(), CONTEXT, "left_semi")
-    ranked = sums_before(asked, CONTEXT, likeliest_first(), {"n_better": F.lit(1)})
+    ranked = sums_before(suggestible(model), CONTEXT, likeliest_first(), {"n_better": F.lit(1)})
     ranks = ranked.select(*TRIGRAM, (F.col("n_better") + 1).alias("rank"))
     contexts = ranked.select(*CONTEXT).distinct().withColumn("answered", F.lit(True))
-    judged = lookup(lookup(tallied, contexts, CONTEXT, "left"), ranks, TRIGRAM, "left")
+    judged = lookup(lookup(tests, contexts, CONTEXT, "left"), ranks, TRIGRAM, "left")
     reciprocal_ranks = F.coalesce(F.sum(F.col("times") / F.col("rank")), F.lit(0.0))
     return judged.groupBy(*by).agg(
         F.sum("times").alias("n_tests"),
@@ -102,7 +93,7 @@ def calibration(tests: DataFrame, model: DataFrame, n_bins: int = 10) -> DataFra
     bin_no = F.least(F.floor(n_bins * probability), F.lit(n_bins - 1)).cast("int")
     n_tests, n_hits = F.sum("times"), _times(F.col("w3") == F.col("best_word"))
     return (
-        lookup(tally(tests), best_words(model), CONTEXT)
+        lookup(tests, best_words(model), CONTEXT)
         .groupBy(bin_no.alias("bin"))
         .agg(
             n_tests.alias("n_tests"),

@@ -17,7 +17,7 @@ from wordcast.runtime.scratch import materialize
 def passage_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each held-out passage its perplexity and its number of unknown words."""
     data = Dataset(spark, data_dir)
-    tests = data.held_out_trigrams("passage_id")
+    tests = materialize(data.held_out_trigrams("passage_id"))
     scores = held_out.perplexity(tests, data.attested_trigrams, ["passage_id"])
     every_passage = data.table("passages").select("passage_id")
     return every_passage.join(scores, "passage_id", "left").fillna(0, ["n_scored", "n_unknown"])
@@ -33,13 +33,15 @@ def ngram_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_word_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per collection how high the true next word of held-out text is ranked."""
     data = Dataset(spark, data_dir)
-    return held_out.accuracy(data.held_out_trigrams("subcorpus"), data.model, ["subcorpus"])
+    tests = materialize(data.held_out_trigrams("subcorpus"))
+    return held_out.accuracy(tests, data.model_for(tests), ["subcorpus"])
 
 
 def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check on held-out text whether the best word is right as often as its probability says."""
     data = Dataset(spark, data_dir)
-    return held_out.calibration(data.held_out_trigrams(), data.model)
+    tests = materialize(data.held_out_trigrams())
+    return held_out.calibration(tests, data.model_for(tests))
 
 
 def backtest_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,16 +52,17 @@ def backtest_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
 def keystroke_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the keys that each entered word needs before it is among three suggestions."""
     data = Dataset(spark, data_dir)
-    requests = distinct_requests(_entered_words(data), *CONTEXT, "chosen_word")
-    candidates = backoff_candidates(data.model, data.attested_trigrams)
-    return replay.keys_per_word(materialize(requests), materialize(candidates))
+    requests = materialize(distinct_requests(_entered_words(data), *CONTEXT, "chosen_word"))
+    candidates = backoff_candidates(data.model_for(requests), data.attested_trigrams)
+    return replay.keys_per_word(requests, materialize(candidates))
 
 
 def compare_models_on_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per day whether the saved model or a fresh build predicted the entered word."""
     data = Dataset(spark, data_dir)
     requests = distinct_requests(data.table("typing_log"), "typed_at", *CONTEXT, "chosen_word")
-    return replay.daily_contest(requests.dropna(), data.model, data.saved_model)
+    requests = materialize(requests.dropna())
+    return replay.daily_contest(requests, data.model_for(requests), data.saved_model)
 
 
 def missing_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from wordcast.learning import acceptance, mixtures, similarity, unseen_contexts
 from wordcast.learning.word_classes import word_classes
 from wordcast.learning.word_vectors import word_vectors
-from wordcast.models.variants import separate_models
-from wordcast.operators.keys import CONTEXT
-from wordcast.operators.model import suggestible
+from wordcast.operators.counts import trigram_counts
+from wordcast.operators.keys import CONTEXT, TRIGRAM
+from wordcast.operators.model import score_trigrams, suggestible
 from wordcast.operators.sequences import distinct_requests
 from wordcast.plans.dataset import Dataset
 from wordcast.runtime.files import write_table
@@ -35,9 +35,11 @@ def fit_interpolation_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_subcorpus_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the mix of book collections whose models best predict what users type."""
     data = Dataset(spark, data_dir)
-    models = separate_models(data.records.dropna(subset="subcorpus"), ["subcorpus"])
     typed = distinct_requests(data.table("typing_log"), *CONTEXT, "chosen_word").dropna()
-    return mixtures.model_mixture(typed.withColumnRenamed("chosen_word", "w3"), models, "subcorpus")
+    observed = materialize(typed.groupBy(*CONTEXT, "chosen_word").count().toDF(*TRIGRAM, "times"))
+    counts = materialize(trigram_counts(data.records.dropna(subset="subcorpus"), ["subcorpus"]))
+    models = score_trigrams(counts, ["subcorpus"], only=observed.select(*TRIGRAM))
+    return mixtures.model_mixture(observed, models, "subcorpus")
 
 
 def learn_word_classes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -65,10 +67,9 @@ def learn_suggestion_acceptance(
     """
     output = output_path(spark, output)
     data = Dataset(spark, data_dir)
-    requests = distinct_requests(
-        data.table("typing_log"), "typed_at", *CONTEXT, "typed_prefix", "chosen_word"
-    )
-    offers = materialize(acceptance.offers(materialize(requests), data.model))
+    columns = ("typed_at", *CONTEXT, "typed_prefix", "chosen_word")
+    requests = materialize(distinct_requests(data.table("typing_log"), *columns))
+    offers = materialize(acceptance.offers(requests, data.model_for(requests)))
     is_past = F.col("typed_at") < F.lit(learn_before).cast("timestamp")
     past, later = offers.where(is_past), offers.where(~is_past)
     if past.isEmpty():
@@ -88,6 +89,6 @@ def learn_unseen_context_predictor(
     output = output_path(spark, output)
     data = Dataset(spark, data_dir)
     predictor = write_table(unseen_contexts.train_predictor(data.attested_trigrams), output)
-    known = suggestible(data.model).select(*CONTEXT).distinct()
-    asked = data.held_out_trigrams().select(*CONTEXT).distinct()
+    asked = materialize(data.held_out_trigrams().select(*CONTEXT).distinct())
+    known = suggestible(data.model_for(asked)).select(*CONTEXT).distinct()
     return unseen_contexts.predict(asked.join(known, list(CONTEXT), "left_anti"), predictor)

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordcast.evaluation.held_out import tally, with_corpus_counts
+from wordcast.evaluation.held_out import with_corpus_counts
 from wordcast.functions.smoothing import divide_or_zero
 from wordcast.operators.joins import held_in_place, lookup
 from wordcast.operators.keys import TRIGRAM
@@ -29,7 +29,7 @@ def interpolation_trace(tests: DataFrame, trigrams: DataFrame, iterations: int =
     estimates are looked up once; an iteration is then one scan that yields five numbers.
     """
     estimates = materialize(
-        with_corpus_counts(tally(tests), trigrams)
+        with_corpus_counts(tests, trigrams)
         .where(F.col("n1") > 0)
         .select("times", *(divide_or_zero(*pair).alias(name) for name, pair in _ESTIMATES.items()))
     )
@@ -56,11 +56,11 @@ def model_mixture(
 ) -> DataFrame:
     """Find the `weight` of each model in the mix that best predicts the `observed` trigrams.
 
-    `component` names the column that tells the models apart. Those that cover no observation
-    get no row. The weights stay a table throughout, and a trigram's window holds one row per
-    model however often it was observed.
+    `observed` holds distinct trigrams with their number of `times`, so a trigram's window has
+    one row per model. `component` names the column that tells the models apart; those that
+    cover no observation get no row. The weights stay a table throughout.
     """
-    likelihoods = materialize(lookup(suggestible(models), tally(observed), TRIGRAM))
+    likelihoods = materialize(lookup(suggestible(models), observed, TRIGRAM))
     # Shares depend only on the ratios of the weights, so these are normalised once, at the end.
     weights = materialize(
         likelihoods.groupBy(component).agg(

@@ -4,8 +4,10 @@ The method is subspace iteration (Halko, Martinsson and Tropp, 2011). A product
 is a join and a pre-aggregated sum, so no task ever holds all the neighbours of a frequent word.
 """
 
+from __future__ import annotations
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +28,9 @@ def word_vectors(
     noise = (F.expr(f"xxhash64({axis}, word) / pow(2, 63)") for axis in range(size))
     vectors = words.select("word", F.array(*noise).alias("vector"))
     for _ in range(iterations):
-        features = _multiply(matrix, vectors, "word", "feature", size)
-        vectors = _whiten(materialize(_multiply(matrix, features, "feature", "word", size)), size)
+        features = _weighted_sums(lookup(matrix, vectors, ["word"]), "feature", size)
+        vectors = _weighted_sums(lookup(matrix, features, ["feature"]), "word", size)
+        vectors = _whiten(materialize(vectors), size)
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     return (
         words.join(vectors.withColumn("length", length), "word")
@@ -47,24 +50,22 @@ def _weighted_matrix(trigrams: DataFrame, words: DataFrame) -> DataFrame:
     return scaled.select("word", "feature", weight.alias("weight"))
 
 
-def _multiply(matrix: DataFrame, vectors: DataFrame, key: str, into: str, size: int) -> DataFrame:
+def _weighted_sums(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """Sum `weight` times `vector` per key."""
     sums = (F.expr(f"sum(weight * vector[{axis}])") for axis in range(size))
-    return lookup(matrix, vectors, [key]).groupBy(into).agg(F.array(*sums).alias("vector"))
+    return rows.groupBy(key).agg(F.array(*sums).alias("vector"))
 
 
 def _whiten(vectors: DataFrame, size: int) -> DataFrame:
     """Make the axes uncorrelated and equally long, using their `size` by `size` Gram matrix."""
-    products = (F.expr(f"sum(x * vector[{axis}])") for axis in range(size))
+    cells = vectors.select("word", "vector", F.posexplode("vector").alias("axis", "weight"))
     gram = np.zeros((size, size))
-    by_axis = vectors.select("vector", F.posexplode("vector").alias("axis", "x")).groupBy("axis")
-    for axis, row in by_axis.agg(F.array(*products)).collect():
+    for axis, row in _weighted_sums(cells, "axis", size).collect():
         gram[axis] = row
     variances, directions = np.linalg.eigh(gram)
     spanned = variances > _NEGLIGIBLE_VARIANCE * variances.max()
     rotation = directions / np.sqrt(np.where(spanned, variances, np.inf))
-
-    @F.pandas_udf("array<double>")
-    def rotate(batch: pd.Series) -> pd.Series:
-        return pd.Series(list(np.stack(batch) @ rotation))
-
-    return vectors.withColumn("vector", rotate("vector"))
+    by_axis = vectors.sparkSession.createDataFrame(
+        pa.table({"axis": np.arange(size, dtype=np.int32), "vector": rotation.tolist()})
+    )
+    return _weighted_sums(cells.drop("vector").join(F.broadcast(by_axis), "axis"), "word", size)

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordcast.corpus.counting import text_trigram_counts
 from wordcast.functions.periods import decade_of
 from wordcast.models import discounting, long_contexts, packing, pruning, variants
-from wordcast.operators.counts import unigram_counts
+from wordcast.operators.counts import text_trigram_counts, unigram_counts
 from wordcast.operators.joins import lookup
 from wordcast.operators.keys import TRIGRAM
 from wordcast.operators.model import score_trigrams, suggestible

@@ -16,10 +16,18 @@ from wordcast.runtime.scratch import materialize
 
 
 def well_attested(records: DataFrame, min_count: int = 3, min_years: int = 2) -> DataFrame:
-    """Keep the trigrams counted at least `min_count` times and in `min_years` different years."""
-    year_seen = F.when(F.col("match_count") > 0, F.col("pub_year"))
-    trigrams = records.groupBy(*TRIGRAM).agg(
-        F.sum("match_count").alias("n3"), F.count_distinct(year_seen).cast("int").alias("n_years")
+    """Keep the trigrams counted at least `min_count` times and in `min_years` different years.
+
+    Years are gathered as bits, 64 to a row. Counting them as distinct values would shuffle a
+    row for every trigram and year, which is nearly the whole corpus.
+    """
+    year_bit = F.expr("if(match_count > 0, shiftleft(1L, pub_year % 64), 0)")
+    trigrams = (
+        records.groupBy(*TRIGRAM, F.expr("pub_year div 64"))
+        .agg(F.sum("match_count").alias("n3"), F.bit_count(F.bit_or(year_bit)).alias("n_years"))
+        .fillna({"n_years": 0})
+        .groupBy(*TRIGRAM)
+        .agg(F.sum("n3").alias("n3"), F.sum("n_years").cast("int").alias("n_years"))
     )
     model = score_trigrams(materialize(trigrams))
     return model.where((F.col("n3") >= min_count) & (F.col("n_years") >= min_years))

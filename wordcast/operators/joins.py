@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wordcast.runtime.scratch import materialize
 
-ROWS_PER_SALT = 200_000
+ROWS_PER_SALT = 20_000
 _LEAST_ROWS_PER_PARTITION = 25_000
 
 

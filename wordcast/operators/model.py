@@ -26,9 +26,15 @@ def with_probability(stats: DataFrame) -> DataFrame:
     return stats.withColumn("probability", smoothing.probability())
 
 
-def score_trigrams(trigrams: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add `probability` to a stored table of trigram counts; one model per group of `by`."""
-    return with_probability(trigram_stats(trigrams, by)).select(*trigrams.columns, "probability")
+def score_trigrams(
+    trigrams: DataFrame, by: Sequence[str] = (), only: DataFrame | None = None
+) -> DataFrame:
+    """Add `probability` to a stored table of trigram counts; one model per group of `by`.
+
+    With `only`, return just the part of the model for those contexts or trigrams.
+    """
+    scored = with_probability(trigram_stats(trigrams, by, only))
+    return scored.select(*trigrams.columns, "probability")
 
 
 def likeliest_first() -> list[Column]:

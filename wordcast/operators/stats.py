@@ -40,10 +40,19 @@ def join_stats(context: DataFrame, target: DataFrame) -> DataFrame:
     return context.join(target.drop("n3"), list(TRIGRAM)).select(*TRIGRAM, *ALL_COUNTS)
 
 
-def trigram_stats(trigrams: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Attach all counts at once, keeping the other columns of `trigrams`."""
+def trigram_stats(
+    trigrams: DataFrame, by: Sequence[str] = (), only: DataFrame | None = None
+) -> DataFrame:
+    """Attach all counts at once, keeping the other columns of `trigrams`.
+
+    With `only`, a table of contexts or trigrams, just the rows that match it go through the
+    joins. Their counts still come from all trigrams.
+    """
     bigrams, unigrams = bigram_counts(trigrams, by), unigram_counts(trigrams, by)
-    return attach_counts(trigrams, bigrams, unigrams, total_count(trigrams, by), by)
+    rows = trigrams
+    if only is not None:
+        rows = lookup(trigrams, only.distinct(), only.columns, "left_semi")
+    return attach_counts(rows, bigrams, unigrams, total_count(trigrams, by), by)
 
 
 def attach_counts(

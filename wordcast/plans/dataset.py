@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from wordcast.operators import counts
-from wordcast.operators.keys import TRIGRAM
+from wordcast.operators.keys import CONTEXT, TRIGRAM
 from wordcast.operators.model import (
     MODEL_COLUMNS,
     one_row_per_trigram,
@@ -17,7 +17,6 @@ from wordcast.operators.model import (
     suggestible,
 )
 from wordcast.operators.records import kept_lines
-from wordcast.operators.sequences import word_windows
 from wordcast.operators.wordlist import WordList
 from wordcast.runtime.files import child, exists
 from wordcast.runtime.scratch import materialize
@@ -83,12 +82,17 @@ class Dataset:
         """A freshly built model."""
         return score_trigrams(self.trigrams).select(*MODEL_COLUMNS)
 
+    def model_for(self, questions: DataFrame) -> DataFrame:
+        """Return the rows of `model` for the contexts in `questions`, scoring no others."""
+        part = score_trigrams(self.trigrams, only=questions.select(*CONTEXT))
+        return part.select(*MODEL_COLUMNS)
+
     @cached_property
     def saved_model(self) -> DataFrame:
         """The suggestible rows of the older model in `model_lines`, one per trigram."""
         return one_row_per_trigram(suggestible(parse_model_lines(self.table("model_lines"))))
 
-    def held_out_trigrams(self, *columns: str) -> DataFrame:
-        """Return every run of three passage words without a stop word, with passage `columns`."""
-        windows = word_windows(self.table("passages").select(*columns, "body"), "body", TRIGRAM)
-        return self.stop_words.exclude(windows, TRIGRAM).drop("word_no")
+    def held_out_trigrams(self, *by: str) -> DataFrame:
+        """Count the `times` that each trigram without a stop word occurs in the passages."""
+        tests = counts.text_trigram_counts(self.table("passages"), "body", self.stop_words, by)
+        return tests.withColumnRenamed("n3", "times")

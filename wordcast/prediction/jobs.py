@@ -38,9 +38,9 @@ def fill_middle_word(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each request with three completions, from two context words, one, or none."""
     data = Dataset(spark, data_dir)
-    requests = distinct_requests(data.table("typing_log"), *CONTEXT, "typed_prefix")
-    candidates = completion.backoff_candidates(data.model, data.attested_trigrams)
-    answers = completion.complete_with_backoff(materialize(requests), candidates)
+    requests = materialize(distinct_requests(data.table("typing_log"), *CONTEXT, "typed_prefix"))
+    candidates = completion.backoff_candidates(data.model_for(requests), data.attested_trigrams)
+    answers = completion.complete_with_backoff(requests, candidates)
     return answers.select("request_id", "rank_no", "word", "ngram_order")
 
 
@@ -53,10 +53,10 @@ def correct_unknown_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest the next word from what the same user typed earlier, else from the model."""
     data = Dataset(spark, data_dir)
-    requests = distinct_requests(
-        data.table("typing_log"), "user_id", "typed_at", *CONTEXT, "chosen_word"
-    ).dropna(subset=["user_id", "typed_at", "w2"])
-    return personal.suggest_from_habits(materialize(requests), best_words(data.model))
+    typed = data.table("typing_log").dropna(subset=["user_id", "typed_at"])
+    requests = distinct_requests(typed, "user_id", "typed_at", *CONTEXT, "chosen_word")
+    requests = materialize(requests.dropna(subset="w2"))
+    return personal.suggest_from_habits(requests, best_words(data.model_for(requests)))
 
 
 def generate_greedy(spark: SparkSession, data_dir: str) -> DataFrame:
