@@ -133,6 +133,13 @@ def test_counts_pool_positions_and_exceed_32_bits(corpus_of, out):
     ]
 
 
+def test_a_word_that_looks_like_a_byte_order_mark_survives_all_steps(spark, corpus_of, out):
+    word = "\N{BYTE ORDER MARK}a"
+    build = StagedBuild(corpus_of(["", f"{word} b c\t1990\t1\t1"]), out)
+    build.run()
+    assert rows_of(read_model(spark, build.output("sorted")).select("w1")) == [(word,)]
+
+
 def test_a_corpus_without_kept_lines_gives_empty_stages(corpus_of, out):
     build = StagedBuild(corpus_of(["a . c\t1990\t9\t9"]), out)
     build.run()

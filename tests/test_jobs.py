@@ -10,6 +10,7 @@ import pytest
 from tests import expectations
 from tests.compare import ask, assert_matches_sql, rows_of
 from wordcast.catalog import table_jobs
+from wordcast.runtime import files
 from wordcast.sql import definition
 
 JOBS = table_jobs()
@@ -46,3 +47,21 @@ def outcomes(request, spark, data_dirs):
 @pytest.mark.parametrize(("name", "data"), CASES)
 def test_job_returns_what_it_should(outcomes, name, data):
     outcomes[name, data].result()
+
+
+@pytest.mark.parametrize("name", ["encode_model", "fit_subcorpus_mixture", "learn_word_classes"])
+def test_job_survives_losing_its_executors_between_steps(spark, data_dirs, monkeypatch, name):
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    write_table, losses = files.write_table, []
+
+    def write_and_lose_everything_else(*arguments):
+        table = write_table(*arguments)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for rdd_id in spark._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(rdd_id, True)
+        losses.append(table)
+        return table
+
+    monkeypatch.setattr(files, "write_table", write_and_lose_everything_else)
+    check_job(spark, name, data_dirs["odd"])
+    assert len(losses) > 2

@@ -10,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
+from tests.folders import lines_in, part_files, write_text
 from wordcast.operators.joins import lookup, repeated_lookup
 from wordcast.operators.model import score_trigrams, top_words
 from wordcast.operators.ranking import minima_before, sums_before, with_position
 from wordcast.plans.jobs import trigram_counts, trigram_probability
+from wordcast.plans.steps import sort_saved_model
 from wordcast.runtime.scratch import materialize
 
 
@@ -62,6 +64,13 @@ def test_scoring_splits_hot_words_contexts_and_endings(spark, tiny_partitions, c
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
+def test_sorting_spreads_copies_of_one_line_over_files(spark, tmp_path, as_on_a_cluster):
+    lines = ["m m m\t0.5"] * 3000 + [f"{letter} b {i}\t0.5" for letter in "az" for i in range(500)]
+    sort_saved_model(spark, write_text(tmp_path / "model", lines), str(tmp_path / "out"))
+    assert lines_in(tmp_path / "out") == sorted(lines)
+    assert max(file.read_text().count("\n") for file in part_files(tmp_path / "out")) < 1000
+
+
 def test_lookup_matches_null_keys_and_renames(table):
     rows = table("a string, x int", [(None, 1), ("", 2), ("k", 3)])
     names = table("b string, y int", [(None, 10), ("", 20)])

@@ -9,8 +9,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import ask, assert_same_rows, rows_of
+from tests.made_up_data import START
 from wordcast.plans.dataset import Dataset
-from wordcast.sources.tables import read_table_stream
+from wordcast.sources.tables import SCHEMAS, read_table_stream
 from wordcast.sql import query_text
 from wordcast.streaming import catalog
 from wordcast.streaming.catalog import STREAMS, run_stream
@@ -49,3 +50,24 @@ def test_stream_survives_a_crash_and_counts_late_repeats_once(spark, data_dirs,
     expected = ask(data.data_dir, query_text(catalog, f"stream_{name}"))
     assert expected
     assert_same_rows(rows_of(stream.result()), expected)
+
+
+def test_a_running_stream_picks_up_new_files(spark, table, data_dirs, tmp_path):
+    def deliver(line_id, count):
+        row = (line_id, 1, START, None, f"a b c\t2010\t{count}\t1")
+        table(SCHEMAS["corpus_additions"], [row]).write.mode("append").parquet(inbox)
+
+    inbox, setup = str(tmp_path / "inbox"), STREAMS["trigram_counts"]
+    stream = setup.open(Dataset(spark, data_dirs["odd"]), str(tmp_path / "stream"))
+    deliver(line_id=1, count=5)
+    query = stream.start(read_table_stream(spark, inbox, setup.table), "100 milliseconds", 2)
+    try:
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+        query.processAllAvailable()
+        assert stream.result().first().n3 == 5
+        deliver(line_id=2, count=-7)
+        query.processAllAvailable()
+        assert stream.result().first().n3 == -2
+        assert query.lastProgress.stateOperators[0].numShufflePartitions == 2
+    finally:
+        query.stop()

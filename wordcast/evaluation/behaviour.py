@@ -127,12 +127,11 @@ def _walk_until_settled(steps: DataFrame, loops: DataFrame) -> DataFrame:
             "loop_length",
         )
     )
-    while not (under_way := walks.where(F.col("end").isNotNull())).isEmpty():
-        longer = _continued(under_way, walks, "left").select(
-            "start",
-            "next.end",
-            F.col("n_steps") + F.coalesce("next.n_steps", F.lit(0)),
-            "next.loop_length",
-        )
-        walks = materialize(walks.where(F.col("end").isNull()).union(longer))
-    return walks
+    arrived = F.col("end").isNull()
+    settled, under_way = walks.where(arrived), walks.where(~arrived)
+    while not under_way.isEmpty():
+        n_steps = (F.col("n_steps") + F.coalesce("next.n_steps", F.lit(0))).alias("n_steps")
+        doubled = _continued(under_way, settled.union(under_way), "left")
+        walks = materialize(doubled.select("start", "next.end", n_steps, "next.loop_length"))
+        settled, under_way = settled.union(walks.where(arrived)), walks.where(~arrived)
+    return settled

@@ -28,7 +28,7 @@ def similar_pairs(
     min_size: int = 5,
     words_per_salt: int = WORDS_PER_SALT,
 ) -> DataFrame:
-    """Return the pairs of words with `min_size` neighbours and a Jaccard ratio of `threshold`."""
+    """Pair words with `min_size` or more neighbours whose Jaccard ratio reaches `threshold`."""
     members = _ordered_members(materialize(neighbour_counts(trigrams).drop("n")), min_size)
     candidates = _candidates(members, threshold, min_size, words_per_salt)
     sets = members.select("word", *NEIGHBOUR)
@@ -96,7 +96,7 @@ def _candidates(
 
     small, large = prefixes("small", F.col("size")), prefixes("large", F.lit(min_size))
 
-    # A neighbour that is in many prefixes all the same is dealt out over several tasks.
+    # A neighbour that still is in many prefixes is salted, so no task gets all of its words.
     salts = small.groupBy(*NEIGHBOUR).agg(F.ceil(F.count("*") / words_per_salt).alias("salt"))
     small = lookup(small, salts, NEIGHBOUR).withColumn(
         "salt", F.pmod(F.xxhash64("small_word"), F.col("salt"))

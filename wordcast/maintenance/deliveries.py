@@ -54,6 +54,7 @@ class CountTable:
                 scratch_path(self._spark, "deliveries"),
                 ["delivery_no"],
             ).select(*TRIGRAM, "n3", F.col("delivery_no").alias("last_delivery"))
+            # Only the delivery numbers leave the cluster.
             numbers = deliveries.agg(F.sort_array(F.collect_set("last_delivery"))).first()[0]
             return [
                 number

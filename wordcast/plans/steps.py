@@ -111,5 +111,4 @@ def sort_saved_model(
 ) -> None:
     """Step 5: sort model files, by code point or in the dictionary order of a `collation`."""
     require_new(spark, output)
-    model = model_files.read_model(spark, model_paths)
-    model_files.write_sorted_model(model, output, single_file, collation)
+    model_files.sort_model_files(spark, model_paths, output, single_file, collation)

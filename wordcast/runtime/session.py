@@ -18,8 +18,6 @@ STARTUP_SETTINGS = {
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Join by hash table instead of by sorting, where every partition is measured to fit.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
     # The streams remember every id they have seen, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (

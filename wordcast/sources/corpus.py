@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wordcast.functions.text import words
 from wordcast.operators.keys import TRIGRAM
-from wordcast.sources.lines import Paths, as_list, read_lines, write_lines
+from wordcast.sources.lines import Paths, as_list, read_lines, trigram_text, write_lines
 
 
 def read_sequence_files(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -41,13 +41,13 @@ def read_stop_words(spark: SparkSession, paths: Paths) -> DataFrame:
 def write_corpus(records: DataFrame, path: str) -> None:
     """Write yearly trigram counts as corpus files. An unknown year is an empty field."""
     year = F.coalesce(F.col("pub_year").cast("string"), F.lit(""))
-    line = F.concat_ws("\t", F.concat_ws(" ", *TRIGRAM), year, "match_count", "volume_count")
+    line = F.concat_ws("\t", trigram_text(), year, "match_count", "volume_count")
     write_lines(records, line, path)
 
 
 def read_written_corpus(spark: SparkSession, path: str) -> DataFrame:
     """Read back exactly what `write_corpus` wrote, without the filters of a model build."""
-    fields = read_lines(spark, path).select(F.split("line", "[ \t]").alias("fields"))
+    fields = read_lines(spark, path).select(F.split(F.ltrim("line"), "[ \t]").alias("fields"))
     types = {
         **dict.fromkeys(TRIGRAM, "string"),
         "pub_year": "int",

@@ -20,6 +20,16 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     return spark.read.text(as_list(paths)).select(F.col("value").alias("line"))
 
 
+def trigram_text() -> Column:
+    """Join the three words with which a line begins.
+
+    Readers drop U+FEFF at the start of a file, so a word that begins with it gets a space first.
+    """
+    first = F.col("w1")
+    guarded = F.when(first.startswith("\N{BYTE ORDER MARK}"), F.concat(F.lit(" "), first))
+    return F.concat_ws(" ", guarded.otherwise(first), "w2", "w3")
+
+
 def write_lines(
     rows: DataFrame,
     line: Column,

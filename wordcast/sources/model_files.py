@@ -9,12 +9,12 @@ from wordcast.functions.text import finite_decimal, once, words
 from wordcast.operators.keys import TRIGRAM
 from wordcast.operators.model import model_order
 from wordcast.operators.ranking import number_blocks
-from wordcast.sources.lines import Paths, read_lines, write_lines
+from wordcast.sources.lines import Paths, read_lines, trigram_text, write_lines
 
 
 def _model_line() -> Column:
     probability = F.coalesce(F.col("probability").cast("string"), F.lit("NaN"))
-    return F.concat_ws("\t", F.concat_ws(" ", *TRIGRAM), probability)
+    return F.concat_ws("\t", trigram_text(), probability)
 
 
 def write_model(model: DataFrame, path: str) -> None:
@@ -22,11 +22,25 @@ def write_model(model: DataFrame, path: str) -> None:
     write_lines(model, _model_line(), path)
 
 
-def write_sorted_model(
-    model: DataFrame, path: str, single_file: bool = False, collation: str | None = None
-) -> None:
+def write_sorted_model(model: DataFrame, path: str, single_file: bool = False) -> None:
     """Write a model by context with the likeliest word first, across files in name order."""
-    write_lines(model, _model_line(), path, model_order(collation), single_file)
+    write_lines(model, _model_line(), path, model_order(), single_file)
+
+
+def sort_model_files(
+    spark: SparkSession,
+    paths: Paths,
+    output: str,
+    single_file: bool = False,
+    collation: str | None = None,
+) -> None:
+    """Write a sorted copy of model files, by code point or in the order of a `collation`.
+
+    Files may repeat a line any number of times. Sorting last by the place where a line was read
+    lets its copies spread over tasks; a retried task reads the same lines in the same places.
+    """
+    model = read_model(spark, paths).withColumn("place", F.monotonically_increasing_id())
+    write_lines(model, _model_line(), output, [*model_order(collation), "place"], single_file)
 
 
 def parse_model_lines(lines: DataFrame) -> DataFrame:

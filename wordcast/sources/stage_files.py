@@ -16,7 +16,7 @@ from wordcast.functions.text import once
 from wordcast.operators.keys import TRIGRAM
 from wordcast.operators.records import split_trigrams
 from wordcast.operators.stats import ALL_COUNTS, CONTEXT_COUNTS, TARGET_COUNTS
-from wordcast.sources.lines import read_lines, write_lines
+from wordcast.sources.lines import read_lines, trigram_text, write_lines
 
 SIDES = {"context": CONTEXT_COUNTS, "target": TARGET_COUNTS}
 TOTAL_LABEL = "total words:"
@@ -43,7 +43,7 @@ def read_total(spark: SparkSession, path: str) -> DataFrame:
 
 def write_stats(stats: DataFrame, side: str, path: str) -> None:
     """Save the `context` or `target` statistics of each trigram."""
-    line = F.concat_ws("\t", F.concat_ws(" ", *TRIGRAM), F.concat_ws(", ", *SIDES[side]))
+    line = F.concat_ws("\t", trigram_text(), F.concat_ws(", ", *SIDES[side]))
     write_lines(stats, line, path)
 
 
