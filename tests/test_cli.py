@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from pathlib import Path
 
 import pytest
 
@@ -76,9 +77,11 @@ def test_a_stream_catches_up_and_stops(spark, wordcast, data_dirs, tmp_path):
     assert not VersionedFolder(spark, str(tmp_path / "s/counts")).read_table().isEmpty()
 
 
-def test_jobs_are_listed_with_their_purpose(capsys):
+def test_jobs_are_listed_with_their_purpose_and_documented(capsys):
     assert main(["jobs"]) == 0
-    assert "top_next_words" in capsys.readouterr().out
+    listed = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert listed and all(f"`{name}`" in readme for name, _ in listed)
 
 
 def test_a_period_is_built_from_the_corpus_table(spark, wordcast, data_dirs, tmp_path):

@@ -67,6 +67,7 @@ def test_best_word_changes_lead_to_the_new_table_and_stay_there(spark, data_dirs
     served = VersionedFolder(spark, f"{out}/best_words").read_table()
     assert_same_rows(rows_of(served), expected)
     assert_same_rows(rows_of(apply_changes(served, changes)), expected)
+    assert maintenance.refresh_best_words(spark, data_dirs["odd"], out).isEmpty()
 
 
 @pytest.mark.parametrize(

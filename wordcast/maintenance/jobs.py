@@ -12,7 +12,7 @@ from wordcast.operators.counts import trigram_counts
 from wordcast.operators.keys import CONTEXT, TRIGRAM
 from wordcast.operators.model import best_words, score_trigrams, suggestible
 from wordcast.plans.dataset import Dataset
-from wordcast.runtime.files import child, write_table
+from wordcast.runtime.files import child
 from wordcast.runtime.scratch import materialize, output_path, scratch_path
 from wordcast.runtime.versions import VersionedFolder
 from wordcast.sources.model_files import parse_model_lines, write_sorted_model
@@ -57,20 +57,23 @@ def merge_count_deliveries(
 def refresh_best_words(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Update each context's stored best word after the deliveries, and return the changes.
 
-    Writes `best_words`, with a version before and one after, and `changes`. The whole model is
-    scored again from its counts, because new word and total counts can reorder any context.
+    The table `best_words` starts from the corpus alone. Each run publishes its `changes`, which
+    are all that devices need to fetch, and then applies them. The whole model is scored again
+    from its counts, because new word and total counts can reorder any context.
     """
-    output = output_path(spark, output)
+    output = output or scratch_path(spark, "best_words")
     data = Dataset(spark, data_dir)
     served = VersionedFolder(spark, child(output, "best_words"))
-    served.publish_table(best_words(data.model).select(*CONTEXT, "best_word"))
+    if served.latest() is None:
+        served.publish_table(best_words(data.model).select(*CONTEXT, "best_word"))
 
     added = added_records(data.table("corpus_additions"), data.stop_words)
     all_counts = added.select(*TRIGRAM, "match_count").union(data.trigrams)
     new = best_words(score_trigrams(materialize(trigram_counts(all_counts))))
-    changes = write_table(best_word_changes(served.read_table(), new), child(output, "changes"))
-    served.publish_table(apply_changes(served.read_table(), changes))
-    return changes
+    changes = VersionedFolder(spark, child(output, "changes"))
+    changes.publish_table(best_word_changes(served.read_table(), new))
+    served.publish_table(apply_changes(served.read_table(), changes.read_table()))
+    return changes.read_table()
 
 
 def diff_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
