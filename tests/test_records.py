@@ -89,7 +89,7 @@ def damaged_lines(draw) -> str:
     return line
 
 
-@settings(max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(damaged_lines(), min_size=150, max_size=200))
 def test_damaged_lines_are_read_as_by_hand(table, lines):
     stop_words = WordList(table("word string", STOP_WORDS))

@@ -45,18 +45,14 @@ def backoff_candidates(model: DataFrame, trigrams: DataFrame) -> DataFrame:
 
 def _best_lists(candidates: DataFrame, questions: DataFrame, k: int) -> DataFrame:
     """Return the `k` best `words` and their `scores` for each `history` and `prefix` asked."""
-    asked_lengths = (
-        questions.select("history", F.left("prefix", F.lit(1)), F.length("prefix"))
-        .toDF("history", "initial", "length")
-        .groupBy("history", "initial")
-        .agg(F.collect_set("length").alias("lengths"))
-    )
+    asked_lengths = questions.select(
+        "history", F.left("prefix", F.lit(1)).alias("initial"), F.length("prefix").alias("length")
+    ).distinct()
     by_initial = candidates.withColumn(
         "initial", F.explode(F.array(F.lit(""), F.left("word", F.lit(1))))
     )
     by_prefix = (
         lookup(by_initial, asked_lengths, ["history", "initial"])
-        .withColumn("length", F.explode("lengths"))
         .where(F.col("length") <= F.length("word"))
         .select("history", F.left("word", "length").alias("prefix"), "word", "score")
     )
