@@ -159,7 +159,7 @@ def test_a_model_with_one_probability_is_coded_exactly(table):
 
 def test_learning_from_a_two_word_vocabulary(table):
     trigrams = table(COUNTS, [("a", "a", "a", 9), ("b", "b", "b", 5)])
-    lengths = [sum(x * x for x in vector) for _, _, vector in rows_of(word_vectors(trigrams))]
+    lengths = [sum(x * x for x in vector) for _, _, vector in rows_of(word_vectors(trigrams, 32))]
     assert lengths == pytest.approx([1, 1])
     contexts = table("w1 string, w2 string", [("a", "b"), ("b", "?"), ("?", "?")])
     assert_same_rows(

@@ -69,6 +69,13 @@ def test_table_jobs_write_their_rows(spark, wordcast, data_dirs, tmp_path):
     assert sizes == {len(ask(data_dirs["odd"], "FROM trigrams"))}
 
 
+def test_settings_reach_the_job(spark, wordcast, data_dirs, tmp_path):
+    assert wordcast(f"run top_next_words --data {data_dirs['odd']} --set k=2 --output @top") == 0
+    query = "SELECT w1, w2, rank_no, w3, probability FROM ranked WHERE rank_no <= 2"
+    written = spark.read.parquet(str(tmp_path / "top"))
+    assert_same_rows(rows_of(written), ask(data_dirs["odd"], query))
+
+
 def test_a_stream_catches_up_and_stops(spark, wordcast, data_dirs, tmp_path):
     (tmp_path / "inbox").mkdir()
     shutil.copy(f"{data_dirs['odd']}/corpus_additions.parquet", tmp_path / "inbox")

@@ -29,3 +29,9 @@ def table_jobs() -> dict[str, Callable[..., DataFrame]]:
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
+
+
+def job_settings(job: Callable[..., DataFrame]) -> dict[str, object]:
+    """Return the thresholds and sizes that a job takes, with their defaults."""
+    parameters = inspect.signature(job).parameters.values()
+    return {p.name: p.default for p in parameters if p.name not in ("spark", "data_dir", "output")}

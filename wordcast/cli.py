@@ -13,7 +13,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
-from wordcast.catalog import table_jobs
+from wordcast.catalog import job_settings, table_jobs
 from wordcast.plans import steps
 from wordcast.plans.dataset import Dataset
 from wordcast.plans.staged import STAGES, StagedBuild
@@ -30,7 +30,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     if args.command == "jobs":
         for name, job in table_jobs().items():
-            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+            defaults = "".join(f" [{key}={value}]" for key, value in job_settings(job).items())
+            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}{defaults}")
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logger.setLevel(logging.INFO)
@@ -91,10 +92,9 @@ def _staged(spark: SparkSession, args: argparse.Namespace) -> None:
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """run a table job on a data folder"""
     job, options = table_jobs()[args.job], dict(args.set)
-    parameters = inspect.signature(job).parameters
-    if unknown := sorted(set(options) - set(list(parameters)[2:])):
-        raise ValueError(f"{args.job} has no parameter {', '.join(unknown)}")
-    if "output" in parameters:
+    if unknown := sorted(options.keys() - job_settings(job)):
+        raise ValueError(f"{args.job} has no setting {', '.join(unknown)}")
+    if "output" in inspect.signature(job).parameters:
         options["output"], result_path = args.output, args.result
     else:
         result_path = args.output
@@ -167,5 +167,5 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         for argument in [*accepted, "--output"]:
             command.add_argument(argument, **arguments[argument])
-    subparsers.add_parser("jobs", help="list the table jobs")
+    subparsers.add_parser("jobs", help="list the table jobs and their settings")
     return parser

@@ -38,7 +38,7 @@ def counts_of_counts(trigrams: DataFrame) -> DataFrame:
     )
 
 
-def collocations(trigrams: DataFrame, min_count: int = 5) -> DataFrame:
+def collocations(trigrams: DataFrame, min_count: int) -> DataFrame:
     """Score frequent pairs by pointwise mutual information and the Dice coefficient."""
     pairs = materialize(bigram_counts(trigrams))
     pooled = F.sum("bigram_count").cast("double")

@@ -65,9 +65,9 @@ def stop_word_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return stop_list.removed_by_word(trigram_lines(data.table("corpus_lines")), data.stop_words)
 
 
-def stop_word_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose stop words: the hundred words with the most different neighbours."""
-    return stop_list.most_connected_words(Dataset(spark, data_dir).attested_trigrams)
+def stop_word_candidates(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """Propose stop words: the `k` words with the most different neighbours."""
+    return stop_list.most_connected_words(Dataset(spark, data_dir).attested_trigrams, k)
 
 
 def good_turing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,9 +75,9 @@ def good_turing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequencies.counts_of_counts(Dataset(spark, data_dir).attested_trigrams)
 
 
-def collocation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def collocation_scores(spark: SparkSession, data_dir: str, min_count: int = 5) -> DataFrame:
     """Find word pairs that belong together and are worth suggesting as one unit."""
-    return frequencies.collocations(Dataset(spark, data_dir).attested_trigrams)
+    return frequencies.collocations(Dataset(spark, data_dir).attested_trigrams, min_count)
 
 
 def word_frequency_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

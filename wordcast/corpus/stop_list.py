@@ -32,7 +32,7 @@ def removed_by_word(trigram_lines: DataFrame, stop_words: WordList) -> DataFrame
     return stop_words.words.join(removed, "word", "left").fillna(0)
 
 
-def most_connected_words(trigrams: DataFrame, k: int = 100) -> DataFrame:
+def most_connected_words(trigrams: DataFrame, k: int) -> DataFrame:
     """Rank the `k` words that stand next to the most different words."""
     neighbours = (
         neighbour_counts(trigrams)

@@ -49,12 +49,12 @@ def backtest_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.decade_backtest(dated_lines(Dataset(spark, data_dir).records))
 
 
-def keystroke_savings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the keys that each entered word needs before it is among three suggestions."""
+def keystroke_savings(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Count the keys that each entered word needs before it is among `k` suggestions."""
     data = Dataset(spark, data_dir)
     requests = materialize(distinct_requests(_entered_words(data), *CONTEXT, "chosen_word"))
     candidates = backoff_candidates(data.model_for(requests), data.attested_trigrams)
-    return replay.keys_per_word(requests, materialize(candidates))
+    return replay.keys_per_word(requests, materialize(candidates), k)
 
 
 def compare_models_on_requests(spark: SparkSession, data_dir: str) -> DataFrame:

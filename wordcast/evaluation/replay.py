@@ -15,7 +15,7 @@ from wordcast.prediction.completion import complete_with_backoff
 from wordcast.runtime.scratch import materialize
 
 
-def keys_per_word(requests: DataFrame, candidates: DataFrame, k: int = 3) -> DataFrame:
+def keys_per_word(requests: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     """Count the keys typed before each `chosen_word` is among the `k` suggestions.
 
     Both inputs are stored tables. Each distinct context and word is tried once, and words that

@@ -42,16 +42,20 @@ def fit_subcorpus_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixtures.model_mixture(observed, models, "subcorpus")
 
 
-def learn_word_classes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Group the vocabulary into 32 classes of words that behave alike."""
+def learn_word_classes(
+    spark: SparkSession, data_dir: str, output: str | None = None, n_classes: int = 32
+) -> DataFrame:
+    """Group the vocabulary into classes of words that behave alike, for where counts are thin."""
     output = output_path(spark, output)
-    return write_table(word_classes(Dataset(spark, data_dir).attested_trigrams), output)
+    return write_table(word_classes(Dataset(spark, data_dir).attested_trigrams, n_classes), output)
 
 
-def learn_word_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def learn_word_vectors(
+    spark: SparkSession, data_dir: str, output: str | None = None, size: int = 32
+) -> DataFrame:
     """Learn short vectors that lie close together for words that fit the same contexts."""
     output = output_path(spark, output)
-    return write_table(word_vectors(Dataset(spark, data_dir).attested_trigrams), output)
+    return write_table(word_vectors(Dataset(spark, data_dir).attested_trigrams, size), output)
 
 
 def learn_suggestion_acceptance(

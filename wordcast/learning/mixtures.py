@@ -71,6 +71,7 @@ def model_mixture(
     share = F.col("times") * claim / F.sum(claim).over(Window.partitionBy(*TRIGRAM))
     with held_in_place(likelihoods, TRIGRAM) as by_trigram:
         for _ in range(iterations):
+            # Every row has a weight; the outer join just keeps the cached side from being moved.
             weights = materialize(
                 lookup(by_trigram, weights, [component], "left")
                 .withColumn("share", share)

@@ -23,7 +23,7 @@ _UNSEEN_SHARE = 0.01
 
 
 def word_classes(
-    trigrams: DataFrame, n_classes: int = 32, max_iterations: int = 10, min_gain: float = 0.05
+    trigrams: DataFrame, n_classes: int, max_iterations: int = 10, min_gain: float = 0.05
 ) -> DataFrame:
     """Return each `word` with its `unigram_count` and a `class_id` below `n_classes`.
 

@@ -20,7 +20,7 @@ _NEGLIGIBLE_VARIANCE = 1e-13
 
 
 def word_vectors(
-    trigrams: DataFrame, size: int = 32, min_count: int = 5, iterations: int = 2
+    trigrams: DataFrame, size: int, min_count: int = 5, iterations: int = 2
 ) -> DataFrame:
     """Return each `word` seen `min_count` times with its `unigram_count` and a unit `vector`."""
     words = unigram_counts(trigrams).where(F.col("unigram_count") >= min_count)

@@ -82,10 +82,12 @@ def diff_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return releases.context_differences(suggestible(data.model), data.saved_model)
 
 
-def blend_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def blend_models(
+    spark: SparkSession, data_dir: str, output: str | None = None, saved_weight: float = 0.3
+) -> DataFrame:
     """Merge the saved model, whose corpus is gone, with a fresh build into sorted model files."""
     output = output_path(spark, output)
     data = Dataset(spark, data_dir)
-    blended = materialize(releases.blend(suggestible(data.model), data.saved_model))
+    blended = materialize(releases.blend(suggestible(data.model), data.saved_model, saved_weight))
     write_sorted_model(blended, output)
     return blended

@@ -39,7 +39,7 @@ def context_differences(fresh: DataFrame, saved: DataFrame) -> DataFrame:
     )
 
 
-def blend(fresh: DataFrame, saved: DataFrame, saved_weight: float = 0.3) -> DataFrame:
+def blend(fresh: DataFrame, saved: DataFrame, saved_weight: float) -> DataFrame:
     """Mix the models where both know a context, and keep the only opinion elsewhere."""
     rows = materialize(_side_by_side(fresh, saved))
     shared = F.bool_or(F.col("origin") != "saved") & F.bool_or(F.col("origin") != "fresh")

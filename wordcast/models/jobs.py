@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,27 +34,36 @@ def models_by_decade(spark: SparkSession, data_dir: str, output: str | None = No
     return write_table(models.hint("rebalance", "decade"), output, ["decade"])
 
 
-def models_by_language(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def models_by_language(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    stop_list: Sequence[str] = DOCUMENT_STOP_WORDS,
+) -> DataFrame:
     """Build one model per language straight from documents, into one folder per language.
 
     `lang` also stays in the files, because a folder name cannot tell an empty code from none.
     """
     output = output_path(spark, output)
-    stop_words = WordList(spark.tvf.explode(F.lit(list(DOCUMENT_STOP_WORDS))).toDF("word"))
+    stop_words = WordList(spark.tvf.explode(F.lit(list(stop_list))).toDF("word"))
     documents = read_table(spark, data_dir, "documents")
     trigrams = materialize(text_trigram_counts(documents, "text", stop_words, ["lang"]))
     models = score_trigrams(trigrams, ["lang"]).withColumn("language", F.col("lang"))
     return write_table(models.hint("rebalance", "language"), output, ["language"]).drop("language")
 
 
-def adapt_model_to_subcorpus(spark: SparkSession, data_dir: str) -> DataFrame:
+def adapt_model_to_subcorpus(
+    spark: SparkSession, data_dir: str, own_weight: float = 0.5
+) -> DataFrame:
     """Give each book collection its own model, steadied by the general one."""
-    return variants.adapted_models(Dataset(spark, data_dir).records, "subcorpus")
+    return variants.adapted_models(Dataset(spark, data_dir).records, "subcorpus", own_weight)
 
 
-def recency_weighted_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Favour modern usage by halving the weight of counts for every 25 years of age."""
-    return variants.recency_model(dated_lines(Dataset(spark, data_dir).records))
+def recency_weighted_model(
+    spark: SparkSession, data_dir: str, present: int = 2008, half_life: float = 25.0
+) -> DataFrame:
+    """Favour modern usage by halving the weight of counts for every `half_life` years of age."""
+    return variants.recency_model(dated_lines(Dataset(spark, data_dir).records), present, half_life)
 
 
 def normalized_spelling_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,9 +72,9 @@ def normalized_spelling_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return variants.plain_spelling_model(lines, read_table(spark, data_dir, "stop_words"))
 
 
-def closed_vocabulary_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def closed_vocabulary_model(spark: SparkSession, data_dir: str, min_count: int = 5) -> DataFrame:
     """Build the model with all rare words folded into one unknown-word token."""
-    return variants.closed_model(Dataset(spark, data_dir).trigrams)
+    return variants.closed_model(Dataset(spark, data_dir).trigrams, min_count)
 
 
 def kneser_ney_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,19 +99,26 @@ def export_backoff_model(
 
 
 def prune_model_by_count(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    min_count: int = 3,
+    min_years: int = 2,
 ) -> DataFrame:
     """Write sorted model files of the trigrams seen often enough, and in more than one year."""
     output = output_path(spark, output)
-    pruned = materialize(pruning.well_attested(Dataset(spark, data_dir).records))
+    records = Dataset(spark, data_dir).records
+    pruned = materialize(pruning.well_attested(records, min_count, min_years))
     write_sorted_model(pruned, output)
     return pruned
 
 
-def prune_model_by_loss(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write sorted model files of the half of the trigrams that matter most to likelihood."""
+def prune_model_by_loss(
+    spark: SparkSession, data_dir: str, output: str | None = None, share: float = 0.5
+) -> DataFrame:
+    """Write sorted model files of the `share` of trigrams that matter most to likelihood."""
     output = output_path(spark, output)
-    pruned = pruning.most_informative(Dataset(spark, data_dir).attested_trigrams)
+    pruned = pruning.most_informative(Dataset(spark, data_dir).attested_trigrams, share)
     write_sorted_model(pruned, output)
     return pruned
 

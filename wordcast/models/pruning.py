@@ -15,7 +15,7 @@ from wordcast.operators.stats import trigram_stats
 from wordcast.runtime.scratch import materialize
 
 
-def well_attested(records: DataFrame, min_count: int = 3, min_years: int = 2) -> DataFrame:
+def well_attested(records: DataFrame, min_count: int, min_years: int) -> DataFrame:
     """Keep the trigrams counted at least `min_count` times and in `min_years` different years.
 
     Years are gathered as bits, 64 to a row. Counting them as distinct values would shuffle a
@@ -33,7 +33,7 @@ def well_attested(records: DataFrame, min_count: int = 3, min_years: int = 2) ->
     return model.where((F.col("n3") >= min_count) & (F.col("n_years") >= min_years))
 
 
-def most_informative(trigrams: DataFrame, share: float = 0.5) -> DataFrame:
+def most_informative(trigrams: DataFrame, share: float) -> DataFrame:
     """Keep the `share` of trigrams whose removal would lose the most log-likelihood.
 
     This is the weighted difference of Seymore and Rosenfeld (1996), for counts above zero.

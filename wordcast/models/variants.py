@@ -23,7 +23,7 @@ def separate_models(records: DataFrame, by: Sequence[str]) -> DataFrame:
     return score_trigrams(materialize(trigram_counts(records, by)), by)
 
 
-def adapted_models(records: DataFrame, collection: str, own_weight: float = 0.5) -> DataFrame:
+def adapted_models(records: DataFrame, collection: str, own_weight: float) -> DataFrame:
     """Mix each named collection's own model with the model of all records."""
     counts = materialize(trigram_counts(records, [collection]))
     pooled = materialize(counts.groupBy(*TRIGRAM).agg(F.sum("n3").alias("n3")))
@@ -37,7 +37,7 @@ def adapted_models(records: DataFrame, collection: str, own_weight: float = 0.5)
     return lookup(own, general, TRIGRAM).withColumn("probability", mixed)
 
 
-def recency_model(dated: DataFrame, present: int = 2008, half_life: float = 25.0) -> DataFrame:
+def recency_model(dated: DataFrame, present: int, half_life: float) -> DataFrame:
     """Score counts whose weight halves for every `half_life` years before `present`."""
     age = F.greatest(present - F.col("pub_year"), F.lit(0))
     weighted = dated.withColumn("match_count", F.col("match_count") * F.pow(0.5, age / half_life))
@@ -61,7 +61,7 @@ def plain_spelling_model(trigram_lines: DataFrame, stop_words: DataFrame) -> Dat
     return score_trigrams(plain_stop_words.exclude(whole_words, TRIGRAM))
 
 
-def closed_model(trigrams: DataFrame, min_count: int = 5) -> DataFrame:
+def closed_model(trigrams: DataFrame, min_count: int) -> DataFrame:
     """Score trigrams after folding all words seen fewer than `min_count` times into one."""
     vocabulary = materialize(
         unigram_counts(trigrams)

@@ -34,7 +34,9 @@ class WordList:
 
     def mark(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add a never-null boolean `<column>_listed` for each of `columns`."""
-        if self._inline:
+        if self._inline == "":
+            return rows.withColumns({f"{name}_listed": F.lit(False) for name in columns})
+        if self._inline is not None:
             listed = {
                 f"{name}_listed": F.expr(f"`{name}` IS NOT NULL AND `{name}` IN ({self._inline})")
                 for name in columns

@@ -78,7 +78,7 @@ def complete_from_model(requests: DataFrame, model: DataFrame, k: int = 3) -> Da
     )
 
 
-def complete_with_backoff(requests: DataFrame, candidates: DataFrame, k: int = 3) -> DataFrame:
+def complete_with_backoff(requests: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     """Return up to `k` rows per request, with `rank_no`, `word` and its `ngram_order`.
 
     Words that follow both context words come first, then those that follow the last, then the
@@ -108,7 +108,7 @@ def complete_with_backoff(requests: DataFrame, candidates: DataFrame, k: int = 3
     )
 
 
-def prefix_index(unigrams: DataFrame, max_length: int = 6, k: int = 5) -> DataFrame:
+def prefix_index(unigrams: DataFrame, max_length: int, k: int) -> DataFrame:
     """List the `k` most frequent words for every prefix, with their share of all its words."""
     lengths = F.sequence(F.lit(1), F.least(F.length("word"), F.lit(max_length)))
     by_prefix = (
@@ -124,7 +124,7 @@ def prefix_index(unigrams: DataFrame, max_length: int = 6, k: int = 5) -> DataFr
     )
 
 
-def gap_fillers(trigrams: DataFrame, k: int = 3) -> DataFrame:
+def gap_fillers(trigrams: DataFrame, k: int) -> DataFrame:
     """List the `k` most frequent middle words for every pair of outer words."""
     frame = ["w1", "w3"]
     totals = trigrams.groupBy(*frame).agg(

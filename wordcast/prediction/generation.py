@@ -46,7 +46,7 @@ def _append(phrases: DataFrame) -> DataFrame:
     return phrases.withColumns(updates).drop("w3", "step")
 
 
-def greedy_phrases(prompts: DataFrame, model: DataFrame, max_words: int = 10) -> DataFrame:
+def greedy_phrases(prompts: DataFrame, model: DataFrame, max_words: int) -> DataFrame:
     """Continue each prompt by its best word until `max_words` or an unknown context."""
     moves = materialize(_moves(top_words(model, 1)))
     phrases = _start(prompts.select(*CONTEXT).distinct())
@@ -56,9 +56,7 @@ def greedy_phrases(prompts: DataFrame, model: DataFrame, max_words: int = 10) ->
     return lookup(prompts, phrases, CONTEXT)
 
 
-def beam_phrases(
-    prompts: DataFrame, model: DataFrame, n_words: int = 4, width: int = 3
-) -> DataFrame:
+def beam_phrases(prompts: DataFrame, model: DataFrame, n_words: int, width: int) -> DataFrame:
     """Return up to `width` phrases of exactly `n_words` for each distinct prompt.
 
     No phrase can place more than `width` extensions in the beam, so only a context's `width`
@@ -72,7 +70,7 @@ def beam_phrases(
     return phrases.select(*CONTEXT, "rank_no", "continuation", "probability")
 
 
-def likeliest_phrases(model: DataFrame, n_words: int = 5) -> DataFrame:
+def likeliest_phrases(model: DataFrame, n_words: int) -> DataFrame:
     """Return every context's most probable phrase of exactly `n_words` (Viterbi, backwards).
 
     The best phrase of a context is its best choice of one word plus the best shorter phrase of
@@ -92,7 +90,7 @@ def likeliest_phrases(model: DataFrame, n_words: int = 5) -> DataFrame:
 
 
 def sampled_phrases(
-    requests: DataFrame, model: DataFrame, max_words: int = 10, seed: int = 0
+    requests: DataFrame, model: DataFrame, max_words: int, seed: int = 0
 ) -> DataFrame:
     """Continue each request with words drawn in proportion to their probability.
 

@@ -14,33 +14,35 @@ from wordcast.runtime.files import write_table
 from wordcast.runtime.scratch import materialize, output_path
 
 
-def top_next_words(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the suggestion table: the five likeliest next words of every context."""
+def top_next_words(
+    spark: SparkSession, data_dir: str, output: str | None = None, k: int = 5
+) -> DataFrame:
+    """Write the suggestion table: the `k` likeliest next words of every context."""
     output = output_path(spark, output)
-    table = top_words(Dataset(spark, data_dir).model, 5)
+    table = top_words(Dataset(spark, data_dir).model, k)
     return write_table(table.select(*CONTEXT, "rank_no", "w3", "probability"), output)
 
 
 def prefix_completion_index(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, max_length: int = 6, k: int = 5
 ) -> DataFrame:
-    """Write the five most frequent words for each beginning of up to six characters."""
+    """Write the `k` most frequent words for each beginning of up to `max_length` characters."""
     output = output_path(spark, output)
     unigrams = unigram_counts(Dataset(spark, data_dir).trigrams)
-    return write_table(completion.prefix_index(unigrams), output)
+    return write_table(completion.prefix_index(unigrams, max_length, k), output)
 
 
-def fill_middle_word(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest the three likeliest words for a gap between two neighbours."""
-    return completion.gap_fillers(Dataset(spark, data_dir).attested_trigrams)
+def fill_middle_word(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Suggest the `k` likeliest words for a gap between two neighbours."""
+    return completion.gap_fillers(Dataset(spark, data_dir).attested_trigrams, k)
 
 
-def suggest_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer each request with three completions, from two context words, one, or none."""
+def suggest_for_requests(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Answer each request with `k` completions, from two context words, one, or none."""
     data = Dataset(spark, data_dir)
     requests = materialize(distinct_requests(data.table("typing_log"), *CONTEXT, "typed_prefix"))
     candidates = completion.backoff_candidates(data.model_for(requests), data.attested_trigrams)
-    answers = completion.complete_with_backoff(requests, candidates)
+    answers = completion.complete_with_backoff(requests, candidates, k)
     return answers.select("request_id", "rank_no", "word", "ngram_order")
 
 
@@ -59,28 +61,32 @@ def personal_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return personal.suggest_from_habits(requests, best_words(data.model_for(requests)))
 
 
-def generate_greedy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Continue every typed message by up to ten words, always taking the likeliest."""
+def generate_greedy(spark: SparkSession, data_dir: str, max_words: int = 10) -> DataFrame:
+    """Continue every typed message by up to `max_words`, always taking the likeliest."""
     data = Dataset(spark, data_dir)
-    return generation.greedy_phrases(_prompts(data), data.model).drop(*CONTEXT)
+    return generation.greedy_phrases(_prompts(data), data.model, max_words).drop(*CONTEXT)
 
 
-def generate_beam(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offer three four-word continuations for each context that users typed."""
+def generate_beam(
+    spark: SparkSession, data_dir: str, n_words: int = 4, width: int = 3
+) -> DataFrame:
+    """Offer `width` continuations of `n_words` for each typed context, by beam search."""
     data = Dataset(spark, data_dir)
     prompts = with_context(data.table("typing_log")).dropna(subset="w1")
-    return generation.beam_phrases(prompts, data.model)
+    return generation.beam_phrases(prompts, data.model, n_words, width)
 
 
-def generate_sampled(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Continue every typed message by up to ten words drawn at random from the model."""
+def generate_sampled(
+    spark: SparkSession, data_dir: str, seed: int = 0, max_words: int = 10
+) -> DataFrame:
+    """Continue every typed message by up to `max_words` drawn at random from the model."""
     data = Dataset(spark, data_dir)
-    return generation.sampled_phrases(_prompts(data), data.model, seed=seed).drop(*CONTEXT)
+    return generation.sampled_phrases(_prompts(data), data.model, max_words, seed).drop(*CONTEXT)
 
 
-def best_phrase_per_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each context's most probable five-word phrase, which greedy choice can miss."""
-    return generation.likeliest_phrases(Dataset(spark, data_dir).model)
+def best_phrase_per_context(spark: SparkSession, data_dir: str, n_words: int = 5) -> DataFrame:
+    """Find each context's most probable phrase of `n_words`, which greedy choice can miss."""
+    return generation.likeliest_phrases(Dataset(spark, data_dir).model, n_words)
 
 
 def _prompts(data: Dataset) -> DataFrame:
