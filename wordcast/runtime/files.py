@@ -37,14 +37,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, hadoop_path = _locate(spark, folder)
     if not file_system.exists(hadoop_path):
         return []
-    # The listing is fetched as one string, "{path,path}", to spare a JVM call for every entry.
-    apache = spark._jvm.org.apache
-    paths = apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(hadoop_path))
-    if len(paths) == 0:
-        return []
-    listing = apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
-    separator = "," + child(paths[0].getParent().toString(), "")
-    return sorted(f",{listing}".split(separator)[1:])
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(hadoop_path))
 
 
 def read_note(spark: SparkSession, path: str) -> str:
@@ -57,13 +50,13 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file that appears complete or not at all."""
+def write_note(spark: SparkSession, path: str, content: str | bytes) -> None:
+    """Create a small file that appears complete or not at all."""
     file_system, final = _locate(spark, path)
     draft = final.suffix(".draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
     finally:
         stream.close()
     if not file_system.rename(draft, final):
@@ -91,6 +84,12 @@ def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[
         file_system.delete(hadoop_path, True)
 
 
+def remove_scratch(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this application has made under a unique name of its own."""
+    file_system, hadoop_path = _locate(spark, folder)
+    file_system.delete(hadoop_path, True)
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` as a new Parquet table and return that table."""
     rows.write.mode("errorifexists").parquet(path, partitionBy=list(partition_by) or None)

@@ -7,31 +7,27 @@ removed when the application ends.
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wordcast.runtime import files
+from wordcast.runtime.session import single_machine_folder
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
     """Return the session's checkpoint folder. Only a local session may go without one."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wordcast-"))
-    return context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return root or single_machine_folder(spark.sparkContext.master)
 
 
 def _current_folder(spark: SparkSession) -> str:
@@ -56,7 +52,17 @@ def output_path(spark: SparkSession, output: str | None) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table."""
-    return files.write_table(rows, scratch_path(rows.sparkSession, "table"))
+    folder = scratch_path(rows.sparkSession, "table")
+    table = files.write_table(rows, folder)
+    _table_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` returned and nothing reads any more; ignore all others."""
+    for table in tables:
+        if folder := _table_folders.pop(table, None):
+            files.remove_scratch(table.sparkSession, folder)
 
 
 def materialize_with_totals(rows: DataFrame, *totals: Column) -> tuple[DataFrame, Row]:

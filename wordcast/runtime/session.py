@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -37,3 +39,10 @@ def get_session(
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+def single_machine_folder(master: str) -> str:
+    """Return the stand-in for an unset checkpoint folder, if all of Spark runs in one process."""
+    if not re.fullmatch(r"local(\[.*\])?", master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return f"file://{tempfile.gettempdir()}"
