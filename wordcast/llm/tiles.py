@@ -1,0 +1,27 @@
+"""Compare many rows with each other in pairs of tiles, so that no task holds more than two."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+TILE_PAIR = ("low_tile", "high_tile")
+
+
+def copy_to_tile_pairs(rows: DataFrame, n_partners: Column) -> DataFrame:
+    """Copy each row to the pairs of its `tile` with the tiles 0 to `n_partners - 1`."""
+    return (
+        rows.withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
+        .withColumn("low_tile", F.least("tile", "partner"))
+        .withColumn("high_tile", F.greatest("tile", "partner"))
+        .drop("partner")
+    )
+
+
+def sides(pair: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Return the row numbers of a pair's two tiles; a tile paired with itself is both sides."""
+    tile = pair["tile"].to_numpy()
+    low, high = (np.flatnonzero(tile == pair[name][0].as_py()) for name in TILE_PAIR)
+    return low, high
