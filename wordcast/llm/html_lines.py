@@ -50,7 +50,7 @@ class Line:
     """A block of text. Furniture leaves an empty line, which keeps its neighbours apart."""
 
     text: str
-    link_chars: int
+    link_chars: list[int]
     in_article: bool
     is_heading: bool
 
@@ -162,7 +162,7 @@ def _line(block: list[tuple[str, _Element]]) -> Line | None:
     elements = [element for text, element in shown if not text.isspace()]
     return Line(
         text=" ".join("".join(text for text, _ in shown).split()),
-        link_chars=sum(len(text.strip()) for text, element in shown if element.in_link),
+        link_chars=[len(text.strip()) for text, element in shown if element.in_link],
         in_article=any(element.in_article for element in elements),
         is_heading=any(element.in_heading for element in elements),
     )

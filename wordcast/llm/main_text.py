@@ -37,30 +37,35 @@ class LineBlocks:
         lines = page_lines(html)
         if marked := any(line.in_article for line in lines):
             lines = [line for line in lines if line.in_article]
-        lengths = [self._length(line) for line in lines]
-        kept = (n for stretch in self.stretches(lengths, marked) for n in stretch)
-        return "\n".join(lines[n].text for n in kept if lengths[n])
+        stretches = self.stretches(self._lengths(lines), marked)
+        return "\n".join(lines[n].text for stretch in stretches for n in stretch)
 
-    def stretches(self, lengths: Sequence[int], marked: bool = False) -> Iterator[range]:
-        """Yield the line numbers of each stretch.
+    def stretches(self, lengths: Sequence[int], marked: bool = False) -> Iterator[list[int]]:
+        """Yield for each stretch the numbers of its lines that have a length.
 
-        If the page has `marked` the lines as its article, only a window without text is a dive.
+        If the page has `marked` the lines as its article, any text is a surge, and only a window
+        without text is a dive.
         """
         starts = range(1 - self.window, len(lengths))
         sums = [sum(lengths[max(start, 0) : start + self.window]) for start in starts]
-        surge = min(self.surge_chars, self.surge_share * max(sums, default=0))
-        dive = 0 if marked else surge * self.dive_chars / self.surge_chars
+        surge = 1 if marked else min(self.surge_chars, self.surge_share * max(sums, default=0))
+        dive = surge * self.dive_chars / self.surge_chars
         done = 0
         for above, run in groupby(zip(starts, sums, strict=True), lambda block: block[1] > dive):
             firsts, heights = zip(*run, strict=True)
             if above and max(heights) >= surge:
-                start, done = max(done, firsts[0] + self.window - 1), firsts[-1] + 1
-                yield range(start, done)
-
-    def _length(self, line: Line) -> int:
-        is_title = line.is_heading and line.in_article
-        is_menu = line.link_chars > self.max_link_share * len(line.text) and not is_title
-        return 0 if is_menu else len(line.text)
+                start, done = max(done, firsts[0]), min(firsts[-1] + self.window, len(lengths))
+                yield [n for n in range(start, done) if lengths[n]]
+
+    def _lengths(self, lines: Sequence[Line]) -> list[int]:
+        """Give menus no length. In an article, a linked heading or a lone link is not a menu."""
+        linked = [sum(line.link_chars) > self.max_link_share * len(line.text) for line in lines]
+        lengths = []
+        for n, line in enumerate(lines):
+            alone = len(line.link_chars) == 1 and sum(linked[max(n - 1, 0) : n + 2]) == 1
+            is_menu = linked[n] and not (line.in_article and (line.is_heading or alone))
+            lengths.append(0 if is_menu else len(line.text))
+        return lengths
 
 
 DEFAULT_BLOCKS = LineBlocks()
