@@ -38,7 +38,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dirs(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """Data folders: `small` and `medium` are given; `odd` and `empty` are built here."""
-    given = os.environ["TEST_DATA_DIR"]
+    given = os.environ.get("TEST_DATA_DIR")
+    if not given:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return {
         "small": f"{given}/sf0.001",
         "medium": f"{given}/sf0.01",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -11,6 +12,7 @@ from tests.compare import ask, assert_same_rows, rows_of
 from tests.folders import lines_in, part_files, snapshot, write_text
 from wordcast.plans import steps
 from wordcast.plans.staged import STAGES, StagedBuild
+from wordcast.sources import lines as line_files
 from wordcast.sources.model_files import read_model, read_model_in_order
 
 # Years to sum over, a pair in both positions, a tie, a stop word and a two-word line.
@@ -186,7 +188,8 @@ def test_step_three_uses_the_saved_total(corpus_of, tmp_path, out):
 
 @pytest.mark.parametrize("failing", ["total", "target", "unsorted", "sorted"])
 def test_restart_redoes_only_unfinished_stages(corpus_of, out, failing):
-    first = StagedBuild(corpus_of(CORPUS), out)
+    corpus = corpus_of(CORPUS)
+    first = StagedBuild(corpus, out)
     write = first.write_stage
 
     def write_garbage_and_die(stage, path, **options):
@@ -200,12 +203,12 @@ def test_restart_redoes_only_unfinished_stages(corpus_of, out, failing):
         first.run()
     after_failure = snapshot(out)
 
-    second = StagedBuild(corpus_of(CORPUS), out)
+    second = StagedBuild(replace(corpus), out)
     assert second.run() == list(STAGES[STAGES.index(failing) :])
     assert written_model(second.output("sorted")) == MODEL
     finished = snapshot(out)
     assert after_failure.items() <= finished.items()
-    assert StagedBuild(corpus_of(CORPUS), out).run() == []
+    assert StagedBuild(replace(corpus), out).run() == []
     assert snapshot(out) == finished
 
 
@@ -218,3 +221,30 @@ def test_a_single_stage_needs_its_inputs_and_the_same_corpus(corpus_of, out):
     assert build.run(["total"]) == ["total"]
     with pytest.raises(ValueError, match="another corpus"):
         StagedBuild(corpus_of(CORPUS, "other.txt"), out).run()
+
+
+def test_a_restart_with_changed_inputs_is_refused(corpus_of, table, out):
+    corpus = corpus_of(CORPUS)
+    StagedBuild(corpus, out).run(["total", "context"])
+    same_words = table("word string", [("של",), (".",), (".",)])
+    assert StagedBuild(replace(corpus, stop_words=same_words), out).run(["total"]) == []
+    before = snapshot(out)
+    with pytest.raises(ValueError, match="another stop list"):
+        StagedBuild(replace(corpus, stop_words=table("word string", [(".",), ("d",)])), out).run()
+    with pytest.raises(ValueError, match="another format"):
+        StagedBuild(replace(corpus, corpus_format="sequencefile"), out).run()
+    with pytest.raises(ValueError, match="another corpus"):
+        StagedBuild(corpus_of([line.replace("d", "x") for line in CORPUS]), out).run()
+    assert snapshot(out) == before
+
+
+@pytest.mark.parametrize("setting", ["shuffle.partitions", "adaptive.coalescePartitions.initialPartitionNum"])
+def test_no_setting_makes_more_files_than_sort_by_name(
+    spark, configure, as_on_a_cluster, monkeypatch, out, setting
+):
+    monkeypatch.setattr(line_files, "MAX_ORDERED_FILES", 10)
+    configure({f"spark.sql.{setting}": "150000", "spark.sql.files.maxRecordsPerFile": "1"})
+    rows = spark.range(3000).selectExpr("format_string('%04d', 2999 - id) AS line")
+    line_files.write_lines(rows, rows.line, out, ["line"])
+    assert len(part_files(out)) == 10
+    assert lines_in(out) == [f"{n:04d}" for n in range(3000)]

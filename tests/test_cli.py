@@ -9,6 +9,7 @@ import pytest
 
 from tests.compare import ask, assert_same_rows, rows_of
 from tests.folders import lines_in, part_files, write_text
+from tests.made_up_data import START, write_tables
 from wordcast.cli import main
 from wordcast.runtime.versions import VersionedFolder
 from wordcast.sources.model_files import read_model
@@ -103,9 +104,36 @@ def test_a_period_is_built_from_the_corpus_table(spark, wordcast, data_dirs, tmp
     assert_same_rows(rows_of(read_model(spark, str(tmp_path / "model"))), expected)
 
 
-def test_jobs_start_from_saved_counts(spark, wordcast, data_dirs, tmp_path):
-    counts = "@data/trigram_counts.parquet"
-    assert wordcast(f"run trigram_counts --data {data_dirs['odd']} --output {counts}") == 0
-    assert wordcast("run trigram_probability --data @data --output @model") == 0
-    expected = ask(data_dirs["odd"], "SELECT w1, w2, w3, probability FROM model")
-    assert_same_rows(rows_of(spark.read.parquet(str(tmp_path / "model"))), expected)
+def test_without_a_stop_list_nothing_is_filtered(wordcast, tmp_path):
+    assert wordcast("total --corpus @corpus --output @total") == 0
+    assert lines_in(tmp_path / "total") == ["total words:\t48"]
+
+
+def test_saved_counts_are_used_only_when_asked_for(spark, table, wordcast, tmp_path):
+    write_tables(tmp_path, {"corpus_lines": [(1, None, "x y z\t1990\t1\t1")]})
+    stale = table("w1 string, w2 string, w3 string, n3 bigint", [("a", "b", "c", 1)])
+    stale.write.parquet(str(tmp_path / "trigram_counts.parquet"))
+    for job in ("trigram_counts", "top_next_words"):
+        assert wordcast(f"run {job} --data @ --output @{job}") == 0
+        assert rows_of(spark.read.parquet(str(tmp_path / job)).select("w3")) == [("z",)]
+
+    (tmp_path / "inbox").mkdir()
+    for word, option in (("z", ""), ("c", "--saved-counts @trigram_counts.parquet")):
+        assert wordcast(f"stream model_refresh --data @ --inbox @inbox {option} --output @{word}") == 0
+        published = VersionedFolder(spark, str(tmp_path / word / "model")).read_table()
+        assert rows_of(published.select("w3")) == [(word,)]
+
+
+def test_a_built_model_answers_requests_without_its_corpus(spark, wordcast, tmp_path):
+    write_tables(tmp_path, {"typing_log": [(7, 1, START, START, "so a b", None, None)]})
+    assert wordcast("build --corpus @corpus --output @model") == 0
+    assert wordcast("run suggest_from_saved_model --data @ --set model=@model --output @out") == 0
+    answers = rows_of(spark.read.parquet(str(tmp_path / "out")).drop("probability"))
+    assert sorted(answers) == [(7, 1, "d"), (7, 2, "c")]
+
+
+def test_the_backoff_model_can_be_one_file(wordcast, data_dirs, tmp_path, as_on_a_cluster):
+    options = "--set single_file=true --output @arpa"
+    assert wordcast(f"run export_backoff_model --data {data_dirs['odd']} {options}") == 0
+    lines = lines_in(tmp_path / "arpa")
+    assert (len(part_files(tmp_path / "arpa")), lines[0], lines[-1]) == (1, "\\data\\", "\\end\\")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of
 from tests.folders import snapshot, write_text
 from wordcast.runtime.files import list_names
-from wordcast.runtime.scratch import materialize, output_path, scratch_scope, shared_root
+from wordcast.runtime.scratch import materialize, output_path, release, scratch_scope, shared_root
 from wordcast.runtime.versions import RunningTotals, VersionedFolder
 
 
@@ -24,8 +24,9 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert file_of(materialize(spark.range(3))).is_relative_to(urlparse(shared_root(spark)).path)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
 
@@ -39,6 +40,16 @@ def test_a_scope_removes_only_its_own_tables(spark):
     assert outer.count() == 3
 
 
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    stored = materialize(given)
+    release(given, stored.where("id > 0"))
+    assert stored.count() == 3
+    release(stored, stored)
+    assert not file_of(stored).exists() and given.count() == 3
+
+
 def test_a_taken_output_path_is_refused(spark, tmp_path):
     with pytest.raises(FileExistsError):
         output_path(spark, str(tmp_path))

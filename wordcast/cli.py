@@ -107,9 +107,12 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """start or resume a stream"""
-    data = Dataset(spark, args.data)
+    data = Dataset(spark, args.data, args.saved_counts)
     pacing = (args.files_per_batch, args.interval, args.state_partitions)
-    run_stream(args.name, data, args.inbox, args.output, *pacing)
+    if args.keep_models is not None and args.name != "model_refresh":
+        raise ValueError(f"{args.name} publishes no models")
+    options = {} if args.keep_models is None else {"keep_models": args.keep_models}
+    run_stream(args.name, data, args.inbox, args.output, *pacing, **options)
 
 
 def _setting(text: str) -> tuple[str, Any]:
@@ -126,7 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     arguments = {
         "--corpus": {**paths, "help": "corpus files, folders or glob patterns"},
         "--format": {"choices": list(CORPUS_FORMATS), "default": "text", "help": "of the corpus"},
-        "--stop-words": {**path, "help": "text file of words separated by white space"},
+        "--stop-words": {"metavar": "PATH", "help": "text file of words; none by default"},
         "--table": {**path, "help": "the corpus table"},
         "--decades": {"type": int, "nargs": 2, "metavar": ("FIRST", "LAST")},
         "--total": {**path, "help": "the output of step 1"},
@@ -141,6 +144,8 @@ def _parser() -> argparse.ArgumentParser:
         "--set": {"type": _setting, "action": "append", "default": [], "metavar": "NAME=VALUE"},
         "name": {"choices": list(STREAMS)},
         "--inbox": {**path, "help": "folder in which Parquet files arrive"},
+        "--saved-counts": {"metavar": "PATH", "help": "start from this output of trigram_counts"},
+        "--keep-models": {"type": int, "metavar": "N", "help": "retire this run's older models"},
         "--files-per-batch": {"type": int, "metavar": "N"},
         "--state-partitions": {"type": int, "metavar": "N", "help": "fixed by the first start"},
         "--interval": {"help": "such as '1 minute'; without it, catch up and stop"},
@@ -148,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     }
     corpus = ["--corpus", "--format", "--stop-words"]
     pacing = ["--files-per-batch", "--interval", "--state-partitions"]
+    storage = ["--saved-counts", "--keep-models"]
     commands = {
         "build": (_build, [*corpus, "--single-file"]),
         "build-from-table": (_build_from_table, ["--table", "--decades", "--single-file"]),
@@ -158,7 +164,7 @@ def _parser() -> argparse.ArgumentParser:
         "sort": (_sort, ["--model", "--single-file", "--collation"]),
         "staged": (_staged, [*corpus, "--single-file", "--stage"]),
         "run": (_run, ["job", "--data", "--result", "--set"]),
-        "stream": (_stream, ["name", "--data", "--inbox", *pacing]),
+        "stream": (_stream, ["name", "--data", "--inbox", *pacing, *storage]),
     }
     parser = argparse.ArgumentParser(prog="wordcast", description=__doc__)
     subparsers = parser.add_subparsers(dest="command", required=True)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -18,24 +17,22 @@ from wordcast.operators.model import (
 )
 from wordcast.operators.records import kept_lines
 from wordcast.operators.wordlist import WordList
-from wordcast.runtime.files import child, exists
 from wordcast.runtime.scratch import materialize
 from wordcast.sources.model_files import parse_model_lines
 from wordcast.sources.tables import read_table
 
-logger = logging.getLogger(__name__)
-
 
 @dataclass
 class Dataset:
     """One job's view of a data folder. Each result is derived on first use.
 
-    Counting the corpus is the costliest part of most jobs. If the folder holds a finished table
-    `trigram_counts.parquet`, they start from that; its owner has to keep it current.
+    Counts come from `corpus_lines` and `stop_words`, unless the caller names in `saved_counts` a
+    table that the job `trigram_counts` wrote, and so vouches that it is current.
     """
 
     spark: SparkSession
     data_dir: str
+    saved_counts: str | None = None
 
     def table(self, name: str) -> DataFrame:
         """Read an input table."""
@@ -53,24 +50,14 @@ class Dataset:
 
     def count_trigrams(self) -> DataFrame:
         """Return the trigram counts as a plan, for a job that reads them once."""
-        if self._saved_counts is not None:
-            return self._saved_counts
+        if self.saved_counts:
+            return self.spark.read.parquet(self.saved_counts).select(*TRIGRAM, "n3")
         return counts.count_corpus(self.table("corpus_lines"), self.stop_words)
 
     @cached_property
     def trigrams(self) -> DataFrame:
         """The trigram counts, stored so that the corpus is scanned only once."""
-        if self._saved_counts is not None:
-            return self._saved_counts
-        return materialize(self.count_trigrams())
-
-    @cached_property
-    def _saved_counts(self) -> DataFrame | None:
-        path = child(self.data_dir, "trigram_counts.parquet")
-        if not exists(self.spark, child(path, "_SUCCESS")):
-            return None
-        logger.info("starting from the saved counts in %s", path)
-        return self.spark.read.parquet(path).select(*TRIGRAM, "n3")
+        return self.count_trigrams() if self.saved_counts else materialize(self.count_trigrams())
 
     @cached_property
     def attested_trigrams(self) -> DataFrame:

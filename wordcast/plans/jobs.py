@@ -11,6 +11,7 @@ from wordcast.operators import counts, model, records, stats
 from wordcast.operators.keys import TRIGRAM
 from wordcast.operators.ranking import with_position
 from wordcast.plans.dataset import Dataset
+from wordcast.plans.steps import write_scored
 from wordcast.runtime.files import child
 from wordcast.runtime.scratch import output_path
 from wordcast.sources import model_files, stage_files
@@ -103,7 +104,7 @@ def write_model_text(
 ) -> DataFrame:
     """Save the model as sorted text files and return what they hold."""
     output = output_path(spark, output)
-    model_files.write_sorted_model(Dataset(spark, data_dir).model, output, single_file)
+    write_scored(Dataset(spark, data_dir).trigrams, output, single_file)
     return model_files.read_model(spark, output)
 
 

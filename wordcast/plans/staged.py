@@ -9,7 +9,6 @@ from functools import partial
 from wordcast.plans import steps
 from wordcast.runtime.files import child
 from wordcast.runtime.versions import VersionedFolder
-from wordcast.sources.lines import as_list
 
 STAGES = ("total", "context", "target", "unsorted", "sorted")
 
@@ -21,6 +20,7 @@ class StagedBuild:
 
     Each attempt at a stage writes its own numbered subfolder, which is marked only when the
     step has succeeded. What a failed attempt leaves behind is never read and never in the way.
+    A restart with other corpus files, another format or another stop list is refused.
     """
 
     def __init__(
@@ -34,16 +34,18 @@ class StagedBuild:
         """Run those of `stages` that are not finished and return them. A failure ends the run."""
         if unknown := [stage for stage in stages if stage not in STAGES]:
             raise ValueError(f"stages must be among {STAGES}: {unknown}")
-        corpus_paths = sorted(as_list(self.corpus.paths))
+        inputs = self.corpus.fingerprints()
         finished = {stage: self._folder(stage).latest() for stage in STAGES}
-        if any(done and done.notes["corpus"] != corpus_paths for done in finished.values()):
-            raise ValueError(f"{self.run_folder} holds stages built from another corpus")
+        for done in filter(None, finished.values()):
+            if changed := [name for name in inputs if done.notes.get(name) != inputs[name]]:
+                what = " and ".join(changed)
+                raise ValueError(f"{self.run_folder} holds stages built from another {what}")
         pending = [stage for stage in STAGES if stage in stages and not finished[stage]]
         share_scan = "context" in pending or "target" in pending
         for stage in pending:
             logger.info("running stage %s in %s", stage, self.run_folder)
             write = partial(self.write_stage, stage, share_scan=share_scan)
-            self._folder(stage).publish(write, corpus=corpus_paths)
+            self._folder(stage).publish(write, **inputs)
         return pending
 
     def output(self, stage: str) -> str:

@@ -14,17 +14,18 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wordcast.operators import counts, stats
-from wordcast.operators.model import score_trigrams, with_probability
+from wordcast.operators.model import MODEL_COLUMNS, score_trigrams, with_probability
 from wordcast.operators.records import kept_lines
 from wordcast.operators.wordlist import WordList
 from wordcast.runtime.files import require_new
-from wordcast.runtime.scratch import materialize
+from wordcast.runtime.scratch import materialize, release
 from wordcast.sources import model_files, stage_files
 from wordcast.sources.corpus import read_corpus
 from wordcast.sources.corpus_table import read_corpus_table
-from wordcast.sources.lines import Paths, read_lines
+from wordcast.sources.lines import Paths, as_list, read_lines
 
 
 @dataclass
@@ -48,11 +49,25 @@ class CorpusFiles:
         """The trigram counts, stored so that all steps of one run share one scan."""
         return materialize(counts.count_corpus(self._lines(), WordList(self.stop_words)))
 
+    def fingerprints(self) -> dict[str, str]:
+        """Identify all that the counts depend on. Files go by name, size and time of change."""
+        listing = self.spark.read.format("binaryFile").load(as_list(self.paths))
+        return {
+            "corpus": _fingerprint(listing.select("path", "length", "modificationTime")),
+            "format": self.corpus_format,
+            "stop list": _fingerprint(self.stop_words.select("word").dropna().distinct()),
+        }
+
+
+def _fingerprint(rows: DataFrame) -> str:
+    n_rows, checksum = rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38)"))).first()
+    return f"{n_rows}:{checksum or 0}"
+
 
 def build_model(corpus: CorpusFiles, output: str, single_file: bool = False) -> None:
     """Turn a corpus into the sorted next-word table."""
     require_new(corpus.spark, output)
-    model_files.write_sorted_model(score_trigrams(corpus.trigrams), output, single_file)
+    write_scored(corpus.trigrams, output, single_file)
 
 
 def build_model_from_table(
@@ -65,7 +80,18 @@ def build_model_from_table(
     """Build from a corpus table that is already parsed and filtered, or from some `decades`."""
     require_new(spark, output)
     trigrams = materialize(counts.trigram_counts(read_corpus_table(spark, table, decades)))
-    model_files.write_sorted_model(score_trigrams(trigrams), output, single_file)
+    write_scored(trigrams, output, single_file)
+    release(trigrams)
+
+
+def write_scored(trigrams: DataFrame, output: str, single_file: bool = False) -> None:
+    """Score stored counts into sorted model files.
+
+    The sort reads its input twice, first to choose its ranges, so the scores are stored for it.
+    """
+    model = materialize(score_trigrams(trigrams).select(*MODEL_COLUMNS))
+    model_files.write_sorted_model(model, output, single_file)
+    release(model)
 
 
 def save_total(corpus: CorpusFiles, output: str, share_scan: bool = False) -> None:

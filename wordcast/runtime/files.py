@@ -19,6 +19,12 @@ def child(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Return `path` as a full URI, on the session's default file system if it names none."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether there is a file or folder at `path`."""
     file_system, hadoop_path = _locate(spark, path)
@@ -84,8 +90,8 @@ def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[
         file_system.delete(hadoop_path, True)
 
 
-def remove_scratch(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that this application has made under a unique name of its own."""
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has itself made, under a new name, in this run."""
     file_system, hadoop_path = _locate(spark, folder)
     file_system.delete(hadoop_path, True)
 

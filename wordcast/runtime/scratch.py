@@ -62,7 +62,7 @@ def release(*tables: DataFrame) -> None:
     """Remove tables that `materialize` returned and nothing reads any more; ignore all others."""
     for table in tables:
         if folder := _table_folders.pop(table, None):
-            files.remove_scratch(table.sparkSession, folder)
+            files.remove_own_folder(table.sparkSession, folder)
 
 
 def materialize_with_totals(rows: DataFrame, *totals: Column) -> tuple[DataFrame, Row]:

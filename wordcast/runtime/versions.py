@@ -1,8 +1,9 @@
 """Outputs that are written more than once: by a rerun, a restart or a stream.
 
 Every write goes to a new numbered folder and counts only once a marker file has been put into
-it. Readers therefore never see half an output, and nothing is overwritten or removed. One job
-at a time may write to a folder; retiring old versions is left to the owner of the storage.
+it. Readers therefore never see half an output, and nothing is overwritten. One job at a time may
+write to a folder. It can retire versions that it has published itself; all others are left to the
+owner of the storage.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,7 @@ class VersionedFolder:
 
     spark: SparkSession
     root: str
+    _own: list[Version] = field(default_factory=list, init=False, repr=False, compare=False)
 
     def _names(self) -> list[str]:
         return list(filter(_VERSION_NAME.fullmatch, files.list_names(self.spark, self.root)))
@@ -49,10 +51,12 @@ class VersionedFolder:
     def finished(self) -> Iterator[Version]:
         """Yield the finished versions, newest first."""
         for name in reversed(self._names()):
-            path = files.child(self.root, name)
-            marker = files.child(path, MARKER)
+            marker = files.child(files.child(self.root, name), MARKER)
             if files.exists(self.spark, marker):
-                yield Version(name, path, json.loads(files.read_note(self.spark, marker)))
+                yield self._version(name, json.loads(files.read_note(self.spark, marker)))
+
+    def _version(self, name: str, notes: dict[str, Any]) -> Version:
+        return Version(name, files.child(self.root, notes.get("files_in", name)), notes)
 
     def latest(self) -> Version | None:
         """Return the current version, if any write has finished."""
@@ -72,7 +76,21 @@ class VersionedFolder:
         path = files.child(self.root, name)
         write(path)
         files.write_note(self.spark, files.child(path, MARKER), json.dumps(notes))
-        return Version(name, path, notes)
+        self._own.append(self._version(name, notes))
+        return self._own[-1]
+
+    def publish_unchanged(self, **notes: Any) -> Version:
+        """Publish the files of the current version again under further notes, copying nothing."""
+        current = self.current()
+        return self.publish(lambda _: None, **{"files_in": current.name, **current.notes, **notes})
+
+    def retire(self, keep: int) -> None:
+        """Remove what this object has published, except its newest `keep` different outputs."""
+        if keep < 1:
+            raise ValueError("the current version must be kept")
+        needed = list(dict.fromkeys(version.path for version in self._own))[-keep:]
+        while self._own and self._own[0].path not in needed:
+            files.remove_own_folder(self.spark, files.child(self.root, self._own.pop(0).name))
 
     def publish_table(
         self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any

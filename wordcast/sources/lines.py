@@ -9,6 +9,13 @@ from pyspark.sql import functions as F
 
 Paths = str | Sequence[str]
 
+# Spark numbers part files with five digits, so more than this many would not sort by name.
+MAX_ORDERED_FILES = 100_000
+_PARTITION_SETTINGS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+)
+
 
 def as_list(paths: Paths) -> list[str]:
     """Return one path or several as a list."""
@@ -45,5 +52,14 @@ def write_lines(
     if single_file:
         rows = rows.repartition(1)
     if order:
-        rows = rows.sortWithinPartitions(*order) if single_file else rows.orderBy(*order)
-    rows.select(line).write.mode("errorifexists").text(path)
+        rows = rows.sortWithinPartitions(*order) if single_file else _sorted_for_files(rows, order)
+    # One file per task: the counter in the names of further files has only three digits.
+    options = {"maxRecordsPerFile": 0} if order or single_file else {}
+    rows.select(line).write.mode("errorifexists").options(**options).text(path)
+
+
+def _sorted_for_files(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    settings = (rows.sparkSession.conf.get(name) for name in _PARTITION_SETTINGS)
+    if all(int(value or 0) <= MAX_ORDERED_FILES for value in settings):
+        return rows.orderBy(*order)
+    return rows.repartitionByRange(MAX_ORDERED_FILES, *order).sortWithinPartitions(*order)
