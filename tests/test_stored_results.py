@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -10,11 +11,14 @@ from pyspark.ml import PipelineModel
 from tests import made_up_data
 from tests.compare import ask, assert_matches_sql, assert_same_rows, rows_of
 from tests.folders import snapshot
+from wordcast.catalog import table_jobs
 from wordcast.corpus import jobs as corpus
 from wordcast.learning import jobs as learning
+from wordcast.maintenance import deliveries
 from wordcast.maintenance import jobs as maintenance
 from wordcast.maintenance.best_word_table import apply_changes
 from wordcast.models import jobs as models
+from wordcast.runtime.scratch import scratch_path, scratch_scope
 from wordcast.runtime.versions import VersionedFolder
 from wordcast.sources.model_files import read_model_in_order
 from wordcast.sql import definition
@@ -67,7 +71,45 @@ def test_best_word_changes_lead_to_the_new_table_and_stay_there(spark, data_dirs
     served = VersionedFolder(spark, f"{out}/best_words").read_table()
     assert_same_rows(rows_of(served), expected)
     assert_same_rows(rows_of(apply_changes(served, changes)), expected)
-    assert maintenance.refresh_best_words(spark, data_dirs["odd"], out).isEmpty()
+    before = snapshot(out)
+    again = maintenance.refresh_best_words(spark, data_dirs["odd"], out)
+    assert_same_rows(rows_of(again), rows_of(changes))
+    assert snapshot(out) == before
+    notes = VersionedFolder(spark, f"{out}/changes").current().notes
+    assert (notes["from_revision"], notes["to_revision"]) == (0, 1)
+
+
+def test_a_late_line_counts_once_even_across_a_crash(spark, tmp_path, monkeypatch, out):
+    def merge(*lines):
+        rows = [(i, no, made_up_data.START, None, f"a b c\t2010\t{n}\t1") for i, no, n in lines]
+        folder = made_up_data.write_tables(tmp_path, {"corpus_additions": rows})
+        return rows_of(maintenance.merge_count_deliveries(spark, folder, out))
+
+    def parse_and_note(lines, stop_words):
+        parsed.extend(row.line_id for row in lines.collect())
+        return parse(lines, stop_words)
+
+    def die(*_):
+        raise OSError("made-up failure")
+
+    on_time, late = [(1, 1, 10), (2, 2, 1), (3, 2, "bad")], [(4, 1, 100)] * 2
+    assert merge(*on_time) == [("a", "b", "c", 11, 2)]
+    parsed, parse = [], deliveries.added_records
+    monkeypatch.setattr(deliveries, "added_records", parse_and_note)
+    with monkeypatch.context() as crash, pytest.raises(OSError, match="made-up"):
+        crash.setattr(deliveries, "_fold_counts", die)
+        merge(*on_time, *late)
+    assert merge(*on_time, *late) == merge(*late) == [("a", "b", "c", 111, 2)]
+    assert parsed == [4, 4]
+
+
+@pytest.mark.parametrize(
+    "name", ["word_stationary_distribution", "greedy_generation_fate", "learn_word_classes"]
+)
+def test_loops_release_their_earlier_rounds(spark, data_dirs, name):
+    with scratch_scope(spark):
+        assert not table_jobs()[name](spark, data_dirs["odd"]).isEmpty()
+        assert len(subfolders(Path(urlparse(scratch_path(spark, "any")).path).parent)) <= 4
 
 
 @pytest.mark.parametrize(

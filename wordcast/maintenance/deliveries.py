@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordcast.operators.counts import trigram_counts
+from wordcast.operators.joins import lookup
 from wordcast.operators.keys import TRIGRAM
 from wordcast.operators.records import kept_lines
 from wordcast.operators.wordlist import WordList
-from wordcast.runtime.files import write_table
-from wordcast.runtime.scratch import scratch_path, scratch_scope
-from wordcast.runtime.versions import RunningTotals
+from wordcast.runtime.files import child
+from wordcast.runtime.scratch import materialize, scratch_scope
+from wordcast.runtime.versions import RunningTotals, VersionedFolder
 
 
 def added_records(additions: DataFrame, stop_words: WordList) -> DataFrame:
@@ -27,11 +27,15 @@ def _fold_counts(rows: DataFrame) -> DataFrame:
 
 
 class CountTable:
-    """Trigram counts `n3` in a folder, with the `last_delivery` that touched each."""
+    """Trigram counts `n3` in a folder, with the `last_delivery` that touched each.
+
+    Its journal, the subfolder `applied`, has every delivered line that has been taken in.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._totals = RunningTotals(spark, folder, _fold_counts)
+        self._journal = VersionedFolder(spark, child(folder, "applied"))
 
     def exists(self) -> bool:
         """Tell whether the table has been created."""
@@ -42,26 +46,46 @@ class CountTable:
         self._totals.create(trigrams.withColumn("last_delivery", F.lit(None).cast("int")))
 
     def merge(self, additions: DataFrame, stop_words: WordList) -> list[int]:
-        """Apply complete deliveries in ascending order and return those that were new.
+        """Apply the lines whose id is new, by ascending delivery, and return those deliveries.
 
-        Each delivery is recorded together with its counts, so a run may stop between any two
-        and a replayed delivery changes nothing.
+        The lines go into the journal first, and each delivery's counts are then added in one
+        step. A run may stop at any point: the next one first completes the journal's last entry.
         """
-        counts = trigram_counts(added_records(additions, stop_words), by=["delivery_no"])
+        self._apply_last_entry()
         with scratch_scope(self._spark):
-            deliveries = write_table(
-                counts.hint("rebalance", "delivery_no"),
-                scratch_path(self._spark, "deliveries"),
-                ["delivery_no"],
-            ).select(*TRIGRAM, "n3", F.col("delivery_no").alias("last_delivery"))
+            new_ids = materialize(self._unapplied(additions.select("line_id", "delivery_no")))
             # Only the delivery numbers leave the cluster.
-            numbers = deliveries.agg(F.sort_array(F.collect_set("last_delivery"))).first()[0]
-            return [
-                number
-                for number in numbers
-                if self._totals.add(deliveries.where(F.col("last_delivery") == number), number)
-            ]
+            numbers = new_ids.agg(F.sort_array(F.collect_set("delivery_no"))).first()[0]
+            if numbers:
+                lines = additions.where(F.col("delivery_no").isin(numbers))
+                records = added_records(lookup(lines, new_ids, ["line_id"], "left_semi"), stop_words)
+                entry = lookup(new_ids, records, ["line_id", "delivery_no"], "left")
+                last = self._journal.latest()
+                self._journal.publish_table(
+                    entry.hint("rebalance", "delivery_no"),
+                    ["delivery_no"],
+                    deliveries=numbers,
+                    n_batches=len(numbers) + (last.notes["n_batches"] if last else 0),
+                )
+                self._apply_last_entry()
+        return numbers
 
     def read(self) -> DataFrame:
         """Return the current counts."""
         return self._totals.read()
+
+    def _unapplied(self, ids: DataFrame) -> DataFrame:
+        if entries := [version.path for version in self._journal.finished()]:
+            reader = self._spark.read.schema("line_id bigint")
+            applied = reader.parquet(*entries, recursiveFileLookup=True)
+            ids = lookup(ids, applied, ["line_id"], "left_anti")
+        return ids.distinct()
+
+    def _apply_last_entry(self) -> None:
+        if entry := self._journal.latest():
+            numbers, records = entry.notes["deliveries"], self._journal.read_table()
+            counts = records.dropna(subset="match_count").selectExpr(
+                *TRIGRAM, "match_count AS n3", "delivery_no AS last_delivery"
+            )
+            for batch_no, number in enumerate(numbers, entry.notes["n_batches"] - len(numbers)):
+                self._totals.add(counts.where(F.col("last_delivery") == number), batch_no)

@@ -38,10 +38,10 @@ def audit_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_count_deliveries(
     spark: SparkSession, data_dir: str, output: str | None = None, through: int | None = None
 ) -> DataFrame:
-    """Bring the count table in `output` up to date, applying each delivery exactly once.
+    """Bring the count table in `output` up to date, applying each delivered line exactly once.
 
-    The first run counts the corpus; later runs read only the deliveries. `through` stops after
-    that delivery, for when later ones are still arriving.
+    The first run counts the corpus; later runs parse only the lines that are new, late ones of
+    earlier deliveries included. `through` stops after that delivery.
     """
     data = Dataset(spark, data_dir)
     table = CountTable(spark, output or scratch_path(spark, "counts"))
@@ -60,19 +60,25 @@ def refresh_best_words(spark: SparkSession, data_dir: str, output: str | None =
     The table `best_words` starts from the corpus alone. Each run publishes its `changes`, which
     are all that devices need to fetch, and then applies them. The whole model is scored again
     from its counts, because new word and total counts can reorder any context.
+
+    Each set of changes is tagged with the revisions of the table that it leads from and to. A run
+    that finds nothing to change publishes nothing, and returns the set that led to the table.
     """
     output = output or scratch_path(spark, "best_words")
     data = Dataset(spark, data_dir)
     served = VersionedFolder(spark, child(output, "best_words"))
     if served.latest() is None:
-        served.publish_table(best_words(data.model).select(*CONTEXT, "best_word"))
+        served.publish_table(best_words(data.model).select(*CONTEXT, "best_word"), revision=0)
 
     added = added_records(data.table("corpus_additions"), data.stop_words)
     all_counts = added.select(*TRIGRAM, "match_count").union(data.trigrams)
     new = best_words(score_trigrams(materialize(trigram_counts(all_counts))))
     changes = VersionedFolder(spark, child(output, "changes"))
-    changes.publish_table(best_word_changes(served.read_table(), new))
-    served.publish_table(apply_changes(served.read_table(), changes.read_table()))
+    found = materialize(best_word_changes(served.read_table(), new))
+    if changes.latest() is None or not found.isEmpty():
+        revision = served.current().notes["revision"]
+        changes.publish_table(found, from_revision=revision, to_revision=revision + 1)
+        served.publish_table(apply_changes(served.read_table(), found), revision=revision + 1)
     return changes.read_table()
 
 
