@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import ask, assert_same_rows, rows_of
-from tests.made_up_data import START
+from tests.made_up_data import START, arrow_table
 from wordcast.plans.dataset import Dataset
+from wordcast.runtime.versions import VersionedFolder
 from wordcast.sources.tables import SCHEMAS, read_table_stream
 from wordcast.sql import query_text
 from wordcast.streaming import catalog
@@ -71,3 +73,50 @@ def test_a_running_stream_picks_up_new_files(spark, table, data_dirs, tmp_path):
         assert query.lastProgress.stateOperators[0].numShufflePartitions == 2
     finally:
         query.stop()
+
+
+@pytest.mark.parametrize(
+    ("name", "stored", "answer"),
+    [
+        ("suggestions", "model", {"suggestions": ["r"]}),
+        ("hourly_hit_rate", "top_words", {"n_top1": 2}),
+        ("counts_from_typing", "known", None),
+    ],
+)
+def test_a_small_batch_reads_only_its_part_of_the_stored_table(
+    spark, data_dirs, tmp_path, name, stored, answer
+):
+    data, folder = Dataset(spark, data_dirs["odd"]), tmp_path / "stream"
+    STREAMS[name].open(data, str(folder))
+    parts = list((folder / stored).rglob("*.parquet"))
+    asked = [("w1", "=", "p"), ("w2", "=", "q")]
+    needed = {part.parent for part in parts if len(pq.read_table(part, filters=asked))}
+    others = [part for part in parts if part.parent not in needed]
+    assert len(needed) == 1 and len(others) >= 7
+    for part in others:
+        part.write_text("unreadable, a fault made up for the test")
+
+    (tmp_path / "inbox").mkdir()
+    requests = [(n, n, START, START, "p q", "", "r") for n in (1, 2)]
+    pq.write_table(arrow_table(SCHEMAS["typing_log"], requests), tmp_path / "inbox/0.parquet")
+    first = run_stream(name, data, str(tmp_path / "inbox"), str(folder)).result().first()
+    assert first is None if answer is None else answer.items() <= first.asDict().items()
+
+
+def test_models_are_scored_only_for_kept_lines_and_old_ones_retired(spark, table, data_dirs, tmp_path):
+    def stored_models() -> list[str]:
+        return sorted({part.parent.name for part in Path(models.root).rglob("*.parquet")})
+
+    data, setup = Dataset(spark, data_dirs["odd"]), STREAMS["model_refresh"]
+    models = VersionedFolder(spark, str(tmp_path / "model"))
+    base = rows_of(setup.open(data, str(tmp_path)).result())
+    assert_same_rows(base, ask(data.data_dir, "SELECT w1, w2, w3, n3, probability FROM model"))
+
+    stream = setup.open(data, str(tmp_path), keep_models=1)
+    batch = table("w1 string, w2 string, w3 string, n3 bigint", [("new", "new", "new", 1)])
+    for batch_no, n_rows in enumerate([0, 1, 0, 1, 0, 0]):
+        stream.store(batch.limit(n_rows), batch_no)
+    # The first model was written by an earlier run, so it is not this run's to retire.
+    assert stored_models() == ["v00000001", "v00000005"]
+    assert models.current().name == "v00000007"
+    assert stream.result().where("w1 = 'new'").first().n3 == 2

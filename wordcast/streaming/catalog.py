@@ -16,7 +16,7 @@ class StreamSetup(NamedTuple):
     """The table whose rows a stream follows, and how to open the stream on a folder."""
 
     table: str
-    open: Callable[[Dataset, str], StoredStream]
+    open: Callable[..., StoredStream]
 
 
 STREAMS = {
@@ -26,8 +26,8 @@ STREAMS = {
     ),
     "model_refresh": StreamSetup(
         "corpus_additions",
-        lambda data, folder: ModelRefreshStream(
-            data.spark, folder, data.stop_words, data.count_trigrams
+        lambda data, folder, keep_models=None: ModelRefreshStream(
+            data.spark, folder, data.stop_words, data.count_trigrams, keep_models
         ),
     ),
     "suggestions": StreamSetup(
@@ -55,10 +55,11 @@ def run_stream(
     files_per_batch: int | None = None,
     interval: str | None = None,
     state_partitions: int | None = None,
+    **options: int,
 ) -> StoredStream:
     """Run a stream over the Parquet files in `inbox`: for ever, or until it has caught up."""
     setup = STREAMS[name]
-    stream = setup.open(data, folder)
+    stream = setup.open(data, folder, **options)
     source = read_table_stream(data.spark, inbox, setup.table, files_per_batch)
     stream.start(source, interval, state_partitions).awaitTermination()
     return stream

@@ -10,7 +10,7 @@ from wordcast.operators.model import score_trigrams
 from wordcast.operators.records import kept_lines
 from wordcast.operators.wordlist import WordList
 from wordcast.runtime.files import child
-from wordcast.runtime.scratch import materialize
+from wordcast.runtime.scratch import materialize, release
 from wordcast.runtime.versions import RunningTotals, VersionedFolder
 from wordcast.streaming.base import Build, StoredStream
 
@@ -50,21 +50,31 @@ class TrigramCountStream(StoredStream):
 
 
 class ModelRefreshStream(StoredStream):
-    """Publishes a complete model version under `model` after every batch of deliveries.
+    """Publishes a complete model under `model`: that of the corpus, then one after every batch.
 
-    `base_trigrams` is called on the first start only. Each version scores all trigrams anew,
-    because a delivery changes the word and total counts behind every probability.
+    `base_trigrams` is called on the first start only. A batch with kept lines has all trigrams
+    scored anew, because it changes the word and total counts behind every probability; the version
+    of any other batch points to the files before it. With `keep_models`, only so many of the
+    models that this run has written stay.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, stop_words: WordList, base_trigrams: Build
+        self,
+        spark: SparkSession,
+        folder: str,
+        stop_words: WordList,
+        base_trigrams: Build,
+        keep_models: int | None = None,
     ) -> None:
         super().__init__(spark, folder)
         self._stop_words = stop_words
+        self._keep_models = keep_models
         self._models = VersionedFolder(spark, child(folder, "model"))
         self._counts = RunningTotals(spark, child(folder, "counts"), self._fold)
         if not self._counts.exists():
             self._counts.create(base_trigrams())
+        if self._models.latest() is None:
+            self._publish_model(batch_no=-1)
 
     @staticmethod
     def _fold(rows: DataFrame) -> DataFrame:
@@ -74,11 +84,20 @@ class ModelRefreshStream(StoredStream):
         return _new_records(source, self._stop_words).select(*TRIGRAM, "n3")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self._counts.add(batch, batch_no)
-        published = self._models.latest()
-        if published is None or published.notes["batch_no"] < batch_no:
-            model = score_trigrams(materialize(self._counts.read()))
-            self._models.publish_table(model, batch_no=batch_no)
+        if batch_no <= self._models.current().notes["batch_no"]:
+            return
+        if batch.isEmpty():
+            self._models.publish_unchanged(batch_no=batch_no)
+        else:
+            self._counts.add(batch, batch_no)
+            self._publish_model(batch_no)
 
     def result(self) -> DataFrame:
         return self._models.read_table()
+
+    def _publish_model(self, batch_no: int) -> None:
+        counts = materialize(self._counts.read())
+        self._models.publish_table(score_trigrams(counts), batch_no=batch_no)
+        release(counts)
+        if self._keep_models is not None:
+            self._models.retire(self._keep_models)

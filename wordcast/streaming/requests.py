@@ -2,6 +2,7 @@
 
 Each stream consults a table made from the corpus. It is given as a function, which is called
 on the first start only; the table is then stored, so that a restart answers from the same one.
+A batch reads only the part of it that its requests ask about.
 """
 
 from __future__ import annotations
@@ -22,13 +23,7 @@ from wordcast.prediction.completion import complete_from_model
 from wordcast.runtime.files import child
 from wordcast.runtime.versions import RunningTotals, VersionedFolder
 from wordcast.streaming.base import Build, StoredStream
-
-
-def _stored_once(spark: SparkSession, path: str, build: Build) -> DataFrame:
-    table = VersionedFolder(spark, path)
-    if table.latest() is None:
-        table.publish_table(build())
-    return table.read_table()
+from wordcast.streaming.lookup_table import LookupTable
 
 
 def _new_requests(requests: DataFrame, *columns: str) -> DataFrame:
@@ -40,7 +35,9 @@ class SuggestionStream(StoredStream):
 
     def __init__(self, spark: SparkSession, folder: str, model: Build) -> None:
         super().__init__(spark, folder)
-        self._model = _stored_once(spark, child(folder, "model"), lambda: suggestible(model()))
+        self._model = LookupTable(
+            spark, child(folder, "model"), CONTEXT, lambda: suggestible(model())
+        )
         self._answers = VersionedFolder(spark, child(folder, "answers"))
 
     def events(self, source: DataFrame) -> DataFrame:
@@ -49,7 +46,7 @@ class SuggestionStream(StoredStream):
     def store(self, batch: DataFrame, batch_no: int) -> None:
         last = self._answers.latest()
         if last is None or last.notes["batch_no"] < batch_no:
-            answers = complete_from_model(batch, self._model).select(
+            answers = complete_from_model(batch, self._model.rows_for(batch)).select(
                 "request_id", "suggestions", F.get("probabilities", 0).alias("best_probability")
             )
             self._answers.publish_table(answers, batch_no=batch_no)
@@ -66,9 +63,10 @@ class HitRateStream(StoredStream):
 
     def __init__(self, spark: SparkSession, folder: str, model: Build) -> None:
         super().__init__(spark, folder)
-        self._shown = _stored_once(
+        self._shown = LookupTable(
             spark,
             child(folder, "top_words"),
+            CONTEXT,
             lambda: top_lists(suggestible(model()), CONTEXT, likeliest_first(), 5, {"shown": "w3"}),
         )
         self._hours = RunningTotals(spark, child(folder, "hours"), self._fold)
@@ -82,11 +80,9 @@ class HitRateStream(StoredStream):
         return _new_requests(with_context(finished), "typed_at", *CONTEXT, "chosen_word")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        # Cutting the big table down to the batch's contexts first spares it a shuffle per batch.
-        shown = lookup(self._shown, batch.select(*CONTEXT).distinct(), CONTEXT, "left_semi")
         chosen = F.col("chosen_word")
         hours = (
-            lookup(batch, shown, CONTEXT, "left")
+            lookup(batch, self._shown.rows_for(batch), CONTEXT, "left")
             .groupBy(utc_hour("typed_at").alias("hour_start"))
             .agg(
                 F.count("*").alias("n_requests"),
@@ -119,8 +115,8 @@ class NewTrigramStream(StoredStream):
         super().__init__(spark, folder)
         self._stop_words = stop_words
         self._min_users = min_users
-        self._known = _stored_once(
-            spark, child(folder, "known"), lambda: attested(trigrams()).select(*TRIGRAM)
+        self._known = LookupTable(
+            spark, child(folder, "known"), TRIGRAM, lambda: attested(trigrams()).select(*TRIGRAM)
         )
         self._new = RunningTotals(spark, child(folder, "new_trigrams"), self._fold)
 
@@ -146,10 +142,8 @@ class NewTrigramStream(StoredStream):
         )
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        typed = self._fold(batch)
-        # Cutting the big table down to the batch's trigrams first spares it a shuffle per batch.
-        known = self._known.join(typed, list(TRIGRAM), "left_semi")
-        self._new.add(typed.join(known, list(TRIGRAM), "left_anti"), batch_no)
+        known = self._known.rows_for(batch)
+        self._new.add(self._fold(batch).join(known, list(TRIGRAM), "left_anti"), batch_no)
 
     def result(self) -> DataFrame:
         return self._new.read().where(F.col("n_users") >= self._min_users)
