@@ -13,10 +13,11 @@ from tests.compare import assert_same_rows, rows_of
 from tests.folders import lines_in, part_files, write_text
 from wordcast.operators.joins import lookup, repeated_lookup
 from wordcast.operators.model import score_trigrams, top_words
-from wordcast.operators.ranking import minima_before, sums_before, with_position
+from wordcast.operators.ranking import minima_before, sums_before, top_k, with_position
 from wordcast.plans.jobs import trigram_counts, trigram_probability
 from wordcast.plans.steps import sort_saved_model
 from wordcast.runtime.scratch import materialize
+from wordcast.sketches import count_min, heavy_hitters
 
 
 def final_plan(result, capsys) -> str:
@@ -132,3 +133,24 @@ def test_repeated_lookup_leaves_its_rows_in_place(spark, as_on_a_cluster, capsys
     assert sorted(row[:3] for row in result) == sorted(rows_of(rows.join(names, "key")))
     tasks_of_hot_key = {task for key, _, _, task in result if key == 0}
     assert (len(tasks_of_hot_key) > 4) == (rows_per_salt == 2000)
+
+
+def test_a_deep_top_k_is_ranked_in_slices(spark, as_on_a_cluster):
+    rows = spark.range(4000).selectExpr("if(id < 3900, 'hot', 'cold') AS key", "id")
+    leaders = top_k(rows, ["key"], [F.desc("id")], 1500)
+    expected = [("hot", 3899 - n, n + 1) for n in range(1500)]
+    assert len(leaders.inputFiles()) == 8
+    assert_same_rows(rows_of(leaders), expected + [("cold", 3999 - n, n + 1) for n in range(100)])
+
+
+def test_sketches_keep_their_bounds_over_many_splits(spark, tmp_path):
+    word = "if(id % 3 = 0, 'hot', string(id))"
+    rows = spark.range(9000, numPartitions=40).selectExpr(f"{word} AS w", "1L AS n")
+    records = rows.select("w", "w", "w", "n").toDF("w1", "w2", "w3", "match_count")
+    (hot,) = heavy_hitters.frequent_trigrams(records, one_in=5).collect()
+    assert hot.total_count == 9000 and 3000 - 9000 / 20 <= hot.approx_count <= 3000
+
+    credits = rows.select("w", "w", "n").toDF("left_word", "right_word", "bigram_count")
+    count_min.store_sketch(credits, str(tmp_path))
+    estimates = count_min.estimate_counts(credits.where("left_word IN ('hot', '1')"), str(tmp_path))
+    assert sorted(row.approx_count for row in estimates.collect()) == [1, 3000]

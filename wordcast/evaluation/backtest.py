@@ -1,16 +1,16 @@
 """Predict each decade of a corpus from a model of all earlier decades.
 
 Building those models one by one would count and join the early decades again for every later
-one. Instead each trigram, pair and word carries a timeline: its count before each decade. The
-timelines are joined once, and a model's counts are read off them only for the decades in which
-a context is tested. Years have four digits, so there are at most 1,000 decades.
+one. Instead each trigram, pair and word has a row for each decade in which it occurs or is needed,
+and a running sum gives its count before that decade. Rows have a fixed width, and a stray year costs
+only its own lines. Years have four digits, so no key has more than 1,000 rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordcast.functions.periods import decade_of
@@ -18,7 +18,7 @@ from wordcast.operators.counts import each_pair, each_word, trigram_counts
 from wordcast.operators.joins import lookup
 from wordcast.operators.keys import CONTEXT, PAIR, TRIGRAM
 from wordcast.operators.model import best_words, with_probability
-from wordcast.operators.stats import ALL_COUNTS, attach_counts
+from wordcast.operators.stats import attach_counts
 from wordcast.runtime.scratch import materialize
 
 
@@ -44,22 +44,42 @@ def decade_backtest(dated: DataFrame) -> DataFrame:
 
 def _earlier_counts(trigrams: DataFrame) -> DataFrame:
     """Return, for each decade and context tested in it, the earlier trigrams and their counts."""
-    decades = trigrams.agg(F.sort_array(F.collect_set("decade"))).first()[0] or [0]
-    timeline = F.array(*(F.expr(f"sum(if(decade < {decade}, n3, 0))") for decade in decades))
-
-    def timelines(credits: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-        return credits.groupBy(*keys).agg(timeline.alias(name))
+    tested = trigrams.select(*CONTEXT, "decade").distinct()
+    in_order = Window.partitionBy(*TRIGRAM).orderBy("decade")
+    periods = trigrams.select(
+        *TRIGRAM,
+        F.sum("n3").over(in_order).alias("n3"),
+        F.col("decade").alias("after"),
+        F.lead("decade").over(in_order).alias("through"),
+    )
+    in_period = F.expr("decade > after AND (through IS NULL OR decade <= through)")
+    candidates = lookup(periods, tested, CONTEXT, condition=in_period)
+    candidates = materialize(candidates.drop("after", "through"))
 
-    stats = attach_counts(
-        timelines(trigrams, TRIGRAM, "n3"),
-        timelines(trigrams.select(each_pair(), "decade", "n3"), PAIR, "bigram_count"),
-        timelines(trigrams.select(each_word(), "decade", "n3"), ["word"], "unigram_count"),
-        timelines(trigrams.withColumn("n3", len(TRIGRAM) * F.col("n3")), [], "c0"),
+    pairs = _counts_before(trigrams, candidates, [each_pair()], PAIR)
+    words = _counts_before(trigrams, candidates, [each_word()], ["word"])
+    totals = _counts_before(trigrams, candidates, [], [])
+    return attach_counts(
+        candidates,
+        pairs.withColumnRenamed("n", "bigram_count"),
+        words.withColumnRenamed("n", "unigram_count"),
+        F.broadcast(totals.select("decade", (len(TRIGRAM) * F.col("n")).alias("c0"))),
+        by=["decade"],
     )
-    tested = trigrams.select(*CONTEXT, "decade").distinct()
-    place = F.array_position(F.lit(decades), F.col("decade")).cast("int") - 1
+
+
+def _counts_before(
+    trigrams: DataFrame, candidates: DataFrame, parts: Sequence[Column], keys: Sequence[str]
+) -> DataFrame:
+    """Return as `n` how often each of the candidates' `parts` occurs before their decade."""
+    seen = trigrams.select(*parts, "decade", "n3", F.lit(False).alias("needed"))
+    needed = candidates.select(*parts, "decade", F.lit(0), F.lit(True))
+    earlier = Window.partitionBy(*keys).orderBy("decade").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        lookup(stats, tested.withColumn("place", place), CONTEXT)
-        .withColumns({name: F.get(name, "place") for name in ALL_COUNTS})
-        .where(F.col("n3") > 0)
+        seen.union(needed)
+        .groupBy(*keys, "decade")
+        .agg(F.sum("n3").alias("n3"), F.max("needed").alias("needed"))
+        .withColumn("n", F.sum("n3").over(earlier))
+        .where("needed")
+        .select(*keys, "decade", "n")
     )

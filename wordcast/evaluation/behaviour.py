@@ -9,7 +9,7 @@ from wordcast.operators.counts import bigram_counts
 from wordcast.operators.joins import lookup, repeated_lookup
 from wordcast.operators.keys import CONTEXT, PAIR
 from wordcast.operators.model import best_words, suggestible
-from wordcast.runtime.scratch import materialize, materialize_with_totals
+from wordcast.runtime.scratch import materialize, materialize_with_totals, release
 
 
 def context_profiles(model: DataFrame) -> DataFrame:
@@ -47,6 +47,7 @@ def visit_shares(trigrams: DataFrame, damping: float = 0.85, iterations: int = 2
     )
     n_words = max(words.count(), 1)
     shares = words.withColumn("share", F.lit(1 / n_words))
+    stored = words
     with repeated_lookup(links, "word") as join_links:
         for _ in range(iterations):
             received, (travelled,) = materialize_with_totals(
@@ -56,6 +57,9 @@ def visit_shares(trigrams: DataFrame, damping: float = 0.85, iterations: int = 2
                 F.sum("share"),
             )
             shares = received.withColumn("share", F.col("share") + (1 - travelled) / n_words)
+            release(stored)
+            stored = received
+    release(pairs, links)
     return shares
 
 
@@ -103,9 +107,11 @@ def _loops(steps: DataFrame) -> DataFrame:
             F.least("lowest", "next.lowest").alias("lowest"),
             (F.col("next.lowest") < F.col("lowest")).alias("renamed"),
         )
+        shorter = walks
         walks, (n_left, n_renamed) = materialize_with_totals(
             doubled, F.count("*"), F.count_if("renamed")
         )
+        release(shorter)
         if n_left == n_walks and not n_renamed:
             break
         n_walks = n_left
@@ -128,10 +134,10 @@ def _walk_until_settled(steps: DataFrame, loops: DataFrame) -> DataFrame:
         )
     )
     arrived = F.col("end").isNull()
-    settled, under_way = walks.where(arrived), walks.where(~arrived)
-    while not under_way.isEmpty():
+    while not (under_way := walks.where(~arrived)).isEmpty():
         n_steps = (F.col("n_steps") + F.coalesce("next.n_steps", F.lit(0))).alias("n_steps")
-        doubled = _continued(under_way, settled.union(under_way), "left")
-        walks = materialize(doubled.select("start", "next.end", n_steps, "next.loop_length"))
-        settled, under_way = settled.union(walks.where(arrived)), walks.where(~arrived)
-    return settled
+        doubled = _continued(under_way, walks, "left")
+        doubled = doubled.select("start", "next.end", n_steps, "next.loop_length")
+        shorter, walks = walks, materialize(walks.where(arrived).union(doubled))
+        release(shorter)
+    return walks

@@ -12,26 +12,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordcast.functions import smoothing
-from wordcast.operators.counts import bigram_counts, total_count, unigram_counts
+from wordcast.operators.counts import bigram_counts, each_pair, total_count, unigram_counts
 from wordcast.operators.joins import lookup
-from wordcast.operators.keys import CONTEXT, LAST_PAIR, TRIGRAM
+from wordcast.operators.keys import CONTEXT, LAST_PAIR, PAIR, TRIGRAM
 from wordcast.operators.model import best_words, likeliest_first, suggestible
 from wordcast.operators.ranking import sums_before
-from wordcast.operators.stats import ALL_COUNTS, attach_total
+from wordcast.operators.stats import ALL_COUNTS, attach_pair_counts, attach_total
 
 
 def with_corpus_counts(rows: DataFrame, trigrams: DataFrame) -> DataFrame:
-    """Attach the six counts to trigrams that the corpus may not have; 0 where it does not."""
-    pairs, words = bigram_counts(trigrams), unigram_counts(trigrams)
-    sources = [
-        (trigrams.select(*TRIGRAM, "n3"), TRIGRAM, "n3"),
-        (pairs, LAST_PAIR, "n2"),
-        (pairs, CONTEXT, "c2"),
-        (words, ["w3"], "n1"),
-        (words, ["w2"], "c1"),
-    ]
-    for table, key, count in sources:
-        rows = lookup(rows, table.toDF(*key, "n"), key, "left").withColumnRenamed("n", count)
+    """Attach the six counts to trigrams that the corpus may not have; 0 where it does not.
+
+    The word counts are put onto the distinct pairs of `rows`, so `rows` are joined three times.
+    """
+    pairs = lookup(rows.select(each_pair()).distinct(), bigram_counts(trigrams), PAIR, "left")
+    pairs = lookup(pairs, unigram_counts(trigrams), {"right_word": "word"}, "left")
+    rows = lookup(rows, trigrams.select(*TRIGRAM, "n3"), TRIGRAM, "left")
+    rows = attach_pair_counts(rows, pairs)
     return attach_total(rows, total_count(trigrams)).fillna(0, list(ALL_COUNTS))
 
 

@@ -53,7 +53,7 @@ def keystroke_savings(spark: SparkSession, data_dir: str, k: int = 3) -> DataFra
     """Count the keys that each entered word needs before it is among `k` suggestions."""
     data = Dataset(spark, data_dir)
     requests = materialize(distinct_requests(_entered_words(data), *CONTEXT, "chosen_word"))
-    candidates = backoff_candidates(data.model_for(requests), data.attested_trigrams)
+    candidates = backoff_candidates(data.trigrams, requests)
     return replay.keys_per_word(requests, materialize(candidates), k)
 
 

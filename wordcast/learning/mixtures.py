@@ -13,7 +13,7 @@ from wordcast.functions.smoothing import divide_or_zero
 from wordcast.operators.joins import held_in_place, lookup
 from wordcast.operators.keys import TRIGRAM
 from wordcast.operators.model import suggestible
-from wordcast.runtime.scratch import materialize
+from wordcast.runtime.scratch import materialize, release
 
 _ESTIMATES = {"e1": ("n1", "c0"), "e2": ("n2", "c1"), "e3": ("n3", "c2")}
 _TRACE = pa.schema(
@@ -72,10 +72,12 @@ def model_mixture(
     with held_in_place(likelihoods, TRIGRAM) as by_trigram:
         for _ in range(iterations):
             # Every row has a weight; the outer join just keeps the cached side from being moved.
-            weights = materialize(
+            earlier, weights = weights, materialize(
                 lookup(by_trigram, weights, [component], "left")
                 .withColumn("share", share)
                 .groupBy(component)
                 .agg(F.sum("times").alias("n_covered"), F.sum("share").alias("weight"))
             )
+            release(earlier)
+    release(likelihoods)
     return weights.withColumn("weight", F.col("weight") / weights.agg(F.sum("weight")).scalar())

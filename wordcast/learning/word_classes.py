@@ -17,7 +17,7 @@ from wordcast.operators.counts import unigram_counts
 from wordcast.operators.joins import repeated_lookup
 from wordcast.operators.neighbours import neighbour_counts
 from wordcast.operators.ranking import with_position
-from wordcast.runtime.scratch import materialize
+from wordcast.runtime.scratch import materialize, release
 
 _UNSEEN_SHARE = 0.01
 
@@ -40,12 +40,14 @@ def word_classes(
         for _ in range(max_iterations if joint.any() else 0):
             before = mutual_information(joint)
             moved = materialize(_best_classes(profiles, joint))
+            release(profiles)
             profiles, joint = _class_statistics(join_neighbours, moved, n_classes)
             gain = mutual_information(joint) - before
-            if gain > 0:
-                classes = moved
+            classes, worse = (moved, classes) if gain > 0 else (classes, moved)
+            release(worse)
             if gain <= min_gain * before:
                 break
+    release(neighbours, profiles)
     return words.drop("pos").join(classes, "word")
 
 

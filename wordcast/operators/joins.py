@@ -9,7 +9,7 @@ from zlib import crc32
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordcast.runtime.scratch import materialize
+from wordcast.runtime.scratch import materialize, release
 
 ROWS_PER_SALT = 20_000
 _LEAST_ROWS_PER_PARTITION = 25_000
@@ -93,3 +93,4 @@ def repeated_lookup(
     every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
     with held_in_place(salted(rows, one_salt), keys) as held:
         yield lambda table: held.join(salted(table, every_salt), keys).drop("_salt")
+    release(hot_keys)

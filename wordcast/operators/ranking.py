@@ -17,8 +17,11 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFra
     """Keep the first `k` rows of each group and number them from 1 in `rank_no`.
 
     Spark applies a rank limit of up to 1,000 in every map task before the shuffle, so even the
-    largest group sends at most `k` rows per task.
+    largest group sends at most `k` rows per task. Beyond that limit, ranks are counted in slices.
     """
+    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        ranked = sums_before(rows, keys, order, {"rank_no": F.lit(1)}).where(F.col("rank_no") < k)
+        return ranked.withColumn("rank_no", (F.col("rank_no") + 1).cast("int"))
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= k)
 
@@ -96,16 +99,20 @@ def _aggregates_before(
 
     The sorted rows are cut into slices of equal size, so a hot group spans many. Each slice
     runs its own window and then combines it with what the group carries over from earlier
-    slices. Only the first group of a slice can carry anything, so that broadcast holds at most
-    one row per partition.
+    slices. Only the first group of a slice can carry anything, so only such groups are summed
+    up in advance, and the broadcasts hold at most one row per partition.
     """
     sliced = materialize(
         rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
     )
     piece = ["_slice", *keys]
     earlier_slices = _earlier(keys, ["_slice"])
+    crossing = sliced
+    if keys:
+        firsts = sliced.groupBy("_slice").agg(F.min(F.struct(*keys)).alias("key")).select("key.*")
+        crossing = lookup(sliced, F.broadcast(firsts), keys, "left_semi")
     carried = (
-        sliced.groupBy(*piece)
+        crossing.groupBy(*piece)
         .agg(*(aggregate(value).alias(name) for name, value in values.items()))
         .select(
             *piece,

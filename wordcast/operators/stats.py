@@ -68,7 +68,12 @@ def attach_counts(
     and the trigrams are shuffled twice instead of five times.
     """
     pairs = _pair_table(bigrams, unigrams, by)
-    return attach_total(_with_context(_with_target(trigrams, pairs, by), pairs, by), total, by)
+    return attach_total(attach_pair_counts(trigrams, pairs, by), total, by)
+
+
+def attach_pair_counts(rows: DataFrame, pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Attach `n1, n2, c1, c2` from pairs with their own count and that of their second word."""
+    return _with_context(_with_target(rows, pairs, by), pairs, by)
 
 
 def _pair_table(bigrams: DataFrame, unigrams: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -7,15 +7,18 @@ prefix of a length that is asked for, and a request looks up one short list.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordcast.operators.counts import bigram_counts, unigram_counts
+from wordcast.operators.counts import each_pair, each_word, total_count
 from wordcast.operators.joins import lookup
-from wordcast.operators.model import suggestible
+from wordcast.operators.keys import CONTEXT, PAIR
+from wordcast.operators.model import suggestible, with_probability
 from wordcast.operators.ranking import top_k, top_lists
+from wordcast.operators.stats import attach_counts
 from wordcast.runtime.scratch import materialize
 
 NGRAM_ORDERS = (3, 2, 1)
@@ -33,12 +36,26 @@ def model_candidates(model: DataFrame) -> DataFrame:
     return rows.toDF("history", "word", "score")
 
 
-def backoff_candidates(model: DataFrame, trigrams: DataFrame) -> DataFrame:
-    """Add to `model_candidates` the words after one word and after none, scored by count."""
+def backoff_candidates(trigrams: DataFrame, requests: DataFrame) -> DataFrame:
+    """Return the `model_candidates` for the requests, and the words after one word and after none.
+
+    The model needs the counts of all trigrams, and the lower orders are scored by the counts of
+    those above zero. One roll-up gives both.
+    """
+
+    def pooled(part: Column, keys: Sequence[str], name: str) -> DataFrame:
+        attested = F.sum(F.when(F.col("n3") > 0, F.col("n3"))).alias("score")
+        credits = trigrams.select(part, "n3")
+        return materialize(credits.groupBy(*keys).agg(F.sum("n3").alias(name), attested))
+
+    pairs = pooled(each_pair(), PAIR, "bigram_count")
+    words = pooled(each_word(), ["word"], "unigram_count")
+    asked = lookup(trigrams, requests.select(*CONTEXT).distinct(), CONTEXT, "left_semi")
+    stats = attach_counts(asked, pairs.drop("score"), words.drop("score"), total_count(trigrams))
     levels = [
-        model_candidates(model),
-        bigram_counts(trigrams).select("left_word", "right_word", "bigram_count"),
-        unigram_counts(trigrams).select(_history(1), "word", "unigram_count"),
+        model_candidates(with_probability(stats)),
+        pairs.select(*PAIR, "score").dropna(),
+        words.select(_history(1), "word", "score").dropna(),
     ]
     return reduce(DataFrame.union, levels)
 
@@ -84,8 +101,10 @@ def complete_with_backoff(requests: DataFrame, candidates: DataFrame, k: int) ->
     Words that follow both context words come first, then those that follow the last, then the
     most frequent. `k` words per order are enough: a lower order is reached only when the higher
     ones have fewer than `k` in all, so it cannot lose more than it can spare as repeats.
+    Each distinct question is answered once, so the requests are joined only at the end.
     """
-    answered = _with_prefix(requests)
+    question = [*CONTEXT, "prefix"]
+    answered = _with_prefix(requests).select(*question).distinct()
     histories = F.explode(F.array(*map(_history, NGRAM_ORDERS)))
     lists = materialize(_best_lists(candidates, answered.withColumn("history", histories), k))
     for order in NGRAM_ORDERS:
@@ -100,6 +119,7 @@ def complete_with_backoff(requests: DataFrame, candidates: DataFrame, k: int) ->
     highest_order = F.coalesce(
         *(F.when(F.array_contains(f"order_{n}", F.col("word")), n) for n in NGRAM_ORDERS)
     )
+    answered = lookup(_with_prefix(requests), answered.drop("history"), question)
     return answered.select("*", F.posexplode(shown).alias("place", "word")).select(
         *requests.columns,
         (F.col("place") + 1).alias("rank_no"),

@@ -11,8 +11,6 @@ from wordcast.operators.joins import lookup
 from wordcast.operators.keys import PAIR
 from wordcast.runtime.versions import VersionedFolder
 
-MAX_PARTIAL_SKETCHES = 10_000
-
 
 @dataclass(frozen=True)
 class SketchShape:
@@ -37,12 +35,11 @@ class SketchShape:
 def store_sketch(credits: DataFrame, folder: str, shape: SketchShape | None = None) -> None:
     """Sum positive `bigram_count` credits, in which pairs may repeat, into a stored sketch.
 
-    Each task fills a sketch of its own, so bounding their number bounds the shuffle.
+    Each split of the input fills a sketch of its own, and a second level adds them cell by cell.
     """
     shape = shape or SketchShape()
     counters = (
-        credits.coalesce(MAX_PARTIAL_SKETCHES)
-        .select(shape.cells(), "bigram_count")
+        credits.select(shape.cells(), "bigram_count")
         .groupBy("cell")
         .agg(F.sum("bigram_count").alias("counter"))
     )

@@ -16,18 +16,17 @@ from pyspark.sql import functions as F
 from wordcast.operators.keys import TRIGRAM
 from wordcast.runtime.scratch import materialize
 
-MAX_SUMMARIES = 20_000
-
 
 def frequent_trigrams(records: DataFrame, one_in: int = 5000) -> DataFrame:
     """Report every trigram that makes up at least 1/`one_in` of all positive counts.
 
-    `approx_count` is never too high, and too low by at most a quarter of that threshold. What
-    is shuffled is bounded by `MAX_SUMMARIES` summaries of `4 * one_in` counters.
+    `approx_count` is never too high, and too low by at most a quarter of that threshold. Each
+    split of the input is cut to `4 * one_in` counters, and a second level adds them by trigram.
+    A split's error is in proportion to its share of the counts, so their number does not matter.
     """
     n_counters = 4 * one_in
     weighted = records.where(F.col("match_count") > 0).select(*TRIGRAM, "match_count")
-    summaries = materialize(_summarise(weighted.coalesce(MAX_SUMMARIES), n_counters))
+    summaries = materialize(_summarise(weighted, n_counters))
     is_total = F.col("w1").isNull()
     total = summaries.where(is_total).agg(F.sum("match_count")).scalar()
     highest_possible = F.col("approx_count") + F.col("total_count") / n_counters
