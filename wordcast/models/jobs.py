@@ -16,10 +16,12 @@ from wordcast.operators.model import score_trigrams, suggestible
 from wordcast.operators.records import dated_lines, trigram_lines
 from wordcast.operators.wordlist import WordList
 from wordcast.plans.dataset import Dataset
+from wordcast.plans.steps import build_model_from_table
 from wordcast.runtime.files import child, write_table
-from wordcast.runtime.scratch import materialize, output_path
+from wordcast.runtime.scratch import materialize, output_path, scratch_path
 from wordcast.sources.arpa import read_arpa, write_arpa
-from wordcast.sources.model_files import write_sorted_model
+from wordcast.sources.corpus_table import publish_corpus_table
+from wordcast.sources.model_files import read_model_in_order, write_sorted_model
 from wordcast.sources.tables import read_table
 
 # The commonest function words of English, French, Spanish and German, and a table separator.
@@ -34,6 +36,26 @@ def models_by_decade(spark: SparkSession, data_dir: str, output: str | None = No
     return write_table(models.hint("rebalance", "decade"), output, ["decade"])
 
 
+def build_model_for_period(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    first_decade: int = 1950,
+    last_decade: int = 1990,
+    table: str | None = None,
+) -> DataFrame:
+    """Write the sorted model of a range of decades, reading only their part of the corpus table.
+
+    `table` is the output of `load_corpus_table`. Without it, the corpus is loaded first.
+    """
+    output = output_path(spark, output)
+    if table is None:
+        table = scratch_path(spark, "corpus")
+        publish_corpus_table(Dataset(spark, data_dir).records, table)
+    build_model_from_table(spark, table, output, (first_decade, last_decade))
+    return read_model_in_order(spark, output)
+
+
 def models_by_language(
     spark: SparkSession,
     data_dir: str,
@@ -89,12 +111,12 @@ def five_gram_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_backoff_model(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, single_file: bool = False
 ) -> DataFrame:
     """Export the counts as a normalised back-off model in the ARPA text format."""
     output = output_path(spark, output)
     entries = discounting.backoff_entries(Dataset(spark, data_dir).attested_trigrams)
-    write_arpa(materialize(entries), output)
+    write_arpa(materialize(entries), output, single_file)
     return read_arpa(spark, output)
 
 

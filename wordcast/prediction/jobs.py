@@ -1,17 +1,20 @@
-"""Jobs that answer the typing log and passages of a data folder from a fresh model."""
+"""Jobs that answer the typing log and passages of a data folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wordcast.operators.counts import unigram_counts
+from wordcast.operators.joins import lookup
 from wordcast.operators.keys import CONTEXT
-from wordcast.operators.model import best_words, top_words
+from wordcast.operators.model import best_words, one_row_per_trigram, top_words
 from wordcast.operators.sequences import distinct_requests, with_context
 from wordcast.plans.dataset import Dataset
 from wordcast.prediction import completion, correction, generation, personal
 from wordcast.runtime.files import write_table
 from wordcast.runtime.scratch import materialize, output_path
+from wordcast.sources.model_files import parse_model_lines, read_model
 
 
 def top_next_words(
@@ -41,11 +44,31 @@ def suggest_for_requests(spark: SparkSession, data_dir: str, k: int = 3) -> Data
     """Answer each request with `k` completions, from two context words, one, or none."""
     data = Dataset(spark, data_dir)
     requests = materialize(distinct_requests(data.table("typing_log"), *CONTEXT, "typed_prefix"))
-    candidates = completion.backoff_candidates(data.model_for(requests), data.attested_trigrams)
+    candidates = completion.backoff_candidates(data.trigrams, requests)
     answers = completion.complete_with_backoff(requests, candidates, k)
     return answers.select("request_id", "rank_no", "word", "ngram_order")
 
 
+def suggest_from_saved_model(
+    spark: SparkSession, data_dir: str, k: int = 3, model: str | None = None
+) -> DataFrame:
+    """Answer each request with `k` completions from a released model, without its corpus.
+
+    `model` names the model's text files. Without it, the lines come from `model_lines`.
+    """
+    data = Dataset(spark, data_dir)
+    requests = materialize(distinct_requests(data.table("typing_log"), *CONTEXT, "typed_prefix"))
+    rows = read_model(spark, model) if model else parse_model_lines(data.table("model_lines"))
+    asked = lookup(rows, requests.select(*CONTEXT).distinct(), CONTEXT, "left_semi")
+    answers = completion.complete_from_model(requests, one_row_per_trigram(asked), k)
+    return answers.select("*", F.posexplode("suggestions").alias("place", "word")).select(
+        "request_id",
+        (F.col("place") + 1).alias("rank_no"),
+        "word",
+        F.get("probabilities", "place").alias("probability"),
+    )
+
+
 def correct_unknown_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct each unknown word of the passages to the best-fitting word one edit away."""
     data = Dataset(spark, data_dir)
