@@ -39,6 +39,15 @@ PAGES = {
         f'<article><p>{ONE}<p><a href="/">The source</a><p>So.</p>{MENU}<p>End.</article>',
         f"{ONE}\nThe source\nSo.\nEnd.",
     ),
+    "boxes without hints": (
+        f'<div class="k1">Welcome</div><div class="k2"><div>{ONE}</div><div>So.</div></div>'
+        '<div class="k3"><p>Nice post, thank you!</div>',
+        f"{ONE}\nSo.",
+    ),
+    "teasers": (
+        f'<main><article><p>{ONE}</article><article class="teaser">More</article>{CHAT}</main>',
+        ONE,
+    ),
     "only furniture": (f"<nav>{MENU}</nav><footer>Bye", ""),
     "broken": ("</div></p><div>" * 20_000 + f"Deep &#{'9' * 5000};<a href='", "Deep �"),
 }

@@ -133,7 +133,7 @@ def unused_name() -> str:
 
 def _prepare(rows: DataFrame, schema: str) -> tuple[StructType, pa.Schema]:
     ship_package(rows.sparkSession)
-    struct = rows.sparkSession._parse_ddl(schema)
+    struct = StructType.fromDDL(schema)
     return struct, to_arrow_schema(struct)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from enum import IntEnum
 from html import unescape
 
 # Elements of the HTML standard, by how they bear on a page's text.
@@ -20,14 +21,16 @@ _FURNITURE = frozenset(
     "video".split()
 )
 _ENDED_BY_SIBLING = frozenset("a dd dt li option p td th tr".split())
-# Words in a class, id or role that mark a page's furniture, and its main content.
+_BOXES = frozenset("article div main section table".split())
+# Words in a class, id or role that mark a page's furniture.
 _FURNITURE_WORDS = frozenset(
     "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
     "comment comments complementary consent contentinfo cookie cookies copyright dialog footer "
     "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
     "reply replies share sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
-_CONTENT_WORDS = frozenset("article main".split())
+# A box that is named by these words alone holds the content.
+_CONTENT_WORDS = frozenset("article content main".split())
 # After these words a name tells what an element has or lacks, not what it is.
 _QUALIFIERS = frozenset("category has no tag with without".split())
 
@@ -45,13 +48,25 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
+class Mark(IntEnum):
+    """How plainly the markup calls an element content, by its name, class, id or role."""
+
+    NONE = 0
+    MAIN = 1
+    ARTICLE = 2
+
+
 @dataclass(frozen=True, slots=True)
 class Line:
-    """A block of text. Furniture leaves an empty line, which keeps its neighbours apart."""
+    """A block of text, empty if it was furniture, and the length of each link in it.
+
+    `box` numbers the layout box around it. Like siblings are one box, and so is a whole article.
+    """
 
     text: str
     link_chars: list[int]
-    in_article: bool
+    box: int
+    mark: Mark
     is_heading: bool
 
 
@@ -62,10 +77,11 @@ class _Element:
     name: str
     parent: _Element | None = None
     furniture: _Element | None = None
-    wraps_content: bool = False
-    in_article: bool = False
+    box: int = 0
+    mark: Mark = Mark.NONE
     in_link: bool = False
     in_heading: bool = False
+    wraps_content: bool = False
 
 
 def page_lines(html: str) -> list[Line]:
@@ -124,13 +140,18 @@ class _Page:
 def _child(parent: _Element, name: str, attributes: str) -> _Element:
     words, hidden = _hints(attributes) if name not in ("html", "body") else (set(), False)
     is_header = name == "header" or "header" in words
-    named_furniture = bool(words & _FURNITURE_WORDS) or is_header and not parent.in_article
-    is_content = not named_furniture and (name in _CONTENT_WORDS or bool(words & _CONTENT_WORDS))
+    named_furniture = bool(words & _FURNITURE_WORDS) or is_header and not parent.mark
+    names = {name, *words} if name in _BOXES and not named_furniture else set()
+    mark = Mark.NONE
+    if names & {"article", "main"} and (name in ("article", "main") or words <= _CONTENT_WORDS):
+        mark = Mark.ARTICLE if name == "article" else Mark.MAIN
+    opens_box = name in _BOXES and parent.mark != Mark.ARTICLE
     element = _Element(
         name,
         parent,
         parent.furniture,
-        in_article=parent.in_article or is_content,
+        box=hash((parent.box, name, attributes)) if opens_box else parent.box,
+        mark=max(parent.mark, mark),
         in_link=parent.in_link or name == "a" and "href" in attributes.lower(),
         in_heading=parent.in_heading or name in ("h1", "h2", "h3", "h4", "h5", "h6"),
     )
@@ -156,13 +177,14 @@ def _hints(attributes: str) -> tuple[set[str], bool]:
 
 
 def _line(block: list[tuple[str, _Element]]) -> Line | None:
-    if all(text.isspace() for text, _ in block):
+    elements = [element for text, element in block if not text.isspace()]
+    if not elements:
         return None
     shown = [(text, e) for text, e in block if not e.furniture or e.furniture.wraps_content]
-    elements = [element for text, element in shown if not text.isspace()]
     return Line(
         text=" ".join("".join(text for text, _ in shown).split()),
         link_chars=[len(text.strip()) for text, element in shown if element.in_link],
-        in_article=any(element.in_article for element in elements),
-        is_heading=any(element.in_heading for element in elements),
+        box=elements[0].box,
+        mark=min(element.mark for element in elements),
+        is_heading=elements[0].in_heading,
     )

@@ -1,8 +1,8 @@
 """Extract the article of a web page from the distribution of text over its lines.
 
-Once the markup is stripped, an article is a stretch of long lines, and what surrounds it is empty
-or short. Line lengths are summed over a sliding window. A stretch begins where that sum surges to a
-share of the page's peak, and reaches on either side to where it dives to almost nothing.
+Stripping the markup leaves a line for each block of text, and blank lines where there were menus,
+other furniture or the borders of layout boxes. Line lengths are summed over a sliding window. Text
+is kept around every place where that sum surges, as far on both sides as where it dives.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from itertools import groupby
 from pyspark.sql import DataFrame
 
 from wordcast.llm.batches import annotate
-from wordcast.llm.html_lines import Line, page_lines
+from wordcast.llm.html_lines import Line, Mark, page_lines
 
 
 @dataclass(frozen=True)
@@ -22,50 +22,54 @@ class LineBlocks:
     """The window in lines, and the levels of a surge and of a dive.
 
     A window surges at `surge_chars`, or at `surge_share` of the page's peak if that is less, so
-    even a one-word article is found. It dives at `dive_chars` or less, in the same proportion.
-    A line that is more than `max_link_share` links is a menu entry and has no length.
+    even a one-word article is found. It dives at `dive_chars` or less. A line that is more than
+    `max_link_share` links is a menu entry.
     """
 
     window: int = 3
     surge_chars: int = 240
     surge_share: float = 0.5
-    dive_chars: int = 12
+    dive_chars: int = 0
     max_link_share: float = 0.7
 
     def main_text(self, html: str) -> str:
         """Return the lines between the surge and dive points of a page, joined by line feeds."""
-        lines = page_lines(html)
-        if marked := any(line.in_article for line in lines):
-            lines = [line for line in lines if line.in_article]
-        stretches = self.stretches(self._lengths(lines), marked)
-        return "\n".join(lines[n].text for stretch in stretches for n in stretch)
+        lines = list(self._stripped(page_lines(html)))
+        stretches = self.stretches([*map(len, lines)])
+        return "\n".join(lines[n] for stretch in stretches for n in stretch)
 
-    def stretches(self, lengths: Sequence[int], marked: bool = False) -> Iterator[list[int]]:
-        """Yield for each stretch the numbers of its lines that have a length.
-
-        If the page has `marked` the lines as its article, any text is a surge, and only a window
-        without text is a dive.
-        """
+    def stretches(self, lengths: Sequence[int]) -> Iterator[list[int]]:
+        """Yield for each stretch the numbers of its lines that have a length."""
         starts = range(1 - self.window, len(lengths))
         sums = [sum(lengths[max(start, 0) : start + self.window]) for start in starts]
-        surge = 1 if marked else min(self.surge_chars, self.surge_share * max(sums, default=0))
-        dive = surge * self.dive_chars / self.surge_chars
-        done = 0
-        for above, run in groupby(zip(starts, sums, strict=True), lambda block: block[1] > dive):
+        surge = min(self.surge_chars, self.surge_share * max(sums, default=0))
+        blocks, done = zip(starts, sums, strict=True), 0
+        for above, run in groupby(blocks, lambda block: block[1] > self.dive_chars):
             firsts, heights = zip(*run, strict=True)
             if above and max(heights) >= surge:
                 start, done = max(done, firsts[0]), min(firsts[-1] + self.window, len(lengths))
                 yield [n for n in range(start, done) if lengths[n]]
 
-    def _lengths(self, lines: Sequence[Line]) -> list[int]:
-        """Give menus no length. In an article, a linked heading or a lone link is not a menu."""
+    def _stripped(self, lines: Sequence[Line]) -> Iterator[str]:
+        """Yield the texts, with a blank window between boxes, except after a heading.
+
+        Menus, and all that lies outside what the page marks as its content, are blank. Furniture
+        inside an article leaves no gap, and there a linked heading or a lone link is not a menu.
+        """
+        best = max((line.mark for line in lines if line.text), default=Mark.NONE)
         linked = [sum(line.link_chars) > self.max_link_share * len(line.text) for line in lines]
-        lengths = []
+        last = None
         for n, line in enumerate(lines):
+            in_article = line.mark == Mark.ARTICLE
             alone = len(line.link_chars) == 1 and sum(linked[max(n - 1, 0) : n + 2]) == 1
-            is_menu = linked[n] and not (line.in_article and (line.is_heading or alone))
-            lengths.append(0 if is_menu else len(line.text))
-        return lengths
+            is_menu = linked[n] and not (in_article and (line.is_heading or alone))
+            if line.text and line.mark == best and not is_menu:
+                if last and last.box != line.box and not last.is_heading:
+                    yield from [""] * self.window
+                last = line
+                yield line.text
+            elif not in_article:
+                yield ""
 
 
 DEFAULT_BLOCKS = LineBlocks()

@@ -97,5 +97,5 @@ def list_pages(spark: SparkSession, path: str) -> DataFrame:
     revisits = records("revisit", "refers_to").selectExpr(
         "page_id", "record_type", "refers_to AS record_id"
     )
-    resolved = lookup(revisits, targets, ["record_id"], "left")
+    resolved = lookup(revisits, targets.dropna(subset="record_id"), ["record_id"], "left")
     return responses.unionByName(resolved, allowMissingColumns=True).drop("record_id")

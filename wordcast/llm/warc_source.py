@@ -29,6 +29,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wordcast.llm import warc_format
+from wordcast.runtime.files import qualified
 from wordcast.runtime.shipping import ship_package
 
 # The header fields of the WARC standard that have a column of their own.
@@ -77,7 +78,8 @@ def read_warc(
     """
     _register(spark)
     schema = ", ".join(f"{name} {COLUMNS[name]}" for name in dict.fromkeys([*columns, "file"]))
-    records = spark.read.format("warc").schema(schema).load(path, partitionBytes=partition_bytes)
+    reader = spark.read.format("warc").schema(schema)
+    records = reader.load(qualified(spark, path), partitionBytes=partition_bytes)
     # Without any condition, Spark would apply again those of the last query on this DataFrame.
     return records.where(F.col("file").isNotNull()).select(*columns)
 
@@ -94,7 +96,7 @@ def write_warc(
     _register(records.sparkSession)
     known = [F.col(name).cast(kind) for name, kind in COLUMNS.items() if name in records.columns]
     writer = records.select(*known).write.format("warc").mode("append")
-    writer.save(path, gzipLevel=gzip_level, fileBytes=file_bytes)
+    writer.save(qualified(records.sparkSession, path), gzipLevel=gzip_level, fileBytes=file_bytes)
 
 
 class WarcSource(ds.DataSource):
