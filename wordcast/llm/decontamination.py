@@ -17,16 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordcast.llm.batches import (
-    Columns,
-    annotate,
-    keyed_texts,
-    list_array,
-    map_texts,
-    row_key,
-    unused_name,
-)
-from wordcast.llm.key_filter import KeyFilter, broadcast_filter
+from wordcast.llm.batches import Columns, annotate, keyed_texts, list_array, map_texts
+from wordcast.llm.key_filter import KeyFilter, broadcast_filter, drop_listed
 from wordcast.llm.words import LETTERS_AND_DIGITS, Words
 from wordcast.operators.joins import lookup
 from wordcast.runtime.scratch import materialize, release
@@ -100,10 +92,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """Return the rows of `docs`, with all their columns, that `find_contamination` clears."""
     report = find_contamination(docs, benchmark, id_col, text_col, **settings)
-    its_id, its_key = unused_name(), unused_name()
-    flagged = report.where("contaminated").select(id_col, "row_key").distinct()
-    same = F.col(id_col).eqNullSafe(F.col(its_id)) & (row_key(id_col, text_col) == F.col(its_key))
-    return docs.join(materialize(flagged.toDF(its_id, its_key)), same, "left_anti")
+    flagged = report.where("contaminated").select(id_col, "row_key").toDF(*_DOCUMENT).distinct()
+    return drop_listed(docs, materialize(flagged), id_col, text_col)
 
 
 def _item_windows(benchmark: DataFrame, window_words: int, shingle_words: int) -> DataFrame:

@@ -5,10 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordcast.llm.batches import row_key, unused_name
+from wordcast.runtime.shipping import ship_package
+
 MAX_BLOCKS = 1 << 22
 _BIT_FIELDS = (40, 46, 52, 58)
 
@@ -43,3 +47,23 @@ def broadcast_filter(rows: DataFrame, hash_col: str) -> Broadcast[KeyFilter]:
     blocks = np.zeros(n_blocks, np.int64)
     blocks[used["block"].to_numpy()] = used["bits"].to_numpy()
     return rows.sparkSession.sparkContext.broadcast(KeyFilter(blocks))
+
+
+def drop_listed(docs: DataFrame, listed: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Drop the documents that a stored table lists by `id, row_key`, keeping all columns.
+
+    Only documents that the filter cannot clear take part in the join, so the rest of the corpus is
+    never shuffled, however long the list is.
+    """
+    ship_package(docs.sparkSession)
+    known = broadcast_filter(listed, "row_key")
+
+    @F.arrow_udf("boolean")
+    def may_be_listed(keys: pa.Array) -> pa.Array:
+        return pa.array(known.value.may_hold(keys.to_numpy()))
+
+    key, its_id, its_key = row_key(id_col, text_col), unused_name(), unused_name()
+    same = F.col(id_col).eqNullSafe(F.col(its_id)) & (key == F.col(its_key))
+    entries = listed.select("id", "row_key").toDF(its_id, its_key)
+    acquitted = docs.where(may_be_listed(key)).join(entries, same, "left_anti")
+    return docs.where(~may_be_listed(key)).union(acquitted)

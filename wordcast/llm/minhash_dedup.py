@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from wordcast.llm import batches, components
 from wordcast.llm.batches import Columns
-from wordcast.llm.key_filter import broadcast_filter
+from wordcast.llm.key_filter import broadcast_filter, drop_listed
 from wordcast.llm.lsh_forest import SIGNATURE, Forest
 from wordcast.llm.tiles import TILE_PAIR, copy_to_tile_pairs, sides
 from wordcast.llm.words import Words, find_sorted
@@ -95,22 +95,19 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row, with all its columns, of each group that `near_duplicate_groups` finds."""
     groups = near_duplicate_groups(docs, id_col, text_col, **settings)
-    its_id, its_key, kept = (batches.unused_name() for _ in range(3))
     affected = materialize(
-        groups.select(id_col, "row_key", "kept")
-        .toDF(its_id, its_key, kept)
-        .groupBy(its_id, its_key, kept)
+        groups.groupBy(F.col(id_col).alias("id"), "row_key", "kept")
         .count()
-        .where(~F.col(kept) | (F.col("count") > 1))
-        .drop("count")
+        .where("NOT kept OR count > 1")
     )
-    key = batches.row_key(id_col, text_col)
-    same = F.col(id_col).eqNullSafe(F.col(its_id)) & (key == F.col(its_key))
-    untouched, repeated = docs.join(affected, same, "left_anti"), affected.where(F.col(kept))
+    untouched, repeated = drop_listed(docs, affected, id_col, text_col), affected.where("kept")
     if repeated.isEmpty():
         return untouched
-    once = docs.join(repeated, same).dropDuplicates([its_id, its_key])
-    return untouched.union(once.drop(its_id, its_key, kept))
+    its_id, its_key = batches.unused_name(), batches.unused_name()
+    key = batches.row_key(id_col, text_col)
+    same = F.col(id_col).eqNullSafe(F.col(its_id)) & (key == F.col(its_key))
+    copies = docs.join(repeated.select("id", "row_key").toDF(its_id, its_key), same)
+    return untouched.union(copies.dropDuplicates([its_id, its_key]).drop(its_id, its_key))
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
