@@ -87,18 +87,29 @@ def train_language_profiles(
     a letter are ignored. All dictionaries are cut to the length of the median one, because a
     longer one would compress any text better. More than `max_languages` are refused.
     """
-    text, lang = F.col(text_col), F.col(lang_col).cast("string").alias("lang")
-    frequencies = docs.select(lang).dropna().groupBy("lang").count()
-    languages = frequencies.orderBy(F.desc("count"), "lang").take(max_languages + 1)
+    text, lang = F.col("text"), F.col("lang")
+    examples = docs.select(F.col(lang_col).cast("string"), text_col).toDF("lang", "text")
+    examples = examples.where(lang.isNotNull() & text.rlike(r"\p{L}"))
+    languages = (
+        examples.groupBy(lang)
+        .agg(F.count("*").alias("n"), F.approx_count_distinct(text).alias("n_texts"))
+        .orderBy(F.desc("n"), lang)
+        .take(max_languages + 1)
+    )
     if len(languages) > max_languages:
         raise ValueError(f"more than {max_languages} languages in column {lang_col}")
+    if not languages:
+        return LanguageProfiles({})
 
+    # Only about twice the needed texts of each language pass the scan, however common it is.
+    strides = [(row.lang, max(row.n_texts // (2 * n_excerpts), 1)) for row in languages]
+    stride = F.create_map(*(F.lit(value) for pair in strides for value in pair))[lang]
     n_places = F.greatest(F.length(text) - excerpt_chars + 1, F.lit(1))
     excerpt = F.substring(text, (F.pmod(F.xxhash64(text), n_places) + 1).cast("int"), excerpt_chars)
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("excerpt"), "excerpt")
+    by_hash = Window.partitionBy(lang).orderBy(F.xxhash64("excerpt"), "excerpt")
     excerpts = (
-        docs.select(lang, excerpt.alias("excerpt"))
-        .where(F.col("lang").isNotNull() & F.col("excerpt").rlike(r"\p{L}"))
+        examples.where(F.pmod(F.hash(text), stride) == 0)
+        .select(lang, excerpt.alias("excerpt"))
         .distinct()
         .withColumn("rank", F.row_number().over(by_hash))
         .where(F.col("rank") <= n_excerpts)
