@@ -55,7 +55,8 @@ def vector_groups(rows: Sequence[tuple[int, Sequence[float]]], threshold: float)
     norms = np.linalg.norm(vectors, axis=1)
     linked = vectors @ vectors.T / np.outer(norms, norms) >= threshold
     least = least_reachable(ids, np.argwhere(linked).tolist())
-    return [(i, n - 1, c, i == c) for i, n, c in zip(ids, linked.sum(1).tolist(), least, strict=True)]
+    n_links = (linked.sum(axis=1) - 1).tolist()
+    return [(i, n, c, i == c) for i, n, c in zip(ids, n_links, least, strict=True)]
 
 
 def contamination(docs: Iterable[tuple], items: Iterable[tuple]) -> list[tuple]:

@@ -30,7 +30,7 @@ def words(seed: int, n: int, language: str = "aa") -> list[str]:
 
 
 def prose(seed: int, n_lines: int = 4, language: str = "aa") -> str:
-    lines = (words(seed * 1000 + line, 12 + (seed + line) % 20, language) for line in range(n_lines))
+    lines = (words(seed * 1000 + n, 12 + (seed + n) % 20, language) for n in range(n_lines))
     return "\n".join(" ".join(line).capitalize() + "." for line in lines)
 
 

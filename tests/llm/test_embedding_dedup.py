@@ -13,7 +13,8 @@ from wordcast.llm.embedding_dedup import near_duplicate_vectors, possible_pairs,
 @pytest.mark.parametrize("dim", [2, 64, 1500])
 def test_the_int8_bound_misses_no_pair_and_admits_only_close_ones(dim):
     draw = np.random.default_rng(dim)
-    vectors = draw.normal(size=dim) + 0.23 * draw.standard_t(5, size=(300, dim)) * draw.random((300, 1))
+    centre = draw.normal(size=dim)
+    vectors = centre + 0.23 * draw.standard_t(5, size=(300, dim)) * draw.random((300, 1))
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = units @ units.T - np.eye(300)
     threshold = float(np.median(cosines))

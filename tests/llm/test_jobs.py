@@ -98,7 +98,7 @@ def test_the_language_model_beats_exact_unigrams_on_held_out_documents(result, g
 
 def test_the_pipeline_leaves_clean_distinct_documents(result, given):
     tokenised = result(corpus_pipeline.run)
-    assert tokenised.column_names == ["doc_id", "lang", "source", "n_chars", "token_ids", "n_tokens"]
+    assert tokenised.column_names == "doc_id lang source n_chars token_ids n_tokens".split()
     kept = set(tokenised["doc_id"].to_pylist())
     docs = [row[:2] for row in rows_of(given["documents"]) if row[0] in kept]
     assert len({text for _, text in docs}) == len(docs)

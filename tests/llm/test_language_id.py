@@ -14,14 +14,16 @@ def examples(seeds: range) -> list[tuple[str, str]]:
 
 @pytest.fixture(scope="module")
 def profiles(spark):
-    rows = examples(range(40)) + [(None, "aa"), ("12", "dd"), ("words", None), *[("copy", "bb")] * 900]
-    return language_id.train_language_profiles(spark.createDataFrame(rows, "text string, lang string"))
+    rows = examples(range(40)) + [(None, "aa"), ("12", "dd"), ("words", None)]
+    docs = spark.createDataFrame(rows + [("copy", "bb")] * 900, "text string, lang string")
+    return language_id.train_language_profiles(docs)
 
 
 def test_unseen_texts_get_their_language_whatever_their_case_and_marks(profiles, table):
     rows = examples(range(100, 120)) + [(prose(1, 3000, "bb"), "bb")]
     rows += [(text.upper().replace(" ", "### "), lang) for text, lang in rows[:9]]
-    found = language_id.identify_language(table("text string, lang string", rows), profiles).collect()
+    docs = table("text string, lang string", rows)
+    found = language_id.identify_language(docs, profiles).collect()
     assert [row.language for row in found] == [lang for _, lang in rows]
     assert all(0.5 < row.language_confidence < 1 and not row.language_rejected for row in found)
 

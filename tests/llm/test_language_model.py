@@ -37,7 +37,8 @@ def model(spark):
 
 def test_counts_are_exact_for_broadcast_and_joined_words(model, table, as_on_a_cluster):
     assert len(model.frequent) <= 300 < model.n_words
-    docs = [*enumerate(ODD_TEXTS), (None, chatter(900)), (50, chatter(901)), *[(50, "rare1 new")] * 2]
+    docs = [*enumerate(ODD_TEXTS), (None, chatter(900)), (50, chatter(901))]
+    docs += [(50, "rare1 new")] * 2
     rows = table("doc_id bigint, text string, n_tokens int", [(*doc, 0) for doc in docs])
     scores = rows_of(score_texts(rows, model))
     assert_same_rows([row[:4] for row in scores], brute_force.unigram_scores(TRAINING, docs))

@@ -24,8 +24,8 @@ PAGES = {
         f"Title\n{ONE}\nNo.\n{TWO}\nEnd.",
     ),
     "inline markup": (
-        '<P title="a > b">A <B>bo</b>ld&nbsp;\n <a href=x>link</a> &amp;amp; 1 < 2&#33;<!-- <p>x -->'
-        "<span hidden>no</span><br/>&lt;b&gt;",
+        '<P title="a > b">A <B>bo</b>ld&nbsp;\n <a href=x>link</a> &amp;amp; 1 < 2&#33;'
+        "<!-- <p>x --><span hidden>no</span><br/>&lt;b&gt;",
         "A bold link &amp; 1 < 2!\n<b>",
     ),
     "wrapped in a form": (f"<form>{MENU}<h1>Title</h1><p>{ONE}</form>", f"Title\n{ONE}"),
@@ -67,4 +67,5 @@ def test_stretches_run_from_a_surge_to_the_dives_around_it():
 def test_every_page_gets_a_text(table):
     html = [None, "", "plain", "plain", f"<p>{ONE}" * 3000]
     texts = extract_main_text(table("html string, text int", [(page, 0) for page in html]))
-    assert [row.text for row in texts.collect()] == ["", "", "plain", "plain", "\n".join([ONE] * 3000)]
+    expected = ["", "", "plain", "plain", "\n".join([ONE] * 3000)]
+    assert [row.text for row in texts.collect()] == expected

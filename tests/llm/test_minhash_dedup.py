@@ -33,7 +33,8 @@ def test_groups_equal_those_of_all_pairs(table, configure, as_on_a_cluster):
     texts = [edited(words(2, 120), seed, 3 + seed % 7) for seed in range(200)]
     texts += [edited(words(seed // 3, 60), seed, seed % 5) for seed in range(300, 420)]
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 500, 9)]
-    texts += [" ".join(unique), " ".join(unique[:81]), " ".join(unique[21:]), "One", "one\n", "one one"]
+    texts += [" ".join(unique), " ".join(unique[:81]), " ".join(unique[21:])]
+    texts += ["One", "one\n", "one one"]
     docs = list(enumerate(texts + ["the same text"] * 150 + ODD_TEXTS * 2))[::-1]
     found = near_duplicate_groups(
         table("doc_id bigint, text string", docs), shingle_words=2, tile_shingles=20_000
@@ -43,8 +44,8 @@ def test_groups_equal_those_of_all_pairs(table, configure, as_on_a_cluster):
 
 def test_one_row_of_each_group_stays_whatever_its_id(table):
     base, other = words(1, 200), " ".join(words(2, 50))
-    stay = [(3, edited(base, 1, 1)), (5, other), (5, "a different text"), (None, "alone"), (8, None)]
-    stay += [(9, None), (10, "")]
+    stay = [(3, edited(base, 1, 1)), (5, other), (5, "a different text"), (None, "alone")]
+    stay += [(8, None), (9, None), (10, "")]
     go = [(4, edited(base, 2, 1)), (None, edited(base, 3, 1)), (5, other), (6, other.upper())]
     docs = table("doc_id bigint, text string, kept int", [(*row, 0) for row in go + stay])
     kept = drop_near_duplicates(docs)

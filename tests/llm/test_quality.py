@@ -32,7 +32,8 @@ def test_marginals_equal_sums_over_all_labellings():
     features, expected, log_partition = draw.normal(size=(14, 3)), [], 0.0
     for odds in np.split(features @ field.weights, np.cumsum(lengths)[:-1]):
         labels = np.array(list(product([0, 1], repeat=len(odds))))
-        weights = np.exp(labels @ odds + field.transitions[labels[:, :-1], labels[:, 1:]].sum(axis=1))
+        steps = field.transitions[labels[:, :-1], labels[:, 1:]]
+        weights = np.exp(labels @ odds + steps.sum(axis=1))
         expected.extend(weights @ labels / weights.sum())
         log_partition += np.log(weights.sum())
     assert field.marginals(features, positions(lengths)) == pytest.approx(expected)

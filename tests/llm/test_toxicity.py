@@ -1,4 +1,4 @@
-"""Restoring disguised words and scoring them. The insults and disguises are made up for the test."""
+"""Restoring and scoring disguised words. The insults and disguises are made up for the test."""
 
 from __future__ import annotations
 
@@ -56,12 +56,14 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, written):
         for at, reading in enumerate(path):
             total += costs[at][readings[at] == reading].min()
             if reading >= 0:
-                context, surprise = model.characters.advance(context, symbols_of(np.array([reading])))
+                symbol = symbols_of(np.array([reading]))
+                context, surprise = model.characters.advance(context, symbol)
                 total += surprise[0]
         return total
 
-    paths = product(*(row[np.isfinite(prices)] for row, prices in zip(readings, costs, strict=True)))
-    assert cost(best_paths(readings, costs, model.characters)) == pytest.approx(min(map(cost, paths)))
+    options = (row[np.isfinite(prices)] for row, prices in zip(readings, costs, strict=True))
+    cheapest = min(map(cost, product(*options)))
+    assert cost(best_paths(readings, costs, model.characters)) == pytest.approx(cheapest)
 
 
 def test_unseen_texts_are_judged_by_their_restored_words(model, table):

@@ -14,12 +14,16 @@ from wordcast.llm import warc_format
 from wordcast.llm.page_archive import list_pages, write_pages
 from wordcast.llm.warc_source import WarcReader, read_warc, write_warc
 
-SCHEMA = pa.schema([("record_type", pa.string()), ("target_uri", pa.string()), ("payload", "binary")])
+SCHEMA = pa.schema([("record_type", "string"), ("target_uri", "string"), ("payload", "binary")])
 INNER = warc_format.record_bytes([("WARC-Type", "response")], b"a record inside a payload")
 RECORDS = [
     b"WARC/1.0\r\nwarc-type: warcinfo\r\nX-Note: a\r\n  b\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n",
     warc_format.record_bytes(
-        [("WARC-Type", "response"), ("WARC-Target-URI", "u1"), ("Content-Type", "application/http")],
+        [
+            ("WARC-Type", "response"),
+            ("WARC-Target-URI", "u1"),
+            ("Content-Type", "application/http"),
+        ],
         b"HTTP/1.1 200 OK\r\n\r\n" + INNER,
     ),
     warc_format.record_bytes([("WARC-Type", "resource"), ("WARC-Target-URI", "v" * 3000)], b""),
@@ -76,7 +80,8 @@ def test_records_round_trip_in_standard_gzip_and_conditions_reach_the_scan(spark
     rows = ROWS + [("resource", "a\r\nb", None)]
     records = table("record_type string, target_uri string, payload binary", rows)
     write_warc(records, str(tmp_path), file_bytes=1)
-    assert [gzip.decompress(file.read_bytes())[:8] for file in tmp_path.iterdir()] == [b"WARC/1.1"] * 4
+    openings = [gzip.decompress(file.read_bytes())[:8] for file in tmp_path.iterdir()]
+    assert openings == [b"WARC/1.1"] * 4
     found = read_warc(spark, str(tmp_path), SCHEMA.names)
     responses = found.where("record_type = 'response'")
     assert "Filter " not in responses._jdf.queryExecution().executedPlan().toString()
@@ -89,7 +94,8 @@ def test_large_repeated_payloads_become_revisits(spark, table, tmp_path):
     html = [(1, large), (7, large), (7, large), (None, large), (2, small), (3, small), (4, None)]
     html += [(5, ""), (6, "\r\n\r\nWARC/1.1\r\n" * 50_000)]
     pages = [(page_id, None if page_id == 1 else "u\n", text, "clash") for page_id, text in html]
-    write_pages(table("page_id bigint, url string, html string, digest string", pages), str(tmp_path))
+    rows = table("page_id bigint, url string, html string, digest string", pages)
+    write_pages(rows, str(tmp_path))
     expected = []
     for page_id, text in html:
         payload = (text or "").encode()

@@ -59,7 +59,8 @@ def test_components_of_a_chain_a_hub_and_small_groups(table, as_on_a_cluster, li
 
 
 def test_a_sample_is_bounded_and_has_one_example_per_id(table):
-    docs = table("doc_id bigint, text string", [(1, "a"), (1, "b"), (2, None), (None, "c"), (3, "d")])
+    texts = [(1, "a"), (1, "b"), (2, None), (None, "c"), (3, "d")]
+    docs = table("doc_id bigint, text string", texts)
     labels = table("doc_id bigint, y int", [(1, 0), (1, 1), (2, 1), (None, 1), (3, None), (3, 0)])
     assert sorted(rows_of(labelled_sample(docs, labels, "y", 9))) == [("b", True), ("d", False)]
     assert labelled_sample(docs, labels, "y", 1).count() <= 1

@@ -58,7 +58,7 @@ class BpeVocabulary:
         self._can_follow = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
 
     def split(self, chunk: str) -> list[str | int]:
-        """Return the normalised words of a text without ASCII white space; special tokens as ids."""
+        """Split a text without ASCII white space into normalised words and special tokens' ids."""
         if chunk.isalpha() and max(chunk) < "\u0100":
             return [chunk.lower()]
         words: list[str | int] = []

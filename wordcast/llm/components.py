@@ -41,7 +41,7 @@ def local_roots(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """Return `node, component` for every node of the links `a, b`; a component is its least node."""
+    """Return `node, component` for the nodes of the links `a, b`, named by the least node."""
     rounds = []
     edges = materialize(links.select("a", "b"))
     n_edges = edges.count()

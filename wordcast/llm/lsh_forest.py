@@ -99,7 +99,7 @@ class Forest:
         return map_batches(entries, schema, partial(self._walk, min_agreement))
 
     def region_depths(self, shared: np.ndarray) -> np.ndarray:
-        """Return for each sorted entry the fewest path levels that leave its region small enough."""
+        """Return for each sorted entry the fewest path levels that make its region small."""
         depths = np.zeros(len(shared), np.int64)
         for depth in range(PATH_LEVELS):
             region = np.cumsum(shared < depth)

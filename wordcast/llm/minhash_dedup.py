@@ -146,7 +146,8 @@ def _with_full_sets(
     candidates: DataFrame, nodes: DataFrame, texts: DataFrame, width: int
 ) -> DataFrame:
     """Store the candidates with their `shingles`. No other text is shingled again or shuffled."""
-    keyed = materialize(lookup(candidates, nodes.select("node", "head.id", "head.row_key"), ["node"]))
+    heads = nodes.select("node", "head.id", "head.row_key")
+    keyed = materialize(lookup(candidates, heads, ["node"]))
     wanted = broadcast_filter(keyed, "row_key")
 
     def shingle(partition: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -190,7 +191,8 @@ def _remaining_links(
     members: DataFrame, known: DataFrame, threshold: Fraction, tile_shingles: int
 ) -> DataFrame:
     """Compare the members outside their family's largest group with all of the family."""
-    grouped = materialize(components.with_component(members.select("node", "family", "size"), known))
+    sizes = members.select("node", "family", "size")
+    grouped = materialize(components.with_component(sizes, known))
     room = F.sum(F.col("size") + _SET_OVERHEAD)
     unsettled = (
         grouped.groupBy("family", "component")

@@ -37,7 +37,9 @@ def select_cues(
 class _Selection:
     """The occurrences of each cue, and the words that chosen cues have taken."""
 
-    def __init__(self, positives: pa.ListArray, words: np.ndarray, in_negatives: np.ndarray) -> None:
+    def __init__(
+        self, positives: pa.ListArray, words: np.ndarray, in_negatives: np.ndarray
+    ) -> None:
         example_no, cue_no = _pairs(positives)
         order = np.argsort(cue_no, kind="stable")
         self._examples = example_no[order]

@@ -42,7 +42,7 @@ FIELD_COLUMNS = {
     "payload_digest": "WARC-Payload-Digest",
     "content_type": "Content-Type",
 }
-_HEADER_COLUMNS = {**dict.fromkeys(FIELD_COLUMNS, "string"), "block_bytes": "long", "file": "string"}
+_HEADER_COLUMNS = dict.fromkeys(FIELD_COLUMNS, "string") | {"block_bytes": "long", "file": "string"}
 _BLOCK_COLUMNS = {"http_headers": "string", "payload": "binary"}
 COLUMNS = {**_HEADER_COLUMNS, "headers": "map<string, string>", **_BLOCK_COLUMNS}
 
