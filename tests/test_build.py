@@ -238,7 +238,9 @@ def test_a_restart_with_changed_inputs_is_refused(corpus_of, table, out):
     assert snapshot(out) == before
 
 
-@pytest.mark.parametrize("setting", ["shuffle.partitions", "adaptive.coalescePartitions.initialPartitionNum"])
+@pytest.mark.parametrize(
+    "setting", ["shuffle.partitions", "adaptive.coalescePartitions.initialPartitionNum"]
+)
 def test_no_setting_makes_more_files_than_sort_by_name(
     spark, configure, as_on_a_cluster, monkeypatch, out, setting
 ):

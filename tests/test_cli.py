@@ -119,7 +119,8 @@ def test_saved_counts_are_used_only_when_asked_for(spark, table, wordcast, tmp_p
 
     (tmp_path / "inbox").mkdir()
     for word, option in (("z", ""), ("c", "--saved-counts @trigram_counts.parquet")):
-        assert wordcast(f"stream model_refresh --data @ --inbox @inbox {option} --output @{word}") == 0
+        folders = f"--data @ --inbox @inbox --output @{word}"
+        assert wordcast(f"stream model_refresh {folders} {option}") == 0
         published = VersionedFolder(spark, str(tmp_path / word / "model")).read_table()
         assert rows_of(published.select("w3")) == [(word,)]
 

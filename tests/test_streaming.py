@@ -103,7 +103,7 @@ def test_a_small_batch_reads_only_its_part_of_the_stored_table(
     assert first is None if answer is None else answer.items() <= first.asDict().items()
 
 
-def test_models_are_scored_only_for_kept_lines_and_old_ones_retired(spark, table, data_dirs, tmp_path):
+def test_only_kept_lines_cause_scoring_and_old_models_retire(spark, table, data_dirs, tmp_path):
     def stored_models() -> list[str]:
         return sorted({part.parent.name for part in Path(models.root).rglob("*.parquet")})
 

@@ -166,7 +166,10 @@ EXPECTED = {
 def results(spark, tmp_path_factory):
     folder, jobs = write_tables(tmp_path_factory.mktemp("worked"), TABLES), table_jobs()
     with ThreadPoolExecutor(max_workers=5) as pool:
-        return {name: pool.submit(lambda n: rows_of(jobs[n](spark, folder)), name) for name in EXPECTED}
+        return {
+            name: pool.submit(lambda job: rows_of(job(spark, folder)), jobs[name])
+            for name in EXPECTED
+        }
 
 
 @pytest.mark.parametrize("name", EXPECTED)

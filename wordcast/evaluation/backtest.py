@@ -2,8 +2,8 @@
 
 Building those models one by one would count and join the early decades again for every later
 one. Instead each trigram, pair and word has a row for each decade in which it occurs or is needed,
-and a running sum gives its count before that decade. Rows have a fixed width, and a stray year costs
-only its own lines. Years have four digits, so no key has more than 1,000 rows.
+and a running sum gives its count before that decade. Rows have a fixed width, and a stray year
+costs only its own lines. Years have four digits, so no key has more than 1,000 rows.
 """
 
 from __future__ import annotations

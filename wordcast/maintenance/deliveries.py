@@ -58,7 +58,8 @@ class CountTable:
             numbers = new_ids.agg(F.sort_array(F.collect_set("delivery_no"))).first()[0]
             if numbers:
                 lines = additions.where(F.col("delivery_no").isin(numbers))
-                records = added_records(lookup(lines, new_ids, ["line_id"], "left_semi"), stop_words)
+                lines = lookup(lines, new_ids, ["line_id"], "left_semi")
+                records = added_records(lines, stop_words)
                 entry = lookup(new_ids, records, ["line_id", "delivery_no"], "left")
                 last = self._journal.latest()
                 self._journal.publish_table(

@@ -34,7 +34,7 @@ def read_corpus(spark: SparkSession, paths: Paths, corpus_format: str = "text")
 
 
 def read_stop_words(spark: SparkSession, paths: Paths | None) -> DataFrame:
-    """Read text files of words separated by white space into a `word` column; none without files."""
+    """Read files of words separated by white space into a `word` column, empty without files."""
     if paths is None:
         return spark.range(0).select(F.lit("").alias("word"))
     return read_lines(spark, paths).select(F.explode(words("line")).alias("word"))

@@ -1,7 +1,7 @@
 """A large stored table of which each reader needs only the rows for a few keys.
 
-Keys are hashed to cells. Files are divided into buckets of cells and sorted by cell, so a read opens
-only the buckets that it needs, and Parquet's page index skips the other cells in them.
+Keys are hashed to cells. Files are divided into buckets of cells and sorted by cell, so a read
+opens only the buckets that it needs, and Parquet's page index skips the other cells in them.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ class LookupTable:
         self._rows, self._n_buckets = versions.read_table(), versions.current().notes["n_buckets"]
 
     def rows_for(self, questions: DataFrame) -> DataFrame:
-        """Return the stored rows whose key is in `questions`. At most `N_CELLS` numbers are fetched."""
+        """Return the rows whose key is in `questions`. At most `N_CELLS` numbers are fetched."""
         asked = questions.select(*self._keys).distinct()
         cells = questions.select(self._cell()).distinct().toArrow()[0].to_pylist()
         rows = self._rows.where(_one_of("bucket", {cell % self._n_buckets for cell in cells}))
@@ -49,7 +49,7 @@ class LookupTable:
     def _publish(self, versions: VersionedFolder, rows: DataFrame) -> None:
         fewest, most = _BUCKET_RANGE
         n_buckets = min(max(rows.count() // _ROWS_PER_BUCKET, fewest), most)
-        placed = rows.withColumn("cell", self._cell()).withColumn("bucket", self._cell() % n_buckets)
+        placed = rows.withColumns({"cell": self._cell(), "bucket": self._cell() % n_buckets})
         # The key and the rest of the row let a cell that holds a hot key spread over tasks.
         in_order = placed.orderBy("bucket", "cell", *rows.columns)
         versions.publish_table(in_order, ["bucket"], n_buckets=n_buckets)
