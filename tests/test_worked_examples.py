@@ -16,6 +16,7 @@ import pytest
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up_data import START, write_tables
 from wordcast.catalog import table_jobs
+from wordcast.evaluation.size_tradeoff import size_and_hits
 
 LATER = START + timedelta(hours=1)
 TABLES = {
@@ -131,6 +132,10 @@ EXPECTED = {
     ],
     "next_word_accuracy": [("x", 4, 4, 2, 3, 0.5625), (None, 2, 1, 1, 1, 0.5)],
     "probability_calibration": [(5, 4, 2, ABC, 0.5), (4, 1, 1, BCD, 1.0)],
+    "model_size_tradeoff": [
+        *[(1, 6, 3, 6, 5, 3), (2, 3, 3, 6, 5, 3)],
+        *[(4, 2, 2, 6, 5, 3), (5, 1, 1, 6, 4, 2)],
+    ],
     "backtest_by_decade": [(1980, 5, 0, 0), (2000, 4, 2, 2), (2010, 1, 1, 0)],
     "good_turing_counts": [
         *[(1, 1, 2, None, 2 / 42), (1, 5, 1, None, 5 / 42), (1, 10, 1, 11.0, 10 / 42)],
@@ -183,3 +188,13 @@ def test_the_backtest_breaks_ties_by_word_and_keeps_stray_decades(spark, tmp_pat
     # Either d leads and c comes, or they are tied, c is predicted and d comes.
     expected = [(10 * n, 1, int(n > 0), 0) for n in range(300)]
     assert_same_rows(rows_of(table_jobs()["backtest_by_decade"](spark, folder)), expected)
+
+
+def test_each_cut_of_the_model_chooses_its_best_word_anew(table):
+    rows = [(*"abx", 1, 0.9), (*"aby", 3, 0.5), (*"abz", 3, 0.5), (*"abv", 2, 0.4)]
+    rows += [(*"abw", 7, 0.1)]
+    times = [(*"abx", 1), (*"aby", 10), (*"abz", 100), (*"abv", 1000), (*"abw", 10_000)]
+    model = table("w1 string, w2 string, w3 string, n3 long, probability double", rows)
+    tests = table("w1 string, w2 string, w3 string, times long", times)
+    cuts = size_and_hits(model, tests).select("min_count", "n_trigrams", "n_hits")
+    assert_same_rows(rows_of(cuts), [(1, 5, 1), (2, 4, 10), (3, 3, 10), (7, 1, 10_000)])

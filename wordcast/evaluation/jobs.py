@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordcast.evaluation import backtest, behaviour, held_out, replay
+from wordcast.evaluation import backtest, behaviour, held_out, replay, size_tradeoff
+from wordcast.operators.counts import attested
 from wordcast.operators.keys import CONTEXT
+from wordcast.operators.model import score_trigrams, suggestible
 from wordcast.operators.records import dated_lines
 from wordcast.operators.sequences import distinct_requests
 from wordcast.plans.dataset import Dataset
@@ -44,6 +46,13 @@ def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return held_out.calibration(tests, data.model_for(tests))
 
 
+def model_size_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the model's size and its hits on held-out text at every possible minimum count."""
+    data = Dataset(spark, data_dir)
+    shippable = materialize(attested(suggestible(score_trigrams(data.trigrams))))
+    return size_tradeoff.size_and_hits(shippable, materialize(data.held_out_trigrams()))
+
+
 def backtest_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the model ages, by predicting each decade from all earlier ones."""
     return backtest.decade_backtest(dated_lines(Dataset(spark, data_dir).records))
