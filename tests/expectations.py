@@ -12,6 +12,7 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Callable
 from functools import cache
+from itertools import groupby
 
 import numpy as np
 from pytest import approx
@@ -317,3 +318,40 @@ def learn_unseen_context_predictor(rows: Rows, ask: Ask) -> None:
     if len(unseen) >= 500:
         hits = sum(w3 in offered[w1, w2] for w1, w2, w3 in unseen)
         assert hits >= 1.25 * sum(w3 in words[:3] for _, _, w3 in unseen)
+
+
+def decode_keypad_text(rows: Rows, ask: Ask) -> None:
+    words = dict(ask("FROM seen1"))
+    seen = Counter({row[:-1]: row[-1] for row in ask("FROM seen2") + ask("FROM seen3")})
+    total, key_of = sum(words.values()), np.repeat(range(8), [3, 3, 3, 4, 4, 4, 3, 3])
+    keypad, alike = {chr(0x5D0 + n): key for n, key in enumerate(key_of)}, defaultdict(list)
+
+    def keys(word: str) -> tuple:
+        return tuple(keypad.get(letter, letter) for letter in word)
+
+    def log_score(a: str | None, b: str | None, c: str) -> float:
+        k2, k3 = (1 - 1 / (math.log(n + 1) + 2) for n in (seen[b, c], seen[a, b, c]))
+        shorter = k2 * seen[b, c] / words.get(b, 1) + (1 - k2) * words[c] / total
+        return math.log(k3 * seen[a, b, c] / (seen[a, b] or 1) + (1 - k3) * shorter)
+
+    for word in words:
+        alike[keys(word)].append(word)
+    stretches = {}
+    for passage_id, text in ask("SELECT passage_id, coalesce(w, []) FROM passage_words"):
+        for known, run in groupby(enumerate(text), lambda token: token[1] in words):
+            if known:
+                places, stretch = zip(*run, strict=True)
+                stretches[passage_id, places[0]] = stretch
+    assert sorted(row[:2] for row in rows) == sorted(stretches)
+
+    for passage_id, word_no, n_words, decoded, score, n_wrong in rows:
+        meant, read, best = stretches[passage_id, word_no], decoded.split(" "), {(None, None): 0.0}
+        for word in meant:
+            earlier, best = best, defaultdict(lambda: -math.inf)
+            for (a, b), so_far in earlier.items():
+                for c in alike[keys(word)]:
+                    best[b, c] = max(best[b, c], so_far + log_score(a, b, c))
+        assert n_words == len(meant) and [*map(keys, read)] == [*map(keys, meant)]
+        assert n_wrong == sum(a != b for a, b in zip(meant, read, strict=True))
+        assert math.isclose(score, max(best.values()))
+        assert math.isclose(score, sum(map(log_score, [None, None, *read], [None, *read], read)))

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wordcast.operators.counts import unigram_counts
-from wordcast.operators.joins import lookup
 from wordcast.operators.keys import CONTEXT
-from wordcast.operators.model import best_words, one_row_per_trigram, top_words
+from wordcast.operators.model import best_words, top_words
 from wordcast.operators.sequences import distinct_requests, with_context
 from wordcast.plans.dataset import Dataset
-from wordcast.prediction import completion, correction, generation, personal
+from wordcast.prediction import completion, correction, generation, personal, released_model
+from wordcast.prediction.keypad import HEBREW_KEYPAD, decode_passages
 from wordcast.runtime.files import write_table
 from wordcast.runtime.scratch import materialize, output_path
 from wordcast.sources.model_files import parse_model_lines, read_model
@@ -50,23 +51,28 @@ def suggest_for_requests(spark: SparkSession, data_dir: str, k: int = 3) -> Data
 
 
 def suggest_from_saved_model(
-    spark: SparkSession, data_dir: str, k: int = 3, model: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    k: int = 3,
+    model: str | None = None,
 ) -> DataFrame:
-    """Answer each request with `k` completions from a released model, without its corpus.
+    """Write `k` completions for each request from a released model, without its corpus.
 
     `model` names the model's text files. Without it, the lines come from `model_lines`.
     """
+    output = output_path(spark, output)
     data = Dataset(spark, data_dir)
-    requests = materialize(distinct_requests(data.table("typing_log"), *CONTEXT, "typed_prefix"))
     rows = read_model(spark, model) if model else parse_model_lines(data.table("model_lines"))
-    asked = lookup(rows, requests.select(*CONTEXT).distinct(), CONTEXT, "left_semi")
-    answers = completion.complete_from_model(requests, one_row_per_trigram(asked), k)
-    return answers.select("*", F.posexplode("suggestions").alias("place", "word")).select(
-        "request_id",
-        (F.col("place") + 1).alias("rank_no"),
-        "word",
-        F.get("probabilities", "place").alias("probability"),
-    )
+    return write_table(released_model.answers(rows, data.table("typing_log"), k), output)
+
+
+def decode_keypad_text(
+    spark: SparkSession, data_dir: str, keypad: Sequence[str] = HEBREW_KEYPAD
+) -> DataFrame:
+    """Recover the passages from ambiguous key presses, and count the words that come out wrong."""
+    data = Dataset(spark, data_dir)
+    return decode_passages(data.table("passages"), data.attested_trigrams, keypad)
 
 
 def correct_unknown_words(spark: SparkSession, data_dir: str) -> DataFrame:
