@@ -37,6 +37,7 @@ def test_the_steps_and_the_whole_build_agree(wordcast, tmp_path):
         f"target {corpus} --total @total --output @target",
         "score --stats @context @target --output @unsorted",
         "sort --model @unsorted --output @sorted",
+        "repair --stats @context --output @repaired",
         f"staged {corpus} --stage context --output @run",
         f"staged {corpus} --output @run",
     ]:
@@ -44,6 +45,18 @@ def test_the_steps_and_the_whole_build_agree(wordcast, tmp_path):
     model = lines_in(tmp_path / "model")
     assert [line[:5] for line in model] == ["a b d", "a b c"]
     assert model == lines_in(tmp_path / "sorted") == lines_in(tmp_path / "run/sorted/v00000001")
+    assert model == lines_in(tmp_path / "repaired/model")
+
+
+def test_requests_are_answered_from_model_files_alone(spark, wordcast, table, tmp_path):
+    write_text(tmp_path / "model", ["a b cot\t0.25\t", "a b dog\t0.9", "a b", "a b cat\t1.5"])
+    requests = [(1, "x a b", "c"), (1, "x a b", "c"), (2, "b", None), (3, None, "")]
+    schema = "request_id long, left_text string, typed_prefix string"
+    table(schema, requests).write.parquet(str(tmp_path / "requests"))
+    command = "suggest --model @model --requests @requests --output @answers"
+    assert [wordcast(command), wordcast(command)] == [0, 1]
+    answers = rows_of(spark.read.parquet(str(tmp_path / "answers")))
+    assert_same_rows(answers, [(1, 1, "cat", 1.5), (1, 2, "cot", 0.25)])
 
 
 @pytest.mark.parametrize(

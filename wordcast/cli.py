@@ -14,9 +14,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from wordcast.catalog import job_settings, table_jobs
+from wordcast.maintenance.repair import repair_run
 from wordcast.plans import steps
 from wordcast.plans.dataset import Dataset
 from wordcast.plans.staged import STAGES, StagedBuild
+from wordcast.prediction.released_model import write_answers
 from wordcast.runtime.files import require_new, write_table
 from wordcast.runtime.session import get_session
 from wordcast.sources.corpus import CORPUS_FORMATS, read_stop_words
@@ -89,6 +91,16 @@ def _staged(spark: SparkSession, args: argparse.Namespace) -> None:
     build.run([args.stage] if args.stage else STAGES)
 
 
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """recompute a run's statistics and sorted model from its saved trigram counts"""
+    repair_run(spark, args.stats, args.output, args.single_file)
+
+
+def _suggest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """answer typing requests from model files"""
+    write_answers(args.model, spark.read.parquet(args.requests), args.output, args.top)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """run a table job on a data folder"""
     job, options = table_jobs()[args.job], dict(args.set)
@@ -135,6 +147,8 @@ def _parser() -> argparse.ArgumentParser:
         "--total": {**path, "help": "the output of step 1"},
         "--stats": {**paths, "help": "the outputs of steps 2 and 3"},
         "--model": {**paths, "help": "model files"},
+        "--requests": {**path, "help": "Parquet table of request_id, left_text and typed_prefix"},
+        "--top": {"type": int, "default": 3, "metavar": "K", "help": "completions per request"},
         "--single-file": {"action": "store_true", "help": "write one file, from one task"},
         "--collation": {"help": "order contexts by this ICU collation, such as 'he'"},
         "--stage": {"choices": STAGES, "help": "run only this stage"},
@@ -163,6 +177,8 @@ def _parser() -> argparse.ArgumentParser:
         "score": (_score, ["--stats"]),
         "sort": (_sort, ["--model", "--single-file", "--collation"]),
         "staged": (_staged, [*corpus, "--single-file", "--stage"]),
+        "repair": (_repair, ["--stats", "--single-file"]),
+        "suggest": (_suggest, ["--model", "--requests", "--top"]),
         "run": (_run, ["job", "--data", "--result", "--set"]),
         "stream": (_stream, ["name", "--data", "--inbox", *pacing, *storage]),
     }
