@@ -58,7 +58,7 @@ def test_a_shared_prefix_is_worked_out_once(definition):
 
     def lookups(words: list[str]) -> int:
         vocabulary._can_follow.cache_clear()
-        vocabulary.encode_words(words)
+        assert len([*vocabulary.encode_words(words)]) == len(words)
         return sum(vocabulary._can_follow.cache_info()[:2])
 
     assert lookups([stem + letter for letter in "abcdefghij"]) < 1.5 * lookups([stem + "a"])

@@ -7,6 +7,7 @@ few megabytes of text at a time, and assembles the documents from them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -21,6 +22,8 @@ from wordcast.llm.words import Words, offsets_of
 from wordcast.runtime import files
 
 _SLICE_BYTES = 8 << 20
+# Words take ten times their size as Python strings, so only this much leaves Arrow at a time.
+_UNPACKED_BYTES = 1 << 16
 
 
 def encode(
@@ -59,19 +62,43 @@ def decode(rows: DataFrame, tokenizer_file: str, ids_col: str = "token_ids") ->
 
 def encode_texts(texts: pa.Array, vocabulary: BpeVocabulary) -> pa.Array:
     """Return the packed ids of each text. No word or normalisation reaches across white space."""
-    chunks = Words.of(texts, lower=False)
-    distinct = chunks.strings().dictionary_encode()
-    numbers: dict[str | int, int] = {}
-    word_no, offsets = [], [0]
-    for part in text_slices(distinct.dictionary):
-        for chunk in part.to_pylist():
-            word_no += [numbers.setdefault(word, len(numbers)) for word in vocabulary.split(chunk)]
-            offsets.append(len(word_no))
-
-    encoded = vocabulary.encode_words(word for word in numbers if isinstance(word, str))
-    by_word = pa.array([encoded.get(w) or w.to_bytes(4, "little") for w in numbers], pa.binary())
-    by_chunk = pc.binary_join(list_array(offsets, by_word.take(np.array(word_no, int))), b"")
-    return pc.binary_join(list_array(chunks.offsets, by_chunk.take(distinct.indices)), b"")
+    chunks_in_texts, chunks = _distinct_words(texts)
+    words_in_chunks, words = _distinct_words(_spaced_words(chunks, vocabulary))
+    order = pc.sort_indices(words).to_numpy()
+    in_order = (word for part in _short_slices(words.take(order)) for word in part.to_pylist())
+    encoded = pa.array(vocabulary.encode_words(in_order), pa.binary())
+    by_word = encoded.take(np.argsort(order))
+    return _assemble(chunks_in_texts, _assemble(words_in_chunks, by_word))
+
+
+def _distinct_words(texts: pa.Array) -> tuple[pa.ListArray, pa.Array]:
+    """Split at white space. Return each text's word numbers, and the words that they number."""
+    counts, parts = [np.zeros(0, np.int64)], []
+    for part in text_slices(texts):
+        words = Words.of(part, lower=False)
+        counts.append(words.counts)
+        parts.append(words.strings())
+    numbered = pa.chunked_array(parts, pa.string()).combine_chunks().dictionary_encode()
+    return list_array(offsets_of(np.concatenate(counts)), numbered.indices), numbered.dictionary
+
+
+def _spaced_words(chunks: pa.Array, vocabulary: BpeVocabulary) -> pa.Array:
+    """Rewrite each chunk as its normalised words. One of ASCII letters needs only lower-casing."""
+    mixed = pc.invert(pc.ascii_is_alpha(chunks))
+    split = [
+        pa.array([" ".join(vocabulary.split(chunk)) for chunk in part.to_pylist()], pa.string())
+        for part in _short_slices(chunks.filter(mixed))
+    ]
+    replacements = pa.chunked_array(split, pa.string()).combine_chunks()
+    return pc.replace_with_mask(pc.ascii_lower(chunks), mixed, replacements)
+
+
+def _short_slices(words: pa.Array) -> Iterator[pa.Array]:
+    return text_slices(words, _UNPACKED_BYTES)
+
+
+def _assemble(numbers: pa.ListArray, packed: pa.Array) -> pa.Array:
+    return pc.binary_join(list_array(numbers.offsets, packed.take(numbers.values)), b"")
 
 
 def decode_ids(packed: pa.Array, vocabulary: BpeVocabulary) -> pa.Array:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 from array import array
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -23,6 +23,8 @@ _HIDDEN_BYTES = [byte for byte in range(256) if byte not in _VISIBLE_BYTES]
 _SPELLING = {byte: 0x100 + n for n, byte in enumerate(_HIDDEN_BYTES)}
 # The last byte of a word is a symbol of its own, this far above the ordinary one.
 _WORD_END = 0x200
+# No lower-cased word begins with a capital, so one can mark the special tokens among them.
+_SPECIAL_MARK = "S"
 
 # The text preparation that this module implements, as a tokenizer file states it.
 _NORMALIZERS = [
@@ -57,14 +59,14 @@ class BpeVocabulary:
         self._build_tokens(model["vocab"], model["merges"], model["end_of_word_suffix"])
         self._can_follow = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
 
-    def split(self, chunk: str) -> list[str | int]:
-        """Split a text without ASCII white space into normalised words and special tokens' ids."""
+    def split(self, chunk: str) -> list[str]:
+        """Split a text without ASCII white space into normalised words and marked special ones."""
         if chunk.isalpha() and max(chunk) < "\u0100":
             return [chunk.lower()]
-        words: list[str | int] = []
+        words: list[str] = []
         for part in self._split_special(chunk):
             if part in self._special:
-                words.append(self._special[part])
+                words.append(_SPECIAL_MARK + part)
             elif max(part, default="") < _FIRST_UNSTABLE:
                 words += _find_words(part.lower())
             else:
@@ -74,20 +76,21 @@ class BpeVocabulary:
                 words += (normal[start:end] for _, (start, end) in found)
         return words
 
-    def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
-        """Return the packed 32-bit ids of each distinct word.
+    def encode_words(self, words: Iterable[str]) -> Iterator[bytes]:
+        """Yield the packed 32-bit ids of each of the sorted, distinct words from `split`.
 
         Sorted order is the depth-first order of the trie, and a word's common prefix with its
         predecessor is the node at which it branches off. So the trie needs no pointers: `path`
         holds the states of the nodes from the root to the current one.
         """
-        leaves = {_symbols(word): word for word in words}
-        token_of, openings, can_follow = self._token_of.get, self._openings, self._can_follow
+        tokens_ending, can_follow = self._tokens_ending.get, self._can_follow
         # A state: the last token, the first start of a still growing token, and the token's start.
-        path = [(-1, 0, 0)]
-        encoded, previous = {}, ""
-        for leaf in sorted(leaves):
-            depth = 0
+        path, previous = [(-1, 0, 0)], ""
+        for word in words:
+            if word[0] == _SPECIAL_MARK:
+                yield self._special[word[1:]].to_bytes(4, "little")
+                continue
+            leaf, depth = _symbols(word), 0
             for ours, theirs in zip(leaf, previous, strict=False):
                 if ours != theirs:
                     break
@@ -95,15 +98,14 @@ class BpeVocabulary:
             del path[depth + 1 :]
             earliest = path[depth][1]
             for end in range(depth + 1, len(leaf) + 1):
-                while leaf[earliest:end] not in openings:
+                while (candidates := tokens_ending(leaf[earliest:end])) is None:
                     earliest += 1
-                for start in range(earliest, end):
-                    token = token_of(leaf[start:end])
-                    if token is not None and (start == 0 or can_follow(path[start][0], token)):
+                for token, length in candidates:
+                    if length == end or can_follow(path[end - length][0], token):
                         break
-                path.append((token, earliest, start))
-            encoded[leaves[leaf]], previous = self._read_back(path), leaf
-        return encoded
+                path.append((token, earliest, end - length))
+            previous = leaf
+            yield self._read_back(path)
 
     def _read_back(self, path: list[tuple[int, int, int]]) -> bytes:
         ids, end = array("I"), len(path) - 1
@@ -133,8 +135,12 @@ class BpeVocabulary:
             names.append(first + second)
             spelt.append(spelt[pair[0]] + spelt[pair[1]])
         self._ids = [ids[name] for name in names]
-        self._token_of = {spelt[rank]: rank for rank in reachable}
-        self._openings = {text[: n + 1] for text in self._token_of for n in range(len(text))}
+        tokens = {spelt[rank]: (rank, len(spelt[rank])) for rank in reachable}
+        openings = {text[: n + 1] for text in tokens for n in range(len(text))}
+        self._tokens_ending = {
+            text: tuple(tokens[text[n:]] for n in range(len(text)) if text[n:] in tokens)
+            for text in openings
+        }
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Tell whether the symbols of two tokens, written together, merge into just these two.
