@@ -98,7 +98,7 @@ class MaxEnt:
     def learn(self, tokens: Words, n_updates: np.ndarray) -> None:
         """Take gradient steps in place. A row's steps shrink as its `n_updates` grow."""
         # Viewed as complex numbers, the scattered additions handle two weights at a time.
-        paired, columns = self.weights.view(np.complex64).ravel(), np.arange(BRANCHES // 2)
+        columns = self.weights.view(np.complex64).T
         for rows, node, outcome in self._decisions(tokens, self.classes.of(tokens)):
             gradient = -self._softmax(rows, node)
             gradient[np.arange(len(node)), outcome] += 1
@@ -106,9 +106,9 @@ class MaxEnt:
             np.add.at(n_updates, rows.ravel(), 1)
             after = n_updates[rows]
             steps = _LEARNING_RATE / np.sqrt(_PRIOR_UPDATES + after)
-            steps = np.minimum(steps, _MAX_MOVE / (after - before)).astype(np.float32)
-            moves = (steps[:, :, None] * gradient).view(np.complex64)
-            np.add.at(paired, (rows[:, :, None] * len(columns) + columns).ravel(), moves.ravel())
+            steps = np.minimum(steps, _MAX_MOVE / (after - before)).astype(np.complex64)
+            for column, slopes in zip(columns, gradient.view(np.complex64).T.copy(), strict=True):
+                np.add.at(column, rows.ravel(), (steps * slopes).ravel())
 
     def _decisions(self, tokens: Words, class_no: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Yield weight rows, tree node and outcome of both decisions about a batch of tokens."""
