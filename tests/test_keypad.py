@@ -53,7 +53,8 @@ def test_highly_ambiguous_passages_are_decoded_exactly(spark, as_on_a_cluster, c
         return " ".join(rng.choices([*words, *extra], k=n_words))
 
     lines = [f"{text(3)}\t1990\t{rng.choice([-1, 1, 2, 40, 900])}\t1" for _ in range(70)]
-    bodies = [text(30, ("או",)) for _ in range(20)] + [text(1500), None, "", *["ר ש ת"] * 9, "ת ת ת"]
+    bodies = [text(30, ("או",)) for _ in range(20)]
+    bodies += [text(1500), None, "", *["ר ש ת"] * 9, "ת ת ת"]
     tables = {
         "corpus_lines": [(n, None, line) for n, line in enumerate(lines)],
         "passages": [(n, None, None, None, body) for n, body in enumerate(bodies)],
