@@ -47,9 +47,8 @@ def annotate(
 
     @F.arrow_udf(struct)
     def annotations(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for texts in text_slices(batch, slice_bytes):
-                yield _record_batch(compute(texts), fields).to_struct_array()
+        slices = (texts for batch in batches for texts in text_slices(batch, slice_bytes))
+        return map(pa.RecordBatch.to_struct_array, _task_output(map(compute, slices), fields))
 
     # Marked as non-deterministic only so that a later filter does not run it a second time.
     result = annotations.asNondeterministic()(text_col)
@@ -74,9 +73,7 @@ def map_batches(
 ) -> DataFrame:
     """Replace each partition by the rows that `compute` makes of its Arrow batches."""
     struct, fields = _prepare(rows, schema)
-    return rows.mapInArrow(
-        lambda batches: (_record_batch(columns, fields) for columns in compute(batches)), struct
-    )
+    return rows.mapInArrow(lambda batches: _task_output(compute(batches), fields), struct)
 
 
 def map_texts(
@@ -131,12 +128,28 @@ def unused_name() -> str:
     return f"_{uuid4().hex}"
 
 
+def return_freed_memory() -> None:
+    """Give the system the pages that Arrow's and the C library's allocators keep for reuse."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _prepare(rows: DataFrame, schema: str) -> tuple[StructType, pa.Schema]:
     ship_package(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     return struct, to_arrow_schema(struct)
 
 
+def _task_output(results: Iterable[Columns], fields: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Yield a task's batches, and then return the memory that it has freed.
+
+    Spark keeps finished Python workers for later tasks. Their allocators return nothing while they
+    wait, so each would otherwise hold its highest use against the executor's limit.
+    """
+    yield from (_record_batch(columns, fields) for columns in results)
+    return_freed_memory()
+
+
 def _record_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     arrays = [
         values.cast(field.type) if isinstance(values, pa.Array) else pa.array(values, field.type)

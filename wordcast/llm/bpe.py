@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from wordcast.llm.batches import Columns, annotate, list_array, text_slices
+from wordcast.llm.batches import Columns, annotate, list_array, return_freed_memory, text_slices
 from wordcast.llm.bpe_vocabulary import BpeVocabulary
 from wordcast.llm.words import Words, offsets_of
 from wordcast.runtime import files
@@ -63,12 +63,19 @@ def decode(rows: DataFrame, tokenizer_file: str, ids_col: str = "token_ids") ->
 def encode_texts(texts: pa.Array, vocabulary: BpeVocabulary) -> pa.Array:
     """Return the packed ids of each text. No word or normalisation reaches across white space."""
     chunks_in_texts, chunks = _distinct_words(texts)
+    return_freed_memory()
+    by_chunk = _encode_chunks(chunks, vocabulary)
+    return_freed_memory()
+    return _assemble(chunks_in_texts, by_chunk)
+
+
+def _encode_chunks(chunks: pa.Array, vocabulary: BpeVocabulary) -> pa.Array:
+    """Return the packed ids of each text without white space, from one walk over their words."""
     words_in_chunks, words = _distinct_words(_spaced_words(chunks, vocabulary))
     order = pc.sort_indices(words).to_numpy()
     in_order = (word for part in _short_slices(words.take(order)) for word in part.to_pylist())
     encoded = pa.array(vocabulary.encode_words(in_order), pa.binary())
-    by_word = encoded.take(np.argsort(order))
-    return _assemble(chunks_in_texts, _assemble(words_in_chunks, by_word))
+    return _assemble(words_in_chunks, encoded.take(np.argsort(order)))
 
 
 def _distinct_words(texts: pa.Array) -> tuple[pa.ListArray, pa.Array]:
@@ -78,7 +85,7 @@ def _distinct_words(texts: pa.Array) -> tuple[pa.ListArray, pa.Array]:
         words = Words.of(part, lower=False)
         counts.append(words.counts)
         parts.append(words.strings())
-    numbered = pa.chunked_array(parts, pa.string()).combine_chunks().dictionary_encode()
+    numbered = pa.chunked_array(parts, pa.string()).dictionary_encode().combine_chunks()
     return list_array(offsets_of(np.concatenate(counts)), numbered.indices), numbered.dictionary
 
 
