@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wordcast.operators.joins import lookup
-from wordcast.runtime.scratch import materialize
+from wordcast.runtime.scratch import materialize, release
 
 Order = Sequence[Column | str]
 
@@ -46,9 +46,15 @@ def top_lists(
 
 
 def with_position(rows: DataFrame, order: Order, name: str = "pos") -> DataFrame:
-    """Number all rows from 0 in the given order, sorting in parallel."""
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return number_blocks(ordered.withColumn("_slice", F.spark_partition_id()), ["_slice"], name)
+    """Number all rows from 0 in the given order, sorting in parallel.
+
+    The rows are stored first, or sampling the ranges would compute them a second time.
+    """
+    stored = materialize(rows)
+    ordered = stored.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = number_blocks(ordered.withColumn("_slice", F.spark_partition_id()), ["_slice"], name)
+    release(stored)
+    return placed
 
 
 def number_blocks(rows: DataFrame, block: Sequence[str], name: str) -> DataFrame:
