@@ -18,6 +18,7 @@ from wordcast.plans.jobs import trigram_counts, trigram_probability
 from wordcast.plans.steps import sort_saved_model
 from wordcast.runtime.scratch import materialize
 from wordcast.sketches import count_min, heavy_hitters
+from wordcast.streaming.base import without_local_repeats
 
 
 def final_plan(result, capsys) -> str:
@@ -143,6 +144,14 @@ def test_a_deep_top_k_is_ranked_in_slices(spark, as_on_a_cluster):
     assert_same_rows(rows_of(leaders), expected + [("cold", 3999 - n, n + 1) for n in range(100)])
 
 
+def test_copies_of_a_resent_event_are_dropped_before_the_shuffle(spark):
+    key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key"
+    events = spark.range(9000, numPartitions=3).selectExpr(key, "id")
+    firsts = [row for n in (0, 3000, 6000) for row in ((0, n), (None, n + 2))]
+    others = [(n, n) for n in range(1, 9000, 3)]
+    assert_same_rows(rows_of(without_local_repeats(events, ["key"])), firsts + others)
+
+
 def test_sketches_keep_their_bounds_over_many_splits(spark, tmp_path):
     word = "if(id % 3 = 0, 'hot', string(id))"
     rows = spark.range(9000, numPartitions=40).selectExpr(f"{word} AS w", "1L AS n")

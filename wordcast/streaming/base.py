@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,6 +19,26 @@ Build = Callable[[], DataFrame]
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 
+def first_copies(events: DataFrame, keys: list[str]) -> DataFrame:
+    """Keep one row for each value of `keys` over a stream's whole life.
+
+    Spark's stateful step has no map-side part and would send all copies of a key to one task.
+    """
+    return without_local_repeats(events, keys).dropDuplicates(keys)
+
+
+def without_local_repeats(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Keep the first row for each value of `keys` in every Arrow batch, without a shuffle."""
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table({key: batch[key] for key in keys} | {"_row": np.arange(len(batch))})
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
+
+    return rows.mapInArrow(thin_out, rows.schema)
+
+
 class StoredStream(ABC):
     """A streaming query whose batches update a result under `folder`."""
 

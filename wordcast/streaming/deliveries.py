@@ -12,13 +12,13 @@ from wordcast.operators.wordlist import WordList
 from wordcast.runtime.files import child
 from wordcast.runtime.scratch import materialize, release
 from wordcast.runtime.versions import RunningTotals, VersionedFolder
-from wordcast.streaming.base import Build, StoredStream
+from wordcast.streaming.base import Build, StoredStream, first_copies
 
 
 def _new_records(additions: DataFrame, stop_words: WordList) -> DataFrame:
     records = kept_lines(additions, stop_words)
     slim = records.select("line_id", *TRIGRAM, F.col("match_count").alias("n3"), "arrived_at")
-    return slim.dropDuplicates(["line_id"])
+    return first_copies(slim, ["line_id"])
 
 
 class TrigramCountStream(StoredStream):

@@ -22,12 +22,12 @@ from wordcast.operators.wordlist import WordList
 from wordcast.prediction.completion import complete_from_model
 from wordcast.runtime.files import child
 from wordcast.runtime.versions import RunningTotals, VersionedFolder
-from wordcast.streaming.base import Build, StoredStream
+from wordcast.streaming.base import Build, StoredStream, first_copies
 from wordcast.streaming.lookup_table import LookupTable
 
 
 def _new_requests(requests: DataFrame, *columns: str) -> DataFrame:
-    return requests.select("request_id", *columns).dropDuplicates(["request_id"])
+    return first_copies(requests.select("request_id", *columns), ["request_id"])
 
 
 class SuggestionStream(StoredStream):
@@ -136,7 +136,7 @@ class NewTrigramStream(StoredStream):
         requests = _new_requests(typed, *TRIGRAM, "typed_at").select(
             *TRIGRAM, F.lit(1).alias("n_requests"), F.col("typed_at").alias("first_typed_at")
         )
-        users = typed.select(*TRIGRAM, "user_id").dropna().dropDuplicates()
+        users = first_copies(typed.select(*TRIGRAM, "user_id").dropna(), [*TRIGRAM, "user_id"])
         return requests.unionByName(
             users.select(*TRIGRAM, F.lit(1).alias("n_users")), allowMissingColumns=True
         )
