@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+from itertools import combinations
+from random import Random
+
 import numpy as np
 
 from tests.compare import assert_same_rows, rows_of
@@ -9,6 +13,7 @@ from tests.llm import brute_force
 from tests.llm.made_up_texts import ODD_TEXTS, edited, words
 from wordcast.llm.lsh_forest import Forest
 from wordcast.llm.minhash_dedup import drop_near_duplicates, near_duplicate_groups
+from wordcast.llm.prefix_filter import pairs_across_families
 
 
 def test_sets_at_the_threshold_share_roots_as_often_as_theory_says():
@@ -42,6 +47,41 @@ def test_groups_equal_those_of_all_pairs(table, configure, as_on_a_cluster):
     assert_same_rows(rows_of(found.drop("row_key")), brute_force.text_groups(docs, 2))
 
 
+def test_a_pair_at_the_threshold_is_found_in_a_crowd_that_shares_its_passage(table):
+    def text(doc_id: int, n_own: int) -> str:
+        return " ".join([f"p{n}" for n in range(81)] + [f"d{doc_id}w{n}" for n in range(n_own)])
+
+    # The pair shares 80 of 100 shingles, and the crowd parts it under each root that it shares.
+    docs = [(n, text(n, 80)) for n in range(2000)] + [(n, text(n, 10)) for n in (2239, 2278)]
+    found = near_duplicate_groups(table("doc_id bigint, text string", docs), shingle_words=2)
+    assert rows_of(found.where("NOT kept").select("doc_id", "component_id")) == [(2278, 2239)]
+
+
+def test_a_small_root_that_is_divided_between_tasks_counts_as_crowded(table, as_on_a_cluster):
+    schema = "node bigint, roots array<bigint>, paths array<bigint>, sketch array<bigint>"
+    sketches = np.random.default_rng(0).integers(-(2**63), 2**63, (30, 5)).tolist()
+    nodes = table(schema, [(n, [7], [n], sketch) for n, sketch in enumerate(sketches)])
+    crowded = Forest().neighbours(nodes, 0.8).where("crowded")
+    assert {row.node for row in crowded.collect()} == set(range(30))
+
+
+def test_the_prefix_filter_loses_no_similar_pair_across_families(table, as_on_a_cluster):
+    draw = Random(0)
+    shingles = [draw.getrandbits(64) - 2**63 for _ in range(14)]
+    sets = [set(draw.sample(shingles, draw.randint(1, 14))) for _ in range(300)]
+    sets = [held | {n} if n % 2 else held for n, held in enumerate(sets)]
+    rows = [(n, max(n, 100) // 3, len(held), sorted(held)) for n, held in enumerate(sets)]
+    expected = {
+        (a, b)
+        for a, b in combinations(range(len(sets)), 2)
+        if rows[a][1] != rows[b][1] and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])
+    }
+    given = table("node bigint, family bigint, size bigint, shingles array<bigint>", rows)
+    found = set(rows_of(pairs_across_families(given, Fraction(4, 5), sets_per_salt=10)))
+    assert expected <= found and len(found) < 2 * len(expected)
+    assert all(rows[a][1] != rows[b][1] for a, b in found)
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(table):
     base, other = words(1, 200), " ".join(words(2, 50))
     stay = [(3, edited(base, 1, 1)), (5, other), (5, "a different text"), (None, "alone")]

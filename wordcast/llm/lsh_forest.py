@@ -12,6 +12,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,8 @@ class Forest:
 
     Two sets of Jaccard similarity J share no root with probability (1 - J ** min_depth) ** n_trees,
     which is 3 in a million for J = 0.8 by default. An entry is compared with all others under the
-    shortest prefix that at most `region_size` entries have, so crowded regions go deeper.
+    shortest prefix that at most `region_size` entries have, so crowded regions go deeper. That
+    leaves pairs under a crowded root untried, so its entries are reported for an exact search.
     """
 
     n_trees: int = 24
@@ -81,11 +83,13 @@ class Forest:
         ]
 
     def neighbours(self, nodes: DataFrame, similarity: float) -> DataFrame:
-        """Return at most one row per tree for each signed `node` that has candidates in it.
+        """Return a row for each signed `node` and tree in which it has candidates or is `crowded`.
 
         A candidate is a neighbour by common prefix whose sketch allows `similarity`. `nearest` is
         the best of them, `closeness` ranks it by prefix length and then by sketch, and `anchor`
-        is the least node that the candidates of the region connect this one to.
+        is the least node that the candidates of the region connect this one to. Without
+        candidates, both are the node itself. `crowded` marks all entries of a root that may not
+        have been compared in full: it has over `region_size` entries, or lies at a task's edge.
         """
         entries = (
             nodes.select("node", "sketch", F.inline(F.arrays_zip("roots", "paths")))
@@ -95,7 +99,7 @@ class Forest:
         agreeing = similarity + (1 - similarity) / 4
         spread = math.sqrt(agreeing * (1 - agreeing) / self.n_hashes)
         min_agreement = math.floor(self.n_hashes * (agreeing - _SKETCH_TOLERANCE * spread))
-        schema = "node long, nearest long, closeness long, anchor long"
+        schema = "node long, nearest long, closeness long, anchor long, crowded boolean"
         return map_batches(entries, schema, partial(self._walk, min_agreement))
 
     def region_depths(self, shared: np.ndarray) -> np.ndarray:
@@ -108,18 +112,26 @@ class Forest:
 
     def _walk(self, min_agreement: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         overlap: list[pa.RecordBatch] = []
-        for batch in batches:
+        edge_roots: list[int] = []
+        for batch, following in pairwise(chain(filter(len, batches), [None])):
+            if not overlap:
+                edge_roots.append(batch["root"][0].as_py())
+            if following is None:
+                edge_roots.append(batch["root"][-1].as_py())
             entries = pa.concat_batches([*overlap, batch])
             overlap = [entries[-self.region_size :]]
-            nodes = entries["node"].to_numpy()
+            nodes, roots = entries["node"].to_numpy(), entries["root"].to_numpy()
+            sizes = np.unique(roots, return_counts=True)[1]
+            crowded = np.repeat(sizes > self.region_size, sizes) | np.isin(roots, edge_roots)
             a, b, closeness = self._candidates(entries, min_agreement)
-            best = np.zeros(len(nodes), np.int64)
+            best = np.arange(len(nodes), dtype=np.int64)
             np.maximum.at(best, a, closeness << 32 | b)
             np.maximum.at(best, b, closeness << 32 | a)
             parts, anchors = local_roots(len(nodes), a, b), nodes.copy()
             np.minimum.at(anchors, parts, nodes)
-            at = np.flatnonzero(best)
-            yield nodes[at], nodes[best[at] & 0xFFFFFFFF], best[at] >> 32, anchors[parts[at]]
+            at = np.flatnonzero((best >> 32 > 0) | crowded)
+            nearest = nodes[best[at] & 0xFFFFFFFF]
+            yield nodes[at], nearest, best[at] >> 32, anchors[parts[at]], crowded[at]
 
     def _candidates(self, entries: pa.RecordBatch, min_agreement: int) -> np.ndarray:
         """Pair each entry with the one before it under its root, and with all in its region."""

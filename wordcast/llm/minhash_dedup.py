@@ -6,6 +6,8 @@
    centre of its family. That settles a group of near copies in linear time, however large.
 4. Nodes that this leaves outside their family's largest group are compared with the whole family,
    tile by tile. So the groups are exact within every family, and no candidate is dropped.
+5. Under a crowded root the forest tries only some pairs. All such nodes also go through an exact
+   join on their rarest shingles, which finds the links between their families.
 
 Shingles are compared by their 64-bit hashes, and whole sets by 128-bit ones.
 """
@@ -21,13 +23,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordcast.llm import batches, components
 from wordcast.llm.batches import Columns
 from wordcast.llm.key_filter import broadcast_filter, drop_listed
 from wordcast.llm.lsh_forest import SIGNATURE, Forest
+from wordcast.llm.prefix_filter import pairs_across_families, similar
 from wordcast.llm.tiles import TILE_PAIR, copy_to_tile_pairs, sides
 from wordcast.llm.words import Words, find_sorted
 from wordcast.operators.joins import lookup
@@ -77,8 +80,10 @@ def near_duplicate_groups(
     members = _with_full_sets(candidates, nodes, texts, shingle_words)
     close = materialize(_close_links(members, threshold))
     links = close.unionByName(_remaining_links(members, close, threshold, tile_shingles))
+    untried = pairs_across_families(members.where("crowded"), threshold)
+    links = links.unionByName(_confirmed(untried, members.where("crowded"), threshold))
     groups = components.least_in_component(nodes.select("node", "digest", "head"), links, "head")
-    release(candidates, members, close)
+    release(candidates, members, close, untried)
 
     head = F.coalesce("head", rank)
     return lookup(rows, groups, ["digest"], "left").select(
@@ -130,14 +135,17 @@ def _sign(forest: Forest, width: int, texts: pa.Array) -> Columns:
 
 
 def _families(neighbours: DataFrame) -> DataFrame:
-    """Store `node, nearest, centrality, family` for the nodes that have a candidate."""
+    """Store `node, nearest, centrality, crowded, family` for the nodes that the forest reports."""
     neighbours = materialize(neighbours)
     pairs = neighbours.where("node != anchor").selectExpr("node AS a", "anchor AS b").distinct()
     families = components.connected_components(pairs)
     best = neighbours.groupBy("node").agg(
-        F.max_by("nearest", "closeness").alias("nearest"), F.sum("closeness").alias("centrality")
+        F.max_by("nearest", "closeness").alias("nearest"),
+        F.sum("closeness").alias("centrality"),
+        F.bool_or("crowded").alias("crowded"),
     )
-    candidates = materialize(lookup(best, families.toDF("node", "family"), ["node"]))
+    placed = lookup(best, families.toDF("node", "family"), ["node"], "left")
+    candidates = materialize(placed.withColumn("family", F.coalesce("family", "node")))
     release(neighbours, families)
     return candidates
 
@@ -167,11 +175,6 @@ def _with_full_sets(
     return members
 
 
-def _similar(shared: Column | np.ndarray, sizes: Column | np.ndarray, threshold: Fraction):
-    """Test the Jaccard similarity in integers, from the overlap and the sum of both sizes."""
-    return shared * threshold.denominator >= (sizes - shared) * threshold.numerator
-
-
 def _close_links(members: DataFrame, threshold: Fraction) -> DataFrame:
     """Confirm each member's link to its nearest neighbour and to the centre of its family."""
     centres = members.groupBy("family").agg(F.max_by("node", "centrality").alias("centre"))
@@ -180,11 +183,16 @@ def _close_links(members: DataFrame, threshold: Fraction) -> DataFrame:
         .selectExpr("node AS a", "explode(array_distinct(array(nearest, centre))) AS b")
         .where("a != b")
     )
+    return _confirmed(pairs, members, threshold)
+
+
+def _confirmed(pairs: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Keep the pairs `a, b` whose full sets reach the threshold."""
     for end in "ab":
         sets = members.select("node", "shingles", "size").toDF(end, f"set_{end}", f"size_{end}")
         pairs = lookup(pairs, sets, [end])
     shared = F.size(F.array_intersect("set_a", "set_b")).cast("long")
-    return pairs.where(_similar(shared, F.expr("size_a + size_b"), threshold)).select("a", "b")
+    return pairs.where(similar(shared, F.expr("size_a + size_b"), threshold)).select("a", "b")
 
 
 def _remaining_links(
@@ -229,7 +237,7 @@ def _link_tiles(threshold: Fraction, pair: pa.Table) -> Columns:
     sizes = pc.list_value_length(sets).to_numpy().astype(np.int64)
     left, right = sides(pair)
     shared = _overlaps(sets.take(left), sets.take(right))
-    a, b = np.nonzero(_similar(shared, sizes[left, None] + sizes[right], threshold))
+    a, b = np.nonzero(similar(shared, sizes[left, None] + sizes[right], threshold))
     roots = nodes[components.local_roots(len(nodes), left[a], right[b])]
     return nodes[nodes != roots], roots[nodes != roots]
 
