@@ -48,6 +48,19 @@ PAGES = {
         f'<main><article><p>{ONE}</article><article class="teaser">More</article>{CHAT}</main>',
         ONE,
     ),
+    "story beside a marked teaser": (
+        f"<article><p>Read this next.</article><div><p>{ONE}<p>So.<p>{TWO}</div>",
+        f"{ONE}\nSo.\n{TWO}",
+    ),
+    "story in the main box, teaser outside": (
+        f"<main><p>{ONE}<p>{TWO}</main><article>Read this next.</article><div>{CHAT}</div>",
+        f"{ONE}\n{TWO}",
+    ),
+    "story beside a small content box": (
+        f'<div class="content">Read this next.</div><div><p>{ONE}</div>',
+        ONE,
+    ),
+    "short article in the main box": (f"<main><article>Hi</article></main><div>{CHAT}</div>", "Hi"),
     "only furniture": (f"<nav>{MENU}</nav><footer>Bye", ""),
     "broken": ("</div></p><div>" * 20_000 + f"Deep &#{'9' * 5000};<a href='", "Deep �"),
 }

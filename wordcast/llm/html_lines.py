@@ -61,6 +61,7 @@ class Line:
     """A block of text, empty if it was furniture, and the length of each link in it.
 
     `box` numbers the layout box around it. Like siblings are one box, and so is a whole article.
+    `in_main` tells whether it lies in a box that the page calls its main one.
     """
 
     text: str
@@ -68,6 +69,7 @@ class Line:
     box: int
     mark: Mark
     is_heading: bool
+    in_main: bool
 
 
 @dataclass(slots=True)
@@ -81,6 +83,7 @@ class _Element:
     mark: Mark = Mark.NONE
     in_link: bool = False
     in_heading: bool = False
+    in_main: bool = False
     wraps_content: bool = False
 
 
@@ -154,6 +157,7 @@ def _child(parent: _Element, name: str, attributes: str) -> _Element:
         mark=max(parent.mark, mark),
         in_link=parent.in_link or name == "a" and "href" in attributes.lower(),
         in_heading=parent.in_heading or name in ("h1", "h2", "h3", "h4", "h5", "h6"),
+        in_main=parent.in_main or mark == Mark.MAIN and "main" in names,
     )
     around = parent.furniture
     if around and (name == "main" or around.name == "form" and name in ("article", "h1")):
@@ -187,4 +191,5 @@ def _line(block: list[tuple[str, _Element]]) -> Line | None:
         box=elements[0].box,
         mark=min(element.mark for element in elements),
         is_heading=elements[0].in_heading,
+        in_main=all(element.in_main for element in elements),
     )

@@ -23,7 +23,8 @@ class LineBlocks:
 
     A window surges at `surge_chars`, or at `surge_share` of the page's peak if that is less, so
     even a one-word article is found. It dives at `dive_chars` or less. A line that is more than
-    `max_link_share` links is a menu entry.
+    `max_link_share` links is a menu entry. Text that the page marks as content counts
+    `mark_weight` times its length against text that is marked less plainly.
     """
 
     window: int = 3
@@ -31,12 +32,26 @@ class LineBlocks:
     surge_share: float = 0.5
     dive_chars: int = 0
     max_link_share: float = 0.7
+    mark_weight: float = 1.5
 
     def main_text(self, html: str) -> str:
-        """Return the lines between the surge and dive points of a page, joined by line feeds."""
-        lines = list(self._stripped(page_lines(html)))
-        stretches = self.stretches([*map(len, lines)])
-        return "\n".join(lines[n] for stretch in stretches for n in stretch)
+        """Return the lines between the surge and dive points of a page, joined by line feeds.
+
+        The sums are taken over the best marked lines, and then over those of each lower mark as
+        well. The wider view wins if its longest stretch outweighs that of the narrower one, so a
+        marked teaser cannot hide an unmarked story. Unmarked text outside a main box is furniture.
+        """
+        lines = page_lines(html)
+        marks = {line.mark for line in lines if line.text}
+        if any(line.in_main for line in lines if line.text):
+            marks.discard(Mark.NONE)
+        kept, longest = [], 0
+        for mark in sorted(marks, reverse=True):
+            texts = list(self._stripped(lines, mark))
+            found = ["\n".join(texts[n] for n in run) for run in self.stretches([*map(len, texts)])]
+            if (length := max(map(len, found), default=0)) > self.mark_weight * longest:
+                kept, longest = found, length
+        return "\n".join(filter(None, kept))
 
     def stretches(self, lengths: Sequence[int]) -> Iterator[list[int]]:
         """Yield for each stretch the numbers of its lines that have a length."""
@@ -50,20 +65,19 @@ class LineBlocks:
                 start, done = max(done, firsts[0]), min(firsts[-1] + self.window, len(lengths))
                 yield [n for n in range(start, done) if lengths[n]]
 
-    def _stripped(self, lines: Sequence[Line]) -> Iterator[str]:
+    def _stripped(self, lines: Sequence[Line], least: Mark) -> Iterator[str]:
         """Yield the texts, with a blank window between boxes, except after a heading.
 
-        Menus, and all that lies outside what the page marks as its content, are blank. Furniture
-        inside an article leaves no gap, and there a linked heading or a lone link is not a menu.
+        Menus, and lines with a mark below `least`, are blank. Furniture inside an article leaves
+        no gap, and there a linked heading or a lone link is not a menu.
         """
-        best = max((line.mark for line in lines if line.text), default=Mark.NONE)
         linked = [sum(line.link_chars) > self.max_link_share * len(line.text) for line in lines]
         last = None
         for n, line in enumerate(lines):
             in_article = line.mark == Mark.ARTICLE
             alone = len(line.link_chars) == 1 and sum(linked[max(n - 1, 0) : n + 2]) == 1
             is_menu = linked[n] and not (in_article and (line.is_heading or alone))
-            if line.text and line.mark == best and not is_menu:
+            if line.text and line.mark >= least and not is_menu:
                 if last and last.box != line.box and not last.is_heading:
                     yield from [""] * self.window
                 last = line
