@@ -40,6 +40,18 @@ def test_texts_without_letters_are_undetermined_and_ties_are_rejected(profiles,
     assert [tuple(row) for row in kept] == [(text, 0) for text in texts if not found[text][2]]
 
 
+def test_rare_labels_do_not_shorten_the_other_dictionaries(table):
+    rows = examples(range(40))
+    # Stray labels, made up for the test, with one short text each.
+    strays = [(f"stray {letter}", f"x{letter}") for letter in "abcdefgh"]
+    alone, beside = (
+        language_id.train_language_profiles(table("text string, lang string", given)).samples
+        for given in (rows, rows + strays)
+    )
+    assert [len(beside[lang]) for lang in alone] == [*map(len, alone.values())]
+    assert beside == alone | {lang: f" {text} ".encode() for text, lang in strays}
+
+
 def test_a_column_of_too_many_languages_is_refused(table):
     docs = table("text string, lang string", examples(range(1)))
     with pytest.raises(ValueError, match="more than 2 languages"):

@@ -84,8 +84,8 @@ def train_language_profiles(
     """Build each language's dictionary from `n_excerpts` excerpts of `excerpt_chars` at most.
 
     Texts and places are chosen by hash, and copies give one excerpt. Rows without a language or
-    a letter are ignored. All dictionaries are cut to the length of the median one, because a
-    longer one would compress any text better. More than `max_languages` are refused.
+    a letter are ignored. A dictionary holds all excerpts of its language, however little text the
+    other languages have. More than `max_languages` are refused.
     """
     text, lang = F.col("text"), F.col("lang")
     examples = docs.select(F.col(lang_col).cast("string"), text_col).toDF("lang", "text")
@@ -121,8 +121,7 @@ def train_language_profiles(
     for language, part in zip(excerpts["lang"].to_pylist(), plain, strict=True):
         parts[language].append(part)
     samples = {language: b"".join(found) for language, found in parts.items() if found}
-    length = int(np.median([*map(len, samples.values())] or [0]))
-    return LanguageProfiles({language: sample[:length] for language, sample in samples.items()})
+    return LanguageProfiles(samples)
 
 
 def identify_language(
