@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.made_up_texts import ODD_TEXTS, prose
-from wordcast.llm.character_model import code_points, symbols_of
+from wordcast.llm.character_model import code_points, symbols_of, train_character_model
 from wordcast.llm.deobfuscation import best_paths, lattice, restore
 from wordcast.llm.toxicity import score_toxicity, train_toxicity_model
 
@@ -66,6 +66,15 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, written):
     assert cost(best_paths(readings, costs, model.characters)) == pytest.approx(cheapest)
 
 
+def test_the_character_model_keeps_every_gram_of_a_varied_corpus(table):
+    letters = np.random.default_rng(0).permuted(np.tile(np.arange(97, 123), (60_000, 1)), axis=1)
+    texts = [bytes(row).decode() for row in letters.tolist()]
+    characters = train_character_model(table("text string", [(text,) for text in texts]))
+    grams = {f"    {text} "[at : at + 5] for text in texts for at in range(len(text) + 1)}
+    assert len(grams) > 1 << 20
+    assert [*map(len, characters.grams)] == [len({gram[n:] for gram in grams}) for n in range(5)]
+
+
 def test_unseen_texts_are_judged_by_their_restored_words(model, table):
     toxic = [f"{prose(900)} {word} {prose(901)}" for word in ("1d10t", "l o s e r", "grobzn")]
     clean = [prose(seed, 30) for seed in range(1000, 1020)] + ODD_TEXTS

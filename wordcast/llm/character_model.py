@@ -68,10 +68,8 @@ class CharacterModel:
         return np.where(symbols == 0, 0, _last(grams, ORDER - 1)), total
 
 
-def train_character_model(
-    docs: DataFrame, text_col: str = "text", max_grams: int = 1 << 20
-) -> CharacterModel:
-    """Count the grams of all documents, and keep the `max_grams` most frequent.
+def train_character_model(docs: DataFrame, text_col: str = "text") -> CharacterModel:
+    """Count the grams of all documents and keep them all, at 16 bytes per distinct gram and order.
 
     Words with digits, symbols or a letter three times in a row are left out, so that the disguises
     in the corpus do not come to look natural.
@@ -80,8 +78,6 @@ def train_character_model(
         map_texts(docs, text_col, "gram long, n long", _count_grams, slice_bytes=4 << 20)
         .groupBy("gram")
         .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "gram")
-        .limit(max_grams)
         .toArrow()
     )
     return CharacterModel.from_counts(counts["gram"].to_numpy(), counts["n"].to_numpy())
