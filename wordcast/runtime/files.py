@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -96,8 +96,14 @@ def remove_own_folder(spark: SparkSession, folder: str) -> None:
     file_system.delete(hadoop_path, True)
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Write `rows` as a new Parquet table and return that table."""
-    rows.write.mode("errorifexists").parquet(path, partitionBy=list(partition_by) or None)
+    writer = rows.write.mode("errorifexists").options(**options or {})
+    writer.parquet(path, partitionBy=list(partition_by) or None)
     table = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return table.select(*rows.columns) if partition_by else table

@@ -7,7 +7,7 @@ removed when the application ends.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -50,10 +50,10 @@ def output_path(spark: SparkSession, output: str | None) -> str:
     return files.require_new(spark, output) if output else scratch_path(spark, "output")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table and return that table."""
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute `rows` once into a scratch table, with these Parquet `options`, and return it."""
     folder = scratch_path(rows.sparkSession, "table")
-    table = files.write_table(rows, folder)
+    table = files.write_table(rows, folder, options=options)
     _table_folders[table] = folder
     return table
 
