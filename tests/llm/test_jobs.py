@@ -19,6 +19,7 @@ TABLES = ("documents", "labels", "benchmark", "embeddings", "pages")
 JOBS = {
     corpus_pipeline.run: None,
     jobs.text_duplicates: "documents",
+    jobs.exact_duplicates: "documents",
     jobs.archive_pages: "pages",
     jobs.benchmark_contamination: "documents",
     jobs.embedding_duplicates: "embeddings",
@@ -59,7 +60,9 @@ def test_there_is_a_row_for_every_input_row_and_none_without_input(result, given
         assert sorted(result(job)[0].to_pylist()) == sorted(given[JOBS[job]][0].to_pylist())
 
 
-@pytest.mark.parametrize("job", [jobs.archive_pages, jobs.benchmark_contamination])
+@pytest.mark.parametrize(
+    "job", [jobs.archive_pages, jobs.benchmark_contamination, jobs.exact_duplicates]
+)
 def test_job_matches_its_sql(result, given, job):
     database = duckdb.connect()
     for name, rows in given.items():

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wordcast.llm import bpe, language_id, language_model, page_archive, quality, toxicity
 from wordcast.llm.decontamination import find_contamination
 from wordcast.llm.embedding_dedup import near_duplicate_vectors
+from wordcast.llm.exact_dedup import exact_duplicate_groups
 from wordcast.llm.examples import in_fold
 from wordcast.llm.main_text import extract_main_text
 from wordcast.llm.minhash_dedup import near_duplicate_groups
@@ -44,6 +45,15 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
 
 
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group identical texts, keep the largest id of each, and report every text's digest."""
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", digest)
+    return exact_duplicate_groups(docs).select(
+        "doc_id", "keep_id", "group_size", "kept", "text_sha256"
+    )
+
+
 def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are linked by sharing 80% of their word pairs."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=2)
