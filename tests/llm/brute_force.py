@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from hashlib import sha256
 from itertools import combinations
 
 import numpy as np
@@ -92,3 +93,70 @@ def unigram_scores(training: Iterable[str | None], docs: Iterable[tuple]) -> lis
         score = math.fsum(math.log10((n + 1) / total) for n in seen)
         report.append((doc_id, len(seen), sum(n > 0 for n in seen), score))
     return report
+
+
+def hard_negatives(rows: Iterable[tuple], is_anchor: Callable[[int], bool]) -> list[tuple]:
+    """Score every anchor against every row of `id, vector, label`, in Python's integers."""
+    usable = [
+        (row_id, [math.floor(256 * x) for x in vector], label)
+        for row_id, vector, label in rows
+        if None not in (row_id, vector, label)
+        and all(x is not None and math.isfinite(x) for x in vector)
+    ]
+    report = []
+    for at, (anchor_id, anchor, own) in enumerate(usable):
+        if not is_anchor(anchor_id):
+            continue
+        ranked = sorted(
+            (-sum(x * y for x, y in zip(anchor, vector, strict=True)), row_id, label)
+            for row_id, vector, label in usable[:at] + usable[at + 1 :]
+            if len(vector) == len(anchor)
+        )
+        others = [(row_id, -score) for score, row_id, label in ranked if label != own]
+        for positive_id, high in [(i, -score) for score, i, label in ranked if label == own][:5]:
+            hard = [(i, score) for i, score in others if 80 * high <= 100 * score <= 100 * high]
+            for rank, (negative_id, score) in enumerate(hard[:5], 1):
+                report.append((anchor_id, positive_id, rank, negative_id, high, score))
+    return report
+
+
+def hashed(*parts: str) -> str:
+    return sha256("".join(parts).encode()).hexdigest()
+
+
+def leaf_of(row: Sequence) -> str:
+    return hashed(*("-" if v is None else f"{len(str(v).encode())}:{v}" for v in row))
+
+
+def fold(leaf: str, proof: Iterable[dict]) -> str:
+    for step in proof:
+        leaf = hashed(step["left"] or "", leaf, step["right"] or "")
+    return leaf
+
+
+def merkle_proofs(docs: Iterable[tuple]) -> list[tuple]:
+    """Return `doc_id, leaf, subroot, root, proof` for `doc_id, source, lang, n_chars, text`."""
+
+    def tree(level: list[str]) -> tuple[str, list[list[dict]]]:
+        proofs, height = [[] for _ in level], 0
+        while len(level) > 1:
+            for n, proof in enumerate(proofs):
+                at = n >> height
+                left = level[at - 1] if at % 2 else None
+                right = None if at % 2 or at + 1 == len(level) else level[at + 1]
+                proof.append({"left": left, "right": right})
+            level = [hashed(*level[at : at + 2]) for at in range(0, len(level), 2)]
+            height += 1
+        return level[0], proofs
+
+    groups = defaultdict(list)
+    for row in sorted(docs, key=lambda row: (row[0] is not None, row[0] or 0, leaf_of(row))):
+        groups[row[2] is not None, (row[2] or "").encode()].append(row)
+    members = [groups[key] for key in sorted(groups)]
+    trees = [tree([*map(leaf_of, rows)]) for rows in members]
+    root, upper = tree([subroot for subroot, _ in trees])
+    return [
+        (row[0], leaf_of(row), subroot, root, lower + rest)
+        for rows, (subroot, proofs), rest in zip(members, trees, upper, strict=True)
+        for row, lower in zip(rows, proofs, strict=True)
+    ]
