@@ -7,7 +7,15 @@ import pytest
 
 from tests.compare import assert_same_rows, rows_of
 from tests.llm import brute_force
-from wordcast.llm.embedding_dedup import near_duplicate_vectors, possible_pairs, quantise
+from wordcast.llm.directions import as_matrix, shelve_by_direction
+from wordcast.llm.embedding_dedup import (
+    may_link,
+    near_duplicate_vectors,
+    outline,
+    possible_pairs,
+    quantise,
+)
+from wordcast.llm.shelves import Shelf, packed
 
 
 @pytest.mark.parametrize("dim", [2, 64, 1500])
@@ -35,6 +43,24 @@ def test_links_near_the_threshold_equal_all_pairs_over_many_tiles(spark, as_on_a
     assert_same_rows(rows_of(found), brute_force.vector_groups(rows, 0.95))
 
 
+def test_most_pairs_of_clustered_tiles_are_skipped_and_none_that_holds_a_link(spark):
+    draw = np.random.default_rng(0)
+    vectors = draw.normal(size=(20, 32))[np.arange(2000) % 20] + 0.2 * draw.normal(size=(2000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = spark.createDataFrame([*enumerate(vectors.tolist())], "node long, vector array<double>")
+
+    def pack(tile):
+        return packed(outline(as_matrix(tile["vector"]))), packed(tile["node"].to_numpy())
+
+    shelves = [*map(Shelf, shelve_by_direction(rows, 50, "nodes binary", pack).inputFiles())]
+    tiles = [(cone, *s.load(n, "nodes")) for s in shelves for n, cone in enumerate(s.outlines)]
+    assert sorted(np.concatenate([nodes for _, nodes in tiles])) == list(range(2000))
+    assert max(len(nodes) for _, nodes in tiles) == 50
+    skipped = [(a, b) for one, a in tiles for other, b in tiles if not may_link(one, other, 0.95)]
+    assert sum(len(a) * len(b) for a, b in skipped) > 0.9 * 2000**2
+    assert all((vectors[a] @ vectors[b].T).max() < 0.95 for a, b in skipped)
+
+
 def test_unsound_vectors_link_with_nothing_and_every_row_is_answered(spark):
     unsound = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]] * 2
     rows = [*enumerate(unsound, 10), (1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1e300, 1.0])]

@@ -5,31 +5,37 @@ of them, Cauchy-Schwarz gives
 
     u . v  <=  scale_u * scale_v * (codes_u . codes_v)  +  |e_u|  +  (1 + |e_u|) * |e_v|
 
-Only the codes are copied to the pairs of tiles. Vectors for which this bound reaches the threshold
-are then fetched in full and compared in double precision. A pair of tiles returns one row per such
-vector, never one per link, and equal vectors are compared only once.
+Pairs for which this bound reaches the threshold are then compared in double precision.
+
+Equal vectors are compared only once. The rest are clustered by direction into tiles, which are
+stored once and never shuffled again. Each tile lies in a cone, and two tiles whose cones are too
+far apart are not even loaded. A task returns one row per linked vector, never one per link.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordcast.llm.batches import Columns, map_groups
+from wordcast.llm import directions
+from wordcast.llm.batches import Columns
 from wordcast.llm.components import least_in_component, local_roots, new_node_ids
-from wordcast.llm.tiles import TILE_PAIR, copy_to_tile_pairs, sides
+from wordcast.llm.shelves import Shelf, map_shelf_pairs, packed, tile_pairs
 from wordcast.operators.joins import lookup
-from wordcast.runtime.scratch import materialize
+from wordcast.runtime.scratch import materialize, release
 
+_TILE = "records binary, vectors binary, copies binary"
+_MATCHES = "node long, n_linked long, root long"
 _STRIP_ROWS = 128
 # Far more than the rounding of the single-precision scales and errors can take from a bound.
 _ROUNDING_SLACK = 1e-5
+_HELD_MATCHES = 1 << 19
 
 
 def near_duplicate_vectors(
@@ -37,7 +43,7 @@ def near_duplicate_vectors(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     min_cosine: float = 0.95,
-    tile_rows: int = 4096,
+    tile_rows: int = 1024,
 ) -> DataFrame:
     """Link all rows whose cosine is at least `min_cosine`, and return one row for each input row.
 
@@ -47,12 +53,13 @@ def near_duplicate_vectors(
     A vector that is null, empty or zero, or has a null or non-finite component, links with
     nothing, and neither do vectors of different lengths. Repeated rows link with each other, and
     are all `kept` if their id is the smallest. A null id is never the smallest unless the whole
-    component has no other. Other columns are ignored. The products grow with the square of the
-    number of distinct vectors, while a task holds two tiles of about `tile_rows`.
+    component has no other. Other columns are ignored, and an empty table gives no rows.
+
+    A task holds two tiles of `tile_rows` at most. If the vectors form no clusters, no pair of
+    tiles can be skipped, and the products grow with the square of their number.
     """
     vector = F.col(vector_col).cast("array<double>")
-    finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    usable = finite & F.exists(vector, lambda x: x != 0)
+    usable = directions.is_finite(vector) & F.exists(vector, lambda x: x != 0)
     digest = F.unhex(F.md5(vector.cast("string")))
     rows = vectors.select(
         F.col(id_col).alias("id"), F.when(usable, digest).alias("digest"), vector.alias("vector")
@@ -65,13 +72,17 @@ def near_duplicate_vectors(
             F.count("*").alias("copies"),
             F.first("vector").alias("vector"),
         )
-        .withColumns({"node": new_node_ids(), "dim": F.size("vector")})
+        .withColumn("node", new_node_ids())
     )
 
-    matches = materialize(_matches(nodes, min_cosine, tile_rows))
+    distinct = nodes.select("node", "copies", "vector")
+    tiles = directions.shelve_by_direction(distinct, tile_rows, _TILE, _pack)
+    link = partial(_link_shelves, min_cosine)
+    matches = materialize(map_shelf_pairs(tiles, tiles, _MATCHES, link))
+    release(tiles)
     links = matches.where("node != root").selectExpr("node AS a", "root AS b")
     degrees = matches.groupBy("node").agg(F.sum("n_linked").alias("n_linked"))
-    groups = least_in_component(nodes.drop("vector", "dim"), links, "least_id")
+    groups = least_in_component(nodes.drop("vector"), links, "least_id")
     groups = lookup(groups, degrees, ["node"], "left")
 
     component_id = F.coalesce("least_id", "id")
@@ -85,7 +96,7 @@ def near_duplicate_vectors(
 
 def quantise(vectors: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     """Return the records `node, scale, error, codes` of the directions of non-zero vectors."""
-    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    units = directions.units(vectors)
     tile = np.empty(len(units), _record_type(units.shape[1]))
     tile["node"], tile["scale"] = nodes, np.abs(units).max(axis=1) / 127
     scale = tile["scale"].astype(np.float64)[:, None]
@@ -94,6 +105,18 @@ def quantise(vectors: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     return tile
 
 
+def outline(vectors: np.ndarray) -> np.ndarray:
+    """Return the radius and then the centre of a cone that holds all the vectors."""
+    centre, radius = directions.cone(directions.units(vectors))
+    return np.append(radius, centre)
+
+
+def may_link(left: np.ndarray, right: np.ndarray, min_cosine: float) -> bool:
+    """Tell from two outlines whether any vector of one tile can be close to one of the other."""
+    gap = directions.angles(left[1:], right[1:]) - left[0] - right[0]
+    return gap <= math.acos(min_cosine) + directions.ANGLE_SLACK
+
+
 def possible_pairs(
     left: np.ndarray, right: np.ndarray, min_cosine: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -113,71 +136,67 @@ def possible_pairs(
         yield start + rows, (bounds >= needed[rows, None]) & (near["node"] != right["node"])
 
 
-def _matches(nodes: DataFrame, min_cosine: float, tile_rows: int) -> DataFrame:
-    """Return `node, n_linked, root` per linked node and pair of tiles."""
-    sizes = nodes.groupBy("dim").agg(F.ceil(F.count("*") / tile_rows).alias("n_tiles"))
-    tiled = lookup(nodes.select("node", "dim", "copies", "vector"), materialize(sizes), ["dim"])
-    tiled = tiled.withColumn("tile", F.pmod("node", "n_tiles"))
-    packed = "dim int, tile long, n_tiles long, records binary"
-    tiles = map_groups(tiled, ["dim", "tile"], packed, _pack)
-    suspects = map_groups(
-        copy_to_tile_pairs(tiles, F.col("n_tiles")),
-        ["dim", *TILE_PAIR],
-        "node long, low_tile long, high_tile long",
-        partial(_screen, min_cosine),
-    )
-    return map_groups(
-        lookup(suspects, tiled, ["node"]),
-        ["dim", *TILE_PAIR],
-        "node long, n_linked long, root long",
-        partial(_confirm, min_cosine),
-    )
-
-
 def _record_type(dim: int) -> np.dtype:
     return np.dtype([("node", "<i8"), ("scale", "<f4"), ("error", "<f4"), ("codes", "i1", (dim,))])
 
 
-def _matrix(group: pa.Table) -> np.ndarray:
-    """Return the vectors, each scaled by a power of two so that no square over- or underflows."""
-    vectors = pc.list_flatten(group["vector"]).to_numpy().reshape(len(group), -1)
-    _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
-    return np.ldexp(vectors, -exponents)
-
-
 def _pack(tile: pa.Table) -> Columns:
-    records = quantise(_matrix(tile), tile["node"].to_numpy())
-    return *([tile[name][0].as_py()] for name in ("dim", "tile", "n_tiles")), [records.tobytes()]
-
-
-def _screen(min_cosine: float, pair: pa.Table) -> Columns:
-    """List the nodes of two packed tiles that may have a link between these tiles."""
-    record = _record_type(pair["dim"][0].as_py())
-    left, right = (np.frombuffer(pair["records"][row].as_py(), record) for (row,) in sides(pair))
-    in_left, in_right = np.zeros(len(left), bool), np.zeros(len(right), bool)
-    for rows, possible in possible_pairs(left, right, min_cosine):
-        in_left[rows] = possible.any(axis=1)
-        in_right |= possible.any(axis=0)
-    nodes = np.union1d(left["node"][in_left], right["node"][in_right])
-    return nodes, *(np.full(len(nodes), pair[name][0].as_py()) for name in TILE_PAIR)
-
-
-def _confirm(min_cosine: float, suspects: pa.Table) -> Columns:
-    """Recompute the possible pairs in full precision, count the links and merge their ends."""
-    vectors, nodes = _matrix(suspects), suspects["node"].to_numpy()
-    records, norms = quantise(vectors, nodes), np.linalg.norm(vectors, axis=1)
-    copies, tile = suspects["copies"].to_numpy(), suspects["tile"].to_numpy()
-    left, right = sides(suspects)
-    n_linked, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    for rows, possible in possible_pairs(records[left], records[right], min_cosine):
-        for a, mask in zip(left[rows], possible, strict=True):
-            mask &= (tile[right] != tile[a]) | (right > a)
-            partners = right[mask]
-            mask[mask] = vectors[partners] @ vectors[a] / (norms[partners] * norms[a]) >= min_cosine
-        row, column = np.nonzero(possible)
-        a, b = left[rows[row]], right[column]
-        np.add.at(n_linked, a, copies[b])
-        np.add.at(n_linked, b, copies[a])
-        roots = local_roots(len(nodes), roots[a], roots[b])[roots]
-    linked = n_linked > 0
-    return nodes[linked], n_linked[linked], nodes[roots[linked]]
+    vectors = directions.rescaled(directions.as_matrix(tile["vector"]))
+    records = quantise(vectors, tile["node"].to_numpy())
+    return [*map(packed, (outline(vectors), records, vectors, tile["copies"].to_numpy()))]
+
+
+def _link_shelves(min_cosine: float, left: Shelf, right: Shelf) -> Iterator[Columns]:
+    """Yield the `_MATCHES` of the nodes that have a link between two shelves."""
+    load, held = lru_cache(maxsize=4)(Shelf.load), []
+    for a, b in tile_pairs(left, right):
+        if not may_link(left.outlines[a], right.outlines[b], min_cosine):
+            continue
+        (ours,), (theirs,) = load(left, a, "records"), load(right, b, "records")
+        possible = np.zeros((len(ours), len(theirs)), bool)
+        for rows, mask in possible_pairs(ours, theirs, min_cosine):
+            possible[rows] = mask
+        if left is right and a == b:
+            possible = np.triu(possible)
+        if possible.any():
+            full = load(left, a, "vectors", "copies"), load(right, b, "vectors", "copies")
+            vectors, copies = zip(*full, strict=True)
+            nodes = np.append(ours["node"], theirs["node"])
+            held.append(_summarise(_confirm(possible, *vectors, min_cosine), nodes, *copies))
+            if sum(matches.shape[1] for matches in held) > _HELD_MATCHES:
+                held = [_merge(held)]
+    if held:
+        yield _merge(held)
+
+
+def _confirm(
+    possible: np.ndarray, left: np.ndarray, right: np.ndarray, min_cosine: float
+) -> np.ndarray:
+    """Recompute the possible pairs in double precision, and unmark those that fall short."""
+    left_norms, right_norms = np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1)
+    for a in np.flatnonzero(possible.any(axis=1)):
+        b = np.flatnonzero(possible[a])
+        possible[a, b] = right[b] @ left[a] / (right_norms[b] * left_norms[a]) >= min_cosine
+    return possible
+
+
+def _summarise(
+    linked: np.ndarray, nodes: np.ndarray, left_copies: np.ndarray, right_copies: np.ndarray
+) -> np.ndarray:
+    """Count the rows that each node of two tiles links to, and merge the ends of the links."""
+    a, b = np.nonzero(linked)
+    n_linked = np.zeros(len(nodes), np.int64)
+    np.add.at(n_linked, a, right_copies[b])
+    np.add.at(n_linked, len(linked) + b, left_copies[a])
+    roots = local_roots(len(nodes), a, len(linked) + b)
+    return np.stack([nodes, n_linked, nodes[roots]])[:, n_linked > 0]
+
+
+def _merge(held: list[np.ndarray]) -> np.ndarray:
+    """Reduce the matches of several pairs of tiles to one for each node."""
+    listed, counts, roots = np.hstack(held)
+    nodes, node_no = np.unique(listed, return_inverse=True)
+    n_linked = np.zeros(len(nodes), np.int64)
+    np.add.at(n_linked, node_no, counts)
+    merged = local_roots(len(nodes), node_no, np.searchsorted(nodes, roots))
+    return np.stack([nodes, n_linked, nodes[merged]])
