@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from random import Random
+
 import pytest
 
 from tests.llm.made_up_texts import words
@@ -9,6 +11,8 @@ from wordcast.llm.main_text import LineBlocks, extract_main_text
 
 ONE, TWO, CHAT = (" ".join(words(seed, 60)) for seed in range(3))
 MENU = "<ul>" + '<li><a href="/">Somewhere else</a>' * 5 + "</ul>"
+NOTICE = "All rights reserved. " * 12
+STORY, TOLD = f"<h1>Title</h1><p>{ONE}</p><p>{TWO}</p>", f"Title\n{ONE}\n{TWO}"
 PAGES = {
     "semantic": (
         f"<head><title>T</title><style>p{{}}</style><script>a='</p>{CHAT}'</script></head>"
@@ -30,7 +34,44 @@ PAGES = {
     ),
     "wrapped in a form": (f"<form>{MENU}<h1>Title</h1><p>{ONE}</form>", f"Title\n{ONE}"),
     "layout classes": (f'<div class="has-sidebar"><p>{ONE}</div>', ONE),
-    "short article": (f"<main>Hi</main><div>{CHAT}</div>", "Hi"),
+    "story after a stub of a main box": (f"<main>Skip</main><div>{ONE}</div>", ONE),
+    "misleading class on the article": (
+        f'<article class="post comments-open">{STORY}</article><div>{NOTICE}</div>',
+        TOLD,
+    ),
+    "inside a layout box": (f'<div class="layout sidebar-right">{STORY}</div><p>{NOTICE}', TOLD),
+    "inside a header box": (
+        f'<div class="sticky-header"><nav>Up</nav><article>{STORY}</article></div><p>{NOTICE}',
+        TOLD,
+    ),
+    "sections named for their topic": (
+        f'<article>{STORY}<h2 id="social-history">Past</h2><section id="related-work"><p>Yes.',
+        f"{TOLD}\nPast\nYes.",
+    ),
+    "short closing section": (
+        f'<main><section id="story">{STORY}</section><section id="end"><p>End.</section></main>',
+        f"{TOLD}\nEnd.",
+    ),
+    "short article and a long notice": (
+        f'<article><p>Closed today.</article><div class="legal">{NOTICE}</div>',
+        "Closed today.",
+    ),
+    "longer comments under an unknown name": (
+        f'<article><p>{ONE}</article><div id="disqus_thread">' + f"<p>{CHAT}" * 9,
+        ONE,
+    ),
+    "a story under a doubtful name still surges": (
+        f'<article><h1>Title</h1><p>So.</p><div class="share-enabled"><p>{ONE}<p>{TWO}</div>'
+        '<div class="share-bar">Tell a friend.</div></article>',
+        f"Title\nSo.\n{ONE}\n{TWO}",
+    ),
+    "loose labels around the story": (f"Home<br>News<br>Shop{STORY}Top<br>Map<br>Jobs", TOLD),
+    "table inside an unmarked story": (
+        f"<div><p>{ONE}<table><tr><td>1<td>2<td>3<td>4</table><p>{TWO}<p>End.</div>",
+        f"{ONE}\n1\n2\n3\n4\n{TWO}\nEnd.",
+    ),
+    "inline furniture": (f'<p>{ONE} <span class="ad">Buy!</span> So.', f"{ONE} So."),
+    "only comments": ('<div class="comments">' + f'<div class="comment">{CHAT}' * 5000, ""),
     "short end after furniture": (
         f"<article><p>{ONE}</p><aside>{MENU}</aside><p>End.</p></article>",
         f"{ONE}\nEnd.",
@@ -77,6 +118,59 @@ def test_stretches_run_from_a_surge_to_the_dives_around_it():
     assert list(LineBlocks().stretches(lengths)) == [[4, 5, 7, 8], [16]]
 
 
+def test_stretches_equal_those_found_by_walking_out_from_each_surge():
+    for seed in range(2000):
+        draw = Random(seed)
+        lengths = [400, *draw.choices([0, 0, 0, 4, 12, 40, 90, 300], k=draw.randint(2, 25))]
+        draw.shuffle(lengths)
+        windows = [range(start, start + 3) for start in range(len(lengths) - 2)]
+        height = {window: sum(lengths[n] for n in window) for window in windows}
+        dive, surge = max(height.values()) * 0.1, max(height.values()) * (1 / 3)
+        walls = {n for w in windows if height[w] <= dive for n in w if 3 * lengths[n] <= dive}
+        expected = set()
+        for start in set(range(len(lengths))) - walls:
+            first = max((n for n in walls if n < start), default=-1) + 1
+            end = min((n for n in walls if n > start), default=len(lengths))
+            if sum(lengths[start : min(start + 3, end)]) >= surge:
+                expected.update(n for n in range(first, end) if lengths[n])
+        assert sum(LineBlocks().stretches(lengths), []) == sorted(expected)
+
+
+def nameless_page(seed: int) -> tuple[str, str]:
+    """Make up a page of plain boxes with meaningless classes or none, and its article."""
+    draw = Random(seed)
+
+    def text(least: int, most: int) -> str:
+        return " ".join(words(draw.getrandbits(32), draw.randint(least, most)))
+
+    def box(content: str) -> str:
+        attribute = f' class="k{draw.getrandbits(20)}"' if seed % 2 else ""
+        return f"<div{attribute}>{content}</div>"
+
+    def furniture() -> str:
+        links = [f'<a href="/">{text(1, 5)}</a>' for _ in range(draw.randint(3, 12))]
+        pieces = [" | ".join(links), "<ul><li>" + "<li>".join(links) + "</ul>", text(3, 50)]
+        pieces += [f"<p>{text(3, 12)}</p><p>{text(3, 12)}</p>", f"<p>{text(5, 60)}</p>"]
+        return "".join(map(box, draw.sample(pieces, draw.randint(1, 4))))
+
+    body = [text(40, 150), text(40, 150), *(text(1, 90) for _ in range(draw.randrange(8)))]
+    draw.shuffle(body)
+    title, pattern = text(1, 9), draw.choice(["<p>%s</p>", "<div>%s</div>", "%s<br><br>"])
+    story = box(f"<h1>{title}</h1>" + "".join(pattern % part for part in body))
+    return furniture() + draw.choice([box, str])(story + furniture()), "\n".join([title, *body])
+
+
+def test_the_distribution_alone_finds_the_article_of_pages_without_names():
+    for html, article in map(nameless_page, range(500)):
+        assert LineBlocks().main_text(html) == article
+
+
+def test_without_surge_and_dive_even_named_furniture_would_stay():
+    html, article = PAGES["semantic"]
+    assert LineBlocks(surge_share=0, dive_share=0).main_text(html).count(CHAT) == 6
+    assert CHAT not in article
+
+
 def test_every_page_gets_a_text(table):
     html = [None, "", "plain", "plain", f"<p>{ONE}" * 3000]
     texts = extract_main_text(table("html string, text int", [(page, 0) for page in html]))

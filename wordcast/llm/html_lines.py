@@ -1,12 +1,19 @@
-"""Strip the markup from a page, leaving one line for each block of text."""
+"""Strip the markup from a page, leaving one line for each block of visible text.
+
+Nothing that a reader sees is dropped here. What the markup says about a line, such as that it lies
+in a footer or an article, stays with it as a hint.
+"""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from enum import IntEnum
+from functools import lru_cache
 from html import unescape
+from itertools import takewhile
 
 # Elements of the HTML standard, by how they bear on a page's text.
 _BLOCKS = frozenset(
@@ -16,10 +23,10 @@ _BLOCKS = frozenset(
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = "iframe|noembed|noframes|noscript|script|style|textarea|title"
-_FURNITURE = frozenset(
-    "aside audio button canvas dialog footer form label menu nav object select svg template "
-    "video".split()
-)
+_CONTROLS = frozenset("audio button canvas label object select svg template video".split())
+_FURNITURE = frozenset("aside dialog footer menu nav".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre".split())
 _ENDED_BY_SIBLING = frozenset("a dd dt li option p td th tr".split())
 _BOXES = frozenset("article div main section table".split())
 # Words in a class, id or role that mark a page's furniture.
@@ -34,6 +41,10 @@ _CONTENT_WORDS = frozenset("article content main".split())
 # After these words a name tells what an element has or lacks, not what it is.
 _QUALIFIERS = frozenset("category has no tag with without".split())
 
+# What text is worth under a name that says furniture and nothing else ("comments"), that ends in
+# such a word ("user-comments"), or that merely has one ("comments-open").
+_PLAIN_NAME, _LIKELY_NAME, _DOUBTFUL_NAME = 0.02, 0.15, 0.35
+
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
     r"<!--(?:-?>|.*?(?:--!?>|\Z))"
@@ -56,35 +67,53 @@ class Mark(IntEnum):
     ARTICLE = 2
 
 
+@dataclass(eq=False, slots=True)
+class Furniture:
+    """An element whose name suggests furniture, the `weight` of that name, and the next such."""
+
+    weight: float
+    outer: Furniture | None
+
+
+@dataclass(eq=False, slots=True)
+class Box:
+    """An element that lays out the page. A `main` or `article` element is one box throughout."""
+
+    parent: Box | None
+    name: str
+    classes: str
+
+
 @dataclass(frozen=True, slots=True)
 class Line:
-    """A block of text, empty if it was furniture, and the length of each link in it.
+    """A block of text, the length of each link in it, and what lies around it.
 
-    `box` numbers the layout box around it. Like siblings are one box, and so is a whole article.
-    `in_main` tells whether it lies in a box that the page calls its main one.
+    `prose` names the paragraph, heading or list element of the text, and is empty for loose text.
     """
 
     text: str
     link_chars: list[int]
-    box: int
+    prose: str
+    box: Box
     mark: Mark
-    is_heading: bool
-    in_main: bool
+    furniture: Furniture | None
+
+    @property
+    def is_heading(self) -> bool:
+        """Whether the line is a heading of any rank."""
+        return self.prose in _HEADINGS
 
 
 @dataclass(slots=True)
 class _Element:
-    """`furniture` is the outermost such element around it, unless that one wraps the content."""
-
     name: str
+    box: Box
     parent: _Element | None = None
-    furniture: _Element | None = None
-    box: int = 0
+    furniture: Furniture | None = None
     mark: Mark = Mark.NONE
+    prose: str = ""
     in_link: bool = False
-    in_heading: bool = False
-    in_main: bool = False
-    wraps_content: bool = False
+    hidden: bool = False
 
 
 def page_lines(html: str) -> list[Line]:
@@ -98,7 +127,7 @@ def page_lines(html: str) -> list[Line]:
         elif tag["name"]:
             page.open(tag["name"].lower(), tag["attributes"])
     page.add_text(html[done:])
-    return [line for block in page.blocks if (line := _line(block))]
+    return [line for block in page.blocks for line in _lines(block)]
 
 
 class _Page:
@@ -106,13 +135,13 @@ class _Page:
 
     def __init__(self) -> None:
         self.blocks: list[list[tuple[str, _Element]]] = [[]]
-        self._current = _Element("")
+        self._current = _Element("", Box(None, "", ""))
         self._n_open: Counter[str] = Counter()
 
     def add_text(self, text: str) -> None:
         if "&" in text:
             text = unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text))
-        if text:
+        if text and not self._current.hidden:
             self.blocks[-1].append((text, self._current))
 
     def open(self, name: str, attributes: str) -> None:
@@ -141,55 +170,76 @@ class _Page:
 
 
 def _child(parent: _Element, name: str, attributes: str) -> _Element:
-    words, hidden = _hints(attributes) if name not in ("html", "body") else (set(), False)
-    is_header = name == "header" or "header" in words
-    named_furniture = bool(words & _FURNITURE_WORDS) or is_header and not parent.mark
-    names = {name, *words} if name in _BOXES and not named_furniture else set()
-    mark = Mark.NONE
-    if names & {"article", "main"} and (name in ("article", "main") or words <= _CONTENT_WORDS):
-        mark = Mark.ARTICLE if name == "article" else Mark.MAIN
-    opens_box = name in _BOXES and parent.mark != Mark.ARTICLE
-    element = _Element(
+    weight, mark, classes, hidden = _hints(name, attributes, parent.mark > Mark.NONE)
+    furniture = None if name == "main" else parent.furniture
+    if weight < 1 and parent.prose != "pre":
+        furniture = Furniture(weight, furniture)
+    opens_box = name in _BOXES and parent.box.name not in ("article", "main") or name == "article"
+    return _Element(
         name,
+        Box(parent.box, name, classes) if opens_box else parent.box,
         parent,
-        parent.furniture,
-        box=hash((parent.box, name, attributes)) if opens_box else parent.box,
+        furniture,
         mark=max(parent.mark, mark),
+        prose=name if name in _PROSE else parent.prose,
         in_link=parent.in_link or name == "a" and "href" in attributes.lower(),
-        in_heading=parent.in_heading or name in ("h1", "h2", "h3", "h4", "h5", "h6"),
-        in_main=parent.in_main or mark == Mark.MAIN and "main" in names,
+        hidden=parent.hidden and name != "main" or hidden or name in _CONTROLS,
     )
-    around = parent.furniture
-    if around and (name == "main" or around.name == "form" and name in ("article", "h1")):
-        around.wraps_content, element.furniture = True, None
-    if not element.furniture and (hidden or named_furniture or name in _FURNITURE):
-        element.furniture = element
-    return element
 
 
-def _hints(attributes: str) -> tuple[set[str], bool]:
-    """Return the words of an element's class, id and role, and whether it is hidden."""
+@lru_cache(maxsize=256)
+def _hints(name: str, attributes: str, in_content: bool) -> tuple[float, Mark, str, bool]:
+    """Return the weight and mark that an element's names give, its classes, and if it is hidden."""
+    if name in ("html", "body"):
+        return 1.0, Mark.NONE, "", False
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-    words: set[str] = set()
-    for label in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
-        for word in map(str.lower, _NAME_WORD.findall(label)):
-            if word in _QUALIFIERS:
-                break
-            words.add(word)
+    labels = [
+        (key, _label_words(label))
+        for key in ("class", "id", "role")
+        for label in values.get(key, "").split()
+    ]
+    weights = [_label_weight(name, *label, in_content) for label in labels]
+    if name in _FURNITURE or name == "header" and not in_content:
+        weights.append(_PLAIN_NAME)
+    elif name == "form":
+        weights.append(_LIKELY_NAME)
+
+    words = {word for _, label in labels for word in label}
+    named_main = name in _BOXES and words & {"article", "main"} and words <= _CONTENT_WORDS
+    mark = Mark.MAIN if name == "main" or named_main else Mark.NONE
     hidden = "hidden" in values or values.get("aria-hidden") == "true"
-    return words, hidden or bool(_INVISIBLE.search(values.get("style", "")))
-
-
-def _line(block: list[tuple[str, _Element]]) -> Line | None:
-    elements = [element for text, element in block if not text.isspace()]
-    if not elements:
-        return None
-    shown = [(text, e) for text, e in block if not e.furniture or e.furniture.wraps_content]
-    return Line(
-        text=" ".join("".join(text for text, _ in shown).split()),
-        link_chars=[len(text.strip()) for text, element in shown if element.in_link],
-        box=elements[0].box,
-        mark=min(element.mark for element in elements),
-        is_heading=elements[0].in_heading,
-        in_main=all(element.in_main for element in elements),
+    return (
+        min(weights, default=1.0),
+        Mark.ARTICLE if name == "article" else mark,
+        values.get("class", ""),
+        hidden or bool(_INVISIBLE.search(values.get("style", ""))),
     )
+
+
+def _label_words(label: str) -> list[str]:
+    words = map(str.lower, _NAME_WORD.findall(label))
+    return list(takewhile(lambda word: word not in _QUALIFIERS, words))
+
+
+def _label_weight(name: str, key: str, words: list[str], in_content: bool) -> float:
+    """Weigh one class, id or role. Headings and the ids of sections are named for their topic."""
+    hits = [w in _FURNITURE_WORDS or w == "header" and not in_content for w in words if w != name]
+    if hits and all(hits):
+        return _PLAIN_NAME
+    if not any(hits) or name in _HEADINGS or name not in _BLOCKS:
+        return 1.0
+    if hits[-1]:
+        return _LIKELY_NAME
+    return 1.0 if (name, key) == ("section", "id") else _DOUBTFUL_NAME
+
+
+def _lines(block: list[tuple[str, _Element]]) -> Iterator[Line]:
+    """Yield a block as one line, and each piece of inline furniture in it as a line of its own."""
+    parts: dict[Furniture | None, list[tuple[str, _Element]]] = {}
+    for piece in block:
+        parts.setdefault(piece[1].furniture, []).append(piece)
+    for furniture, pieces in parts.items():
+        if first := next((element for text, element in pieces if not text.isspace()), None):
+            words = "".join(text for text, _ in pieces).split()
+            links = [len(text.strip()) for text, element in pieces if element.in_link]
+            yield Line(" ".join(words), links, first.prose, first.box, first.mark, furniture)

@@ -1,8 +1,12 @@
 """Extract the article of a web page from the distribution of text over its lines.
 
-Stripping the markup leaves a line for each block of text, and blank lines where there were menus,
-other furniture or the borders of layout boxes. Line lengths are summed over a sliding window. Text
-is kept around every place where that sum surges, as far on both sides as where it dives.
+Stripping the markup leaves a line for each block of visible text. Line lengths are summed over a
+window that slides along every flow of lines. The page's highest sum sets two levels, and text is
+kept around each place where the sums surge above one, as far as where they dive below the other.
+
+Tags and class names never remove a line. They only weigh its length, and once the peak is found,
+only as far as they set the line apart from the peak. So a misleading name around the whole article
+costs nothing, and a page without any names is read by its distribution alone.
 """
 
 from __future__ import annotations
@@ -14,76 +18,77 @@ from itertools import groupby
 from pyspark.sql import DataFrame
 
 from wordcast.llm.batches import annotate
-from wordcast.llm.html_lines import Line, Mark, page_lines
+from wordcast.llm.html_lines import Mark, page_lines
+from wordcast.llm.text_flows import Flow, flows_of, menus, name_weights
+
+# In the search for the peak, text counts this much by how plainly the page calls it content.
+_MARK_WEIGHTS = {Mark.NONE: 1, Mark.MAIN: 2, Mark.ARTICLE: 4}
+# Afterwards, text that is marked less plainly than the peak counts this much.
+_LESSER_MARK = 0.05
+# A page is nothing but furniture if all its sums lie under such names and weigh less than this.
+_LOWEST_NAMED_PEAK = 20
 
 
 @dataclass(frozen=True)
 class LineBlocks:
-    """The window in lines, and the levels of a surge and of a dive.
-
-    A window surges at `surge_chars`, or at `surge_share` of the page's peak if that is less, so
-    even a one-word article is found. It dives at `dive_chars` or less. A line that is more than
-    `max_link_share` links is a menu entry. Text that the page marks as content counts
-    `mark_weight` times its length against text that is marked less plainly.
-    """
+    """The window in lines, and the levels of a surge and a dive as shares of the page's peak."""
 
     window: int = 3
-    surge_chars: int = 240
-    surge_share: float = 0.5
-    dive_chars: int = 0
-    max_link_share: float = 0.7
-    mark_weight: float = 1.5
+    surge_share: float = 1 / 3
+    dive_share: float = 0.1
 
     def main_text(self, html: str) -> str:
         """Return the lines between the surge and dive points of a page, joined by line feeds.
 
-        The sums are taken over the best marked lines, and then over those of each lower mark as
-        well. The wider view wins if its longest stretch outweighs that of the narrower one, so a
-        marked teaser cannot hide an unmarked story. Unmarked text outside a main box is furniture.
+        Lines between two stretches are kept too, unless they are menus or weigh less. If the peak
+        lies in a named part of an article, the article's own text is held to its own levels.
         """
         lines = page_lines(html)
-        marks = {line.mark for line in lines if line.text}
-        if any(line.in_main for line in lines if line.text):
-            marks.discard(Mark.NONE)
-        kept, longest = [], 0
-        for mark in sorted(marks, reverse=True):
-            texts = list(self._stripped(lines, mark))
-            found = ["\n".join(texts[n] for n in run) for run in self.stretches([*map(len, texts)])]
-            if (length := max(map(len, found), default=0)) > self.mark_weight * longest:
-                kept, longest = found, length
-        return "\n".join(filter(None, kept))
-
-    def stretches(self, lengths: Sequence[int]) -> Iterator[list[int]]:
-        """Yield for each stretch the numbers of its lines that have a length."""
-        starts = range(1 - self.window, len(lengths))
-        sums = [sum(lengths[max(start, 0) : start + self.window]) for start in starts]
-        surge = min(self.surge_chars, self.surge_share * max(sums, default=0))
-        blocks, done = zip(starts, sums, strict=True), 0
-        for above, run in groupby(blocks, lambda block: block[1] > self.dive_chars):
-            firsts, heights = zip(*run, strict=True)
-            if above and max(heights) >= surge:
-                start, done = max(done, firsts[0]), min(firsts[-1] + self.window, len(lengths))
-                yield [n for n in range(start, done) if lengths[n]]
-
-    def _stripped(self, lines: Sequence[Line], least: Mark) -> Iterator[str]:
-        """Yield the texts, with a blank window between boxes, except after a heading.
-
-        Menus, and lines with a mark below `least`, are blank. Furniture inside an article leaves
-        no gap, and there a linked heading or a lone link is not a menu.
+        flows = flows_of(lines)
+        if not (leader := self._leader(flows)):
+            return ""
+        peak, kept, peers = max(self.sums(leader.lengths)), set(), []
+        for flow, weight in zip(flows, name_weights(flows, leader.furniture), strict=True):
+            weight *= _LESSER_MARK if flow.mark < leader.mark else 1
+            hosts_peak = weight == 1 and flow.mark and flow.box is leader.box
+            lengths = [weight * length for length in flow.lengths]
+            for stretch in self.stretches(lengths, None if hosts_peak else peak):
+                kept.update(flow.line_nos[n] for n in stretch)
+            peers += flow.line_nos if weight == 1 else []
+        inner, is_menu = range(min(kept), max(kept)), menus(lines)
+        kept.update(n for n in peers if n in inner and not is_menu[n])
+        return "\n".join(lines[n].text for n in sorted(kept))
+
+    def sums(self, lengths: Sequence[float]) -> list[float]:
+        """Return the sum of the window that starts at each line. Fewer lines are one window."""
+        starts = range(max(len(lengths) - self.window, 0) + 1)
+        return [sum(lengths[start : start + self.window]) for start in starts]
+
+    def stretches(self, lengths: Sequence[float], peak: float | None = None) -> Iterator[list[int]]:
+        """Yield the numbers of the lines with a length in each stretch that holds a surge.
+
+        Stretches end at dive points: lines of a diving window that are themselves that low.
         """
-        linked = [sum(line.link_chars) > self.max_link_share * len(line.text) for line in lines]
-        last = None
-        for n, line in enumerate(lines):
-            in_article = line.mark == Mark.ARTICLE
-            alone = len(line.link_chars) == 1 and sum(linked[max(n - 1, 0) : n + 2]) == 1
-            is_menu = linked[n] and not (in_article and (line.is_heading or alone))
-            if line.text and line.mark >= least and not is_menu:
-                if last and last.box != line.box and not last.is_heading:
-                    yield from [""] * self.window
-                last = line
-                yield line.text
-            elif not in_article:
-                yield ""
+        sums = self.sums(lengths)
+        surge, dive = (share * (peak or max(sums)) for share in (self.surge_share, self.dive_share))
+
+        def is_dive_point(n: int) -> bool:
+            around = sums[max(n - self.window + 1, 0) : n + 1]
+            return lengths[n] * self.window <= dive and min(around) <= dive
+
+        for dives, run in groupby(range(len(lengths)), is_dive_point):
+            stretch = list(run)
+            if not dives and max(self.sums([lengths[n] for n in stretch])) >= surge:
+                yield [n for n in stretch if lengths[n]]
+
+    def _leader(self, flows: Sequence[Flow]) -> Flow | None:
+        """Return the first flow with the highest weighted sum, if the page has any content."""
+        leader, peak = None, 0.0
+        for flow, weight in zip(flows, name_weights(flows), strict=True):
+            height = max(self.sums(flow.lengths)) * weight * _MARK_WEIGHTS[flow.mark]
+            if height > peak and (weight == 1 or height >= _LOWEST_NAMED_PEAK):
+                leader, peak = flow, height
+        return leader
 
 
 DEFAULT_BLOCKS = LineBlocks()
@@ -94,8 +99,9 @@ def extract_main_text(
 ) -> DataFrame:
     """Add `text`: the article's blocks in page order, one per line, with single spaces in each.
 
-    Character references are decoded. Null or empty html, or a page of nothing but furniture,
-    gives an empty text. Every row is kept, and a column named `text` is replaced.
+    Character references are decoded, and pages and blocks of any length are taken whole. Null or
+    empty html, or a page of nothing but furniture, gives an empty text. Every row is kept,
+    repeated ones too, a column named `text` is replaced, and an empty table gives no rows.
     """
     return annotate(
         pages, html_col, "text string", lambda html: [[*map(blocks.main_text, html.to_pylist())]]
