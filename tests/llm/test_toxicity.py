@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import math
+import re
+from collections import Counter
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.made_up_texts import ODD_TEXTS, prose
 from wordcast.llm.character_model import code_points, symbols_of, train_character_model
 from wordcast.llm.deobfuscation import best_paths, lattice, restore
-from wordcast.llm.toxicity import score_toxicity, train_toxicity_model
+from wordcast.llm.noisy_or import may_be_selected, select_cues
+from wordcast.llm.toxicity import STEM_BYTES, score_toxicity, train_toxicity_model
+from wordcast.llm.words import Words, mix
 
 INSULTS = ["idiot", "worthless", "loser", "stupid"]
 
@@ -66,13 +72,80 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, written):
     assert cost(best_paths(readings, costs, model.characters)) == pytest.approx(cheapest)
 
 
-def test_the_character_model_keeps_every_gram_of_a_varied_corpus(table):
+def test_a_long_segment_is_decoded_as_one_sweep_over_all_of_it_would(model):
+    draw = np.random.default_rng(0)
+    parts = ["stuuuup1d", "karumi", "1", "o o", "l0$3r", "-", "h3ll0", "t*", "4444"]
+    written = ["".join(draw.choice(parts, 90)), "1d" * 150 + "0t", "s" + "t" * 300 + "up1d"]
+    readings, costs = lattice(code_points(pa.array(written)))
+
+    def cheapest(costs: np.ndarray) -> float:
+        states = {0: 0.0}
+        for options, prices in zip(readings, costs.astype(float), strict=True):
+            earlier, states = states, {}
+            for (context, total), n in product(earlier.items(), np.flatnonzero(prices < np.inf)):
+                if options[n] >= 0:
+                    step = np.array([context]), symbols_of(options[n : n + 1])
+                    (context,), (surprise,) = model.characters.advance(*step)
+                    total += surprise
+                states[context] = min(states.get(context, np.inf), total + prices[n])
+        return min(states.values())
+
+    on_path = readings == best_paths(readings, costs, model.characters)[:, None]
+    assert cheapest(np.where(on_path, costs, np.inf)) == pytest.approx(cheapest(costs))
+    padded = pa.array(["karu" * 22 + "#" * n + "stuuuup1d" for n in range(1, 9)])
+    assert all(text.endswith("#stupid") for text in restore(padded, model.characters).to_pylist())
+
+
+def test_the_character_model_counts_every_gram_of_any_corpus_in_the_same_room(table):
     letters = np.random.default_rng(0).permuted(np.tile(np.arange(97, 123), (60_000, 1)), axis=1)
     texts = [bytes(row).decode() for row in letters.tolist()]
-    characters = train_character_model(table("text string", [(text,) for text in texts]))
-    grams = {f"    {text} "[at : at + 5] for text in texts for at in range(len(text) + 1)}
+    for some, least_exact in ((texts[:3000], 0.99), (texts, 0.5)):
+        characters = train_character_model(table("text string", [(text,) for text in some]))
+        grams = Counter(f"    {text} "[at : at + 5] for text in some for at in range(27))
+        symbols = symbols_of(code_points(pa.array([*grams]))).reshape(-1, 6)[:, :5]
+        seen = characters.counts(symbols @ 4096 ** np.arange(4, -1, -1))[0][-1]
+        excess = seen - [*grams.values()]
+        assert excess.min() == 0 and (excess == 0).mean() > least_exact
+        assert characters.table.sum(dtype=float) == 20 * grams.total()
+        assert characters.table.nbytes == 16 << 20
     assert len(grams) > 1 << 20
-    assert [*map(len, characters.grams)] == [len({gram[n:] for gram in grams}) for n in range(5)]
+
+
+def test_the_gain_bound_passes_every_cue_that_selection_would_take(table):
+    draw = np.random.default_rng(0)
+    listed = [(draw.zipf(1.3, 30) % 500).tolist() for _ in range(100)]
+    in_negatives, rows = draw.integers(0, 60, 500), []
+    for cue in {cue for cues in listed for cue in cues}:
+        repeats = [cues.count(cue) for cues in listed if cue in cues]
+        rows.append((cue, len(repeats), sum(repeats), int(in_negatives[cue])))
+    counts = table("cue int, n int, listed int, negatives int", rows)
+    bound = may_be_selected(F.col("n"), F.col("listed"), F.col("negatives"), 0.1)
+    passing = {row.cue for row in counts.where(bound).collect()}
+    assert 0 < len(passing) < len(rows) / 2
+    for cue, _, n_listed, _ in rows:
+        alone = pa.array([[0] * cues.count(cue) for cues in listed])
+        taken = select_cues(alone, np.arange(n_listed), in_negatives[cue : cue + 1], 0.1)
+        assert cue in passing or len(taken) == 0
+
+
+def test_the_score_is_a_calibrated_noisy_or_over_the_restored_words(model, table):
+    strengths = dict(zip(model.cues.view(np.uint64), model.classifier.strengths, strict=True))
+
+    def score(restored: str) -> float:
+        spared = 1.0
+        for word in set(re.findall(r"[a-z0-9\x80-\U0010ffff]+", restored)):
+            one, sizes = Words.of(pa.array([word])), range(len(word.encode()) + 1)
+            stems = np.array([size for size in STEM_BYTES if size in sizes], int)
+            for cue in [*mix(one.hashes), *one.hash_spans(one.starts.repeat(len(stems)), stems)]:
+                spared *= 1 - strengths.get(cue, 0)
+        harmless, log_size = 0.98 * spared, math.log((len(restored.encode()) + 100) / 1000)
+        inputs = [1, math.log(1 / harmless - 1), spared < 1, (spared < 1) * log_size]
+        return 1 / (1 + math.exp(-model.classifier.calibration @ inputs))
+
+    texts = [f"{prose(n, n + 1)} {' '.join(INSULTS[:n])} gr0bzn" * (n % 3) for n in range(6)]
+    docs = table("text string", [(text,) for text in [*texts, prose(9), *ODD_TEXTS[:8]]])
+    for row in score_toxicity(docs, model).collect():
+        assert row.toxicity == pytest.approx(score(row.restored_text))
 
 
 def test_unseen_texts_are_judged_by_their_restored_words(model, table):

@@ -2,11 +2,14 @@
 
 A gram is an integer of 12 bits per character, the latest lowest. Zero stands for the edge of a
 word, and everything before the first letter is zero.
+
+The grams of all orders and their contexts are counted in one hashed table of fixed size, each in
+two cells, and read as the smaller of the two (a count-min sketch). So every gram is counted, and
+the model takes the same room for any corpus. A collision can only raise a count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,11 +18,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordcast.llm.batches import Columns, map_texts, text_slices
-from wordcast.llm.words import Words, find_sorted
+from wordcast.llm.batches import text_slices
+from wordcast.llm.table_sums import sum_over_texts
+from wordcast.llm.words import Words, mix
 
 ORDER = 5
+TABLE_BITS = 22
 _BITS = 12
+# The parts of a gram that are counted: its last one to five characters, then their contexts.
+_SUFFIXES = [2 ** (_BITS * order) - 1 for order in range(1, ORDER + 1)]
+_PARTS = np.array([*_SUFFIXES, *(mask >> _BITS << _BITS for mask in _SUFFIXES)], np.uint64)[:, None]
+_PART_TAGS = np.arange(len(_PARTS), dtype=np.uint64)[:, None] << _BITS * ORDER
 # The cost, in nats, of each character of context that has to be given up.
 _BACKOFF_COST = 3.0
 _PUNCTUATION = ".,;:!?\"'()"
@@ -39,65 +48,64 @@ def symbols_of(points: np.ndarray) -> np.ndarray:
     return table[points]
 
 
+def shifted(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """Return each context after one more symbol. The edge of a word clears it."""
+    return np.where(symbols == 0, 0, (contexts << _BITS | symbols) & _SUFFIXES[-2])
+
+
 @dataclass(frozen=True)
 class CharacterModel:
-    """The sorted grams of each order, longest first, and their negative log probabilities."""
+    """The hashed table of counts."""
 
-    grams: tuple[np.ndarray, ...]
-    costs: tuple[np.ndarray, ...]
+    table: np.ndarray
 
-    @classmethod
-    def from_counts(cls, grams: np.ndarray, counts: np.ndarray) -> CharacterModel:
-        """Derive all orders from the counts of the longest grams."""
-        orders = []
-        for order in range(ORDER, 0, -1):
-            grams, counts = _sum_by(_last(grams, order), counts)
-            contexts, totals = _sum_by(grams >> _BITS, counts)
-            orders.append((grams, np.log(totals[find_sorted(contexts, grams >> _BITS)] / counts)))
-        return cls(*zip(*orders, strict=True))
+    def counts(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return by rising order how often the end of each gram was seen, and its context.
+
+        No gram is more frequent than its context or its shorter end, which trims collisions.
+        """
+        counts = np.minimum(*map(self.table.take, _cells(grams, len(self.table))))
+        seen, contexts = counts[:ORDER], counts[ORDER:]
+        return np.minimum.accumulate(np.minimum(seen, contexts)), contexts
 
     def advance(self, contexts: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the context after each symbol, and its cost. A second edge in a row is free."""
         grams = contexts << _BITS | symbols
-        total, unseen = np.zeros(len(grams)), np.flatnonzero(grams)
-        for order, known, costs in zip(range(ORDER, 0, -1), self.grams, self.costs, strict=True):
-            at = find_sorted(known, _last(grams[unseen], order))
-            total[unseen[at >= 0]] += costs[at[at >= 0]]
-            unseen = unseen[at < 0]
-            total[unseen] += _BACKOFF_COST
-        return np.where(symbols == 0, 0, _last(grams, ORDER - 1)), total
+        seen, totals = self.counts(grams)
+        order = (seen > 0).sum(axis=0)
+        longest = order - 1, np.arange(len(grams))
+        odds = np.where(order > 0, totals[longest] / np.maximum(seen[longest], 1), 1)
+        costs = np.log(odds, dtype=np.float64) + (ORDER - order) * _BACKOFF_COST
+        return shifted(contexts, symbols), costs * (grams > 0)
 
 
-def train_character_model(docs: DataFrame, text_col: str = "text") -> CharacterModel:
-    """Count the grams of all documents and keep them all, at 16 bytes per distinct gram and order.
+def train_character_model(
+    docs: DataFrame, text_col: str = "text", table_bits: int = TABLE_BITS
+) -> CharacterModel:
+    """Count the grams of all documents in a table of 2 ** `table_bits` cells of four bytes.
 
     Words with digits, symbols or a letter three times in a row are left out, so that the disguises
     in the corpus do not come to look natural.
     """
-    counts = (
-        map_texts(docs, text_col, "gram long, n long", _count_grams, slice_bytes=4 << 20)
-        .groupBy("gram")
-        .agg(F.sum("n").alias("n"))
-        .toArrow()
-    )
-    return CharacterModel.from_counts(counts["gram"].to_numpy(), counts["n"].to_numpy())
-
-
-def _count_grams(slices: Iterator[pa.Array]) -> Iterator[Columns]:
-    grams, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for texts in slices:
-        seen = Words.of(texts).strings().value_counts()
-        words = pc.utf8_trim(pc.utf8_lower(seen.field("values")), _PUNCTUATION)
-        plain = pc.utf8_is_alpha(words)
-        weights = seen.field("counts").filter(plain).to_numpy()
-        for part in text_slices(words.filter(plain)):
-            new_grams, new_counts = _grams_of(part, weights[: len(part)])
-            grams, counts = _sum_by(np.append(grams, new_grams), np.append(counts, new_counts))
-            weights = weights[len(part) :]
-            if len(grams) > 1 << 20:
-                yield grams, counts
-                grams, counts = grams[:0], counts[:0]
-    yield grams, counts
+    shape = (2**table_bits,)
+    return CharacterModel(sum_over_texts(docs, text_col, shape, _count_grams, slice_bytes=4 << 20))
+
+
+def _cells(grams: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
+    hashes = mix(grams.view(np.uint64) & _PARTS | _PART_TAGS).view(np.int64)
+    return hashes & (n_cells - 1), (hashes >> 32 ^ 1) & (n_cells - 1)
+
+
+def _count_grams(table: np.ndarray, texts: pa.Array) -> None:
+    seen = Words.of(texts).strings().value_counts()
+    words = pc.utf8_trim(pc.utf8_lower(seen.field("values")), _PUNCTUATION)
+    plain = pc.utf8_is_alpha(words)
+    weights = seen.field("counts").filter(plain).to_numpy()
+    for part in text_slices(words.filter(plain), 1 << 18):
+        grams, counts = _sum_by(*_grams_of(part, weights[: len(part)]))
+        weights = weights[len(part) :]
+        for cells in _cells(grams, len(table)):
+            np.add.at(table, cells.ravel(), np.tile(counts, len(cells)))
 
 
 def _grams_of(words: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -113,13 +121,8 @@ def _grams_of(words: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndar
     return grams[kept], weights[word_no[kept]]
 
 
-def _last(grams: np.ndarray, n_symbols: int) -> np.ndarray:
-    return grams & (2 ** (_BITS * n_symbols) - 1)
-
-
 def _sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     encoded = pa.array(keys).dictionary_encode()
     distinct = encoded.dictionary.to_numpy()
-    sums = np.bincount(encoded.indices.to_numpy(), values, len(distinct)).astype(np.int64)
-    order = np.argsort(distinct)
-    return distinct[order], sums[order]
+    sums = np.bincount(encoded.indices.to_numpy(), values, len(distinct))
+    return distinct, sums.astype(np.float32)

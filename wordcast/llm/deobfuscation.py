@@ -2,20 +2,24 @@
 
 Each written character may stand for itself, for a letter that it resembles, or for nothing. These
 readings form a lattice. The Viterbi algorithm finds the path with the least sum of channel cost
-(how unusual the disguise is) and character-model cost (how unusual the resulting word is). All
-distinct ambiguous words of a slice are decoded side by side, one character position per step.
+(how unusual the disguise is) and character-model cost (how unusual the resulting word is).
+
+After the end of a word, or four characters with a single reading, all paths are in one state. The
+stretches between such places cannot affect each other, so all those of a slice are decoded side by
+side, one character per step. A stretch is never cut, however long it is.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from wordcast.llm.batches import list_array, text_slices
-from wordcast.llm.character_model import CharacterModel, code_points, symbols_of
+from wordcast.llm.character_model import ORDER, CharacterModel, code_points, shifted, symbols_of
 from wordcast.llm.words import Words
 
 # Characters that are written in place of letters, and the letters that each may stand for.
@@ -39,8 +43,8 @@ LOOKALIKES = {
 }
 # Characters that are put between the letters of a word, invisible ones included.
 SEPARATORS = " .,-_*/~\u00ad\u200b\u200c\u200d"
-# Between two other characters, this one may hide any vowel.
-MASK, VOWELS = "*", "aeiou"
+# Inside a word, up to three of this character in a row may each hide any vowel.
+MASK, VOWELS, _LONGEST_MASK = "*", "aeiou", 3
 
 # Channel costs in nats.
 _LOOKALIKE_COST = 2.0
@@ -53,7 +57,6 @@ _INNER_BREAK_COST = 4.0
 _NOTHING = -1
 _END = ord("\n")
 _MIN_SPACED_LETTERS = 3
-_MAX_PATH = 96
 _DISGUISE = f"[{re.escape(''.join(LOOKALIKES))}]|[{SEPARATORS.replace('-', '')}-]\\pL"
 _SINGLE_CHARACTER = r"^[\"'(]?.[.,;:!?\"')]*$"
 
@@ -120,8 +123,9 @@ def lattice(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     repeats = np.append(False, points[1:] == points[:-1])
     run = np.cumsum(~repeats)
+    run_length = np.bincount(run)[run]
     stretchable = repeats & (is_letter | inner)
-    repeat_cost = np.where(np.bincount(run)[run] > 2, _STRETCH_COST, _DOUBLING_COST)
+    repeat_cost = np.where(run_length > 2, _STRETCH_COST, _DOUBLING_COST)
     costs[stretchable, 1] = repeat_cost[stretchable]
     costs[(points == 32) | inner & _among(points, SEPARATORS), 1] = _SEPARATOR_COST
 
@@ -133,46 +137,57 @@ def lattice(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     exclamation = (points == ord("!")) & (solid_so_far == solid_by_end[segment])
     for character, letters in LOOKALIKES.items():
         offer((points == ord(character)) & ~exclamation, letters, _LOOKALIKE_COST)
-    offer((points == ord(MASK)) & inner, VOWELS, _MASK_COST)
+    offer((points == ord(MASK)) & inner & (run_length <= _LONGEST_MASK), VOWELS, _MASK_COST)
     return readings, costs
 
 
 def best_paths(readings: np.ndarray, costs: np.ndarray, model: CharacterModel) -> np.ndarray:
-    """Return the reading of each character on the cheapest path through its segment.
-
-    A segment of more than `_MAX_PATH` characters is decoded in consecutive pieces of that length.
-    """
-    index, is_end = np.arange(len(readings)), readings[:, 0] == _END
-    segment_start = np.maximum.accumulate(index * np.append(True, is_end[:-1]))
-    opens = (index - segment_start) % _MAX_PATH == 0
-    closes = np.append(opens[1:], True)
-
-    at = np.flatnonzero(opens)
-    context, total, trail = np.zeros(len(at), np.int64), np.zeros(len(at)), []
-    alive = np.arange(len(at))
-    while len(alive):
-        row, column = np.nonzero(np.isfinite(costs[at[alive]]))
-        parent = alive[row]
-        at, context = at[parent], context[parent]
-        reading, total = readings[at, column], total[parent] + costs[at, column]
-        emits = np.flatnonzero(reading != _NOTHING)
-        context[emits], surprise = model.advance(context[emits], symbols_of(reading[emits]))
+    """Return the reading of each character on the cheapest path through its whole segment."""
+    offered = np.isfinite(costs)
+    symbols = np.zeros(readings.shape, np.int16)
+    symbols[offered] = symbols_of(np.maximum(readings[offered], 0))
+    at, context, closes = _open_stretches(offered.sum(axis=1) > 1, symbols[:, 0])
+
+    # The trail lists for each surviving state its place, its choice and the state before it.
+    total, state, trail = np.zeros(len(at)), np.full(len(at), -1), array("i")
+    while len(at):
+        row, column = np.nonzero(offered[at])
+        at, context, state = at[row], context[row], state[row]
+        total = total[row] + costs[at, column]
+        emits = np.flatnonzero(readings[at, column] != _NOTHING)
+        context[emits], surprise = model.advance(context[emits], symbols[at, column][emits])
         total[emits] += surprise
-        context[closes[at]] = 0
 
         order = np.lexsort((total, context, at))
-        best = order[np.append(True, (np.diff(at[order]) != 0) | (np.diff(context[order]) != 0))]
-        trail.append((at[best], reading[best], parent[best]))
+        ours, theirs = order[1:], order[:-1]
+        is_new = (at[ours] != at[theirs]) | (context[ours] != context[theirs])
+        best = np.concatenate([order[:1], ours[is_new]])
+        n_earlier = len(trail) // 3
+        trail.frombytes(np.array([at, column, state], np.int32).T[best].tobytes())
         alive = np.flatnonzero(~closes[at[best]])
+        best, state = best[alive], n_earlier + alive
         at, context, total = at[best] + 1, context[best], total[best]
 
-    path, chosen = readings[:, 0].copy(), np.zeros(0, np.int64)
-    for at, reading, parent in reversed(trail):
-        chosen = np.append(chosen, np.flatnonzero(closes[at]))
-        path[at[chosen]] = reading[chosen]
-        chosen = parent[chosen]
+    places, columns, earlier = np.array(trail).reshape(-1, 3).T
+    path, state = readings[:, 0].copy(), np.flatnonzero(closes[places])
+    while len(state):
+        path[places[state]] = readings[places[state], columns[state]]
+        state = earlier[state][earlier[state] >= 0]
     return path
 
 
+def _open_stretches(ambiguous: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Return where paths part, the context there, and a mask of where they are in one state."""
+    index = np.arange(len(own))
+    last_choice = np.maximum.accumulate(np.where(ambiguous, index, -ORDER))
+    last_edge = np.maximum.accumulate(np.where(~ambiguous & (own == 0), index, -1))
+    settled = (index - last_choice >= ORDER - 1) | (last_edge > last_choice)
+    starts = np.flatnonzero(ambiguous & np.append(True, settled[:-1]))
+    context = np.zeros(len(starts), np.int64)
+    for back in range(ORDER - 1, 0, -1):
+        context = shifted(context, own.take(starts - back, mode="clip") * (starts >= back))
+    return starts, context, settled
+
+
 def _among(points: np.ndarray, characters: str) -> np.ndarray:
     return np.isin(points, [*map(ord, characters)])

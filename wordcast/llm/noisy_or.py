@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # The chance that an example without any cue is positive, before calibration.
 _LEAK = 0.02
@@ -20,6 +23,23 @@ _NEWTON_STEPS = 40
 _UNCALIBRATED = np.array([0.0, 1.0, 0.0, 0.0])
 
 
+def may_be_selected(
+    n_positives: Column, in_positives: Column, in_negatives: Column, base_rate: float
+) -> Column:
+    """Tell from its counts whether a cue can gain enough for `select_cues`, even on its own.
+
+    The cue is listed `in_positives` times in `n_positives` examples. Its gain is concave in the
+    repeats, so spreading them evenly gives an upper bound, and no cue is lost.
+    """
+    leak, repeats = min(_LEAK, base_rate), in_positives / n_positives
+    gains = (
+        n_positives * F.log((1 - (1 - leak) * F.pow(1 - strength, repeats)) / leak)
+        + in_negatives * math.log1p(-strength)
+        for strength in _TRIAL_STRENGTHS.tolist()
+    )
+    return F.greatest(*gains) >= _MIN_GAIN - 1e-6
+
+
 def select_cues(
     positives: pa.ListArray, words: np.ndarray, in_negatives: np.ndarray, base_rate: float
 ) -> np.ndarray:

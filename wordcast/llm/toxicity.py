@@ -8,7 +8,7 @@ a long text meets weak cues by chance.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,11 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordcast.llm.batches import Columns, annotate, list_array, map_texts
-from wordcast.llm.character_model import CharacterModel, train_character_model
+from wordcast.llm.character_model import TABLE_BITS, CharacterModel, train_character_model
 from wordcast.llm.deobfuscation import restore
 from wordcast.llm.examples import labelled_sample
-from wordcast.llm.noisy_or import NoisyOr, select_cues
+from wordcast.llm.key_filter import broadcast_filter
+from wordcast.llm.noisy_or import NoisyOr, may_be_selected, select_cues
 from wordcast.llm.words import LETTERS_AND_DIGITS, Words, find_sorted, mix
+from wordcast.operators.joins import lookup
 from wordcast.runtime.scratch import materialize, release
 
 STEM_BYTES = range(3, 13)
@@ -52,23 +54,25 @@ def train_toxicity_model(
     id_col: str = "doc_id",
     text_col: str = "text",
     max_examples: int = 20_000,
-    max_cues: int = 200_000,
+    table_bits: int = TABLE_BITS,
 ) -> ToxicityModel:
     """Count the character model on all `docs`, and fit the cues on `max_examples` labelled ones.
 
-    At most `max_cues` cues are considered, those found in most toxic examples. Without a toxic
-    example the model has no cues and gives all texts the same low score.
+    The examples are taken whole, and every cue in them is considered. Without a toxic example, as
+    for an empty table, the model has no cues and gives all texts the same low score. The character
+    model has 2 ** `table_bits` cells; a corpus of many scripts deserves more than the default.
     """
-    characters = train_character_model(docs, text_col)
+    characters = train_character_model(docs, text_col, table_bits)
     shared = docs.sparkSession.sparkContext.broadcast(characters)
     sample = labelled_sample(docs, labels, label_col, max_examples, id_col, text_col)
     sample = materialize(
         annotate(sample, "text", "text string", lambda t: [restore(t, shared.value)], _SLICE_BYTES)
     )
-    cues = _choose_cues(sample.where("label"), sample.where("NOT label"), max_cues)
+    cues = _choose_cues(sample.where("label"), sample.where("NOT label"))
     found, sizes, is_toxic = _fetch(_with_evidence(sample, cues), "cues", "size", "label")
     classifier = NoisyOr.fit(found, np.array(sizes), np.array(is_toxic, bool), len(cues))
     release(sample)
+    shared.destroy()
     return ToxicityModel(characters, cues, classifier)
 
 
@@ -76,7 +80,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     """Add `restored_text` and `toxicity`, from 0 to 1, to every row.
 
     A null text counts as empty and gets the score of a text without cues. Each row is scored by
-    its own whole text, so repeated rows score alike. Columns of these two names are replaced.
+    its own whole text, however long, so repeated rows score alike. Columns of these two names are
+    replaced, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -87,8 +92,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     return annotate(docs, text_col, "restored_text string, toxicity double", score, _SLICE_BYTES)
 
 
-def _cues_in(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-    """Return text number, word hash and cue for all or the `known` cues of each distinct word."""
+def _cues_in(
+    texts: pa.Array, wants: Callable[[np.ndarray], np.ndarray] | None = None
+) -> tuple[np.ndarray, ...]:
+    """Return text number, word hash and cue for all or the wanted cues of each distinct word."""
     words = Words.of(texts, LETTERS_AND_DIGITS)
     encoded = words.strings().dictionary_encode()
     vocabulary = Words.of(encoded.dictionary)
@@ -98,8 +105,8 @@ def _cues_in(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarr
         starts = vocabulary.starts[owners[-1]]
         cues.append(vocabulary.hash_spans(starts, np.full(len(starts), size)))
     owners, cues = np.concatenate(owners), np.concatenate(cues).view(np.int64)
-    if known is not None:
-        wanted = pc.is_in(cues, pa.array(known)).to_numpy(zero_copy_only=False)
+    if wants:
+        wanted = np.asarray(wants(cues))
         owners, cues = owners[wanted], cues[wanted]
     order = np.argsort(owners, kind="stable")
     offsets = np.searchsorted(owners[order], np.arange(len(vocabulary) + 1))
@@ -115,26 +122,36 @@ def _cues_in(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarr
 
 def _evidence(cues: np.ndarray, texts: pa.Array) -> Columns:
     """Return for each text the numbers of the given cues in it, their words, and its size."""
-    text_no, words, found = _cues_in(texts, cues)
+    text_no, words, found = _cues_in(texts, partial(pc.is_in, value_set=pa.array(cues)))
     offsets = np.searchsorted(text_no, np.arange(len(texts) + 1))
     sizes = pc.binary_length(texts).to_numpy()
     return list_array(offsets, find_sorted(cues, found)), list_array(offsets, words), sizes
 
 
-def _choose_cues(toxic: DataFrame, clean: DataFrame, max_cues: int) -> np.ndarray:
-    """Select among the cues that are at least three times as common in the toxic examples."""
+def _choose_cues(toxic: DataFrame, clean: DataFrame) -> np.ndarray:
+    """Select among the cues that are at least three times as common in the toxic examples.
+
+    Spark tests all of them, and only those that could gain enough on their own are fetched.
+    """
     n_toxic, n_clean = toxic.count() + 1, clean.count() + 1
-    cues = _frequent_cues(toxic, max_cues)
-    in_clean = _count_cues(clean, cues)
-    telling = _count_cues(toxic, cues) / n_toxic >= 3 * in_clean / n_clean
-    found, words = _fetch(_with_evidence(toxic, cues[telling]), "cues", "words")
     base_rate = n_toxic / (n_toxic + n_clean)
-    chosen = select_cues(found, words.flatten().to_numpy(), in_clean[telling], base_rate)
-    return cues[telling][chosen]
+    repeated = materialize(_repeated_cues(toxic))
+    in_toxic, in_clean = F.col("in_toxic"), F.coalesce("in_clean", F.lit(0))
+    promising = (
+        lookup(repeated, _count_in_clean(clean, repeated), ["cue"], "left")
+        .where(in_toxic / n_toxic >= 3 * in_clean / n_clean)
+        .where(may_be_selected(F.col("n_texts"), in_toxic, in_clean, base_rate))
+        .select("cue", in_clean)
+        .toArrow()
+    )
+    release(repeated)
+    cues, in_negatives = (column.to_numpy() for column in promising.sort_by("cue").columns)
+    found, words = _fetch(_with_evidence(toxic, cues), "cues", "words")
+    return cues[select_cues(found, words.flatten().to_numpy(), in_negatives, base_rate)]
 
 
-def _frequent_cues(toxic: DataFrame, max_cues: int) -> np.ndarray:
-    """Return the sorted cues that most toxic texts have. A beginning must begin several words."""
+def _repeated_cues(toxic: DataFrame) -> DataFrame:
+    """Count the texts and words of each cue of several texts. A beginning needs several words."""
 
     def count(slices: Iterator[pa.Array]) -> Iterator[Columns]:
         for texts in slices:
@@ -144,24 +161,32 @@ def _frequent_cues(toxic: DataFrame, max_cues: int) -> np.ndarray:
             np.minimum.at(least, cue_no, words)
             np.maximum.at(most, cue_no, words)
             is_word = mix(least.view(np.uint64)).view(np.int64) == cues
-            yield cues, is_word, np.bincount(_distinct(cue_no << 32 | text_no) >> 32), least, most
-
-    frequent = (
-        map_texts(toxic, "text", "cue long, is_word boolean, n long, least long, most long", count)
-        .groupBy("cue", "is_word")
-        .agg(F.sum("n").alias("n"), (F.min("least") < F.max("most")).alias("several_words"))
-        .where((F.col("n") >= _MIN_TOXIC_TEXTS) & (F.col("is_word") | F.col("several_words")))
-        .orderBy(F.desc("n"), "cue")
-        .limit(max_cues)
+            n_texts = np.bincount(_distinct(cue_no << 32 | text_no) >> 32)
+            yield cues, is_word, n_texts, np.bincount(cue_no), least, most
+
+    schema = "cue long, is_word boolean, n_texts long, n_words long, least long, most long"
+    return (
+        map_texts(toxic, "text", schema, count)
+        .groupBy("cue")
+        .agg(
+            F.sum("n_texts").alias("n_texts"),
+            F.sum("n_words").alias("in_toxic"),
+            (F.bool_or("is_word") | (F.min("least") < F.max("most"))).alias("eligible"),
+        )
+        .where((F.col("n_texts") >= _MIN_TOXIC_TEXTS) & F.col("eligible"))
     )
-    return np.sort(frequent.toArrow()["cue"].to_numpy())
 
 
-def _count_cues(examples: DataFrame, cues: np.ndarray) -> np.ndarray:
-    """Return how many distinct words have each cue, summed over the texts."""
-    found = _with_evidence(examples, cues).select(F.explode("cues").alias("cue_no"))
-    cue_no, counts = found.groupBy("cue_no").count().toArrow().columns
-    return np.bincount(cue_no.to_numpy(), counts.to_numpy(), len(cues))
+def _count_in_clean(clean: DataFrame, cues: DataFrame) -> DataFrame:
+    """Count the distinct words that have each of the `cues`, summed over the texts."""
+    wanted = broadcast_filter(cues, "cue")
+
+    def count(slices: Iterator[pa.Array]) -> Iterator[Columns]:
+        for texts in slices:
+            yield np.unique(_cues_in(texts, wanted.value.may_hold)[2], return_counts=True)
+
+    counts = map_texts(clean, "text", "cue long, n long", count, _SLICE_BYTES)
+    return counts.groupBy("cue").agg(F.sum("n").alias("in_clean"))
 
 
 def _with_evidence(examples: DataFrame, cues: np.ndarray) -> DataFrame:
