@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import gzip
 from hashlib import sha1
+from random import Random
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import datasource as ds
+from pyspark.errors import PythonException
 
 from tests.compare import assert_same_rows, rows_of
 from wordcast.llm import warc_format
@@ -37,9 +38,8 @@ LAYOUTS = {
 }
 
 
-def read(path, *conditions):
-    reader = WarcReader(str(path), SCHEMA, 1 << 20)
-    assert not reader.pushFilters(list(conditions))
+def read(path, *conditions, partition_bytes=1 << 20):
+    reader = WarcReader(str(path), SCHEMA, partition_bytes, conditions)
     batches = [batch for part in reader.partitions() for batch in reader.read(part)]
     return rows_of(pa.Table.from_batches(batches, SCHEMA))
 
@@ -48,10 +48,12 @@ def read(path, *conditions):
 def test_every_layout_reads_alike_and_a_cut_file_fails(tmp_path, name):
     (tmp_path / name).write_bytes(LAYOUTS[name])
     assert read(tmp_path) == ROWS
-    assert read(tmp_path / name, ds.EqualTo(("record_type",), "resource")) == ROWS[2:]
-    assert read(tmp_path, ds.Not(ds.StringStartsWith(("target_uri",), "v"))) == ROWS[1:2]
-    assert read(tmp_path, ds.Not(ds.In(("target_uri",), ("u1", None)))) == []
-    assert read(tmp_path, ds.IsNull(("target_uri",)), ds.LessThan(("block_bytes",), 3)) == ROWS[:1]
+    assert read(tmp_path / name, ("record_type", "=", "resource")) == ROWS[2:]
+    assert read(tmp_path, ("target_uri", "not starts with", "v")) == ROWS[1:2]
+    assert read(tmp_path, ("target_uri", "not in", ["u1", None])) == []
+    assert read(tmp_path, ("target_uri", "is", None), ("block_bytes", "<", 3)) == ROWS[:1]
+    assert read(tmp_path, ("headers.x-note", "contains", "a b")) == ROWS[:1]
+    assert read(tmp_path, partition_bytes=7) == ROWS
     (tmp_path / name).write_bytes(LAYOUTS[name][:-20])
     with pytest.raises(warc_format.MalformedArchive, match=name):
         read(tmp_path)
@@ -62,7 +64,7 @@ def test_an_unwanted_payload_is_never_inflated(tmp_path):
     # A made-up fault: the member's checksum is overwritten, which only inflating it all reveals.
     damaged = warc_format.gzip_member(record, 1)[:-8] + bytes(8)
     (tmp_path / "a.warc.gz").write_bytes(damaged + LAYOUTS["sized.warc.gz"])
-    assert read(tmp_path, ds.Not(ds.EqualTo(("record_type",), "metadata"))) == ROWS
+    assert read(tmp_path, ("record_type", "!=", "metadata")) == ROWS
     with pytest.raises(warc_format.MalformedArchive):
         read(tmp_path)
 
@@ -72,8 +74,51 @@ def test_files_are_packed_into_partitions_and_hidden_ones_skipped(tmp_path):
         (tmp_path / name).write_bytes(bytes(40))
     reader = WarcReader(f"file://{tmp_path}", SCHEMA, 100)
     assert [len(part.value) for part in reader.partitions()] == [2, 1]
-    on_payload = ds.IsNotNull(("payload",))
-    assert reader.pushFilters([on_payload, ds.IsNull(("date",))]) == [on_payload]
+
+
+@pytest.mark.parametrize("compress", [gzip.compress, warc_format.gzip_member])
+@pytest.mark.parametrize("level", [0, 1])
+def test_a_large_file_is_cut_at_records_but_not_in_a_nested_archive(tmp_path, compress, level):
+    def archive(payloads: list[bytes]) -> bytes:
+        records = (warc_format.record_bytes([("WARC-Type", "resource")], p) for p in payloads)
+        return b"".join(compress(record, level) for record in records)
+
+    draw = Random(0)
+    payloads = [draw.randbytes(draw.randrange(3000)) for _ in range(200)]
+    payloads[50], payloads[199] = archive(payloads[:150]), archive(payloads[:9])
+    (tmp_path / "large.warc.gz").write_bytes(archive(payloads))
+    reader = WarcReader(str(tmp_path), SCHEMA, 20_011)
+    assert sum(any(reader.read(part)) for part in reader.partitions()) > 12
+    assert [row[2] for row in read(tmp_path, partition_bytes=20_011)] == payloads
+
+
+@pytest.mark.parametrize("condition", [("payload", "is", None), ("date", "like", "2%")])
+def test_a_condition_that_the_header_cannot_answer_is_refused(spark, tmp_path, condition):
+    with pytest.raises(ValueError, match="not a"):
+        read_warc(spark, str(tmp_path), where=[condition])
+
+
+@pytest.mark.parametrize("by_format", [False, True])
+def test_one_load_can_be_filtered_in_several_ways(spark, table, configure, tmp_path, by_format):
+    configure({"spark.sql.python.filterPushdown.enabled": "true"})
+    rows = [("response", "r", None)] + [("revisit", f"v{n}", "r") for n in range(4)]
+    write_warc(table("record_type string, record_id string, refers_to string", rows), str(tmp_path))
+    load = spark.read.format("warc").load if by_format else lambda path: read_warc(spark, path)
+    records = load(str(tmp_path)).select("record_type", "record_id", "refers_to")
+    responses, revisits = (records.where(f"record_type = '{k}'") for k in ("response", "revisit"))
+    assert rows_of(responses) == rows[:1]
+    assert_same_rows(rows_of(records), rows)
+    assert_same_rows(rows_of(responses.union(revisits)), rows)
+    assert revisits.join(responses.selectExpr("record_id AS refers_to"), "refers_to").count() == 4
+
+
+def test_a_failed_write_leaves_only_what_was_there(table, tmp_path):
+    (tmp_path / "earlier.warc").write_bytes(LAYOUTS["plain.warc"])
+    # The last field name is made up to be illegal, so the task fails after it has written files.
+    names = table("name string", [("X-Fine",)] * 3 + [("not fine",)]).coalesce(1)
+    with pytest.raises(PythonException, match="field name"):
+        write_warc(names.selectExpr("map(name, 'v') AS headers"), str(tmp_path), file_bytes=1)
+    assert [file.name for file in tmp_path.iterdir()] == ["earlier.warc"]
 
 
 def test_records_round_trip_in_standard_gzip_and_conditions_reach_the_scan(spark, table, tmp_path):
@@ -83,7 +128,7 @@ def test_records_round_trip_in_standard_gzip_and_conditions_reach_the_scan(spark
     openings = [gzip.decompress(file.read_bytes())[:8] for file in tmp_path.iterdir()]
     assert openings == [b"WARC/1.1"] * 4
     found = read_warc(spark, str(tmp_path), SCHEMA.names)
-    responses = found.where("record_type = 'response'")
+    responses = read_warc(spark, str(tmp_path), SCHEMA.names, [("record_type", "=", "response")])
     assert "Filter " not in responses._jdf.queryExecution().executedPlan().toString()
     assert rows_of(responses) == ROWS[1:2]
     assert_same_rows(rows_of(found), ROWS + [("resource", "a%0D%0Ab", b"")])

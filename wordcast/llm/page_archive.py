@@ -29,7 +29,8 @@ def write_pages(
     The payload is the html in UTF-8, empty for null. Of equal payloads with `min_revisit_bytes`
     or more, that with the largest id is a response and the others are revisits of it, without
     payload. Rows that tie for the largest id are all responses, and a null id is the smallest.
-    A null url or id leaves its field out. Repeated rows give repeated records.
+    A null url or id leaves its field out. Repeated rows give repeated records, pages of any length
+    are stored whole, and an empty table gives a folder without files.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
@@ -80,9 +81,9 @@ def list_pages(spark: SparkSession, path: str) -> DataFrame:
     """
 
     def records(kind: str, *columns: str) -> DataFrame:
-        found = read_warc(spark, path, ["record_type", "headers", *columns])
-        page_id = F.col("headers")[PAGE_ID_FIELD.lower()].try_cast("long")
-        return found.where(F.col("record_type") == kind).withColumn("page_id", page_id)
+        of_kind = [("record_type", "=", kind)]
+        found = read_warc(spark, path, ["record_type", "headers", *columns], of_kind)
+        return found.withColumn("page_id", F.col("headers")[PAGE_ID_FIELD.lower()].try_cast("long"))
 
     responses = materialize(
         records("response", "record_id", "payload").select(

@@ -20,6 +20,10 @@ _SIZED_MEMBER = _GZIP_MAGIC + b"\x08\x04\0\0\0\0\0\xff\x0c\0sl\x08\0"
 _TWO_INTEGERS = struct.Struct("<II")
 _MEMBER_HEAD_BYTES = len(_SIZED_MEMBER) + _TWO_INTEGERS.size
 _MAX_HEADER_BYTES = 1 << 24
+_MEMBER_START = re.compile(_GZIP_MAGIC + b"\x08")
+# Deflate copies at most this many bytes in a row unchanged.
+_STORED_BLOCK_BYTES = 65_535
+_CHUNK_BYTES = 1 << 16
 _CONTROL = re.compile(r"[\x00-\x1f\x7f]")
 _FIELD_NAME = re.compile(r"[!#$%&'*+.^_`|~0-9A-Za-z-]+")
 _FOLD = re.compile(r"\r?\n[ \t]+")
@@ -63,6 +67,77 @@ def scan_records(stream: BinaryIO) -> Iterator[Record]:
     yield from _stream_records(gzip.GzipFile(fileobj=stream, mode="rb") if compressed else stream)
 
 
+def scan_split(file: BinaryIO, start: int, end: int) -> Iterator[Record]:
+    """Yield the records from the first boundary at or after `start` to the first after `end`.
+
+    So adjoining splits yield every record once. A file without a gzip member for each record has
+    no boundary inside, and all its records go to the first split.
+    """
+    size = file.seek(0, io.SEEK_END)
+    first = _next_boundary(file, start, end) if start else 0
+    if first < end:
+        last = _next_boundary(file, end, size)
+        file.seek(first)
+        yield from scan_records(io.BufferedReader(_Shortened(file, last), 1 << 20))
+
+
+class _Shortened(io.RawIOBase):
+    """A file that seems to end at `end`."""
+
+    def __init__(self, file: BinaryIO, end: int) -> None:
+        self._file, self._end = file, end
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        return self._file.seek(offset, whence)
+
+    def readinto(self, buffer: memoryview) -> int:
+        data = self._file.read(max(min(len(buffer), self._end - self._file.tell()), 0))
+        buffer[: len(data)] = data
+        return len(data)
+
+
+def _next_boundary(file: BinaryIO, start: int, limit: int) -> int:
+    """Return the first offset from `start` on at which a record's member begins, or `limit`."""
+    for offset in range(start, limit, _CHUNK_BYTES):
+        file.seek(offset)
+        chunk = file.read(min(_CHUNK_BYTES, limit - offset) + len(_GZIP_MAGIC))
+        for found in _MEMBER_START.finditer(chunk):
+            if _is_boundary(file, offset + found.start()):
+                return offset + found.start()
+    return limit
+
+
+def _is_boundary(file: BinaryIO, start: int) -> bool:
+    """Tell whether sound members follow up to the file's end, or beyond the longest stored block.
+
+    An archive inside a payload can show through the compression, but never for that long.
+    """
+    size = file.seek(0, io.SEEK_END)
+    file.seek(start)
+    while file.tell() < min(size, start + _STORED_BLOCK_BYTES + 1):
+        if not _pass_member(file):
+            return False
+    return True
+
+
+def _pass_member(file: BinaryIO) -> bool:
+    """Move past one gzip member, and tell whether it is sound and opens with a record."""
+    inflater, opening = zlib.decompressobj(wbits=31), b""
+    try:
+        while not inflater.eof and (data := inflater.unconsumed_tail or file.read(4096)):
+            opening = (opening + inflater.decompress(data, _CHUNK_BYTES))[:5]
+    except zlib.error:
+        return False
+    file.seek(-len(inflater.unused_data), io.SEEK_CUR)
+    return inflater.eof and opening == b"WARC/"
+
+
 def _member_record(member: bytes) -> Record:
     inflater = zlib.decompressobj(wbits=31)
     start = inflater.decompress(member, 512)

@@ -2,21 +2,26 @@
 
 A row is a record. The common header fields are columns, and the others are in `headers` under
 their lower-case names. The block of an HTTP record is split into `http_headers` and `payload`;
-any other block is all payload. Conditions on header columns are tested before the block is read.
+any other block is all payload.
+
+Conditions on the header are pushed into the scan through the option `where`, and tested before a
+block is read. They belong to that one load. Filters on the resulting DataFrame are left to Spark,
+which would share a single set of pushed filters among all scans of a Python source, and so give
+wrong rows for a union or join of an archive with itself.
 """
 
 from __future__ import annotations
 
 import io
+import json
 import operator
-import os
 import posixpath
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 from typing import Any
-from urllib.parse import urlparse
 from uuid import uuid4
 
 import pyarrow as pa
@@ -29,6 +34,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wordcast.llm import warc_format
+from wordcast.llm.stores import locate
 from wordcast.runtime.files import qualified
 from wordcast.runtime.shipping import ship_package
 
@@ -48,40 +54,44 @@ COLUMNS = {**_HEADER_COLUMNS, "headers": "map<string, string>", **_BLOCK_COLUMNS
 
 _BATCH_BYTES = 4 << 20
 _COMPARISONS = {
-    ds.EqualTo: operator.eq,
-    ds.GreaterThan: operator.gt,
-    ds.GreaterThanOrEqual: operator.ge,
-    ds.LessThan: operator.lt,
-    ds.LessThanOrEqual: operator.le,
-    ds.In: lambda value, options: value in options or (None if None in options else False),
-    ds.StringStartsWith: str.startswith,
-    ds.StringEndsWith: str.endswith,
-    ds.StringContains: operator.contains,
+    "=": operator.eq,
+    "!=": operator.ne,
+    "<": operator.lt,
+    "<=": operator.le,
+    ">": operator.gt,
+    ">=": operator.ge,
+    "in": lambda value, options: value in options or (None if None in options else False),
+    "starts with": str.startswith,
+    "ends with": str.endswith,
+    "contains": operator.contains,
 }
-_PUSHABLE = (*_COMPARISONS, ds.IsNull, ds.IsNotNull, ds.EqualNullSafe)
+
+Condition = tuple[str, str, Any]
+Split = tuple[str, int, int]
 
 
 def read_warc(
     spark: SparkSession,
     path: str,
     columns: Sequence[str] = tuple(COLUMNS),
+    where: Sequence[Condition] = (),
     partition_bytes: int = 16 << 20,
 ) -> DataFrame:
-    """Read a `.warc` or `.warc.gz` file, or all of them below a folder.
+    """Read the records that meet all of `where` from a `.warc` or `.warc.gz` file or a folder.
 
-    Files are packed into partitions of `partition_bytes`, and a larger file is one partition.
-    No block is decoded unless `columns` has `payload` or `http_headers`. A missing field is
-    null, a folder without archives gives no rows, and a damaged file fails with its name.
+    A condition is like `("record_type", "=", "response")`. It names a header column, or any other
+    field as `headers.<lower-case name>`. The comparisons are `= != < <= > >= in`, `starts with`,
+    `ends with`, `contains` and the null-safe `is`; each may follow `not`. Nulls act as in SQL.
 
-    Spark keeps one set of pushed conditions per call, so call this once for each side of a
-    join or union of the archive with itself.
+    Files are cut or packed into partitions of `partition_bytes`. Only files with a gzip member for
+    each record can be cut. No block is decoded unless `columns` has `payload` or `http_headers`;
+    then it is read whole, however long. A missing field is null, a folder without archives gives
+    no rows, and a damaged file fails with its name.
     """
-    _register(spark)
-    schema = ", ".join(f"{name} {COLUMNS[name]}" for name in dict.fromkeys([*columns, "file"]))
-    reader = spark.read.format("warc").schema(schema)
-    records = reader.load(qualified(spark, path), partitionBytes=partition_bytes)
-    # Without any condition, Spark would apply again those of the last query on this DataFrame.
-    return records.where(F.col("file").isNotNull()).select(*columns)
+    register(spark)
+    reader = spark.read.format("warc").schema(", ".join(f"{c} {COLUMNS[c]}" for c in columns))
+    conditions = json.dumps([*map(_checked, where)])
+    return reader.load(qualified(spark, path), where=conditions, partitionBytes=partition_bytes)
 
 
 def write_warc(
@@ -91,16 +101,25 @@ def write_warc(
 
     The standard asks for `record_type`, `record_id` and `date`. Null fields are left out, a null
     payload is empty, and columns that the source does not have are ignored. Files are hidden
-    until the whole job has succeeded, so a lost or repeated task adds no record twice.
+    until the whole job has succeeded, so a lost or repeated task adds no record twice, and a
+    failed job takes its files back. No records give a folder without files.
     """
-    _register(records.sparkSession)
+    register(records.sparkSession)
     known = [F.col(name).cast(kind) for name, kind in COLUMNS.items() if name in records.columns]
     writer = records.select(*known).write.format("warc").mode("append")
     writer.save(qualified(records.sparkSession, path), gzipLevel=gzip_level, fileBytes=file_bytes)
 
 
+def register(spark: SparkSession) -> None:
+    """Make `format("warc")` known to the session."""
+    ship_package(spark)
+    spark.dataSource.register(WarcSource)
+    # Spark looks a Python source up in the calling thread's session, and a new thread has none.
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+
+
 class WarcSource(ds.DataSource):
-    """Options: `path`; `partitionBytes` to read; `gzipLevel` and `fileBytes` to write."""
+    """To read: `where` (a JSON list) and `partitionBytes`. To write: `gzipLevel`, `fileBytes`."""
 
     @classmethod
     def name(cls) -> str:
@@ -110,14 +129,17 @@ class WarcSource(ds.DataSource):
         return ", ".join(f"{name} {kind}" for name, kind in COLUMNS.items())
 
     def reader(self, schema: StructType) -> WarcReader:
-        partition_bytes = int(self.options.get("partitionBytes", 16 << 20))
-        return WarcReader(self.options["path"], to_arrow_schema(schema), partition_bytes)
+        size = int(self.options.get("partitionBytes", 16 << 20))
+        conditions = [*map(_checked, json.loads(self.options.get("where", "[]")))]
+        return WarcReader(self.options["path"], to_arrow_schema(schema), size, conditions)
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
         if overwrite:
             raise ValueError("archives are never overwritten; use the mode 'append'")
         level, size = self.options.get("gzipLevel", 1), self.options.get("fileBytes", 256 << 20)
-        return WarcWriter(self.options["path"], int(level), int(size))
+        (store, folder), staging = locate(self.options["path"]), f"_staging-{uuid4().hex}"
+        store.create_dir(f"{folder}/{staging}")
+        return WarcWriter(self.options["path"], staging, int(level), int(size))
 
 
 @dataclass
@@ -127,21 +149,20 @@ class WarcReader(ds.DataSourceReader):
     path: str
     schema: pa.Schema
     partition_bytes: int
-    conditions: tuple[ds.Filter, ...] = ()
-
-    def pushFilters(self, filters: list[ds.Filter]) -> Iterable[ds.Filter]:
-        self.conditions = tuple(filter(_is_header_condition, filters))
-        return [condition for condition in filters if not _is_header_condition(condition)]
+    conditions: Sequence[Condition] = ()
 
     def partitions(self) -> list[ds.InputPartition]:
-        groups: list[list[str]] = [[]]
+        groups: list[list[Split]] = [[]]
         room = self.partition_bytes
         for file in _archive_files(self.path):
-            if groups[-1] and file.size > room:
-                groups.append([])
-                room = self.partition_bytes
-            groups[-1].append(file.path)
-            room -= file.size
+            n_splits = -(-file.size // self.partition_bytes) if file.path.endswith(".gz") else 1
+            cuts = [*(n * file.size // n_splits for n in range(n_splits)), file.size]
+            for start, end in pairwise(cuts):
+                if groups[-1] and end - start > room:
+                    groups.append([])
+                    room = self.partition_bytes
+                groups[-1].append((file.path, start, end))
+                room -= end - start
         return [ds.InputPartition(group) for group in groups]
 
     def read(self, partition: ds.InputPartition) -> Iterator[pa.RecordBatch]:
@@ -155,12 +176,12 @@ class WarcReader(ds.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, self.schema)
 
-    def _rows(self, file: str) -> Iterator[dict[str, Any]]:
+    def _rows(self, split: Split) -> Iterator[dict[str, Any]]:
         wants_block = any(name in _BLOCK_COLUMNS for name in self.schema.names)
-        store, _ = _locate(self.path)
+        (store, _), (file, start, end) = locate(self.path), split
         with io.BufferedReader(store.open_input_file(file), 1 << 20) as stream:
             try:
-                for fields, read_block in warc_format.scan_records(stream):
+                for fields, read_block in warc_format.scan_split(stream, start, end):
                     row = _header_columns(fields, file)
                     if all(_holds(condition, row) for condition in self.conditions):
                         yield row | _block_columns(row, read_block()) if wants_block else row
@@ -177,31 +198,40 @@ class WrittenFiles(ds.WriterCommitMessage):
 
 @dataclass
 class WarcWriter(ds.DataSourceArrowWriter):
-    """Writes each partition to hidden files, which get their names when the job commits."""
+    """Writes into the job's own `staging` folder, and moves the files out when the job commits."""
 
     path: str
+    staging: str
     gzip_level: int
     file_bytes: int
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> WrittenFiles:
-        store, folder = _locate(self.path)
-        store.create_dir(folder)
+        store, folder = locate(self.path)
         parts = (batch[at : at + 256] for batch in iterator for at in range(0, len(batch), 256))
         records = (self._encode(row) for part in parts for row in part.to_pylist())
         suffix, names = ".warc.gz" if self.gzip_level else ".warc", []
         for first in records:
             names.append(f"part-{TaskContext.get().partitionId():07d}-{uuid4().hex}{suffix}")
-            with store.open_output_stream(f"{folder}/.{names[-1]}", None, 1 << 20) as out:
+            staged = f"{folder}/{self.staging}/{names[-1]}"
+            with store.open_output_stream(staged, None, 1 << 20) as out:
                 size = out.write(first)
                 while size < self.file_bytes and (record := next(records, None)):
                     size += out.write(record)
         return WrittenFiles(names)
 
     def commit(self, messages: list[WrittenFiles]) -> None:
-        store, folder = _locate(self.path)
-        store.create_dir(folder)
-        for name in chain.from_iterable(message.names for message in messages):
-            store.move(f"{folder}/.{name}", f"{folder}/{name}")
+        store, folder = locate(self.path)
+
+        def publish(name: str) -> None:
+            store.move(f"{folder}/{self.staging}/{name}", f"{folder}/{name}")
+
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(publish, (name for message in messages for name in message.names)))
+        store.delete_dir(f"{folder}/{self.staging}")
+
+    def abort(self, messages: list[WrittenFiles | None]) -> None:
+        store, folder = locate(self.path)
+        store.delete_dir(f"{folder}/{self.staging}")
 
     def _encode(self, row: dict[str, Any]) -> bytes:
         fields = [(name, row.get(column)) for column, name in FIELD_COLUMNS.items()]
@@ -213,23 +243,8 @@ class WarcWriter(ds.DataSourceArrowWriter):
         return warc_format.gzip_member(record, self.gzip_level) if self.gzip_level else record
 
 
-def _register(spark: SparkSession) -> None:
-    ship_package(spark)
-    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    spark.dataSource.register(WarcSource)
-    # Spark looks a Python source up in the calling thread's session, and a new thread has none.
-    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
-
-
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    scheme = urlparse(path).scheme
-    if scheme in ("", "file"):
-        return fs.LocalFileSystem(), os.path.abspath(path.removeprefix("file:"))
-    return fs.FileSystem.from_uri(path.replace("s3a:", "s3:", 1) if scheme == "s3a" else path)
-
-
 def _archive_files(path: str) -> list[fs.FileInfo]:
-    store, root = _locate(path)
+    store, root = locate(path)
     if (single := store.get_file_info(root)).is_file:
         return [single]
 
@@ -254,20 +269,22 @@ def _block_columns(row: dict[str, Any], block: bytes) -> dict[str, Any]:
     return {"payload": block}
 
 
-def _is_header_condition(condition: ds.Filter) -> bool:
-    if isinstance(condition, ds.Not):
-        return _is_header_condition(condition.child)
-    return isinstance(condition, _PUSHABLE) and condition.attribute[0] in _HEADER_COLUMNS
+def _checked(condition: Sequence[Any]) -> Condition:
+    column, comparison, operand = condition
+    if column not in _HEADER_COLUMNS and not column.startswith("headers."):
+        raise ValueError(f"not a header column: {column}")
+    if comparison.removeprefix("not ") not in (*_COMPARISONS, "is"):
+        raise ValueError(f"not a comparison: {comparison}")
+    return column, comparison, operand
 
 
-def _holds(condition: ds.Filter, row: dict[str, Any]) -> bool | None:
+def _holds(condition: Condition, row: dict[str, Any]) -> bool | None:
     """Evaluate a condition as SQL does, with None for unknown."""
-    if isinstance(condition, ds.Not):
-        inner = _holds(condition.child, row)
+    column, comparison, operand = condition
+    if comparison.startswith("not "):
+        inner = _holds((column, comparison.removeprefix("not "), operand), row)
         return None if inner is None else not inner
-    value = row[condition.attribute[0]]
-    if isinstance(condition, ds.IsNull | ds.IsNotNull):
-        return (value is None) == isinstance(condition, ds.IsNull)
-    if isinstance(condition, ds.EqualNullSafe):
-        return value == condition.value
-    return None if value is None else _COMPARISONS[type(condition)](value, condition.value)
+    value = row[column] if column in row else row["headers"].get(column.removeprefix("headers."))
+    if comparison == "is":
+        return value == operand
+    return None if None in (value, operand) else _COMPARISONS[comparison](value, operand)
