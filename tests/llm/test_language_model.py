@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_right
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -12,7 +15,8 @@ from tests.compare import assert_same_rows, rows_of
 from tests.llm import brute_force
 from tests.llm.made_up_texts import ODD_TEXTS, words
 from wordcast.llm.language_model import score_texts, train_language_model
-from wordcast.llm.maxent import N_CLASSES, as_tokens, tokens_of
+from wordcast.llm.maxent import BRANCHES, N_CLASSES, TEMPLATES, as_tokens, tokens_of
+from wordcast.llm.words import mix
 
 VOCABULARY = sorted(set(words(0, 150)))
 
@@ -65,3 +69,53 @@ def test_the_probabilities_after_a_context_add_up_to_one(model):
     classes = model.maxent.classes.of(as_tokens(known["word"].combine_chunks()))
     total = of_one_count[classes] @ (known["n"].to_numpy() + 1) + of_one_count.sum()
     assert total == pytest.approx(1, abs=1e-5)
+
+
+def test_the_score_is_the_sum_over_single_tokens(model, table):
+    maxent = model.maxent
+    counts = Counter(word for text in TRAINING for word in [*brute_force.spaced_words(text), ""])
+    starts = [int(boundary).to_bytes(8) for boundary in maxent.classes.boundaries]
+
+    def class_of(word: str) -> int:
+        return bisect_right(starts, word.encode()[:8].ljust(8, b"\0"))
+
+    def chance(before: list[str], node: int, outcome: int) -> float:
+        logits = maxent.biases[node].astype(float)
+        for number, template in enumerate(TEMPLATES):
+            feature = np.array([number << 32], np.uint64)
+            for back in template:
+                word = as_tokens(pa.array([before[-back]])).hashes if back <= len(before) else 1
+                feature = mix(feature + word)
+            logits += maxent.weights[((int(feature[0]) >> 8) + node) % len(maxent.weights)]
+        return math.exp(logits[outcome]) / np.exp(logits).sum()
+
+    def score(text: str | None) -> float:
+        tokens, total = [*brute_force.spaced_words(text), ""], 0.0
+        for at, token in enumerate(tokens):
+            group, member = divmod(class_of(token), BRANCHES)
+            of_class = chance(tokens[:at], 0, group) * chance(tokens[:at], group + 1, member)
+            total += math.log10(of_class * (counts[token] + 1) / (mass[class_of(token)] + 1))
+        return total
+
+    mass = Counter(map(class_of, [*counts.elements(), *counts]))
+    docs = [*enumerate([chatter(800), "Rare7 unheard 汉字 ka", *ODD_TEXTS[:8]])]
+    scored = sorted(score_texts(table("doc_id bigint, text string", docs), model).collect())
+    expected = [score(text) for _, text in docs]
+    assert [row.log10_probability for row in scored] == pytest.approx(expected, rel=1e-5)
+
+
+def test_the_gain_grows_with_the_data_and_depends_on_neither_tasks_nor_broadcast(model, table):
+    held_out = table("doc_id bigint, text string", [(n, chatter(n)) for n in range(700, 720)])
+
+    def trained(texts: list[str], n_partitions: int, broadcast_words: int):
+        docs = table("text string", [(text,) for text in texts]).repartition(n_partitions)
+        return train_language_model(docs, hash_bits=16, broadcast_words=broadcast_words)
+
+    def gain(of) -> float:
+        rows = score_texts(held_out, of).collect()
+        return sum(row.log10_probability - row.unigram_log10 for row in rows)
+
+    spread = trained(TRAINING, 32, broadcast_words=5)
+    assert list(spread.maxent.classes.boundaries) == list(model.maxent.classes.boundaries)
+    assert gain(spread) == pytest.approx(whole := gain(model), rel=0.005)
+    assert 0 < gain(trained(TRAINING[:40], 1, broadcast_words=300)) < 0.95 * whole

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 
 from wordcast.llm import batches
 from wordcast.llm.batches import Columns
-from wordcast.llm.maxent import BRANCHES, N_CLASSES, MaxEnt, WordClasses, as_tokens, tokens_of
+from wordcast.llm.maxent import KEY_BYTES, N_CLASSES, MaxEnt, WordClasses, as_tokens, tokens_of
+from wordcast.llm.table_sums import sum_over_texts
 from wordcast.llm.words import Words
 from wordcast.operators.joins import lookup
-from wordcast.runtime.scratch import materialize
+from wordcast.operators.ranking import sums_before
+from wordcast.runtime.scratch import materialize, materialize_with_totals, scratch_scope
 
-_BLOCK_ROWS = 512
-_UPDATE = np.dtype([("row", "<u2"), ("n", "<f4"), ("change", "<f2", (BRANCHES,))])
+_TOKENS_PER_TASK = 1 << 25
 
 
 @dataclass(frozen=True)
@@ -51,27 +52,33 @@ def train_language_model(
     docs: DataFrame,
     text_col: str = "text",
     hash_bits: int = 18,
-    n_rounds: int = 2,
+    n_rounds: int = 6,
     broadcast_words: int = 1 << 19,
 ) -> LanguageModel:
     """Count all words of `docs`, and train the weights on all texts in `n_rounds` shares.
 
-    In a round each task runs stochastic gradient ascent from the current weights, and the tasks'
-    changes are averaged, weighted by how often each saw the row (iterative parameter mixing). The
-    weights thus depend slightly on the partitioning; the counts do not. The weight table takes
-    2 ** `hash_bits` times 64 bytes. `broadcast_words` changes only the plan, and the classes.
+    In a round the tasks compute the gradient of their texts at the same weights. Spark adds these
+    up, and every weight takes one step of its own size. So the partitioning changes the model only
+    by rounding. The weight table takes 2 ** `hash_bits` times 64 bytes, and `broadcast_words`
+    changes only the plan.
     """
     partial = batches.map_texts(docs, text_col, "word string, n long", _count_words, 16 << 20)
     vocabulary = materialize(partial.groupBy("word").agg(F.sum("n").alias("n")))
     frequent = _most_frequent(vocabulary, broadcast_words)
-    classes = WordClasses.balanced(frequent["word"].combine_chunks(), frequent["n"].to_numpy())
+    classes = _balanced_classes(vocabulary)
     n_tokens, n_words = _class_totals(vocabulary, classes)
     class_mass = n_tokens + n_words + (np.arange(N_CLASSES) <= len(classes.boundaries))
 
     maxent = MaxEnt.untrained(classes, class_mass, hash_bits)
+    # Every task sends a whole table, so a round gets no more tasks than it can keep busy.
+    n_cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_cores, int(n_tokens.sum()) // (n_rounds * _TOKENS_PER_TASK))
+    expected_earlier = np.zeros_like(maxent.weights)
     for round_no in range(n_rounds):
         share = docs.where(F.pmod(F.xxhash64(text_col), n_rounds) == round_no)
-        maxent = replace(maxent, weights=maxent.weights + _mean_change(share, text_col, maxent))
+        counts = _gradient(share.coalesce(n_tasks), text_col, maxent)
+        maxent = maxent.stepped(counts, expected_earlier)
+        expected_earlier += counts[1]
     totals = int(n_tokens.sum()), int(n_words.sum())
     return LanguageModel(vocabulary, frequent, *totals, class_mass, maxent)
 
@@ -84,8 +91,8 @@ def score_texts(
     Tokens are the words between ASCII white space, with A-Z lower-cased, and one end. `n_known`
     counts those seen in training, and `unigram_log10` is the score of the add-one unigram model,
     a baseline. A null or blank text is just the end. Rows with null or repeated ids are each
-    scored by their own text, and other columns are ignored. A model that was trained on no text
-    knows no word and gives every text the score 0.
+    scored by their own whole text, however long. Other columns are ignored, and an empty table
+    gives no rows. A model that was trained on no text knows no word and gives every text 0.
     """
     hashes = as_tokens(model.frequent["word"].combine_chunks()).hashes
     shared = docs.sparkSession.sparkContext.broadcast(
@@ -163,6 +170,30 @@ def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
     return vocabulary.where(frequent).toArrow()
 
 
+def _balanced_classes(vocabulary: DataFrame) -> WordClasses:
+    """Cut the alphabet so that the counts of the whole vocabulary spread evenly over the classes.
+
+    A very frequent beginning counts only for two classes' worth, which gives it one of its own.
+    """
+    key = F.rpad(F.col("word").cast("binary"), KEY_BYTES, F.lit(b"\0")).alias("key")
+    with scratch_scope(vocabulary.sparkSession):
+        keys, (total,) = materialize_with_totals(
+            vocabulary.groupBy(key).agg(F.sum("n").alias("n")), F.sum("n")
+        )
+        heaviest = keys.orderBy(F.desc("n")).take(N_CLASSES + 1)
+        if len(heaviest) <= N_CLASSES:
+            return WordClasses.opening_with(sorted(row.key for row in heaviest))
+        counted = total
+        for _ in range(32):
+            most = 2 * counted // N_CLASSES + 1
+            counted = total - sum(max(row.n - most, 0) for row in heaviest)
+        mass = F.least("n", F.lit(most))
+        class_no = F.floor((F.col("before") + mass / 2) * N_CLASSES / counted)
+        placed = sums_before(keys, [], ["key"], {"before": mass})
+        firsts = placed.groupBy(class_no).agg(F.min("key").alias("key")).collect()
+    return WordClasses.opening_with(sorted(row.key for row in firsts))
+
+
 def _class_totals(vocabulary: DataFrame, classes: WordClasses) -> np.ndarray:
     """Return the number of tokens and of distinct words in each class."""
 
@@ -177,39 +208,13 @@ def _class_totals(vocabulary: DataFrame, classes: WordClasses) -> np.ndarray:
     return totals
 
 
-def _mean_change(docs: DataFrame, text_col: str, maxent: MaxEnt) -> np.ndarray:
-    """Run one round. The tasks' changes are shuffled and averaged in blocks of rows."""
-    start = docs.sparkSession.sparkContext.broadcast(maxent)
-
-    def ascend(slices: Iterator[pa.Array]) -> Iterator[Columns]:
-        own = replace(start.value, weights=start.value.weights.copy())
-        n_updates = np.zeros(len(own.weights), np.int64)
-        for texts in slices:
-            own.learn(tokens_of(texts), n_updates)
-        rows = np.flatnonzero(n_updates)
-        updates = np.empty(len(rows), _UPDATE)
-        updates["row"], updates["n"] = rows % _BLOCK_ROWS, n_updates[rows]
-        updates["change"] = own.weights[rows] - start.value.weights[rows]
-        blocks, firsts = np.unique(rows // _BLOCK_ROWS, return_index=True)
-        yield blocks, [part.tobytes() for part in np.split(updates, firsts)[1:]]
-
-    updates = batches.map_texts(docs, text_col, "block long, updates binary", ascend)
-    means = batches.map_batches(updates.repartition("block"), "block long, mean binary", _average)
-    change = np.zeros_like(maxent.weights)
-    for block, mean in means.collect():
-        rows = change[block * _BLOCK_ROWS : (block + 1) * _BLOCK_ROWS]
-        rows[:] = np.frombuffer(mean, np.float32).reshape(-1, BRANCHES)[: len(rows)]
-    start.destroy()
-    return change
-
-
-def _average(partition: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    sums: dict[int, np.ndarray] = {}
-    for batch in partition:
-        for block, packed in zip(batch["block"].to_pylist(), batch["updates"], strict=True):
-            updates = np.frombuffer(packed.as_buffer(), _UPDATE)
-            total = sums.setdefault(block, np.zeros((_BLOCK_ROWS, BRANCHES + 1), np.float32))
-            total[updates["row"], :-1] += updates["n"][:, None] * updates["change"]
-            total[updates["row"], -1] += updates["n"]
-    means = [total[:, :-1] / np.maximum(total[:, -1:], 1) for total in sums.values()]
-    yield list(sums), [mean.tobytes() for mean in means]
+def _gradient(docs: DataFrame, text_col: str, maxent: MaxEnt) -> np.ndarray:
+    """Return the observed and the expected count of every weight, summed over the texts."""
+    shared = docs.sparkSession.sparkContext.broadcast(maxent)
+
+    def add(counts: np.ndarray, texts: pa.Array) -> None:
+        shared.value.add_gradient(counts, tokens_of(texts))
+
+    counts = sum_over_texts(docs, text_col, (2, *maxent.weights.shape), add, rounded=True)
+    shared.destroy()
+    return counts

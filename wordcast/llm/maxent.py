@@ -3,12 +3,15 @@
 Words fall into 256 classes, which are 16 groups of 16. Two softmaxes predict the group and then the
 class in it, so a token costs 32 outputs whatever the vocabulary. Their inputs are context features,
 each hashed to a row of one weight table of fixed size (Mikolov and others, 2011).
+
+The gradient of the log likelihood in a weight is the observed count of its outcome less the
+expected one. Both are plain sums over tokens, so they are the same however the texts are divided.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +21,16 @@ from wordcast.llm.words import Words, mix
 
 BRANCHES = 16
 N_CLASSES = BRANCHES**2
+KEY_BYTES = 8
 # The feature templates, as distances to the words that they look at: two n-grams and two skips.
 TEMPLATES = ((1,), (1, 2), (2,), (3,))
 _BATCH_TOKENS = 2048
-_LEARNING_RATE = 0.5
-# A row's first steps are as cautious as if it had been updated this often, to damp collisions.
-_PRIOR_UPDATES = 400.0
-_MAX_MOVE = 1.0
+# The templates overlap, so each makes only a part of the correction that it would make alone.
+_STEP_SHARE = 0.45
+# Counts that are added to both sides of a weight's ratio, to damp rare features and collisions.
+_PRIOR_COUNT = 3.0
+# How much the counts of earlier rounds add to that prior.
+_MEMORY = 0.1
 
 
 def tokens_of(texts: pa.Array) -> Words:
@@ -54,17 +60,9 @@ class WordClasses:
     boundaries: np.ndarray
 
     @classmethod
-    def balanced(cls, words: pa.Array, counts: np.ndarray) -> WordClasses:
-        """Cut the alphabet so that the given words' counts spread evenly over the classes."""
-        keys, key_no = np.unique(_sort_keys(as_tokens(words)), return_inverse=True)
-        mass = np.bincount(key_no, counts, len(keys))
-        share = mass.sum() / N_CLASSES
-        for _ in range(32):
-            share = np.minimum(mass, 2 * share).sum() / N_CLASSES
-        mass = np.minimum(mass, 2 * share)
-        class_no = (np.cumsum(mass) - mass / 2) * N_CLASSES // (mass.sum() or 1)
-        opens = np.diff(class_no) > 0 if len(keys) > N_CLASSES else slice(None)
-        return cls(keys[1:][opens])
+    def opening_with(cls, beginnings: Iterable[bytes]) -> WordClasses:
+        """Make a class from each of the sorted beginnings on; the first takes all before it too."""
+        return cls(np.array([int.from_bytes(start) for start in beginnings][1:], np.uint64))
 
     def of(self, tokens: Words) -> np.ndarray:
         """Return the class of each token."""
@@ -95,20 +93,26 @@ class MaxEnt:
             parts.append(np.log10(chosen, dtype=np.float64).reshape(2, -1).sum(axis=0))
         return np.concatenate(parts)
 
-    def learn(self, tokens: Words, n_updates: np.ndarray) -> None:
-        """Take gradient steps in place. A row's steps shrink as its `n_updates` grow."""
+    def add_gradient(self, counts: np.ndarray, tokens: Words) -> None:
+        """Add each weight's observed count to `counts[0]`, and its expected one to `counts[1]`."""
+        observed = counts[0].reshape(-1)
         # Viewed as complex numbers, the scattered additions handle two weights at a time.
-        columns = self.weights.view(np.complex64).T
+        expected = counts[1].view(np.complex64).T
         for rows, node, outcome in self._decisions(tokens, self.classes.of(tokens)):
-            gradient = -self._softmax(rows, node)
-            gradient[np.arange(len(node)), outcome] += 1
-            before = n_updates[rows]
-            np.add.at(n_updates, rows.ravel(), 1)
-            after = n_updates[rows]
-            steps = _LEARNING_RATE / np.sqrt(_PRIOR_UPDATES + after)
-            steps = np.minimum(steps, _MAX_MOVE / (after - before)).astype(np.complex64)
-            for column, slopes in zip(columns, gradient.view(np.complex64).T.copy(), strict=True):
-                np.add.at(column, rows.ravel(), (steps * slopes).ravel())
+            np.add.at(observed, (rows * BRANCHES + outcome).ravel(), np.float32(1))
+            chances = np.tile(self._softmax(rows, node).view(np.complex64).T, len(rows))
+            for column, own in zip(expected, chances, strict=True):
+                np.add.at(column, rows.ravel(), own)
+
+    def stepped(self, counts: np.ndarray, expected_earlier: np.ndarray) -> MaxEnt:
+        """Move every weight by its gradient over the expected count, which bounds the curvature.
+
+        This is a damped step of iterative scaling. It shrinks as a weight's evidence grows.
+        """
+        observed, expected = counts
+        inertia = _PRIOR_COUNT + _MEMORY * expected_earlier
+        step = _STEP_SHARE * np.log((observed + inertia) / (expected + inertia))
+        return replace(self, weights=self.weights + step)
 
     def _decisions(self, tokens: Words, class_no: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Yield weight rows, tree node and outcome of both decisions about a batch of tokens."""
