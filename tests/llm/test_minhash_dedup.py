@@ -7,13 +7,15 @@ from itertools import combinations
 from random import Random
 
 import numpy as np
+import pytest
 
 from tests.compare import assert_same_rows, rows_of
 from tests.llm import brute_force
 from tests.llm.made_up_texts import ODD_TEXTS, edited, words
+from wordcast.llm import family_tiles
 from wordcast.llm.lsh_forest import Forest
 from wordcast.llm.minhash_dedup import drop_near_duplicates, near_duplicate_groups
-from wordcast.llm.prefix_filter import pairs_across_families
+from wordcast.llm.prefix_filter import count_pairs, pairs_across_groups, prefixes
 
 
 def test_sets_at_the_threshold_share_roots_as_often_as_theory_says():
@@ -76,12 +78,33 @@ def test_the_prefix_filter_loses_no_similar_pair_across_families(table, as_on_a_
         for a, b in combinations(range(len(sets)), 2)
         if rows[a][1] != rows[b][1] and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])
     }
-    given = table("node bigint, family bigint, size bigint, shingles array<bigint>", rows)
-    found = set(rows_of(pairs_across_families(given, Fraction(4, 5), sets_per_salt=10)))
+    given = table("node bigint, group bigint, size bigint, shingles array<bigint>", rows)
+    entries = prefixes(given, Fraction(4, 5)).join(given.select("node", "group"), "node")
+    found = set(rows_of(pairs_across_groups(entries, given, Fraction(4, 5), sets_per_salt=10)))
     assert expected <= found and len(found) < 2 * len(expected)
     assert all(rows[a][1] != rows[b][1] for a, b in found)
 
 
+def test_pages_of_one_template_just_below_the_threshold_give_no_pair_to_try(table):
+    rows = [(n, 100, [*range(85), *range(100 * n, 100 * n + 15)]) for n in range(1, 3000)]
+    given = table("node bigint, size bigint, shingles array<bigint>", rows)
+    entries = prefixes(given, Fraction(4, 5)).selectExpr("*", "0 AS family", "node AS group")
+    assert count_pairs(entries, "family").isEmpty()
+
+
+def test_a_large_template_family_is_settled_exactly_without_tiles(table, monkeypatch):
+    def page(n: int, n_own: int) -> str:
+        return " ".join([f"t{at}" for at in range(170)] + [f"d{n}w{at}" for at in range(n_own)])
+
+    monkeypatch.setattr(family_tiles, "links_across_tiles", lambda *_: pytest.fail("tiled"))
+    texts = [page(n, 10 + n % 30) for n in range(400)] + [page(n, 36) for n in range(29, 400, 60)]
+    docs = list(enumerate(texts))
+    found = near_duplicate_groups(table("doc_id bigint, text string", docs), tile_shingles=20_000)
+    expected = brute_force.text_groups(docs, 5)
+    assert 50 < sum(row[-1] for row in expected) < 200
+    assert_same_rows(rows_of(found.drop("row_key")), expected)
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(table):
     base, other = words(1, 200), " ".join(words(2, 50))
     stay = [(3, edited(base, 1, 1)), (5, other), (5, "a different text"), (None, "alone")]

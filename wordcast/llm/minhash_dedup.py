@@ -2,12 +2,14 @@
 
 1. Documents with equal shingle sets become one node, so exact copies cost nothing further.
 2. An LSH forest proposes candidates. The nodes that they connect are a family.
-3. Each node is compared, on full sets, with its nearest neighbour in the forest and with the
-   centre of its family. That settles a group of near copies in linear time, however large.
-4. Nodes that this leaves outside their family's largest group are compared with the whole family,
-   tile by tile. So the groups are exact within every family, and no candidate is dropped.
-5. Under a crowded root the forest tries only some pairs. All such nodes also go through an exact
-   join on their rarest shingles, which finds the links between their families.
+3. Each node is compared, on full sets, with its nearest neighbour in the forest, the centre of its
+   family and the likeliest partner under its rarest shingles. That settles a group of near copies
+   in linear time, however large.
+4. In a large family, the groups that this leaves are joined on their rarest shingles. Pages of one
+   template differ in just those, so their full sets are not moved again. Small families, and those
+   in which that join would cost more, are compared tile by tile. Both ways are exact.
+5. Under a crowded root the forest tries only some pairs. All such nodes go through the same exact
+   join, which finds the links between their families.
 
 Shingles are compared by their 64-bit hashes, and whole sets by 128-bit ones.
 """
@@ -21,25 +23,24 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordcast.llm import batches, components
+from wordcast.llm import batches, components, family_tiles, prefix_filter
 from wordcast.llm.batches import Columns
 from wordcast.llm.key_filter import broadcast_filter, drop_listed
 from wordcast.llm.lsh_forest import SIGNATURE, Forest
-from wordcast.llm.prefix_filter import pairs_across_families, similar
-from wordcast.llm.tiles import TILE_PAIR, copy_to_tile_pairs, sides
-from wordcast.llm.words import Words, find_sorted
+from wordcast.llm.prefix_filter import similar
+from wordcast.llm.words import Words
 from wordcast.operators.joins import lookup
 from wordcast.runtime.scratch import materialize, release
 
 DEFAULT_FOREST = Forest()
 # Every set takes this much more room in a tile, which also bounds the number of sets in it.
 _SET_OVERHEAD = 512
-_PRODUCT_COLUMNS = 2048
+# Joining two full sets costs about as much as this many comparisons in a product of tiles.
+_PAIR_COST = 4000
 
 
 def near_duplicate_groups(
@@ -60,7 +61,8 @@ def near_duplicate_groups(
 
     A null or blank text has no shingles and links with nothing. Null ids rank after all others.
     If different texts tie for the smallest id, one of them is kept; rows that repeat both id and
-    text get the same answer. Other columns are ignored.
+    text get the same answer. Texts of any length are shingled whole. Other columns are ignored,
+    and an empty table gives no rows.
     """
     threshold = Fraction(similarity).limit_denominator(10_000)
     texts = batches.keyed_texts(docs, id_col, text_col)
@@ -78,12 +80,9 @@ def near_duplicate_groups(
 
     candidates = _families(forest.neighbours(nodes, similarity))
     members = _with_full_sets(candidates, nodes, texts, shingle_words)
-    close = materialize(_close_links(members, threshold))
-    links = close.unionByName(_remaining_links(members, close, threshold, tile_shingles))
-    untried = pairs_across_families(members.where("crowded"), threshold)
-    links = links.unionByName(_confirmed(untried, members.where("crowded"), threshold))
+    links = _links(members, threshold, tile_shingles)
     groups = components.least_in_component(nodes.select("node", "digest", "head"), links, "head")
-    release(candidates, members, close, untried)
+    release(candidates, members)
 
     head = F.coalesce("head", rank)
     return lookup(rows, groups, ["digest"], "left").select(
@@ -175,15 +174,48 @@ def _with_full_sets(
     return members
 
 
-def _close_links(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Confirm each member's link to its nearest neighbour and to the centre of its family."""
-    centres = members.groupBy("family").agg(F.max_by("node", "centrality").alias("centre"))
-    pairs = (
-        lookup(members.select("node", "nearest", "family"), centres, ["family"])
-        .selectExpr("node AS a", "explode(array_distinct(array(nearest, centre))) AS b")
+def _links(members: DataFrame, threshold: Fraction, tile_shingles: int) -> DataFrame:
+    """Return enough links `a, b` to connect all similar members of a family or a crowded root."""
+    families = members.groupBy("family").agg(
+        F.max_by("node", "centrality").alias("centre"),
+        (F.sum(F.col("size") + _SET_OVERHEAD) > tile_shingles).alias("large"),
+    )
+    outlines = materialize(lookup(members.drop("shingles"), families, ["family"]))
+    spread_out = outlines.where("large AND NOT crowded").select("node")
+    crowd = members.where("crowded")
+    if not spread_out.isEmpty():
+        crowd = crowd.union(lookup(members.where("NOT crowded"), spread_out, ["node"]))
+    entries = prefix_filter.prefixes(crowd, threshold)
+
+    close = materialize(_confirmed(_likely_pairs(outlines, entries), members, threshold))
+    grouped = materialize(components.with_component(outlines, close))
+    tiled = materialize(_families_for_tiles(grouped, entries, tile_shingles))
+    placed = lookup(grouped, tiled, ["family"], "left")
+
+    by_join = F.col("large") & F.col("largest").isNull()
+    group = F.xxhash64("family", F.when(by_join, F.col("component"))).alias("group")
+    entries = materialize(lookup(entries, placed.select("node", group), ["node"]))
+    untried = prefix_filter.pairs_across_groups(entries, crowd, threshold)
+    links = close if untried.isEmpty() else close.union(_confirmed(untried, crowd, threshold))
+
+    ways = {False: family_tiles.links_in_one_tile, True: family_tiles.links_across_tiles}
+    for (large,) in tiled.select("several_tiles").distinct().collect():
+        chosen = placed.where(F.col("several_tiles") == large).selectExpr(
+            "node", "family", "component = largest AS inner", "inner_tiles", "outer_tiles"
+        )
+        sets = lookup(members.select("node", "shingles"), materialize(chosen), ["node"])
+        links = links.union(ways[large](sets, threshold))
+    return links
+
+
+def _likely_pairs(outlines: DataFrame, entries: DataFrame) -> DataFrame:
+    """Pair each member with its nearest neighbour, its family's centre and its best host."""
+    hosts = entries.where("host != node").groupBy("node").agg(F.expr("max_by(host, slack) AS host"))
+    return (
+        lookup(outlines, hosts, ["node"], "left")
+        .selectExpr("node AS a", "explode(array_distinct(array(nearest, centre, host))) AS b")
         .where("a != b")
     )
-    return _confirmed(pairs, members, threshold)
 
 
 def _confirmed(pairs: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
@@ -195,68 +227,23 @@ def _confirmed(pairs: DataFrame, members: DataFrame, threshold: Fraction) -> Dat
     return pairs.where(similar(shared, F.expr("size_a + size_b"), threshold)).select("a", "b")
 
 
-def _remaining_links(
-    members: DataFrame, known: DataFrame, threshold: Fraction, tile_shingles: int
-) -> DataFrame:
-    """Compare the members outside their family's largest group with all of the family."""
-    sizes = members.select("node", "family", "size")
-    grouped = materialize(components.with_component(sizes, known))
-    room = F.sum(F.col("size") + _SET_OVERHEAD)
+def _families_for_tiles(grouped: DataFrame, entries: DataFrame, tile_shingles: int) -> DataFrame:
+    """List the families of several groups that are small, or too dense for the prefix join."""
+    in_large = grouped.where("large").selectExpr("node", "family", "component AS group")
+    n_pairs = prefix_filter.count_pairs(lookup(entries, in_large, ["node"]), "family")
     unsettled = (
-        grouped.groupBy("family", "component")
-        .agg(room.alias("room"), F.count("*").alias("n_nodes"))
-        .groupBy("family")
+        grouped.groupBy("family", "large", "component")
+        .agg(F.sum(F.col("size") + _SET_OVERHEAD).alias("room"), F.count("*").alias("n"))
+        .groupBy("family", F.col("large").alias("several_tiles"))
         .agg(
             F.max(F.struct("room", "component"))["component"].alias("largest"),
             F.ceil(F.max("room") / tile_shingles).alias("inner_tiles"),
             F.ceil((F.sum("room") - F.max("room")) / tile_shingles).alias("outer_tiles"),
-            F.sum("n_nodes").alias("n_nodes"),
+            F.sum("n").alias("n_nodes"),
+            (F.sum("n") - F.max("n")).alias("n_outer"),
         )
         .where("outer_tiles > 0 AND n_nodes > 2")
     )
-    inner, outer_tiles = F.col("component") == F.col("largest"), F.col("outer_tiles")
-    tile = F.when(inner, outer_tiles + F.pmod("node", "inner_tiles"))
-    placed = lookup(grouped, unsettled, ["family"]).select(
-        "node",
-        "family",
-        tile.otherwise(F.pmod("node", outer_tiles)).alias("tile"),
-        (outer_tiles + F.when(inner, 0).otherwise(F.col("inner_tiles"))).alias("n_partners"),
-    )
-    tiled = lookup(members.select("node", "shingles"), materialize(placed), ["node"])
-    return batches.map_groups(
-        copy_to_tile_pairs(tiled, F.col("n_partners")),
-        ["family", *TILE_PAIR],
-        "a long, b long",
-        partial(_link_tiles, threshold),
-    )
-
-
-def _link_tiles(threshold: Fraction, pair: pa.Table) -> Columns:
-    """Return a spanning forest of the links between two tiles."""
-    nodes, sets = pair["node"].to_numpy(), pair["shingles"].combine_chunks()
-    sizes = pc.list_value_length(sets).to_numpy().astype(np.int64)
-    left, right = sides(pair)
-    shared = _overlaps(sets.take(left), sets.take(right))
-    a, b = np.nonzero(similar(shared, sizes[left, None] + sizes[right], threshold))
-    roots = nodes[components.local_roots(len(nodes), left[a], right[b])]
-    return nodes[nodes != roots], roots[nodes != roots]
-
-
-def _overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
-    """Count what each left set shares with each right set, by products of 0/1 matrices."""
-    common = np.intersect1d(left.flatten().to_numpy(), right.flatten().to_numpy())
-
-    def incidence(sets: pa.ListArray) -> Iterator[np.ndarray]:
-        columns = find_sorted(common, sets.flatten().to_numpy())
-        order = np.argsort(columns)
-        rows, columns = pc.list_parent_indices(sets).to_numpy()[order], columns[order]
-        for first in range(0, len(common), _PRODUCT_COLUMNS):
-            start, end = np.searchsorted(columns, [first, first + _PRODUCT_COLUMNS])
-            block = np.zeros((len(sets), min(_PRODUCT_COLUMNS, len(common) - first)), np.float32)
-            block[rows[start:end], columns[start:end] - first] = 1
-            yield block
-
-    shared = np.zeros((len(left), len(right)), np.int64)
-    for ours, theirs in zip(incidence(left), incidence(right), strict=True):
-        shared += (ours @ theirs.T).astype(np.int64)
-    return shared
+    affordable = F.col("n_nodes") * F.greatest(F.col("n_outer") / _PAIR_COST, F.lit(1))
+    too_dense = F.col("n_pairs") > affordable
+    return lookup(unsettled, n_pairs, ["family"], "left").where(~F.col("several_tiles") | too_dense)

@@ -1,8 +1,10 @@
 """Find every pair of sets that can reach a Jaccard similarity, without trying all pairs.
 
 All sets are read in one order, rarest shingle first. Two sets share nothing before their first
-common shingle, so it has to come early in both. A passage that many documents hold comes last, and
-pairs them only if they consist of little else. Every filter is a bound: no similar pair is lost.
+common shingle, so it has to come early in both: at a similarity of 0.8, in the first fifth of the
+larger set (its probe prefix) and in the first ninth of the smaller (its index prefix). A passage or
+template that many documents hold comes last, and pairs them only if they consist of little else.
+Every filter is a bound: no similar pair is lost.
 """
 
 from __future__ import annotations
@@ -24,65 +26,98 @@ def similar(shared: Column | np.ndarray, sizes: Column | np.ndarray, threshold:
     return shared * threshold.denominator >= (sizes - shared) * threshold.numerator
 
 
-def pairs_across_families(
-    sets: DataFrame, threshold: Fraction, sets_per_salt: int = 1000
+def prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Store the shingles that can be the first that a set shares with a similar one.
+
+    `sets` is a stored table of `node, size, shingles`. In the result, `rest` counts the set's
+    shingles from this one on, and `indexed` marks its index prefix. `host` is the node that has
+    the most `slack` under this shingle: if any set there is similar to this one, it is likeliest.
+    """
+    held = sets.select("node", "size", F.explode("shingles").alias("shingle"))
+    # Shingles that no other set has come first, so leaving them out changes no `rest`.
+    repeated = held.groupBy("shingle").count().where("count > 1")
+    backwards = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
+    rest, size = F.col("rest"), F.col("size")
+    probes = materialize(
+        lookup(held, repeated, ["shingle"])
+        .withColumn("rest", F.row_number().over(backwards).cast("long"))
+        .where(similar(rest, size + rest, threshold))
+        .withColumn("indexed", similar(rest, 2 * size, threshold))
+        .drop("count")
+    )
+    slack = rest * threshold.denominator - (size - rest) * threshold.numerator
+    hosts = (
+        probes.where("indexed")
+        .groupBy("shingle")
+        .agg(
+            F.min(size).alias("least_size"),
+            F.max(F.struct(slack.alias("slack"), F.col("node").alias("host"))).alias("best"),
+        )
+        .select("shingle", "least_size", "best.*")
+    )
+    entries = materialize(
+        lookup(probes, hosts, ["shingle"])
+        .where(similar(rest, size + F.col("least_size"), threshold))
+        .where(F.col("slack") >= size * threshold.numerator)
+        .drop("least_size")
+    )
+    release(probes)
+    return entries
+
+
+def count_pairs(entries: DataFrame, within: str) -> DataFrame:
+    """Return for each value of `within` the `n_pairs` of entries that a join would try there."""
+    return (
+        entries.groupBy(within, "shingle", "group")
+        .agg(F.count_if("indexed").alias("n_indexed"), F.count("*").cast("double").alias("n"))
+        .groupBy(within, "shingle")
+        .agg(F.expr("sum(n_indexed) * sum(n) - sum(n_indexed * n)").alias("n_pairs"))
+        .groupBy(within)
+        .agg(F.sum("n_pairs").alias("n_pairs"))
+    )
+
+
+def pairs_across_groups(
+    entries: DataFrame, sets: DataFrame, threshold: Fraction, sets_per_salt: int = 1000
 ) -> DataFrame:
-    """Store the pairs `a, b` of nodes in different families that may reach `threshold`.
+    """Store the pairs `a, b` of nodes in different groups that may reach `threshold`.
 
-    `sets` is a stored table of `node, family, size, shingles`. Under each shingle only the sets
-    outside its largest family look for partners, so a large family is never paired with itself.
+    `entries` are the `prefixes` of `sets`, with the `group` of each node. Under each shingle the
+    largest group has salts of its own, which its index prefixes do not visit. So a large group is
+    never paired with itself.
     """
-    prefixes = materialize(_prefixes(sets, threshold))
+    n_inner, n_outer = F.max("count"), F.sum("count") - F.max("count")
     contested = (
-        prefixes.groupBy("shingle", "family")
+        entries.groupBy("shingle", "group")
         .count()
         .groupBy("shingle")
         .agg(
-            F.max(F.struct("count", "family"))["family"].alias("largest"),
-            F.ceil(F.sum("count") / sets_per_salt).alias("n_salts"),
-            F.count("*").alias("n_families"),
+            F.max(F.struct("count", "group"))["group"].alias("largest"),
+            F.ceil(n_inner / sets_per_salt).alias("inner_salts"),
+            F.ceil(n_outer / sets_per_salt).alias("outer_salts"),
         )
-        .where("n_families > 1")
+        .where("outer_salts > 0")
     )
-    entries = lookup(prefixes, contested, ["shingle"])
+    entries = lookup(entries.drop("host", "slack"), contested, ["shingle"])
     entries = materialize(lookup(entries, _parities(sets), ["node"]))
-    seeking = entries.where("family != largest").withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1))
-    )
-    sought = entries.withColumn("salt", F.pmod("node", "n_salts"))
+    own_salt = "if(group = largest, -1 - pmod(node, inner_salts), pmod(node, outer_salts))"
+    visited = "explode(sequence(if(group = largest, 0, -inner_salts), outer_salts - 1))"
+    index = entries.where("indexed").withColumn("salt", F.expr(visited))
     sizes = F.expr("x.size + y.size")
     differing = sum(F.expr(f"bit_count(x.{name} ^ y.{name})") for name in _PARITIES)
     most_shared = F.least("x.rest", "y.rest", F.shiftright(sizes - differing, 1))
     pairs = materialize(
-        seeking.alias("x")
-        .join(sought.alias("y"), ["shingle", "salt"])
-        .where("y.family = y.largest OR x.family < y.family")
+        index.alias("x")
+        .join(entries.withColumn("salt", F.expr(own_salt)).alias("y"), ["shingle", "salt"])
+        .where("x.group != y.group AND (x.size, x.node) < (y.size, y.node)")
         .where(similar(most_shared, sizes, threshold))
         .selectExpr("least(x.node, y.node) AS a", "greatest(x.node, y.node) AS b")
         .distinct()
     )
-    release(prefixes, entries)
+    release(entries)
     return pairs
 
 
-def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """List the shingles that can be the first that a set shares with a similar one.
-
-    `rest` counts the set's shingles from this one on. Those that no other set has come first, so
-    leaving them out changes no count.
-    """
-    held = sets.select("node", "family", "size", F.explode("shingles").alias("shingle"))
-    repeated = held.groupBy("shingle").count().where("count > 1")
-    backwards = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
-    rest = F.col("rest")
-    return (
-        lookup(held, repeated, ["shingle"])
-        .withColumn("rest", F.row_number().over(backwards).cast("long"))
-        .where(similar(rest, F.col("size") + rest, threshold))
-        .drop("count")
-    )
-
-
 def _parities(sets: DataFrame) -> DataFrame:
     """Let each shingle flip one bit. Two sets differ in at least as many shingles as bits."""
     word = F.pmod(F.shiftright("shingle", 6), F.lit(len(_PARITIES)))
