@@ -5,11 +5,12 @@ from __future__ import annotations
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.made_up_texts import ODD_TEXTS, prose
 from wordcast.llm.crf import ChainCrf
-from wordcast.llm.line_features import positions
+from wordcast.llm.line_features import Lines, positions
 from wordcast.llm.quality import drop_low_quality, score_quality, train_quality_model
 
 
@@ -23,7 +24,7 @@ def junk(seed: int, n_lines: int = 4) -> str:
 def model(spark):
     rows = [(n, (prose if n % 4 else junk)(n, 1 + n % 7), int(n % 4 > 0)) for n in range(300)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
-    return train_quality_model(docs.drop("quality"), docs, max_lines=5)
+    return train_quality_model(docs.drop("quality"), docs)
 
 
 def test_marginals_equal_sums_over_all_labellings():
@@ -58,3 +59,25 @@ def test_odd_texts_get_a_score_and_blank_ones_zero(model, table):
     scores = [row.quality for row in score_quality(docs, model).collect()]
     assert scores[:3] == [0, 0, 0] and all(0 <= score <= 1 for score in scores)
     assert scores[: len(ODD_TEXTS)] == pytest.approx(scores[len(ODD_TEXTS) :])
+
+
+def test_the_score_is_the_expected_share_of_good_bytes_over_all_labellings(model, table):
+    texts = ["\n".join([prose(n, 1), "Ka ru", junk(n, 2), "mi | é"][n % 3 :]) for n in range(6)]
+    scored = score_quality(table("text string", [(text,) for text in texts]), model).collect()
+    for text, row in zip(texts, scored, strict=True):
+        own = (Lines.of(pa.array([text])).features - model.centre) / model.spread
+        around = zip(own, [own[0], *own[:-1]], [*own[1:], own[-1]], strict=True)
+        odds = [model.field.weights @ [1, *line, *before, *after] for line, before, after in around]
+        labels = np.array(list(product([0, 1], repeat=len(odds))))
+        steps = model.field.transitions[labels[:, :-1], labels[:, 1:]].sum(axis=1)
+        sizes = [len(line.strip().encode()) for line in text.split("\n")]
+        expected = np.average(labels @ sizes / sum(sizes), weights=np.exp(labels @ odds + steps))
+        assert row.quality == pytest.approx(expected)
+
+
+@pytest.mark.parametrize(("sample_lines", "n_taken"), [(1 << 17, 20), (1000, 14)])
+def test_long_examples_are_taken_whole_or_not_at_all(table, sample_lines, n_taken):
+    rows = [(n, (prose if n % 2 else junk)(n, 70), n % 2) for n in range(20)]
+    docs = table("doc_id bigint, text string, quality int", rows)
+    n_bad, n_good = train_quality_model(docs, docs, sample_lines=sample_lines).n_lines
+    assert (n_bad + n_good, n_bad % 70) == (70 * n_taken, 0)

@@ -7,6 +7,7 @@ a few documents are joined into each training chain.
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +20,7 @@ from wordcast.llm.batches import Columns, annotate, keep_where, list_array
 from wordcast.llm.crf import ChainCrf
 from wordcast.llm.examples import labelled_sample
 from wordcast.llm.line_features import N_FEATURES, Lines, positions, with_neighbours
+from wordcast.runtime.scratch import materialize, release
 
 _DOCUMENTS_PER_CHAIN = 4
 # Keeps a feature that hardly varies in the sample from dominating where it does vary.
@@ -27,11 +29,15 @@ _MIN_SPREAD = 0.1
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A field over line features, which are standardised by `centre` and `spread`."""
+    """A field over line features, which are standardised by `centre` and `spread`.
+
+    `n_lines` counts the bad and the good lines that it was fitted on.
+    """
 
     centre: np.ndarray
     spread: np.ndarray
     field: ChainCrf
+    n_lines: tuple[int, int]
 
     def assess(self, texts: pa.Array) -> Columns:
         """Return each text's line marginals, and their mean weighted by line length."""
@@ -52,12 +58,13 @@ def train_quality_model(
     id_col: str = "doc_id",
     text_col: str = "text",
     max_examples: int = 4_000,
-    max_lines: int = 32,
+    sample_lines: int = 1 << 17,
 ) -> QualityModel:
-    """Fit the field on `max_examples` labelled documents, and `max_lines` lines of each at most.
+    """Fit the field on a sample of whole labelled documents.
 
-    Of a longer example, a run of lines at a pseudo-random place is used. Without any example the
-    model gives every line the probability one half.
+    The sample has at most `max_examples` documents, and takes them in a pseudo-random order as long
+    as they fit into `sample_lines` together; none is ever cut. Without any example the model gives
+    every line the probability one half.
     """
 
     def describe(texts: pa.Array) -> Columns:
@@ -66,21 +73,29 @@ def train_quality_model(
 
     sample = labelled_sample(docs, labels, label_col, max_examples, id_col, text_col)
     described = annotate(sample, "text", "features array<float>", describe)
-    n_places = F.greatest(F.size("features") / N_FEATURES - max_lines + 1, F.lit(1)).cast("int")
-    first = (F.pmod(F.xxhash64("text"), n_places) * N_FEATURES + 1).cast("int")
-    examples = described.select(
-        F.hash("text").alias("shuffled"),
-        "label",
-        F.slice("features", first, max_lines * N_FEATURES).alias("features"),
-    ).toArrow()
-    return _fit(examples.sort_by([("shuffled", "ascending"), ("label", "ascending")]))
+    examples = materialize(
+        described.select(F.hash("text").alias("shuffled"), "label", "features").withColumns(
+            {"row": F.monotonically_increasing_id(), "n_lines": F.size("features") / N_FEATURES}
+        )
+    )
+    sizes = sorted(examples.select("shuffled", "label", "n_lines", "row").collect())
+    room, left_out = sample_lines, []
+    for example in sizes:
+        if example.n_lines <= room:
+            room -= example.n_lines
+        else:
+            left_out.append(example.row)
+    taken = examples.where(~F.col("row").isin(left_out)).toArrow()
+    release(examples)
+    return _fit(taken.sort_by([("shuffled", "ascending"), ("label", "ascending")]))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
     """Add `line_quality`, a probability for each non-blank line, and `quality` from 0 to 1.
 
     A null or blank text has no lines and the quality 0. Each row is scored by its own whole text,
-    so repeated rows score alike. Columns of these two names are replaced.
+    however long, so repeated rows score alike. Columns of these two names are replaced, and an
+    empty table gives no rows.
     """
     return annotate(docs, text_col, "line_quality array<double>, quality double", model.assess)
 
@@ -88,7 +103,14 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text")
 def drop_low_quality(
     docs: DataFrame, model: QualityModel, text_col: str = "text", min_quality: float = 0.5
 ) -> DataFrame:
-    """Keep the rows, with all their columns, to which `score_quality` gives `min_quality`."""
+    """Keep the rows, with all their columns, to which `score_quality` gives `min_quality`.
+
+    A model that has not seen both good and bad lines cannot tell them apart. It warns, and keeps
+    every row.
+    """
+    if not all(model.n_lines):
+        warnings.warn("no good and bad examples to learn from; all documents stay", stacklevel=2)
+        return docs
     return keep_where(docs, text_col, lambda texts: model.assess(texts)[1] >= min_quality)
 
 
@@ -103,4 +125,5 @@ def _fit(examples: pa.Table) -> QualityModel:
         centre = features.mean(axis=0, dtype=np.float64)
         spread = np.maximum(features.std(axis=0, dtype=np.float64), _MIN_SPREAD)
     standardised = with_neighbours((features - centre) / spread, position)
-    return QualityModel(centre, spread, ChainCrf.fit(standardised, labels, position))
+    field = ChainCrf.fit(standardised, labels, position)
+    return QualityModel(centre, spread, field, tuple(np.bincount(labels, minlength=2).tolist()))
