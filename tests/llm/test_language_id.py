@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
+import zstandard
 
 from tests.llm.made_up_texts import ODD_TEXTS, SYLLABLES, prose
 from wordcast.llm import language_id
@@ -52,7 +55,42 @@ def test_rare_labels_do_not_shorten_the_other_dictionaries(table):
     assert beside == alone | {lang: f" {text} ".encode() for text, lang in strays}
 
 
-def test_a_column_of_too_many_languages_is_refused(table):
-    docs = table("text string, lang string", examples(range(1)))
-    with pytest.raises(ValueError, match="more than 2 languages"):
-        language_id.train_language_profiles(docs, max_languages=2)
+def test_hundreds_of_stray_labels_get_no_dictionary_and_change_no_other(table):
+    rows = examples(range(40))
+    strays = [(prose(seed), f"x{seed}") for seed in range(1000, 1300)]
+    alone, beside = (
+        language_id.train_language_profiles(table("text string, lang string", given)).samples
+        for given in (rows, rows + strays)
+    )
+    assert beside == alone
+
+
+def test_hundreds_of_established_languages_are_all_learned_within_the_sample(table):
+    letters = [chr(0x4E00 + n) for n in range(300)]
+    rows = [(letter * (20 + n), letter) for letter in letters for n in range(14)]
+    docs = table("text string, lang string", rows)
+    profiles = language_id.train_language_profiles(docs, sample_excerpts=3600)
+    assert [len(sample.split()) for sample in profiles.samples.values()] == [12] * 300
+    found = language_id.identify_language(docs.where("length(text) = 25"), profiles).collect()
+    assert [row.language for row in found] == letters
+
+
+def test_each_decision_equals_that_of_compressing_the_text_alone(profiles, table):
+    settings = zstandard.ZstdCompressionParameters(**language_id._COMPRESSION)
+
+    def size(text: str, sample: bytes) -> int:
+        content = zstandard.ZstdCompressionDict(sample, zstandard.DICT_TYPE_RAWCONTENT)
+        content.precompute_compress(compression_params=settings)
+        compress = zstandard.ZstdCompressor(3, content, settings).compress
+        plain = " ".join(["", *re.findall(r"[a-z\x80-\U0010ffff]+", text.lower()), ""]).encode()
+        pieces = [plain[at : at + 2048] + bytes(64) for at in range(0, len(plain), 2048)]
+        return sum(max(len(compress(piece)) - len(compress(bytes(64))), 1) for piece in pieces)
+
+    texts = [text for text, _ in examples(range(200, 205))] + [prose(1, 90, "cc"), "x", "Kaver 12"]
+    texts += [f"{prose(seed, 1, 'aa')} {prose(seed, 1, 'bb')}" for seed in range(300, 310)]
+    docs = table("text string", [(text,) for text in texts])
+    for text, *answer in language_id.identify_language(docs, profiles).collect():
+        sizes = {lang: size(text, sample) for lang, sample in profiles.samples.items()}
+        best, second, _ = sorted(sizes, key=sizes.get)
+        margin = 1 - sizes[best] / sizes[second]
+        assert answer == [best, pytest.approx(margin / (margin + 0.05)), margin <= 0.02]

@@ -7,19 +7,21 @@ total wins, and the lead over the runner-up tells how far to trust it.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import cached_property
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from wordcast.llm.batches import Columns, annotate, keep_where, list_array
 from wordcast.llm.words import Words
+from wordcast.runtime.scratch import materialize_with_totals, release
 
 UNDETERMINED = "und"
 _LETTERS = bytes(bytes([byte]).isalpha() or byte > 127 for byte in range(256))
@@ -38,6 +40,8 @@ _COMPRESSION = {
 _PADDING = bytes(64)
 # The margin at which the confidence is one half.
 _EVEN_MARGIN = 0.05
+# A label with this share of all examples is no stray, however few they are.
+_STRAY_SHARE = 0.005
 
 
 @dataclass(frozen=True)
@@ -46,19 +50,6 @@ class LanguageProfiles:
 
     samples: Mapping[str, bytes]
 
-    @cached_property
-    def _compressors(self) -> list[zstandard.ZstdCompressor]:
-        settings = zstandard.ZstdCompressionParameters(**_COMPRESSION)
-        compressors = []
-        for sample in self.samples.values():
-            content = zstandard.ZstdCompressionDict(sample, zstandard.DICT_TYPE_RAWCONTENT)
-            content.precompute_compress(compression_params=settings)
-            compressors.append(zstandard.ZstdCompressor(3, content, settings))
-        return compressors
-
-    def __reduce__(self) -> tuple:
-        return LanguageProfiles, (self.samples,)
-
     def classify(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return each text's language, and the share of the runner-up's size that it saves."""
         languages = np.full(len(texts), UNDETERMINED, object)
@@ -66,7 +57,7 @@ class LanguageProfiles:
         lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         if self.samples and lettered.any():
             plain = _letters_only(texts.filter(lettered))
-            sizes = np.array([[*_sizes(compressor, plain)] for compressor in self._compressors])
+            sizes = np.array([[*_sizes(sample, plain)] for sample in self.samples.values()])
             languages[lettered] = np.array([*self.samples], object)[sizes.argmin(axis=0)]
             sizes.sort(axis=0)
             margins[lettered] = 1 - sizes[0] / sizes[1] if len(sizes) > 1 else 1
@@ -79,36 +70,36 @@ def train_language_profiles(
     text_col: str = "text",
     n_excerpts: int = 512,
     excerpt_chars: int = 400,
-    max_languages: int = 250,
+    min_texts: int = 10,
+    sample_excerpts: int = 1 << 17,
 ) -> LanguageProfiles:
     """Build each language's dictionary from `n_excerpts` excerpts of `excerpt_chars` at most.
 
     Texts and places are chosen by hash, and copies give one excerpt. Rows without a language or
     a letter are ignored. A dictionary holds all excerpts of its language, however little text the
-    other languages have. More than `max_languages` are refused.
+    other languages have.
+
+    A label on fewer than `min_texts` rows, and on less than one in 200, is a stray: it gets no
+    dictionary, and its texts are later classified like any others. The whole sample has at most
+    `sample_excerpts`. If the languages need more, all get fewer, down to `min_texts` each, and only
+    then are the rarest left out.
     """
     text, lang = F.col("text"), F.col("lang")
     examples = docs.select(F.col(lang_col).cast("string"), text_col).toDF("lang", "text")
     examples = examples.where(lang.isNotNull() & text.rlike(r"\p{L}"))
-    languages = (
-        examples.groupBy(lang)
-        .agg(F.count("*").alias("n"), F.approx_count_distinct(text).alias("n_texts"))
-        .orderBy(F.desc("n"), lang)
-        .take(max_languages + 1)
-    )
-    if len(languages) > max_languages:
-        raise ValueError(f"more than {max_languages} languages in column {lang_col}")
+    languages, n_excerpts = _sampled_languages(examples, n_excerpts, min_texts, sample_excerpts)
     if not languages:
         return LanguageProfiles({})
 
     # Only about twice the needed texts of each language pass the scan, however common it is.
-    strides = [(row.lang, max(row.n_texts // (2 * n_excerpts), 1)) for row in languages]
-    stride = F.create_map(*(F.lit(value) for pair in strides for value in pair))[lang]
+    names, _, n_texts = zip(*languages, strict=True)
+    strides = pa.table({"lang": names, "stride": [max(n // (2 * n_excerpts), 1) for n in n_texts]})
     n_places = F.greatest(F.length(text) - excerpt_chars + 1, F.lit(1))
     excerpt = F.substring(text, (F.pmod(F.xxhash64(text), n_places) + 1).cast("int"), excerpt_chars)
     by_hash = Window.partitionBy(lang).orderBy(F.xxhash64("excerpt"), "excerpt")
     excerpts = (
-        examples.where(F.pmod(F.hash(text), stride) == 0)
+        examples.join(F.broadcast(docs.sparkSession.createDataFrame(strides)), "lang")
+        .where(F.pmod(F.hash(text), "stride") == 0)
         .select(lang, excerpt.alias("excerpt"))
         .distinct()
         .withColumn("rank", F.row_number().over(by_hash))
@@ -132,7 +123,8 @@ def identify_language(
     A text is rejected if its best language saves at most `min_margin` of the runner-up's size;
     `language` is then still the best guess, and of tied languages the most common. A text that
     is null or has no letter is `und` with confidence 0 and rejected, as is every text if no
-    language was learned. Repeated rows get the same answer. Columns of these names are replaced.
+    language was learned. Texts of any length are compressed whole, and repeated rows get the same
+    answer. Columns of these names are replaced, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
 
@@ -147,11 +139,36 @@ def identify_language(
 def drop_unidentified(
     docs: DataFrame, profiles: LanguageProfiles, text_col: str = "text", min_margin: float = 0.02
 ) -> DataFrame:
-    """Keep the rows, with all their columns, that `identify_language` does not reject."""
+    """Keep the rows, with all their columns, that `identify_language` does not reject.
+
+    If no language was learned there is nothing to judge by. It warns, and keeps every row.
+    """
+    if not profiles.samples:
+        warnings.warn("no language was learned; all documents stay", stacklevel=2)
+        return docs
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
     return keep_where(docs, text_col, lambda texts: shared.value.classify(texts)[1] > min_margin)
 
 
+def _sampled_languages(
+    examples: DataFrame, n_excerpts: int, min_texts: int, sample_excerpts: int
+) -> tuple[list[Row], int]:
+    """Return `lang, n, n_texts` by falling frequency, and how many excerpts each may have."""
+    counts, (total,) = materialize_with_totals(
+        examples.groupBy("lang").agg(
+            F.count("*").alias("n"), F.approx_count_distinct("text").alias("n_texts")
+        ),
+        F.sum("n"),
+    )
+    established = counts.where(F.col("n") >= min(min_texts, _STRAY_SHARE * total))
+    languages = established.orderBy(F.desc("n"), "lang").take(sample_excerpts // min_texts)
+    release(counts)
+    sizes = np.array([row.n for row in languages])
+    while np.minimum(sizes, n_excerpts).sum() > sample_excerpts:
+        n_excerpts -= 1
+    return languages, n_excerpts
+
+
 def _letters_only(texts: pa.Array) -> list[bytes]:
     """Lower-case the texts and reduce ASCII digits, marks and white space to single spaces."""
     words = Words.of(texts, _LETTERS)
@@ -159,7 +176,16 @@ def _letters_only(texts: pa.Array) -> list[bytes]:
     return [b" %b " % text for text in pc.utf8_lower(joined).cast(pa.binary()).to_pylist()]
 
 
-def _sizes(compressor: zstandard.ZstdCompressor, texts: list[bytes]) -> Iterator[int]:
+@lru_cache(maxsize=32)
+def _compressor(sample: bytes) -> zstandard.ZstdCompressor:
+    settings = zstandard.ZstdCompressionParameters(**_COMPRESSION)
+    content = zstandard.ZstdCompressionDict(sample, zstandard.DICT_TYPE_RAWCONTENT)
+    content.precompute_compress(compression_params=settings)
+    return zstandard.ZstdCompressor(3, content, settings)
+
+
+def _sizes(sample: bytes, texts: list[bytes]) -> Iterator[int]:
+    compressor = _compressor(sample)
     overhead = len(compressor.compress(_PADDING))
     for text in texts:
         pieces = (text[at : at + _PIECE_BYTES] for at in range(0, len(text), _PIECE_BYTES))
