@@ -44,7 +44,8 @@ def text_groups(docs: Sequence[tuple[int, str | None]], width: int) -> list[tupl
     links = [
         (a, b)
         for a, b in combinations(range(len(docs)), 2)
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+        if (shared := len(sets[a] & sets[b]))
+        and 100 * shared >= 80 * (len(sets[a]) + len(sets[b]) - shared)
     ]
     least = least_reachable(ids, links)
     return [(i, len(s), c, i == c) for i, s, c in zip(ids, sets, least, strict=True)]

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from hashlib import sha256
 from zlib import crc32
 
 import duckdb
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.compare import assert_same_rows, rows_of
 from tests.llm import brute_force
 from wordcast.llm import jobs
+from wordcast.llm.tables import default_tokenizer
 from wordcast.sql import query_text
 
 TABLES = ("documents", "labels", "benchmark", "embeddings", "pages")
@@ -99,12 +103,35 @@ def test_the_language_model_beats_exact_unigrams_on_held_out_documents(result, g
     assert sum(better) >= 0.9 * len(better) > 0
 
 
+def test_text_duplicates_are_those_of_all_pairs_of_word_pair_sets(result, given):
+    docs = rows_of(given["documents"].select(["doc_id", "text"]))
+    assert_same_rows(rows_of(result(jobs.text_duplicates)), brute_force.text_groups(docs, 2))
+
+
+def test_embedding_duplicates_are_those_of_all_pairs(result, given):
+    vectors = rows_of(given["embeddings"].select(["vec_id", "embedding"]))
+    expected = brute_force.vector_groups(vectors, 0.95)
+    assert_same_rows(rows_of(result(jobs.embedding_duplicates)), expected)
+
+
+def test_token_digests_are_those_of_the_tokenizers_library(result, given):
+    tokenizer, expected = Tokenizer.from_file(default_tokenizer().removeprefix("file://")), []
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    for doc_id, text in rows_of(given["documents"].select(["doc_id", "text"])):
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids
+        forms = np.array(ids, "<u4"), tokenizer.decode(ids, skip_special_tokens=False).encode()
+        expected.append((doc_id, len(ids), *(sha256(form).hexdigest() for form in forms)))
+    assert_same_rows(rows_of(result(jobs.token_digests)), expected)
+
+
 def test_the_pipeline_leaves_clean_distinct_documents(result, given):
     tokenised = result(corpus_pipeline.run)
     assert tokenised.column_names == "doc_id lang source n_chars token_ids n_tokens".split()
     kept = set(tokenised["doc_id"].to_pylist())
     docs = [row[:2] for row in rows_of(given["documents"]) if row[0] in kept]
     assert len({text for _, text in docs}) == len(docs)
+    assert all(row[-1] for row in brute_force.text_groups(docs, 5))
     assert not any(row[-1] for row in brute_force.contamination(docs, rows_of(given["benchmark"])))
     for label, least, most in ((0, 0, 0.05), (1, 0.8, 1)):
         stayed = [row[0] in kept for row in rows_of(given["labels"]) if row[1] == label]

@@ -32,7 +32,8 @@ def encode(
     """Add `token_ids` and `n_tokens`, and on request `decoded_text` as `decode` would give it.
 
     No special token is added, but one that is written out in a text gets its id. A null or blank
-    text has no tokens. Every row is kept and encoded whole; columns of these names are replaced.
+    text has no tokens. Every row is kept and encoded whole, however long, and repeated rows
+    alike. Columns of these names are replaced, and an empty table gives no rows.
     """
     definition = _broadcast_definition(docs, tokenizer_file)
 

@@ -51,7 +51,8 @@ def find_contamination(
 
     Null texts have no words. Rows with null or repeated ids are each judged by their own text.
     Items that share an id are one item; an item without an id hits words but is not listed.
-    An empty benchmark hits nothing. Other columns of both tables are ignored.
+    Texts and items of any length are searched whole. An empty benchmark hits nothing, and no
+    documents give no rows. Other columns of both tables are ignored.
     """
     shingle_words = min(shingle_words, window_words)
     windows = materialize(_item_windows(benchmark, window_words, shingle_words))
