@@ -3,7 +3,8 @@
     spark-submit --py-files wordcast.zip corpus_pipeline.py DATA_DIR OUTPUT
 
 Each stage takes the documents that the stage before it kept, and all but the last return them with
-their columns unchanged. `data_dir` holds the tables `documents`, `labels` and `benchmark`.
+their columns unchanged, whatever these are called. Every stage reads texts of any length whole and
+returns no rows for an empty table. `data_dir` holds `documents`, `labels` and `benchmark`.
 """
 
 from __future__ import annotations
@@ -21,29 +22,52 @@ from wordcast.runtime.session import get_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are mostly bad lines, by the model that `quality_scores` measures."""
+    """Drop documents that are mostly bad lines, by the model that `quality_scores` measures.
+
+    Null and blank texts go, and a score of exactly one half stays. Only the text decides, so
+    repeated rows share their fate and a null id does no harm. Without both good and bad labelled
+    documents nothing is learned: the stage warns and passes all rows on.
+    """
     labels = read_table(spark, data_dir, "labels").where(~in_fold("doc_id", 3, 1))
     return quality.drop_low_quality(docs, quality.train_quality_model(docs, labels))
 
 
 def keep_clear_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that no language of the corpus compresses clearly best."""
+    """Drop documents that no language of the corpus compresses clearly best.
+
+    Null texts, texts without a letter and ties between languages go. A row's own `lang` is not
+    asked, so it may be null or a stray label, and repeated rows share their fate. If no row
+    teaches a language, the stage warns and passes all rows on.
+    """
     profiles = language_id.train_language_profiles(docs.where(~in_fold("doc_id", 4, 2)))
     return language_id.drop_unidentified(docs, profiles)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80% of their five-word shingles."""
+    """Keep the first of each group of documents that share 80% of their five-word shingles.
+
+    The first has the smallest id, and a null id comes last. Of rows that tie for it or repeat each
+    other, one stays. Null and blank texts are no copies of one another and stay. Five words make
+    shingles specific to a text: one changed word in 45 is about the most that a copy can have.
+    """
     return minhash_dedup.drop_near_duplicates(docs, shingle_words=5, similarity=0.8)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is benchmark passages."""
+    """Drop documents of which a twentieth or more is benchmark passages.
+
+    Null texts and texts without words stay, and an empty benchmark drops nothing. Each row is
+    judged by its own text, even if its id is null or repeated.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace each document's text by its `token_ids` and `n_tokens`."""
+    """Replace each document's text by its `token_ids` and `n_tokens`.
+
+    Every row stays, repeated ones too. A null or empty text has no tokens, and columns of the two
+    new names are replaced.
+    """
     return bpe.encode(docs, default_tokenizer()).drop("text")
 
 
