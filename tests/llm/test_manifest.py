@@ -29,8 +29,11 @@ def folder(spark, tmp_path_factory):
     return path
 
 
-@pytest.mark.parametrize("levels_per_step", [1, 2, 8])
-def test_every_proof_equals_that_of_a_plain_tree(spark, table, configure, folder, levels_per_step):
+@pytest.mark.parametrize(("levels_per_step", "broadcast_depth"), [(1, 16), (2, 3), (8, 16)])
+def test_every_proof_equals_that_of_a_plain_tree(
+    spark, table, configure, monkeypatch, folder, levels_per_step, broadcast_depth
+):
+    monkeypatch.setattr("wordcast.llm.manifest_proofs._BROADCAST_DEPTH", broadcast_depth)
     configure({"spark.sql.cteRecursionRowLimit": "10"})
     checked = verify_rows(table(SCHEMA, DOCS), read_manifest(spark, folder), levels_per_step)
     assert "UnionLoop" in checked._jdf.queryExecution().executedPlan().toString()

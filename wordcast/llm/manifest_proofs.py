@@ -6,8 +6,9 @@ arrives as the root.
 
 Spark shuffles the growing proofs in every step of a recursion, which makes a climb of one level a
 step quadratic in the depth. So the parent links are first chained into strides of several levels.
-Near the root all rows meet the same few strides; each is therefore copied to the slices of leaves
-below it, and the join is on node and slice.
+The climb then has two legs. Deep in the tree, strides are joined by node and slice of the leaves
+below it, so that no node is a hot key. The top 16 levels have at most 2 ** 17 nodes whatever the
+dataset, so their strides are broadcast, and the proofs are not joined where they are longest.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from wordcast.operators.joins import lookup
 from wordcast.runtime.scratch import materialize
 
 _SLICES_PER_PARTITION = 16
+_BROADCAST_DEPTH = 16
 
 _ASCEND = """
   SELECT here.id, here.leaf, here.subroot, here.slice, stride.ancestor AS node,
@@ -29,16 +31,16 @@ _ASCEND = """
            (below, step) ->
              sha2(concat_ws('', lower(hex(step.left)), below, lower(hex(step.right))), 256)
          ) AS folded
-  FROM %s AS here JOIN %s AS stride ON here.node = stride.node AND here.slice = stride.slice
+  FROM %s AS here JOIN {strides} AS stride USING (node, slice)
 """
 # `LIMIT ALL` lifts Spark's guard against recursions of over a million rows.
 _CLIMB = f"""
 WITH RECURSIVE climb AS (
-  {_ASCEND % ("{starts}", "{leaf_strides}")}
+  SELECT * FROM {{starts}}
   UNION ALL
-  {_ASCEND % ("climb", "{inner_strides}")} WHERE here.node != {ROOT}
+  {_ASCEND % "climb"} WHERE here.node > {{last_node}}
 )
-SELECT * FROM climb WHERE node = {ROOT} LIMIT ALL
+SELECT * FROM climb WHERE node <= {{last_node}} LIMIT ALL
 """
 
 
@@ -69,13 +71,22 @@ def verify_rows(rows: DataFrame, manifest: Manifest, levels_per_step: int = 8) -
         as_hex("digest").alias("folded"),
     )
     slices = F.expr(f"sequence(first_leaf div {slice_leaves}, last_leaf div {slice_leaves})")
-    leaf_strides, inner_strides = (
-        materialize(strides.select("node", "ancestor", "steps", F.explode(slices).alias("slice")))
-        for strides in _strides(manifest, levels_per_step)
-    )
-    climbed = spark.sql(
-        _CLIMB, starts=starts, leaf_strides=leaf_strides, inner_strides=inner_strides
-    )
+
+    def sliced(strides: DataFrame, by: Column) -> DataFrame:
+        return materialize(strides.select("node", "ancestor", "steps", by.alias("slice")))
+
+    from_leaves, onward = _strides(manifest, levels_per_step)
+    top_depth = _BROADCAST_DEPTH - _BROADCAST_DEPTH % levels_per_step
+    last_on_top = (2 << top_depth) - 1
+    deep = sliced(onward.where(F.col("node") > last_on_top), F.explode(slices))
+    top = F.broadcast(sliced(onward.where(F.col("node") <= last_on_top), F.lit(0)))
+
+    first = sliced(from_leaves, F.explode(slices))
+    climbed = spark.sql(_ASCEND % "{starts}", starts=starts, strides=first)
+    if not deep.isEmpty():
+        climbed = spark.sql(_CLIMB, starts=climbed, strides=deep, last_node=last_on_top)
+    unsliced = climbed.withColumn("slice", F.lit(0))
+    climbed = spark.sql(_CLIMB, starts=unsliced, strides=top, last_node=ROOT)
 
     unknown = matched.where("entry IS NULL").select("id")
     root = F.lit(manifest.root).cast("string")
