@@ -46,3 +46,16 @@ def test_a_repair_refuses_a_taken_output_and_sums_beyond_64_bits(spark, tmp_path
     with pytest.raises(ValueError, match="64 bits"):
         repair_run(spark, saved, str(tmp_path / "repaired"))
     assert not (tmp_path / "repaired").exists()
+
+
+def test_huge_counts_that_cancel_are_summed_exactly(spark, tmp_path):
+    huge = 2**63 - 1
+    counts = {"a b a": huge, "b a b": -huge, "a a a": -5}
+    saved = write_text(tmp_path / "saved", [f"{words}\t1, 1, {n}" for words, n in counts.items()])
+    repaired = repair_run(spark, saved, str(tmp_path / "repaired"))
+    expected = [
+        (*"aaa", -15, huge - 15, -10, huge - 15, -10, -5),
+        (*"aba", -15, -huge, 0, huge - 15, 0, huge),
+        (*"bab", -15, huge - 15, 0, -huge, 0, -huge),
+    ]
+    assert_same_rows([row[:9] for row in rows_of(repaired)], expected)

@@ -14,7 +14,7 @@ from wordcast.operators.keys import TRIGRAM
 from wordcast.operators.model import with_probability
 from wordcast.operators.stats import ALL_COUNTS, trigram_stats
 from wordcast.runtime.files import child, require_new
-from wordcast.runtime.scratch import materialize, materialize_with_totals, release
+from wordcast.runtime.scratch import materialize, release
 from wordcast.sources import model_files, stage_files
 from wordcast.sources.lines import Paths, read_lines
 
@@ -37,23 +37,24 @@ def repair_run(
     """Write the folders `total`, `context`, `target` and `model` anew from saved statistics.
 
     Returns the counts, `probability` and `pos` that they hold, beside each trigram's
-    `saved_probability`. Counts whose sums could pass 64 bits are refused before anything is
-    written.
+    `saved_probability`. Sums are exact, even where huge counts cancel. If a final count does not
+    fit into 64 bits, the job fails before it writes anything.
     """
     require_new(spark, output)
-    saved, (magnitude,) = materialize_with_totals(
-        trusted_counts(read_lines(spark, stats_paths)),
-        F.sum(F.abs(F.col("n3").cast("decimal(38)"))),
-    )
-    if len(TRIGRAM) * magnitude >= 2**63:
-        raise ValueError("the saved trigram counts are too large to be summed in 64 bits")
+    saved = materialize(trusted_counts(read_lines(spark, stats_paths)))
+    wide = saved.select(*TRIGRAM, F.col("n3").cast("decimal(20)"))
+    exact = materialize(trigram_stats(wide))
+    counts = exact.withColumns({name: F.col(name).try_cast("long") for name in ALL_COUNTS})
+    if counts.dropna(subset=list(ALL_COUNTS)).count() < exact.count():
+        raise ValueError("a sum of the saved trigram counts does not fit into 64 bits")
 
-    repaired = materialize(with_probability(trigram_stats(saved.select(*TRIGRAM, "n3"))))
-    stage_files.write_total(total_count(saved), child(output, "total"))
+    repaired = with_probability(counts)
+    total = total_count(wide).select(F.col("c0").cast("long"))
+    stage_files.write_total(total, child(output, "total"))
     for side in stage_files.SIDES:
         stage_files.write_stats(repaired, side, child(output, side))
     model_files.write_sorted_model(repaired, child(output, "model"), single_file)
-    release(repaired)
+    release(exact)
     return _read_run(spark, output).join(saved.drop("n3"), list(TRIGRAM))
 
 
