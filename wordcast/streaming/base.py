@@ -23,6 +23,8 @@ def first_copies(events: DataFrame, keys: list[str]) -> DataFrame:
     """Keep one row for each value of `keys` over a stream's whole life.
 
     Spark's stateful step has no map-side part and would send all copies of a key to one task.
+    This thins them out in Python first, so it is for keys that repeat by nature, like a phrase.
+    Ids repeat only when an event is delivered again, and need just `dropDuplicates`.
     """
     return without_local_repeats(events, keys).dropDuplicates(keys)
 
