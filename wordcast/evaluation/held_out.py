@@ -12,23 +12,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordcast.functions import smoothing
-from wordcast.operators.counts import bigram_counts, each_pair, total_count, unigram_counts
+from wordcast.operators.counts import bigram_counts, total_count, unigram_counts
 from wordcast.operators.joins import lookup
-from wordcast.operators.keys import CONTEXT, LAST_PAIR, PAIR, TRIGRAM
+from wordcast.operators.keys import CONTEXT, LAST_PAIR, TRIGRAM
 from wordcast.operators.model import best_words, likeliest_first, suggestible
 from wordcast.operators.ranking import sums_before
-from wordcast.operators.stats import ALL_COUNTS, attach_pair_counts, attach_total
+from wordcast.operators.stats import ALL_COUNTS, attach_total
 
 
 def with_corpus_counts(rows: DataFrame, trigrams: DataFrame) -> DataFrame:
     """Attach the six counts to trigrams that the corpus may not have; 0 where it does not.
 
-    The word counts are put onto the distinct pairs of `rows`, so `rows` are joined three times.
+    Each roll-up is joined twice, and Spark computes it once for both.
     """
-    pairs = lookup(rows.select(each_pair()).distinct(), bigram_counts(trigrams), PAIR, "left")
-    pairs = lookup(pairs, unigram_counts(trigrams), {"right_word": "word"}, "left")
+    bigrams, unigrams = bigram_counts(trigrams), unigram_counts(trigrams)
     rows = lookup(rows, trigrams.select(*TRIGRAM, "n3"), TRIGRAM, "left")
-    rows = attach_pair_counts(rows, pairs)
+    for pair, name in ((LAST_PAIR, "n2"), (CONTEXT, "c2")):
+        rows = lookup(rows, bigrams.toDF(*pair, name), pair, "left")
+    for word, name in (("w3", "n1"), ("w2", "c1")):
+        rows = lookup(rows, unigrams.toDF(word, name), [word], "left")
     return attach_total(rows, total_count(trigrams)).fillna(0, list(ALL_COUNTS))
 
 
@@ -39,13 +41,11 @@ def _times(condition: Column) -> Column:
 def perplexity(tests: DataFrame, trigrams: DataFrame, by: Sequence[str]) -> DataFrame:
     """Return each group's perplexity. Tests that end in an unknown word are only counted."""
     score = F.when(F.col("n1") > 0, smoothing.probability(smoothing.divide_or_zero))
-    scores = with_corpus_counts(tests.select(*TRIGRAM).distinct(), trigrams).select(
-        *TRIGRAM, F.log(score).alias("log_score")
-    )
     scored = F.col("log_score").isNotNull()
     mean_log_score = F.try_divide(F.sum(F.col("times") * F.col("log_score")), _times(scored))
     return (
-        lookup(tests, scores, TRIGRAM)
+        with_corpus_counts(tests, trigrams)
+        .withColumn("log_score", F.log(score))
         .groupBy(*by)
         .agg(
             _times(scored).alias("n_scored"),

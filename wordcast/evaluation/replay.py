@@ -35,7 +35,7 @@ def keys_per_word(requests: DataFrame, candidates: DataFrame, k: int) -> DataFra
         .withColumn("typed_prefix", F.left("chosen_word", "keys"))
     )
     first_shown = (
-        complete_with_backoff(attempts, candidates, k)
+        complete_with_backoff(attempts, attempts.columns, candidates, k)
         .where(F.col("word") == F.col("chosen_word"))
         .groupBy(*entry)
         .agg(F.min("keys").alias("keys"))

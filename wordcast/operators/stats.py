@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from wordcast.operators.counts import bigram_counts, total_count, unigram_counts
 from wordcast.operators.joins import lookup
 from wordcast.operators.keys import CONTEXT, LAST_PAIR, PAIR, TRIGRAM
+from wordcast.runtime.scratch import materialize
 
 CONTEXT_COUNTS = ("c1", "c2", "n3")
 TARGET_COUNTS = ("c0", "n1", "n2", "n3")
@@ -52,7 +53,9 @@ def trigram_stats(
     rows = trigrams
     if only is not None:
         rows = lookup(trigrams, only.distinct(), only.columns, "left_semi")
-    return attach_counts(rows, bigrams, unigrams, total_count(trigrams, by), by)
+    # Stored totals have a known size, so a few of them are broadcast before any row is shuffled.
+    total = materialize(total_count(trigrams, by)) if by else total_count(trigrams)
+    return attach_counts(rows, bigrams, unigrams, total, by)
 
 
 def attach_counts(
@@ -68,12 +71,7 @@ def attach_counts(
     and the trigrams are shuffled twice instead of five times.
     """
     pairs = _pair_table(bigrams, unigrams, by)
-    return attach_total(attach_pair_counts(trigrams, pairs, by), total, by)
-
-
-def attach_pair_counts(rows: DataFrame, pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Attach `n1, n2, c1, c2` from pairs with their own count and that of their second word."""
-    return _with_context(_with_target(rows, pairs, by), pairs, by)
+    return attach_total(_with_context(_with_target(trigrams, pairs, by), pairs, by), total, by)
 
 
 def _pair_table(bigrams: DataFrame, unigrams: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -95,33 +95,31 @@ def complete_from_model(requests: DataFrame, model: DataFrame, k: int = 3) -> Da
     )
 
 
-def complete_with_backoff(requests: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
-    """Return up to `k` rows per request, with `rank_no`, `word` and its `ngram_order`.
+def complete_with_backoff(
+    requests: DataFrame, keys: Sequence[str], candidates: DataFrame, k: int
+) -> DataFrame:
+    """Return up to `k` rows per request: its `keys`, `rank_no`, `word` and `ngram_order`.
 
     Words that follow both context words come first, then those that follow the last, then the
     most frequent. `k` words per order are enough: a lower order is reached only when the higher
     ones have fewer than `k` in all, so it cannot lose more than it can spare as repeats.
-    Each distinct question is answered once, so the requests are joined only at the end.
+    A request asks for all its histories in one join, and the answers meet by its unique `keys`.
     """
-    question = [*CONTEXT, "prefix"]
-    answered = _with_prefix(requests).select(*question).distinct()
-    histories = F.explode(F.array(*map(_history, NGRAM_ORDERS)))
-    lists = materialize(_best_lists(candidates, answered.withColumn("history", histories), k))
-    for order in NGRAM_ORDERS:
-        asking = answered.withColumn("history", _history(order))
-        answered = (
-            lookup(asking, lists.drop("scores"), ["history", "prefix"], "left")
-            .withColumn(f"order_{order}", F.coalesce("words", F.array()))
-            .drop("words")
-        )
+    histories = [F.struct(F.lit(n).alias("n"), _history(n).alias("history")) for n in NGRAM_ORDERS]
+    questions = _with_prefix(requests).select(*keys, "prefix", F.inline(F.array(*histories)))
+    lists = _best_lists(candidates, questions, k).drop("scores")
+    of_order = (
+        F.flatten(F.collect_list(F.when(F.col("n") == n, F.col("words")))).alias(f"order_{n}")
+        for n in NGRAM_ORDERS
+    )
+    answered = lookup(questions, lists, ["history", "prefix"]).groupBy(*keys).agg(*of_order)
     offers = [f"order_{order}" for order in NGRAM_ORDERS]
     shown = F.slice(F.array_distinct(F.concat(*offers)), 1, k)
     highest_order = F.coalesce(
         *(F.when(F.array_contains(f"order_{n}", F.col("word")), n) for n in NGRAM_ORDERS)
     )
-    answered = lookup(_with_prefix(requests), answered.drop("history"), question)
     return answered.select("*", F.posexplode(shown).alias("place", "word")).select(
-        *requests.columns,
+        *keys,
         (F.col("place") + 1).alias("rank_no"),
         "word",
         highest_order.alias("ngram_order"),

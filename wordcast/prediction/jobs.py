@@ -46,8 +46,7 @@ def suggest_for_requests(spark: SparkSession, data_dir: str, k: int = 3) -> Data
     data = Dataset(spark, data_dir)
     requests = materialize(distinct_requests(data.table("typing_log"), *CONTEXT, "typed_prefix"))
     candidates = completion.backoff_candidates(data.trigrams, requests)
-    answers = completion.complete_with_backoff(requests, candidates, k)
-    return answers.select("request_id", "rank_no", "word", "ngram_order")
+    return completion.complete_with_backoff(requests, ["request_id"], candidates, k)
 
 
 def suggest_from_saved_model(

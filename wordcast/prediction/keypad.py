@@ -8,7 +8,7 @@ of the corpus that fit its keys, and `lattice` finds the exact best path through
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -88,23 +88,30 @@ def likeliest_readings(
         "lattice", "word_no", F.explode(F.array_compact(endings)).alias("keys")
     )
     ngram_keys = key_presses(F.concat_ws(" ", *TRIGRAM), keypad)
-    asked = places.select("keys").distinct()
-    fitting = lookup(trigrams.withColumn("keys", ngram_keys), asked, ["keys"], "left_semi")
-    scores = _ngram_scores(fitting.drop("keys"), trigrams, unigrams)
+    asked = materialize(places.select("keys").distinct())
+
+    def fitting(ngrams: DataFrame) -> DataFrame:
+        words = F.concat_ws(" ", *(name for name in TRIGRAM if name in ngrams.columns))
+        keyed = ngrams.withColumn("keys", key_presses(words, keypad))
+        return lookup(keyed, asked, ["keys"], "left_semi").drop("keys")
+
+    scores = _ngram_scores(fitting, trigrams, unigrams)
     arcs = lookup(places, scores.withColumn("keys", ngram_keys), ["keys"])
     return best_paths(arcs).select(
         key_presses("decoded", keypad).alias("keys"), "decoded", "log_score"
     )
 
 
-def _ngram_scores(wanted: DataFrame, trigrams: DataFrame, unigrams: DataFrame) -> DataFrame:
-    """Score the `wanted` trigrams, and every pair and word as the end of an unseen longer one."""
+def _ngram_scores(
+    wanted: Callable[[DataFrame], DataFrame], trigrams: DataFrame, unigrams: DataFrame
+) -> DataFrame:
+    """Score the `wanted` trigrams, and such pairs and words as the end of an unseen longer one."""
     bigrams, total = materialize(bigram_counts(trigrams)), total_count(trigrams)
     words = unigrams.toDF("w3", "n1")
-    pairs = lookup(bigrams.toDF(*LAST_PAIR, "n2"), unigrams.toDF("w2", "c1"), ["w2"])
-    shorter = lookup(pairs, words, ["w3"]).unionByName(words, allowMissingColumns=True)
+    pairs = lookup(wanted(bigrams.toDF(*LAST_PAIR, "n2")), unigrams.toDF("w2", "c1"), ["w2"])
+    shorter = lookup(pairs, words, ["w3"]).unionByName(wanted(words), allowMissingColumns=True)
     return (
-        attach_counts(wanted, bigrams, unigrams, total)
+        attach_counts(wanted(trigrams), bigrams, unigrams, total)
         .unionByName(attach_total(shorter, total), allowMissingColumns=True)
         .fillna(0)
         .select(*TRIGRAM, F.log(smoothing.probability(smoothing.divide_or_zero)).alias("log_score"))
