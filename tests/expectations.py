@@ -294,6 +294,23 @@ def learn_word_vectors(rows: Rows, ask: Ask) -> None:
         assert np.mean(cosines) >= (total @ total - n) / (n * (n - 1)) + 0.05
 
 
+def date_passages(rows: Rows, ask: Ask) -> None:
+    expected = ask(
+        "SELECT passage_id, pub_year, count(word), body FROM passages LEFT JOIN"
+        " (SELECT passage_id, w3 AS word FROM tokens"
+        "  WHERE w3 IN (SELECT unnest([w1, w2, w3]) FROM dated)) USING (passage_id) GROUP BY ALL"
+    )
+    assert_same_rows([row[:3] for row in rows], [row[:3] for row in expected])
+    ((first, last),) = ask("SELECT min(pub_year), max(pub_year) FROM dated")
+    assert all(first <= year <= last if n else year is None for _, _, n, year in rows)
+    bodies = {row[0]: row[3] for row in expected}
+    assert len({(bodies[row[0]], row[3]) for row in rows}) == len(set(bodies.values()))
+    judged = [row[1::2] for row in rows if row[2] >= 20 and first <= (row[1] or -1) <= last]
+    if len(judged) >= 200:
+        true, estimated = np.array(judged).T
+        assert np.abs(estimated - true).mean() <= 0.7 * np.abs(np.median(true) - true).mean()
+
+
 def learn_suggestion_acceptance(rows: Rows, ask: Ask) -> None:
     expected = ask(
         "SELECT request_id, suggestions[1], coalesce(suggestions[1] = chosen_word, false)"

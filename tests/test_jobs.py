@@ -15,7 +15,12 @@ from wordcast.sql import definition
 
 JOBS = table_jobs()
 # Their quality or error shows only with more data.
-NEED_MORE_DATA = ["learn_suggestion_acceptance", "learn_word_vectors", "similar_words"]
+NEED_MORE_DATA = [
+    "date_passages",
+    "learn_suggestion_acceptance",
+    "learn_word_vectors",
+    "similar_words",
+]
 CASES = [(name, data) for name in JOBS for data in ("odd", "small", "empty")]
 CASES += [(name, "medium") for name in NEED_MORE_DATA]
 
@@ -54,8 +59,8 @@ def test_job_survives_losing_its_executors_between_steps(spark, data_dirs, monke
     environment = spark._jvm.org.apache.spark.SparkEnv.get()
     write_table, losses = files.write_table, []
 
-    def write_and_lose_everything_else(*arguments):
-        table = write_table(*arguments)
+    def write_and_lose_everything_else(rows, path, *args, **options):
+        table = write_table(rows, path, *args, **options)
         environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
         for rdd_id in spark._jsc.getPersistentRDDs():
             environment.blockManager().master().removeRdd(rdd_id, True)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordcast.evaluation import backtest, behaviour, held_out, replay, size_tradeoff
-from wordcast.operators.counts import attested
+from wordcast.evaluation import backtest, behaviour, contribution, held_out, replay, size_tradeoff
+from wordcast.operators.counts import attested, trigram_counts
 from wordcast.operators.keys import CONTEXT
 from wordcast.operators.model import score_trigrams, suggestible
 from wordcast.operators.records import dated_lines
@@ -19,7 +19,7 @@ from wordcast.runtime.scratch import materialize
 def passage_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each held-out passage its perplexity and its number of unknown words."""
     data = Dataset(spark, data_dir)
-    tests = materialize(data.held_out_trigrams("passage_id"))
+    tests = data.held_out_trigrams("passage_id")
     scores = held_out.perplexity(tests, data.attested_trigrams, ["passage_id"])
     every_passage = data.table("passages").select("passage_id")
     return every_passage.join(scores, "passage_id", "left").fillna(0, ["n_scored", "n_unknown"])
@@ -53,6 +53,13 @@ def model_size_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return size_tradeoff.size_and_hits(shippable, materialize(data.held_out_trigrams()))
 
 
+def subcorpus_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what the model loses, in trigrams and on held-out text, without each book collection."""
+    data = Dataset(spark, data_dir)
+    counts = materialize(trigram_counts(data.records.where("match_count > 0"), ["subcorpus"]))
+    return contribution.leave_one_out(counts, "subcorpus", data.held_out_trigrams())
+
+
 def backtest_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the model ages, by predicting each decade from all earlier ones."""
     return backtest.decade_backtest(dated_lines(Dataset(spark, data_dir).records))

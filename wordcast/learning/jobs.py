@@ -7,12 +7,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordcast.learning import acceptance, mixtures, similarity, unseen_contexts
+from wordcast.learning import acceptance, dating, mixtures, similarity, unseen_contexts
 from wordcast.learning.word_classes import word_classes
 from wordcast.learning.word_vectors import word_vectors
 from wordcast.operators.counts import trigram_counts
 from wordcast.operators.keys import CONTEXT, TRIGRAM
 from wordcast.operators.model import score_trigrams, suggestible
+from wordcast.operators.records import dated_lines
 from wordcast.operators.sequences import distinct_requests
 from wordcast.plans.dataset import Dataset
 from wordcast.runtime.files import write_table
@@ -42,6 +43,16 @@ def fit_subcorpus_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixtures.model_mixture(observed, models, "subcorpus")
 
 
+def date_passages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Learn from the corpus when words were in use, save that, and estimate each passage's year."""
+    data, output = Dataset(spark, data_dir), output_path(spark, output)
+    model = dating.learn_periods(dated_lines(data.records), output)
+    passages = data.table("passages")
+    years = dating.estimate_years(passages, "passage_id", "body", model)
+    listed = passages.select("passage_id", "pub_year")
+    return listed.join(years, "passage_id", "left").fillna(0, ["n_known"])
+
+
 def learn_word_classes(
     spark: SparkSession, data_dir: str, output: str | None = None, n_classes: int = 32
 ) -> DataFrame:
