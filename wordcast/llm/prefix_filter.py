@@ -9,16 +9,24 @@ Every filter is a bound: no similar pair is lost.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordcast.llm.batches import Columns, list_array, map_batches, map_groups
+from wordcast.llm.words import find_sorted
 from wordcast.operators.joins import lookup
 from wordcast.runtime.scratch import materialize, release
 
 _PARITIES = [f"parity_{word}" for word in range(8)]
+_BLOCK_SHINGLES = 1 << 19
+_COUNTED = "shingles array<long>, counts array<long>"
 
 
 def similar(shared: Column | np.ndarray, sizes: Column | np.ndarray, threshold: Fraction):
@@ -33,18 +41,8 @@ def prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     shingles from this one on, and `indexed` marks its index prefix. `host` is the node that has
     the most `slack` under this shingle: if any set there is similar to this one, it is likeliest.
     """
-    held = sets.select("node", "size", F.explode("shingles").alias("shingle"))
-    # Shingles that no other set has come first, so leaving them out changes no `rest`.
-    repeated = held.groupBy("shingle").count().where("count > 1")
-    backwards = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
+    probes = _probe_prefixes(sets, threshold)
     rest, size = F.col("rest"), F.col("size")
-    probes = materialize(
-        lookup(held, repeated, ["shingle"])
-        .withColumn("rest", F.row_number().over(backwards).cast("long"))
-        .where(similar(rest, size + rest, threshold))
-        .withColumn("indexed", similar(rest, 2 * size, threshold))
-        .drop("count")
-    )
     slack = rest * threshold.denominator - (size - rest) * threshold.numerator
     hosts = (
         probes.where("indexed")
@@ -118,12 +116,83 @@ def pairs_across_groups(
     return pairs
 
 
+def _probe_prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Store `node, size, shingle, rest, indexed` for the probe prefix of every set.
+
+    The sets are dealt into blocks. Each block counts its own shingles and sends them, as arrays, to
+    the buckets that sum them up and answer. So what a large group of near copies shares travels
+    once per block, not once per set, and both kinds of group have a bounded size.
+    """
+    n_shingles = sets.agg(F.sum("size")).first()[0] or 0
+    n_partitions = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_blocks = max(n_shingles // _BLOCK_SHINGLES, n_partitions)
+    block = F.pmod(F.xxhash64("node"), F.lit(n_blocks)).alias("block")
+    dealt = sets.select(block, "node", "size", "shingles")
+
+    ask = partial(_count_in_block, n_blocks)
+    asked = map_groups(dealt, ["block"], f"bucket long, {_COUNTED}, block long", ask)
+    repeated = map_groups(asked, ["bucket"], f"block long, {_COUNTED}", _sum_in_bucket)
+    both = dealt.unionByName(repeated, allowMissingColumns=True)
+    schema = "node long, size long, shingle long, rest long, indexed boolean"
+    return materialize(map_groups(both, ["block"], schema, partial(_cut_prefixes, threshold)))
+
+
+def _count_in_block(n_buckets: int, block: pa.Table) -> Columns:
+    shingles, counts = np.unique(_flat(block["shingles"]), return_counts=True)
+    buckets, *lists = _listed_by(shingles % n_buckets, shingles, counts)
+    return buckets, *lists, np.full(len(buckets), block["block"][0].as_py())
+
+
+def _sum_in_bucket(bucket: pa.Table) -> Columns:
+    """Tell each block the total count of those of its shingles that several sets have."""
+    shingles = _flat(bucket["shingles"])
+    shingle_no = np.unique(shingles, return_inverse=True)[1]
+    totals = np.bincount(shingle_no, _flat(bucket["counts"])).astype(np.int64)[shingle_no]
+    blocks = np.repeat(bucket["block"], pc.list_value_length(bucket["shingles"]))
+    return _listed_by(*(column[totals > 1] for column in (blocks, shingles, totals)))
+
+
+def _cut_prefixes(threshold: Fraction, block: pa.Table) -> Columns:
+    """Order the repeated shingles of a block's sets from the commonest on, and keep the last.
+
+    Shingles that no other set has would follow them, so leaving those out changes no `rest`.
+    """
+    sets = block.select(["node", "size", "shingles"]).drop_null().combine_chunks()
+    shingles, counts = map(_flat, block.select(["shingles", "counts"]).drop_null().columns)
+    order = np.argsort(shingles)
+    shingles, counts = shingles[order], counts[order]
+    at = find_sorted(shingles, _flat(sets["shingles"]))
+    set_no, at = pc.list_parent_indices(sets["shingles"]).to_numpy()[at >= 0], at[at >= 0]
+    at = at[np.lexsort((at, -counts[at], set_no))]
+    rest = np.arange(len(at)) - np.searchsorted(set_no, set_no) + 1
+    node, size = (sets[name].to_numpy()[set_no] for name in ("node", "size"))
+    columns = node, size, shingles[at], rest, similar(rest, 2 * size, threshold)
+    probing = similar(rest, size + rest, threshold)
+    return [column[probing] for column in columns]
+
+
 def _parities(sets: DataFrame) -> DataFrame:
     """Let each shingle flip one bit. Two sets differ in at least as many shingles as bits."""
-    word = F.pmod(F.shiftright("shingle", 6), F.lit(len(_PARITIES)))
-    bit = F.expr("shiftleft(1L, int(shingle & 63))")
-    flipped = (
-        F.bit_xor(F.when(word == n, bit).otherwise(0)).alias(name)
-        for n, name in enumerate(_PARITIES)
-    )
-    return sets.select("node", F.explode("shingles").alias("shingle")).groupBy("node").agg(*flipped)
+
+    def flip(partition: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in partition:
+            shingles = _flat(batch["shingles"])
+            set_no = pc.list_parent_indices(batch["shingles"]).to_numpy()
+            words = np.zeros((len(_PARITIES), len(batch)), np.int64)
+            np.bitwise_xor.at(words, ((shingles >> 6) % len(words), set_no), 1 << (shingles & 63))
+            yield batch["node"], *words
+
+    schema = ", ".join(f"{name} long" for name in ("node", *_PARITIES))
+    return map_batches(sets.select("node", "shingles"), schema, flip)
+
+
+def _flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()
+
+
+def _listed_by(keys: np.ndarray, *columns: np.ndarray) -> Columns:
+    """Return the distinct keys, and for each column the list of every key's values."""
+    order = np.argsort(keys)
+    distinct, starts = np.unique(keys[order], return_index=True)
+    offsets = np.append(starts, len(keys))
+    return distinct, *(list_array(offsets, column[order]) for column in columns)
