@@ -58,7 +58,7 @@ def test_quality_keeps_all_if_it_cannot_learn(assert_keeps, tmp_path, labels):
 
 def test_language_drops_texts_without_letters_and_ties(assert_keeps, taught):
     stay = [*GOOD, GOOD[0], (None, prose(900, 5, "bb"), None), (500, LONG, None)]
-    go = [(501, None, "aa"), (502, "", "aa"), (503, "12 345", "aa"), (504, "汉字没有学过", None)]
+    go = [(501, None, "aa"), (502, "", "aa"), (503, "12 3", "aa"), (504, "汉字没有学过", None)]
     assert_keeps(corpus_pipeline.keep_clear_language, taught, stay, go)
 
 
