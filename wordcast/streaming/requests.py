@@ -19,10 +19,10 @@ from wordcast.operators.model import likeliest_first, suggestible
 from wordcast.operators.ranking import top_lists
 from wordcast.operators.sequences import with_context
 from wordcast.operators.wordlist import WordList
-from wordcast.prediction.completion import complete_from_model
 from wordcast.runtime.files import child
 from wordcast.runtime.versions import RunningTotals, VersionedFolder
 from wordcast.streaming.base import Build, StoredStream, first_copies
+from wordcast.streaming.completion_table import CompletionTable
 from wordcast.streaming.lookup_table import LookupTable
 
 
@@ -35,9 +35,7 @@ class SuggestionStream(StoredStream):
 
     def __init__(self, spark: SparkSession, folder: str, model: Build) -> None:
         super().__init__(spark, folder)
-        self._model = LookupTable(
-            spark, child(folder, "model"), CONTEXT, lambda: suggestible(model())
-        )
+        self._completions = CompletionTable(spark, child(folder, "model"), model)
         self._answers = VersionedFolder(spark, child(folder, "answers"))
 
     def events(self, source: DataFrame) -> DataFrame:
@@ -46,7 +44,7 @@ class SuggestionStream(StoredStream):
     def store(self, batch: DataFrame, batch_no: int) -> None:
         last = self._answers.latest()
         if last is None or last.notes["batch_no"] < batch_no:
-            answers = complete_from_model(batch, self._model.rows_for(batch)).select(
+            answers = self._completions.complete(batch).select(
                 "request_id", "suggestions", F.get("probabilities", 0).alias("best_probability")
             )
             self._answers.publish_table(answers, batch_no=batch_no)
