@@ -30,6 +30,8 @@ from wordcast.operators.ranking import sums_before
 from wordcast.runtime.scratch import materialize, materialize_with_totals, scratch_scope
 
 _TOKENS_PER_TASK = 1 << 25
+# The text of this many tokens is about as large as the table that a task sends.
+_TOKENS_WORTH_A_TASK = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -70,19 +72,28 @@ def train_language_model(
     class_mass = n_tokens + n_words + (np.arange(N_CLASSES) <= len(classes.boundaries))
 
     maxent = MaxEnt.untrained(classes, class_mass, hash_bits)
-    # Every task sends a whole table, so a round gets no more tasks than it can keep busy.
     n_cores = docs.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(n_cores, int(n_tokens.sum()) // (n_rounds * _TOKENS_PER_TASK))
+    n_tasks = tasks_for_round(int(n_tokens.sum()) // n_rounds, n_cores)
     expected_earlier = np.zeros_like(maxent.weights)
     for round_no in range(n_rounds):
         share = docs.where(F.pmod(F.xxhash64(text_col), n_rounds) == round_no)
-        counts = _gradient(share.coalesce(n_tasks), text_col, maxent)
+        counts = _gradient(share, text_col, maxent, n_tasks)
         maxent = maxent.stepped(counts, expected_earlier)
         expected_earlier += counts[1]
     totals = int(n_tokens.sum()), int(n_words.sum())
     return LanguageModel(vocabulary, frequent, *totals, class_mass, maxent)
 
 
+def tasks_for_round(n_tokens: int, n_cores: int) -> int:
+    """Return how many tasks share a training round of `n_tokens`.
+
+    Every task sends a whole table. So a free core gets one only if there is text enough for it,
+    and the traffic follows the size of the corpus, not that of the cluster.
+    """
+    worthwhile = max(math.ceil(n_tokens / _TOKENS_WORTH_A_TASK), 2)
+    return max(min(worthwhile, n_cores), n_tokens // _TOKENS_PER_TASK)
+
+
 def score_texts(
     docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -208,13 +219,14 @@ def _class_totals(vocabulary: DataFrame, classes: WordClasses) -> np.ndarray:
     return totals
 
 
-def _gradient(docs: DataFrame, text_col: str, maxent: MaxEnt) -> np.ndarray:
+def _gradient(docs: DataFrame, text_col: str, maxent: MaxEnt, n_tasks: int) -> np.ndarray:
     """Return the observed and the expected count of every weight, summed over the texts."""
     shared = docs.sparkSession.sparkContext.broadcast(maxent)
 
     def add(counts: np.ndarray, texts: pa.Array) -> None:
         shared.value.add_gradient(counts, tokens_of(texts))
 
-    counts = sum_over_texts(docs, text_col, (2, *maxent.weights.shape), add, rounded=True)
+    shape = (2, *maxent.weights.shape)
+    counts = sum_over_texts(docs, text_col, shape, add, rounded=True, n_tasks=n_tasks)
     shared.destroy()
     return counts

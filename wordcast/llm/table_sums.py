@@ -28,10 +28,12 @@ def sum_over_texts(
     add: Callable[[np.ndarray, pa.Array], None],
     slice_bytes: int = SLICE_BYTES,
     rounded: bool = False,
+    n_tasks: int | None = None,
 ) -> np.ndarray:
     """Return the sum of what `add(table, texts)` puts into a table of single-precision zeros.
 
-    If `rounded`, each task sends only the upper 16 bits of its numbers, true to 0.4%.
+    If `rounded`, each task sends only the upper 16 bits of its numbers, true to 0.4%. With
+    `n_tasks`, no more tasks than that share the texts; if all are neighbours, one merge is enough.
     """
 
     def fill(slices: Iterator[pa.Array]) -> Iterator[Columns]:
@@ -41,13 +43,16 @@ def sum_over_texts(
         used = {n: block for n, block in enumerate(_blocks_of(table)) if block.any()}
         return _as_rows(used, rounded)
 
-    own = map_texts(docs, text_col, _BLOCKS, fill, slice_bytes)
-    own = own.withColumn("neighbours", F.floor(F.spark_partition_id() / _NEIGHBOURS))
-    merged = _merge(_merge(own.repartition("block", "neighbours"), rounded).repartition("block"))
+    texts = docs.coalesce(n_tasks) if n_tasks else docs
+    parts = map_texts(texts, text_col, _BLOCKS, fill, slice_bytes)
+    if n_tasks is None or n_tasks > _NEIGHBOURS:
+        parts = parts.withColumn("neighbours", F.floor(F.spark_partition_id() / _NEIGHBOURS))
+        parts = _merge(parts.repartition("block", "neighbours"), rounded)
+    merged = _merge(parts.repartition("block"), rounded)
     total = np.zeros(shape, np.float32)
     blocks = _blocks_of(total)
     for block, numbers in zip(*merged.toArrow().columns, strict=True):
-        blocks[block.as_py()][:] = np.frombuffer(numbers.as_buffer(), np.float32)
+        blocks[block.as_py()][:] = _decoded(numbers.as_buffer(), rounded)
     return total
 
 
@@ -55,14 +60,14 @@ def _blocks_of(table: np.ndarray) -> list[np.ndarray]:
     return np.split(table.reshape(-1), range(_BLOCK_NUMBERS, table.size, _BLOCK_NUMBERS))
 
 
-def _merge(rows: DataFrame, rounded: bool = False) -> DataFrame:
+def _merge(rows: DataFrame, rounded: bool) -> DataFrame:
     def add_up(partition: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         sums: dict[int, np.ndarray] = {}
         for batch in partition:
             for block, numbers in zip(batch["block"].to_pylist(), batch["numbers"], strict=True):
                 values = _decoded(numbers.as_buffer(), rounded)
                 sums[block] = np.add(sums.get(block, 0), values, dtype=np.float64)
-        return _as_rows(sums, rounded=False)
+        return _as_rows(sums, rounded)
 
     return map_batches(rows, _BLOCKS, add_up)
 
