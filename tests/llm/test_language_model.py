@@ -104,7 +104,10 @@ def test_the_score_is_the_sum_over_single_tokens(model, table):
     assert [row.log10_probability for row in scored] == pytest.approx(expected, rel=1e-5)
 
 
-def test_the_gain_grows_with_the_data_and_depends_on_neither_tasks_nor_broadcast(model, table):
+def test_the_gain_grows_with_the_data_and_depends_on_neither_tasks_nor_broadcast(
+    model, table, monkeypatch
+):
+    monkeypatch.setattr("wordcast.llm.language_model.tasks_for_round", lambda *_: 8)
     held_out = table("doc_id bigint, text string", [(n, chatter(n)) for n in range(700, 720)])
 
     def trained(texts: list[str], n_partitions: int, broadcast_words: int):

@@ -9,7 +9,7 @@ from wordcast.llm.language_model import tasks_for_round
 from wordcast.llm.table_sums import sum_over_texts
 
 
-@pytest.mark.parametrize(("n_tasks", "rounded"), [(None, False), (2, False), (2, True), (300, True)])
+@pytest.mark.parametrize("n_tasks, rounded", [(None, False), (2, False), (2, True), (300, True)])
 def test_sums_equal_a_plain_count(spark, n_tasks, rounded):
     def add(table, texts):
         np.add.at(table, [int(text) for text in texts.to_pylist()], 1)
