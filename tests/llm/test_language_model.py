@@ -15,7 +15,7 @@ from tests.compare import assert_same_rows, rows_of
 from tests.llm import brute_force
 from tests.llm.made_up_texts import ODD_TEXTS, words
 from wordcast.llm.language_model import score_texts, train_language_model
-from wordcast.llm.maxent import BRANCHES, N_CLASSES, TEMPLATES, as_tokens, tokens_of
+from wordcast.llm.maxent import BRANCHES, N_CLASSES, TEMPLATES, WordClasses, as_tokens, tokens_of
 from wordcast.llm.words import mix
 
 VOCABULARY = sorted(set(words(0, 150)))
@@ -59,6 +59,15 @@ def test_held_out_text_beats_unigrams_and_its_own_words_shuffled(model, table):
     assert jumbled.log10_probability < jumbled.unigram_log10
 
 
+@pytest.mark.parametrize("n_classes", [0, 1, 2, 100, 129, N_CLASSES])
+def test_a_word_belongs_to_the_last_class_that_opens_before_it(n_classes):
+    known = ["", "\U0010ffff" * 3, "汉字", "a" * 20, *(f"w{n}" for n in range(400))]
+    keys = [word.encode()[:8].ljust(8, b"\0") for word in known]
+    openings = sorted(Random(n_classes).sample(keys, n_classes))
+    found = WordClasses.opening_with(openings).of(as_tokens(pa.array(known)))
+    assert list(found) == [bisect_right(openings[1:], key) for key in keys]
+
+
 def test_the_probabilities_after_a_context_add_up_to_one(model):
     tokens = tokens_of(pa.array([chatter(5)[:40]] * N_CLASSES))
     class_no, last = model.maxent.classes.of(tokens), tokens.offsets[1:] - 1

@@ -65,8 +65,14 @@ class WordClasses:
         return cls(np.array([int.from_bytes(start) for start in beginnings][1:], np.uint64))
 
     def of(self, tokens: Words) -> np.ndarray:
-        """Return the class of each token."""
-        return np.searchsorted(self.boundaries, _sort_keys(tokens), side="right")
+        """Return the class of each token, by bisecting for all at once and without branches."""
+        keys, class_no = _sort_keys(tokens), np.zeros(len(tokens), np.uint8)
+        limits = np.append(self.boundaries, np.iinfo(np.uint64).max)
+        step = N_CLASSES
+        while step := step // 2:
+            beyond = keys >= limits.take(class_no + (step - 1), mode="clip")
+            class_no += beyond * np.uint8(step)
+        return np.minimum(class_no, len(self.boundaries), dtype=np.int64)
 
 
 @dataclass(frozen=True)
@@ -89,8 +95,9 @@ class MaxEnt:
         """Return the log probability of each token's class after the tokens before it."""
         parts = [np.zeros(0)]
         for rows, node, outcome in self._decisions(tokens, class_no):
-            chosen = self._softmax(rows, node)[np.arange(len(node)), outcome]
-            parts.append(np.log10(chosen, dtype=np.float64).reshape(2, -1).sum(axis=0))
+            odds, total = self._odds(rows, node)
+            chosen = odds.take(np.arange(0, odds.size, BRANCHES) + outcome) / total
+            parts.append(np.log10(np.multiply(*chosen.reshape(2, -1), dtype=np.float64)))
         return np.concatenate(parts)
 
     def add_gradient(self, counts: np.ndarray, tokens: Words) -> None:
@@ -100,9 +107,13 @@ class MaxEnt:
         expected = counts[1].view(np.complex64).T
         for rows, node, outcome in self._decisions(tokens, self.classes.of(tokens)):
             np.add.at(observed, (rows * BRANCHES + outcome).ravel(), np.float32(1))
-            chances = np.tile(self._softmax(rows, node).view(np.complex64).T, len(rows))
-            for column, own in zip(expected, chances, strict=True):
-                np.add.at(column, rows.ravel(), own)
+            odds, total = self._odds(rows, node)
+            chances = odds.view(np.complex64).T.copy()
+            chances *= (1 / total).astype(np.complex64)
+            # One template's rows stay in the processor's cache while all columns are added.
+            for template_rows in rows:
+                for column, own in zip(expected, chances, strict=True):
+                    np.add.at(column, template_rows, own)
 
     def stepped(self, counts: np.ndarray, expected_earlier: np.ndarray) -> MaxEnt:
         """Move every weight by its gradient over the expected count, which bounds the curvature.
@@ -117,20 +128,23 @@ class MaxEnt:
     def _decisions(self, tokens: Words, class_no: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Yield weight rows, tree node and outcome of both decisions about a batch of tokens."""
         features = _context_features(tokens)
-        group, member = np.divmod(class_no, BRANCHES)
+        group = class_no // BRANCHES
+        member = class_no - group * BRANCHES
         for start in range(0, len(tokens), _BATCH_TOKENS):
             batch = slice(start, start + _BATCH_TOKENS)
-            node = np.append(np.zeros_like(group[batch]), group[batch] + 1)
-            rows = (np.tile(features[:, batch], 2) + node) & (len(self.weights) - 1)
-            yield rows, node, np.append(group[batch], member[batch])
-
-    def _softmax(self, rows: np.ndarray, node: np.ndarray) -> np.ndarray:
+            node = np.concatenate([np.zeros_like(group[batch]), group[batch] + 1])
+            rows = np.concatenate([features[:, batch]] * 2, axis=1)
+            rows += node
+            rows &= len(self.weights) - 1
+            yield rows, node, np.concatenate([group[batch], member[batch]])
+
+    def _odds(self, rows: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return the numerators of each decision's softmax, and their sum."""
         logits = self.biases.take(node, axis=0)
         for template_rows in rows:
             logits += self.weights.take(template_rows, axis=0)
         odds = np.exp(np.clip(logits, -40, 40, out=logits), out=logits)
-        odds /= (odds @ np.ones(BRANCHES, np.float32))[:, None]
-        return odds
+        return odds, odds @ np.ones(BRANCHES, np.float32)
 
 
 def _sort_keys(tokens: Words) -> np.ndarray:
@@ -139,10 +153,10 @@ def _sort_keys(tokens: Words) -> np.ndarray:
 
 def _context_features(tokens: Words) -> np.ndarray:
     """Hash the context of each token by every template. Before a text, all words are alike."""
-    earlier = {
-        distance: np.where(tokens.position >= distance, np.roll(tokens.hashes, distance), 1)
-        for distance in {distance for template in TEMPLATES for distance in template}
-    }
+    earlier = [tokens.hashes]
+    for _ in range(max(map(max, TEMPLATES))):
+        earlier.append(np.roll(earlier[-1], 1))
+        earlier[-1][tokens.offsets[:-1]] = 1
     features = np.empty((len(TEMPLATES), len(tokens)), np.uint64)
     for number, template in enumerate(TEMPLATES):
         feature = np.uint64(number << 32)
