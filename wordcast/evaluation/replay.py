@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wordcast.functions.periods import utc_date
 from wordcast.operators.counts import each_word
-from wordcast.operators.joins import lookup
+from wordcast.operators.joins import lookup, never_broadcast
 from wordcast.operators.keys import CONTEXT
 from wordcast.operators.model import best_words
 from wordcast.operators.wordlist import WordList
@@ -18,25 +18,25 @@ from wordcast.runtime.scratch import materialize
 def keys_per_word(requests: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     """Count the keys typed before each `chosen_word` is among the `k` suggestions.
 
-    Both inputs are stored tables. Each distinct context and word is tried once, and words that
-    can never be suggested are not tried at all.
+    Both inputs are stored tables. Each distinct context and word is tried once, up to the prefix
+    at which it is certain to be shown. Words that can never be suggested are not tried at all.
     """
     entry = [*CONTEXT, "chosen_word"]
     length = F.length("chosen_word")
-    possible = lookup(
-        requests.select(*entry).distinct(),
-        candidates.select("word").distinct(),
-        {"chosen_word": "word"},
-        "left_semi",
+    bounds = never_broadcast(_keys_at_most(candidates, k))
+    possible = materialize(
+        lookup(requests.select(*entry).distinct(), bounds, {"chosen_word": "word"})
     )
     attempts = (
-        materialize(possible)
-        .withColumn("keys", F.explode(F.sequence(F.lit(0), length - 1)))
+        possible.where(F.col("most_keys") > 0)
+        .select(*entry, F.explode(F.sequence(F.lit(0), F.col("most_keys") - 1)).alias("keys"))
         .withColumn("typed_prefix", F.left("chosen_word", "keys"))
     )
     first_shown = (
-        complete_with_backoff(attempts, attempts.columns, candidates, k)
+        complete_with_backoff(attempts, [*entry, "keys"], candidates, k)
         .where(F.col("word") == F.col("chosen_word"))
+        .select(*entry, "keys")
+        .union(possible.select(*entry, "most_keys"))
         .groupBy(*entry)
         .agg(F.min("keys").alias("keys"))
     )
@@ -49,6 +49,28 @@ def keys_per_word(requests: DataFrame, candidates: DataFrame, k: int) -> DataFra
     )
 
 
+def _keys_at_most(candidates: DataFrame, k: int) -> DataFrame:
+    """Give each `word` the `most_keys` that it can need, whatever the context.
+
+    A word that is offered without any history is shown once at most `k` words begin as it does.
+    The prefixes that more words share are its shortest ones, so their number is the bound.
+    Prefixes travel as hashes, which keeps long words cheap; a collision only raises the bound.
+    """
+    words = candidates.groupBy("word").agg(F.bool_or(F.col("history") == "").alias("anywhere"))
+    words = materialize(words.withColumn("word_hash", F.xxhash64("word")))
+    length = F.length("word")
+    prefixes = words.withColumn("keys", F.explode(F.sequence(F.lit(0), length))).select(
+        "word_hash", F.xxhash64(F.left("word", "keys")).alias("prefix")
+    )
+    crowded = prefixes.groupBy("prefix").count().where(F.col("count") > k).select("prefix")
+    shared = lookup(prefixes, never_broadcast(crowded), ["prefix"], "left_semi")
+    n_crowded = never_broadcast(shared.groupBy("word_hash").count())
+    certain = F.when(F.col("anywhere"), F.coalesce("count", F.lit(0)).cast("int"))
+    return words.join(n_crowded, "word_hash", "left").select(
+        "word", F.least(certain, length).alias("most_keys")
+    )
+
+
 def daily_contest(requests: DataFrame, fresh: DataFrame, saved: DataFrame) -> DataFrame:
     """Count per UTC day which of two models had the entered word as its best."""
     for name, model in (("fresh_word", fresh), ("saved_word", saved)):

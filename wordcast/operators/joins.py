@@ -50,6 +50,15 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), match, how).drop(*aliases.values())
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Have the next join of `table` shuffle both sides, however small either of them looks.
+
+    Spark takes a stored table to be as large as its compressed files, even after its rows were
+    exploded, so a side that it deems fit to broadcast can fill the heap. Hot keys are still split.
+    """
+    return table.hint("merge")
+
+
 @contextmanager
 def held_in_place(rows: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
     """Cache a stored table partitioned and sorted by `keys`, for a loop that needs it that way.

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordcast.operators.counts import each_pair, each_word, total_count
-from wordcast.operators.joins import lookup
+from wordcast.operators.joins import lookup, never_broadcast
 from wordcast.operators.keys import CONTEXT, PAIR
 from wordcast.operators.model import suggestible, with_probability
 from wordcast.operators.ranking import top_k, top_lists
@@ -51,7 +51,8 @@ def backoff_candidates(trigrams: DataFrame, requests: DataFrame) -> DataFrame:
     pairs = pooled(each_pair(), PAIR, "bigram_count")
     words = pooled(each_word(), ["word"], "unigram_count")
     asked = lookup(trigrams, requests.select(*CONTEXT).distinct(), CONTEXT, "left_semi")
-    stats = attach_counts(asked, pairs.drop("score"), words.drop("score"), total_count(trigrams))
+    bigrams = never_broadcast(pairs.drop("score"))
+    stats = attach_counts(asked, bigrams, words.drop("score"), total_count(trigrams))
     levels = [
         model_candidates(with_probability(stats)),
         pairs.select(*PAIR, "score").dropna(),
@@ -69,7 +70,7 @@ def _best_lists(candidates: DataFrame, questions: DataFrame, k: int) -> DataFram
         "initial", F.explode(F.array(F.lit(""), F.left("word", F.lit(1))))
     )
     by_prefix = (
-        lookup(by_initial, asked_lengths, ["history", "initial"])
+        lookup(never_broadcast(by_initial), asked_lengths, ["history", "initial"])
         .where(F.col("length") <= F.length("word"))
         .select("history", F.left("word", "length").alias("prefix"), "word", "score")
     )
@@ -112,7 +113,8 @@ def complete_with_backoff(
         F.flatten(F.collect_list(F.when(F.col("n") == n, F.col("words")))).alias(f"order_{n}")
         for n in NGRAM_ORDERS
     )
-    answered = lookup(questions, lists, ["history", "prefix"]).groupBy(*keys).agg(*of_order)
+    answers = lookup(never_broadcast(questions), lists, ["history", "prefix"])
+    answered = answers.groupBy(*keys).agg(*of_order)
     offers = [f"order_{order}" for order in NGRAM_ORDERS]
     shown = F.slice(F.array_distinct(F.concat(*offers)), 1, k)
     highest_order = F.coalesce(
