@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordcast.operators.counts import bigram_counts, unigram_counts
-from wordcast.operators.joins import lookup
+from wordcast.operators.joins import lookup, never_broadcast
 from wordcast.operators.keys import CONTEXT, LAST_PAIR, TRIGRAM
 from wordcast.operators.ranking import top_one
 from wordcast.operators.sequences import word_windows
@@ -23,12 +23,12 @@ def corrections(passages: DataFrame, trigrams: DataFrame, stop_words: WordList)
     slot = [*CONTEXT, "word"]
     tokens = word_windows(passages.select("passage_id", "body"), "body", slot, padded=True)
     unknown = materialize(
-        lookup(stop_words.exclude(tokens, ["word"]), known, ["word"], "left_anti")
+        lookup(stop_words.exclude(tokens, ["word"]), never_broadcast(known), ["word"], "left_anti")
     )
     neighbours = materialize(one_edit_apart(unknown.select("word").distinct(), known))
     n_candidates = neighbours.groupBy("word").agg(F.count("*").cast("int").alias("n_candidates"))
 
-    options = unknown.select(*slot).distinct().join(neighbours, "word")
+    options = unknown.select(*slot).distinct().join(never_broadcast(neighbours), "word")
     options = options.withColumnRenamed("candidate", "w3")
     options = lookup(options, trigrams, TRIGRAM, "left")
     options = lookup(options, bigram_counts(trigrams).toDF(*LAST_PAIR, "n2"), LAST_PAIR, "left")
@@ -58,15 +58,15 @@ def one_edit_apart(words: DataFrame, known: DataFrame) -> DataFrame:
     ]
     known_keys = [F.when(inside, F.xxhash64(place, shortened)).otherwise(F.xxhash64(word))]
     pairs = (
-        _edit_keys(_near_in_length(words, known), word_keys, "word_hash")
+        never_broadcast(_edit_keys(_near_in_length(words, known), word_keys, "word_hash"))
         .join(_edit_keys(_near_in_length(known, words), known_keys, "candidate_hash"), "key")
         .select("word_hash", "candidate_hash")
         .distinct()
     )
     candidates = known.withColumnRenamed("word", "candidate")
     return (
-        pairs.join(words, F.col("word_hash") == F.xxhash64("word"))
-        .join(candidates, F.col("candidate_hash") == F.xxhash64("candidate"))
+        pairs.join(never_broadcast(words), F.col("word_hash") == F.xxhash64("word"))
+        .join(never_broadcast(candidates), F.col("candidate_hash") == F.xxhash64("candidate"))
         .where(F.levenshtein("word", "candidate", 1) == 1)
         .drop("word_hash", "candidate_hash")
     )
