@@ -3,6 +3,7 @@
 No reduced model is ever built. Its counts are the full ones less the part's own, so each test looks
 up both once and is then scored for every part in place. Parts go in blocks of a fixed size, which
 keeps rows small however many there are, and the scores are summed before they are shuffled.
+Tests that differ only in words which cannot affect their score are merged on the way.
 """
 
 from __future__ import annotations
@@ -12,10 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordcast.evaluation.held_out import with_corpus_counts
 from wordcast.functions import smoothing
 from wordcast.operators.counts import bigram_counts, total_count, unigram_counts
-from wordcast.operators.joins import lookup
+from wordcast.operators.joins import lookup, never_broadcast
 from wordcast.operators.keys import CONTEXT, LAST_PAIR, PAIR, TRIGRAM
 from wordcast.operators.ranking import with_position
 from wordcast.operators.stats import ALL_COUNTS
@@ -33,12 +33,15 @@ def leave_one_out(counts: DataFrame, by: str, tests: DataFrame) -> DataFrame:
     """
     parts = materialize(with_position(total_count(counts, [by]), [by], "part"))
     own = lookup(counts, parts.drop("c0"), [by]).drop(by)
-    sole_part = F.when(F.count("*") == 1, F.min("part")).alias("part")
-    full = materialize(own.groupBy(*TRIGRAM).agg(F.sum("n3").alias("n3"), sole_part))
+    # Neither side repeats a trigram, so the join can keep the partitions of their counting.
+    trigrams = materialize(_shares(own, TRIGRAM, "n3").join(tests, list(TRIGRAM), "full"))
 
-    lost = full.groupBy("part").agg(F.count("*").alias("n_lost_trigrams"))
-    scored = with_corpus_counts(tests, full).where("n1 > 0").withColumn("full", _log_score())
-    both = _less_each_part(scored, own, parts).withColumn("reduced", _log_score())
+    lost = trigrams.groupBy(F.col("sole_part").alias("part")).agg(
+        F.count("*").alias("n_lost_trigrams")
+    )
+    scored = _with_shares(trigrams.dropna(subset="times").drop("sole_part"), own, parts)
+    scored = scored.withColumn("full", _log_score())
+    both = _less_each_part(scored).withColumn("reduced", _log_score())
     remains, times = F.col("n1") > 0, F.col("times")
     n_scored = F.sum(F.when(remains, times))
     outcomes = both.groupBy("part").agg(
@@ -57,28 +60,60 @@ def _log_score() -> Column:
     return F.log(smoothing.probability(smoothing.divide_or_zero))
 
 
-def _less_each_part(tests: DataFrame, own: DataFrame, parts: DataFrame) -> DataFrame:
-    """Repeat each test for every `part`, with that part's share taken from its six counts."""
+def _with_shares(tests: DataFrame, own: DataFrame, parts: DataFrame) -> DataFrame:
+    """Give the tests that end in a known word their six counts, and a block's `own_` shares.
+
+    `tests` come with the `_shares` of their trigram. A model that lacks it makes no use of the
+    context's count, so such tests skip that lookup and are merged by their last pair. Words have
+    the most shares and are looked up last.
+    """
     pairs = _shares(bigram_counts(own, ["part"]), PAIR, "bigram_count")
     words = _shares(unigram_counts(own, ["part"]), ["word"], "unigram_count")
-    shares = {
-        "n3": (_shares(own, TRIGRAM, "n3"), TRIGRAM),
-        "n2": (pairs, LAST_PAIR),
-        "c2": (pairs, CONTEXT),
-        "n1": (words, ["w3"]),
-        "c1": (words, ["w2"]),
-        "c0": (materialize(_shares(parts, [], "c0")), []),
-    }
     last_block = max(parts.count() - 1, 0) // _PARTS_PER_BLOCK
-    rows = tests.withColumn("block", F.explode(F.expr(f"sequence(0L, {last_block}L)")))
-    for name, (table, keys) in shares.items():
-        rows = lookup(rows, table.toDF("block", *keys, f"own_{name}"), ["block", *keys], "left")
+    each_block = F.explode(F.expr(f"sequence(0L, {last_block}L)"))
+
+    def attach(rows: DataFrame, name: str, shares: DataFrame, keys: Sequence[str]) -> DataFrame:
+        shares = never_broadcast(shares.drop("sole_part").toDF(*keys, "total", "by_block"))
+        return _own_block(lookup(rows, shares, keys, "left"), name)
+
+    seen = _own_block(tests.dropna(subset="total").withColumn("block", each_block), "n3")
+    unseen = tests.where("total IS NULL").groupBy(*LAST_PAIR).agg(F.sum("times").alias("times"))
+    rows = attach(seen, "c2", pairs, CONTEXT).drop("w1")
+    rows = rows.unionByName(unseen.withColumn("block", each_block), allowMissingColumns=True)
+    rows = attach(rows, "n2", pairs, LAST_PAIR)
+    rows = attach(rows, "c1", words, ["w2"]).drop("w2")
+    rows = attach(rows, "n1", words, ["w3"]).drop("w3")
+    totals = materialize(_shares(parts, [], "c0").select("total", F.explode("by_block")))
+    rows = lookup(rows, F.broadcast(totals.toDF("c0", "block", "own_c0")), ["block"])
+    return rows.fillna(0, list(ALL_COUNTS)).where("n1 > 0")
+
+
+def _own_block(rows: DataFrame, name: str) -> DataFrame:
+    """Turn joined `_shares` into the count `name` and the shares of each row's own block."""
+    rows = rows.withColumn(f"own_{name}", F.expr("by_block[block]"))
+    return rows.withColumnRenamed("total", name).drop("by_block")
+
+
+def _less_each_part(tests: DataFrame) -> DataFrame:
+    """Repeat each test for every `part` of its block, less that part's share of its six counts."""
     reduced = {name: F.expr(f"{name} - coalesce(own_{name}[part], 0)") for name in ALL_COUNTS}
-    return rows.withColumn("part", F.explode(F.map_keys("own_c0"))).withColumns(reduced)
+    return tests.withColumn("part", F.explode(F.map_keys("own_c0"))).withColumns(reduced)
 
 
 def _shares(counts: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
-    """Return for each block and key a map from the block's parts to their counts."""
+    """Return each key's `total`, its `sole_part` if any, and `by_block` a map of the parts' counts.
+
+    `counts` has one row per key and part, so no key is hot and one shuffle serves both steps.
+    """
     block = F.expr(f"part div {_PARTS_PER_BLOCK}").alias("block")
-    by_part = F.map_from_entries(F.collect_list(F.struct("part", count))).alias("by_part")
-    return counts.groupBy(block, *keys).agg(by_part)
+    by_key = counts.repartition(*keys) if keys else counts
+    blocks = by_key.groupBy(block, *keys).agg(
+        F.map_from_entries(F.collect_list(F.struct("part", count))).alias("by_part"),
+        F.sum(count).alias("total"),
+        F.min("part").alias("part"),
+    )
+    return blocks.groupBy(*keys).agg(
+        F.sum("total").alias("total"),
+        F.map_from_entries(F.collect_list(F.struct("block", "by_part"))).alias("by_block"),
+        F.when(F.sum(F.size("by_part")) == 1, F.min("part")).alias("sole_part"),
+    )
