@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordcast.operators.joins import lookup
+from wordcast.operators.joins import lookup, never_broadcast
 from wordcast.operators.keys import CONTEXT, LAST_PAIR, TRIGRAM
 from wordcast.operators.model import suggestible, top_words
 from wordcast.operators.ranking import sums_before, top_k, top_one
@@ -15,6 +15,7 @@ from wordcast.runtime.scratch import materialize
 _TAIL = {"second_last": "w1", "last": "w2"}
 _RESULT = ("continuation", "n_words", "probability")
 _TICKETS_OF_BEST_WORD = 2**30
+_WORDS_PER_CELL = 32
 
 
 def _moves(model: DataFrame) -> DataFrame:
@@ -97,18 +98,25 @@ def sampled_phrases(
     A draw is a hash of `seed`, `request_id` and the word's place, so neither row order nor a
     retried task changes it. Requests whose context is unknown get no row.
     """
-    drums, tickets = _lottery(model)
-    phrases = _start(lookup(requests, drums, CONTEXT))
+    drums, cells = _lottery(model)
+    if max_words < 1:
+        requests = lookup(requests, cells.where("cell = 0").select(*CONTEXT), CONTEXT)
+    phrases = _start(requests)
     for place in range(max_words):
-        draw = F.xxhash64(F.lit(seed), "request_id", F.lit(place))
+        ticket = F.pmod(F.xxhash64(F.lit(seed), "request_id", F.lit(place)), F.col("n_tickets"))
         drawn = (
-            phrases.withColumn("ticket", F.pmod(draw, F.col("n_tickets")))
-            .withColumn("cell", _cell("ticket"))
+            lookup(phrases, drums, _TAIL, "left")
+            .withColumn("ticket", ticket)
+            .withColumn("cell", F.coalesce(_cell("ticket"), F.lit(0)))
             .drop("n_tickets", "cell_width")
         )
-        holds = F.col("ticket").between(F.col("first_ticket"), F.col("last_ticket"))
-        winners = lookup(drawn, tickets, {**_TAIL, "cell": "cell"}, "left", holds)
-        phrases = _append(winners).drop("first_ticket", "last_ticket")
+        how = "left" if place else "inner"
+        opened = lookup(drawn, never_broadcast(cells), {**_TAIL, "cell": "cell"}, how)
+        # Sorted among the ends of the runs, the ticket takes the place of the run that holds it.
+        ends = F.sort_array(F.concat("runs.last_ticket", F.array(ticket)))
+        run = F.get("runs", F.array_position(ends, ticket).cast("int") - 1)
+        winners = opened.withColumn("run", run)
+        phrases = _append(winners.select(*phrases.columns, "run.w3", "run.step"))
     return phrases.select(*requests.columns, *_RESULT)
 
 
@@ -116,28 +124,53 @@ def _cell(ticket: str) -> Column:
     return F.expr(f"{ticket} div cell_width")
 
 
+def _n_held(best_step: Column) -> Column:
+    return F.ceil(F.col("step") / best_step * _TICKETS_OF_BEST_WORD)
+
+
 def _lottery(model: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Give each next word a run of its context's tickets, as long as the word is probable.
 
-    Whole tickets add up exactly in any order. They are filed in as many equal cells as the
-    context has words, so a draw meets about two words however many there are. Returns each
-    context's drum (`n_tickets`, `cell_width`), and the runs by cell, each with the drum of the
-    context that its word leads to.
+    Whole tickets add up exactly in any order. The runs are filed in cells of about
+    `_WORDS_PER_CELL`, one row each, so a draw meets few words however many there are. Most
+    contexts fit into their cell 0. Returns the drums (`n_tickets`, `cell_width`) of the others,
+    and all cells with their `runs` and their context's `n_tickets`.
     """
     moves = materialize(_moves(suggestible(model)))
-    best = moves.groupBy(*CONTEXT).agg(F.max("step").alias("best_step"))
-    n_held = F.ceil(F.col("step") / F.col("best_step") * _TICKETS_OF_BEST_WORD)
-    holders = lookup(moves, best, CONTEXT).select(*moves.columns, n_held.alias("n_held"))
-    runs = sums_before(holders, CONTEXT, ["w3"], {"first_ticket": F.col("n_held")})
+    crowded = materialize(
+        moves.groupBy(*CONTEXT)
+        .agg(F.max("step").alias("best_step"), F.count("*").alias("n_moves"))
+        .where(F.col("n_moves") > _WORDS_PER_CELL)
+        .drop("n_moves")
+    )
+    moves = lookup(moves, crowded, CONTEXT, "left")
+    drums, spread = _in_many_cells(moves.where(F.col("best_step").isNotNull()))
+    filed = _in_one_cell(moves.where(F.col("best_step").isNull()))
+    runs = F.sort_array(F.collect_list(F.struct("last_ticket", "w3", "step"))).alias("runs")
+    small = filed.groupBy(*CONTEXT).agg(runs, F.sum("n_held").alias("n_tickets"))
+    large = spread.groupBy(*CONTEXT, "cell", "n_tickets").agg(runs)
+    return drums, materialize(large.unionByName(small.withColumn("cell", F.lit(0))))
+
+
+def _in_one_cell(moves: DataFrame) -> DataFrame:
+    """Add `last_ticket` to the moves of contexts with few words."""
+    by_word = Window.partitionBy(*CONTEXT).orderBy("w3")
+    whole = by_word.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = by_word.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    holders = moves.withColumn("n_held", _n_held(F.max("step").over(whole)))
+    return holders.withColumn("last_ticket", F.sum("n_held").over(so_far) - 1)
+
+
+def _in_many_cells(moves: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the drums of contexts of any size, and each move once per `cell` that it reaches."""
+    holders = moves.withColumn("n_held", _n_held(F.col("best_step"))).drop("best_step")
+    runs = sums_before(materialize(holders), CONTEXT, ["w3"], {"first_ticket": F.col("n_held")})
     runs = runs.withColumn("last_ticket", F.col("first_ticket") + F.col("n_held") - 1)
     drums = materialize(
         runs.groupBy(*CONTEXT).agg(
-            F.sum("n_held").alias("n_tickets"), F.ceil(F.avg("n_held")).alias("cell_width")
+            F.sum("n_held").alias("n_tickets"),
+            F.ceil(F.avg("n_held") * _WORDS_PER_CELL).alias("cell_width"),
         )
     )
     cells = F.sequence(_cell("first_ticket"), _cell("last_ticket"))
-    filed = lookup(runs, drums, CONTEXT).select(
-        *moves.columns, "first_ticket", "last_ticket", F.explode(cells).alias("cell")
-    )
-    next_drums = drums.toDF(*LAST_PAIR, "n_tickets", "cell_width")
-    return drums, materialize(lookup(filed, next_drums, LAST_PAIR, "left"))
+    return drums, lookup(runs, drums, CONTEXT).withColumn("cell", F.explode(cells))
